@@ -7,7 +7,7 @@ from coldlake.functions.json import object_list, text_struct
 from coldlake.functions.text import read_count, read_flag, read_number
 from coldlake.functions.times import read_date, utc_day, week_start
 from coldlake.operators.ordered import distribution, greatest_per_key, time_slice, with_previous
-from coldlake.operators.recommendations import best_options, options_in, recommendations, requests
+from coldlake.operators.recommendations import best_options, options_in, recommendations
 from coldlake.operators.sketches import frequent_values
 
 ORDER = ["customer_id", "order_id"]
@@ -60,16 +60,15 @@ def product_demand(history: DataFrame) -> DataFrame:
     )
 
 
-def daily_usage(bronze: DataFrame, customers: DataFrame) -> DataFrame:
+def daily_usage(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """Requests, recommendations and orders per customer and UTC day, unanswered requests included.
 
-    ``customers`` is the source table or its all-text snapshot.
+    ``requests`` are ``parsed_requests``, and ``customers`` is the source table or its snapshot.
     """
     place = F.col("place")
     opens_request = place.isNull() | (place == 0)
     usage = (
-        requests(bronze)
-        .withColumn("request_day", utc_day(F.col("timestamp")))
+        requests.withColumn("request_day", utc_day(F.col("timestamp")))
         .select(
             "customer_id",
             "request_day",

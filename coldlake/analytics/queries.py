@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from coldlake.analytics import advice, models, orders, shipments
+from coldlake.operators.recommendations import parsed_requests
 from coldlake.sources.export import EXPORT_DATE, Export
 
 # The models score the shipments of the export's last month, having learned from all before it.
@@ -27,7 +28,7 @@ def recommendation_product_demand(spark: SparkSession, data_dir: str) -> DataFra
 def customer_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's daily use of the recommendation service."""
     export = Export(spark, data_dir)
-    return advice.daily_usage(export.history(), export.table("src_customers"))
+    return advice.daily_usage(parsed_requests(export.history()), export.table("src_customers"))
 
 
 def carrier_service_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,16 @@ class Files:
         system, resolved = self._resolve(path)
         return system.isFile(resolved)
 
-    def first_match(self, glob: str) -> str | None:
-        """A path that matches a glob, if any does."""
+    def last_match(self, glob: str) -> str | None:
+        """The last path in sorted order that matches a glob, if any does."""
         system, resolved = self._resolve(glob)
         matches = system.globStatus(resolved)
-        return matches[0].getPath().toString() if matches else None
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
+    def bytes_in(self, path: str) -> int:
+        """The size of a file, or of all files below a folder."""
+        system, resolved = self._resolve(path)
+        return system.getContentSummary(resolved).getLength()
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
@@ -38,6 +43,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(resolved))
 
+    def touch(self, path: str) -> None:
+        """Make an empty file."""
+        system, resolved = self._resolve(path)
+        system.createNewFile(resolved)
+
     def publish(self, staged: str, destination: str) -> None:
         """Rename a finished folder to a name that is still free."""
         system, target = self._resolve(destination)

@@ -52,10 +52,6 @@ def read_flag(text: Column) -> Column:
 def fingerprint(*texts: Column) -> Column:
     """A SHA-256 digest that stands in for wide text columns in a shuffle.
 
-    Each text is preceded by its length, so null, empty and shifted values all digest apart.
+    The texts are digested as a JSON list, so null, empty and shifted values all come out apart.
     """
-    framed = [
-        F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
-        for text in texts
-    ]
-    return F.unhex(F.sha2(F.concat(*framed), 256))
+    return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))

@@ -1,11 +1,15 @@
 """Turn a table's many small files into few large ones without changing a row."""
 
+import logging
 from typing import NamedTuple
 
 from coldlake.lake.tables import Table
 from coldlake.runtime import session_with
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+log = logging.getLogger(__name__)
+
+SMALLEST_TARGET_BYTES = 1024 * 1024
+LARGEST_TARGET_BYTES = 128 * 1024 * 1024
 
 
 class Compaction(NamedTuple):
@@ -14,24 +18,38 @@ class Compaction(NamedTuple):
     files_after: int
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+def compact(table: Table, target_bytes: int | None = None) -> Compaction:
     """Rewrite a table into files near the target size, if that at least halves their number.
 
     Spark's scan packs files into tasks of that size and each task writes one file, so nothing is
     shuffled. The condition makes a nightly call cheap: a large table of mostly full files is only
     listed, and is rewritten again once small files outnumber those.
+
+    Args:
+        table: Any registered table. Readers see its old files or its new ones, never a mix.
+        target_bytes: The file size to aim for; by default that of ``fitting_file_bytes``.
     """
     packing = session_with(
         table.spark,
         {
-            "spark.sql.files.maxPartitionBytes": target_bytes,
+            "spark.sql.files.maxPartitionBytes": target_bytes or fitting_file_bytes(table),
             "spark.sql.files.openCostInBytes": 1,
             "spark.sql.files.minPartitionNum": 1,
         },
     )
     rows = packing.table(table.lake.catalog.qualified(table.name))
-    before = len(rows.inputFiles())
-    if before < 2 * max(rows.rdd.getNumPartitions(), 1):
-        return Compaction(table.name, before, before)
-    table.overwrite(rows)
-    return Compaction(table.name, before, len(table.read().inputFiles()))
+    before = after = len(rows.inputFiles())
+    if before >= 2 * max(rows.rdd.getNumPartitions(), 1):
+        table.overwrite(rows)
+        after = len(table.read().inputFiles())
+    log.info("compacted %s from %d files to %d", table.name, before, after)
+    return Compaction(table.name, before, after)
+
+
+def fitting_file_bytes(table: Table) -> int:
+    """128 MB, or less for a table so small that some cores would then have no file of it.
+
+    Squeezed into a single file, such a table would be written and read by one task.
+    """
+    per_core = table.stored_bytes() // table.spark.sparkContext.defaultParallelism
+    return min(max(per_core, SMALLEST_TARGET_BYTES), LARGEST_TARGET_BYTES)

@@ -25,7 +25,10 @@ from coldlake.lake.catalog import Catalog
 from coldlake.operators.schemas import conform, no_rows, same_type, union_schema
 from coldlake.runtime import scratch_folder, written
 
-LAYERS = ("bronze", "silver", "quarantine")
+LAYERS = ("bronze", "silver", "gold", "quarantine")
+
+_FIRST_POSITION = "v000001.000000"
+_BUILT_FROM = "_built_from-"
 
 
 class Part(NamedTuple):
@@ -52,6 +55,16 @@ class Lake:
         in_use = (each for each in LAYERS if self.files.exists(f"{self.root}/{each}/{place}"))
         return Table(self, name, f"{self.root}/{next(in_use, layer)}/{place}")
 
+    def stored_names(self) -> list[str]:
+        """The tables that have rows stored under the root, whether or not they are registered."""
+        folders = [f"{self.root}/{layer}/{self.catalog.database.lower()}" for layer in LAYERS]
+        return sorted(
+            name
+            for folder in folders
+            for name in self.files.names_in(folder)
+            if self.files.last_match(f"{folder}/{name}/v*")
+        )
+
 
 def scratch_lake(spark: SparkSession) -> Lake:
     """An empty lake in scratch space, with a database of its own, for trying jobs out."""
@@ -60,8 +73,12 @@ def scratch_lake(spark: SparkSession) -> Lake:
 
 def written_in(parts: Iterable[Part]) -> Column:
     """For a row of ``Table.read``: whether one of these appends wrote it."""
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
-    return folder.isin([part.folder for part in parts if part.rows])
+    return _part_folder().isin([part.folder for part in parts if part.rows])
+
+
+def written_after(position: str) -> Column:
+    """For a row read from a table's files: whether it came after a ``Table.position``."""
+    return F.translate(F.substring_index(_part_folder(), "-", 1), "/", ".") > position
 
 
 class Table:
@@ -79,7 +96,7 @@ class Table:
         self.checkpoint = f"{folder}/_checkpoint"
         self._catalog = lake.catalog
         self._files = lake.files
-        self._catch_up()
+        self._register_newest()
 
     def exists(self) -> bool:
         return self._catalog.has(self.name)
@@ -96,20 +113,51 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def stored_bytes(self) -> int:
+        """The size of the files that the table's name stands for."""
+        return self._files.bytes_in(self._catalog.location(self.name))
+
     def added_files(self) -> str:
         """A glob that holds each row ever appended once, however often the table was compacted."""
         self._move_in()
         return f"{self.folder}/v*/*-added*"
 
+    def position(self) -> str:
+        """A mark for the rows that the table holds now; those of later appends come after it."""
+        versions = self._versions()
+        if not versions:
+            return _FIRST_POSITION
+        return f"{versions[-1]}.{self._parts(versions[-1])[-1].partition('-')[0]}"
+
+    def built_from(self) -> str | None:
+        """The ``built_from`` of the last overwrite that gave one."""
+        marker = self._files.last_match(f"{self.folder}/v*/{_BUILT_FROM}*")
+        return marker and marker.rpartition(_BUILT_FROM)[2]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of all versions but the newest."""
+        return [f"{self.folder}/{version}" for version in self._versions()[:-1]]
+
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists():
             self.overwrite(no_rows(self.spark, schema))
 
-    def overwrite(self, rows: DataFrame, unless_empty: bool = False) -> int:
-        """Replace all rows and return their number. Old columns stay and new ones are added."""
+    def overwrite(
+        self, rows: DataFrame, unless_empty: bool = False, built_from: str | None = None
+    ) -> int:
+        """Replace all rows and return their number. Old columns stay and new ones are added.
+
+        Args:
+            rows: The new content, which may be computed from the table itself.
+            unless_empty: Leave the table as it is, or absent, if there are no rows.
+            built_from: The ``position`` of the table that the rows derive from, kept with them.
+
+        Raises:
+            SchemaConflict: The rows would change a column's type. Nothing is written.
+        """
         kind = "rewritten" if self._versions() else "added"
-        return self._write_version(self._widened(rows), kind, unless_empty).rows
+        return self._write_version(self._widened(rows), kind, unless_empty, built_from).rows
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Part:
         """Add rows, and any new columns, without rewriting the old ones.
@@ -118,19 +166,24 @@ class Table:
         stream is harmless, even after a compaction.
         """
         kind = f"added-{tag or uuid4().hex}"
-        if earlier := self._files.first_match(f"{self.folder}/v*/*-{kind}"):
+        if earlier := self._files.last_match(f"{self.folder}/v*/*-{kind}"):
+            self._register_newest()
             return Part("/".join(earlier.split("/")[-2:]), self.spark.read.parquet(earlier).count())
         if not self.exists():
             return self._write_version(rows, kind)
         self._move_in()
         return self._write_part(self._widened(rows), kind)
 
-    def _write_version(self, rows: DataFrame, kind: str, unless_empty: bool = False) -> Part:
+    def _write_version(
+        self, rows: DataFrame, kind: str, unless_empty: bool = False, built_from: str | None = None
+    ) -> Part:
         version, part = f"v{_number_after(self._versions()):06d}", f"000000-{kind}"
         if not self._versions():
             self._catalog.require_external(self.name)
         staged = self._staging_folder()
         count = written(rows, f"{staged}/{part}").count()
+        if built_from := built_from or self.built_from():
+            self._files.touch(f"{staged}/{_BUILT_FROM}{built_from}")
         if count or not unless_empty:
             self._files.publish(staged, f"{self.folder}/{version}")
             self._catalog.point(self.name, f"{self.folder}/{version}", rows.schema)
@@ -150,7 +203,7 @@ class Table:
         if self.exists() and not self._versions():
             self.overwrite(self.read())
 
-    def _catch_up(self) -> None:
+    def _register_newest(self) -> None:
         """Bring the catalog in line with the folder, after a stop or in a new catalog."""
         if versions := self._versions():
             version = f"{self.folder}/{versions[-1]}"
@@ -175,5 +228,9 @@ class Table:
         return [name for name in names if re.match(r"\d+-", name)]
 
 
+def _part_folder() -> Column:
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+
+
 def _number_after(names: list[str]) -> int:
     return int(re.search(r"\d+", names[-1]).group()) + 1 if names else 1

@@ -42,9 +42,9 @@ def changed_values(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     pairs = target.select(key, values.alias("old_value")).join(
         source.select(key, values.alias("new_value")), key
     )
-    cells = F.arrays_zip(F.lit(names).alias("column_name"), "old_value", "new_value")
-    return (
-        pairs.select(key, F.inline(cells))
-        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
-        .distinct()
-    )
+    # The key is unpacked with the cells. If it were passed along, ``distinct`` would rely on the
+    # join's partitions, and adaptive execution could no longer split that of a hot key.
+    keys = F.array_repeat(column(key), len(names)).alias(key)
+    cells = F.arrays_zip(keys, F.lit(names).alias("column_name"), "old_value", "new_value")
+    differs = ~F.col("old_value").eqNullSafe(F.col("new_value"))
+    return pairs.select(F.inline(cells)).where(differs).distinct()

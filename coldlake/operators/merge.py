@@ -1,8 +1,9 @@
 """Upserts and insert-only merges as joins.
 
 None of them forces a broadcast. Given changes of a known, small size, Spark broadcasts them and
-the target is only scanned; larger changes go through sort-merge joins in which the target is on
-the side that adaptive execution can split, so a key held many times does not end up in one task.
+the target is only scanned; larger changes go through sort-merge joins. The target enters those
+either counted per key or whole on the side that adaptive execution splits, so a key that it holds
+many times does not end up in one task.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldlake.functions.text import column
+from coldlake.operators.copies import repeated
 from coldlake.operators.schemas import SchemaConflict
 from coldlake.runtime import materialize
 
@@ -30,11 +32,10 @@ def upsert(
     ``nulls_match`` is set.
     """
     require_same_columns(target, changes)
-    kept = _match(target, changes, keys, "left_anti", nulls_match)
-    replaced = _match(changes, target, keys, "inner", nulls_match)
-    held = _shared_keys(target, changes, keys, nulls_match)
-    inserted = _match(changes, held, keys, "left_anti", nulls_match)
-    return kept.unionByName(replaced).unionByName(inserted)
+    kept = _join(target, changes.select(*keys), keys, "left_anti", nulls_match)
+    held = _held_keys(target, changes, keys, nulls_match)
+    incoming = _join(changes, held, keys, "left", nulls_match).fillna({"_held": 1})
+    return kept.unionByName(repeated(incoming, "_held"))
 
 
 def new_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,8 +44,8 @@ def new_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Dat
     Only keys are shuffled to find the overlap. It is usually tiny, and then the incoming rows
     themselves are filtered where they are.
     """
-    held = materialize(_shared_keys(target, incoming.select(*keys).distinct(), keys))
-    return _match(incoming, held, keys, "left_anti")
+    held = _held_keys(target, incoming.select(*keys).distinct(), keys).select(*keys)
+    return _join(incoming, materialize(held), keys, "left_anti")
 
 
 def duplicate_keys(target: DataFrame, batches: DataFrame, key: str, batch: str) -> DataFrame:
@@ -52,13 +53,13 @@ def duplicate_keys(target: DataFrame, batches: DataFrame, key: str, batch: str)
 
     The target holds its keys as text. Copies of a key that it lacks are simply all inserted.
     """
-    repeated = batches.groupBy(batch, key).agg(F.count("*").alias("copies")).where("copies > 1")
+    twice = batches.groupBy(batch, key).agg(F.count("*").alias("copies")).where("copies > 1")
     held = target.groupBy(column(key).alias("held_key")).agg(F.count("*").alias("held"))
-    return repeated.join(held, column(key).cast("string") == F.col("held_key"), "left").select(
+    return twice.join(held, column(key).cast("string") == F.col("held_key"), "left").select(
         batch,
         key,
         "copies",
-        F.coalesce("held", F.lit(0)).alias("target_rows"),
+        F.zeroifnull("held").alias("target_rows"),
         F.col("held").isNotNull().alias("blocks_merge"),
     )
 
@@ -74,25 +75,31 @@ def require_single_matches(
     target: DataFrame, changes: DataFrame, keys: Sequence[str], nulls_match: bool = False
 ) -> None:
     """Raise ``AmbiguousMerge`` if a key that the target holds comes twice in the changes."""
-    repeated = changes.groupBy(*keys).agg(F.count("*").alias("_copies")).where("_copies > 1")
-    if repeated.isEmpty():
+    twice = changes.groupBy(*keys).agg(F.count("*").alias("_copies")).where("_copies > 1")
+    if twice.isEmpty():
         return
-    example = _shared_keys(target, repeated, keys, nulls_match).first()
+    example = _held_keys(target, twice, keys, nulls_match).select(*keys).first()
     if example is not None:
         raise AmbiguousMerge(f"several source rows match the target row with {example.asDict()}")
 
 
-def _shared_keys(
-    target: DataFrame, other: DataFrame, keys: Sequence[str], nulls_match: bool = False
+def _held_keys(
+    target: DataFrame, wanted: DataFrame, keys: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:
-    return _match(target.select(*keys).distinct(), other, keys, "left_semi", nulls_match)
+    """The wanted keys that the target holds, each with its number of rows there as ``_held``.
+
+    If the wanted keys can be broadcast, Catalyst filters by them first and counts what is left.
+    """
+    counts = target.groupBy(*keys).agg(F.count("*").alias("_held"))
+    return _join(counts, wanted.select(*keys), keys, "left_semi", nulls_match)
 
 
-def _match(
+def _join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
 ) -> DataFrame:
-    """Join rows to the keys of another table, keeping only their own columns."""
-    other_keys = other.select(*[column(key).alias(f"_other_{key}") for key in keys])
-    pairs = [(column(key), column(f"_other_{key}")) for key in keys]
+    """Join on equal keys, keeping the key columns of the first side where they are."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    pairs = [(column(key), column(name)) for key, name in renamed.items()]
     equal = [mine.eqNullSafe(theirs) if nulls_match else mine == theirs for mine, theirs in pairs]
-    return rows.join(other_keys, reduce(and_, equal), how).drop(*other_keys.columns)
+    joined = rows.join(other.withColumnsRenamed(renamed), reduce(and_, equal), how)
+    return joined.drop(*renamed.values())

@@ -5,9 +5,10 @@ and slice is worked on separately, and only one or two rows per slice meet to li
 is any expression that never decreases along the order.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,16 +80,14 @@ def as_of_join(probes: DataFrame, events: DataFrame, key: str, time: str) -> Dat
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: str, weight: Column, slices: int = 1024
+    rows: DataFrame, keys: Sequence[str], order: str, weight: Column
 ) -> DataFrame:
     """Add ``running_total`` of a weight along a numeric order, and the key's ``grand_total``.
 
     Slices are cut at quantiles of the order, so each holds a small share of the rows however the
     values are spread. No two rows of a key may tie. The rows are read several times.
     """
-    sliced = _quantile_slices(rows, order, slices).withColumns(
-        {"_key": F.struct(*keys), "_weight": weight}
-    )
+    sliced = _quantile_slices(rows, order).withColumns({"_key": F.struct(*keys), "_weight": weight})
     per_key = Window.partitionBy("_key")
     offsets = (
         sliced.groupBy("_key", "_slice")
@@ -129,10 +128,12 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def _quantile_slices(rows: DataFrame, order: str, slices: int) -> DataFrame:
-    if rows.isEmpty():
+def _quantile_slices(rows: DataFrame, order: str) -> DataFrame:
+    """Add ``_slice``: one of a few slices per shuffle partition, all of about the same size."""
+    slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = rows.approxQuantile(order, [cut / slices for cut in range(1, slices)], 0.25 / slices)
+    if not cuts:
         return rows.withColumn("_slice", F.lit(0))
-    cutter = QuantileDiscretizer(
-        numBuckets=slices, relativeError=0.25 / slices, inputCol=order, outputCol="_slice"
-    )
-    return cutter.fit(rows).transform(rows).withColumn("_slice", F.col("_slice").cast("int"))
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    sliced = Bucketizer(splits=splits, inputCol=order, outputCol="_slice").transform(rows)
+    return sliced.withColumn("_slice", F.col("_slice").cast("int"))

@@ -50,7 +50,7 @@ def path_fields(path: Column, any_root: bool = False) -> dict[str, Column]:
     }
 
 
-def requests(bronze: DataFrame, any_root: bool = False) -> DataFrame:
+def parsed_requests(bronze: DataFrame, any_root: bool = False) -> DataFrame:
     """Bronze rows with their ``path_fields``, and ``timestamp`` as an instant."""
     from_path = path_fields(F.col("input_file_name"), any_root)
     return bronze.withColumns({"timestamp": read_instant(F.col("timestamp")), **from_path})
@@ -74,7 +74,7 @@ def to_silver(
     A request whose ``orders`` is missing, empty or unreadable gives no row.
     """
     nested = F.explode(options_in(F.col("orders"), fields)).alias(NESTED_COLUMN)
-    return requests(bronze, any_root).select(nested, *CONTEXT_COLUMNS)
+    return parsed_requests(bronze, any_root).select(nested, *CONTEXT_COLUMNS)
 
 
 def flatten(silver: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ def frequent_values(rows: DataFrame, value: str, share: float) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col(value), tracked).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Grouped, no input gives no row. Ungrouped, Spark would fail on merging no sketches at all.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("count").alias("total"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )

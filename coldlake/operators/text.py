@@ -9,6 +9,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructTy
 from coldlake.functions.text import column
 from coldlake.functions.times import utc_clock
 
+Readers = Mapping[str, Callable[[Column], Column]]
+
 
 def as_text(rows: DataFrame) -> DataFrame:
     """Every column as text, so that a change of type at the source cannot break a load.
@@ -22,7 +24,7 @@ def as_text(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_typed(rows: DataFrame, readers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+def read_typed(rows: DataFrame, readers: Readers) -> DataFrame:
     """Read text columns back into types, keeping what is needed to quarantine a row.
 
     Gives the structs ``typed`` and ``original``, and ``bad_columns``: the comma-joined names of

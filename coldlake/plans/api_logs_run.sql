@@ -1,0 +1,8 @@
+-- uses: sources/landed_lines
+SELECT table_name, count(line) AS rows_added, count(line) AS row_count
+FROM (
+    VALUES ('get-shipment-info', 'shipment_info_requests'), ('start-store-sync', 'store_syncs'),
+        ('start-session', 'sessions'), ('failed_requests', 'failed_requests')
+) AS feeds (feed, table_name)
+LEFT JOIN landed_lines USING (feed)
+GROUP BY table_name

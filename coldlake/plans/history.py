@@ -1,47 +1,76 @@
 """The recommendation history: request logs from the landing zone, through bronze, to silver."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from coldlake.declared import HISTORY_BRONZE, HISTORY_SILVER, RECOMMENDATION_FIELDS
 from coldlake.lake import Lake, Part, Table
-from coldlake.lake.compaction import TARGET_FILE_BYTES, compact
+from coldlake.lake.compaction import compact
 from coldlake.operators.recommendations import to_silver
 from coldlake.runtime import concurrently, spread
 from coldlake.sources.landing import Landing
-from coldlake.streaming.requests import ingest_requests
+from coldlake.streaming.requests import extend_silver, follow, ingest_requests
 
 log = logging.getLogger(__name__)
 
 
-def rebuild_silver(
-    lake: Lake, fields: Iterable[str] = RECOMMENDATION_FIELDS, any_root: bool = False
-) -> Table:
-    """Replace all rows of silver from the bronze table, and return silver.
+@dataclass(frozen=True)
+class HistorySettings:
+    """How silver is made and the history is stored.
 
-    A field that is no longer among ``fields`` stays in the nested column, as null.
+    Attributes:
+        fields: The keys of a recommendation that silver keeps.
+        any_root: Find customer and request type in paths under a landing root of any depth.
+        incremental: Transform only new bronze rows. Run once without it after a change of
+            ``fields`` or ``any_root``, so that the old rows follow.
+        target_file_bytes: The file size that both tables are compacted toward.
     """
-    silver = lake.table(HISTORY_SILVER, "silver")
-    bronze = spread(lake.table(HISTORY_BRONZE).read())
-    count = silver.overwrite(to_silver(bronze, fields, any_root))
-    log.info("rebuilt %s with %d rows", silver.name, count)
-    return silver
+
+    fields: Sequence[str] = RECOMMENDATION_FIELDS
+    any_root: bool = False
+    incremental: bool = False
+    target_file_bytes: int | None = None
 
 
 def refresh_history(
-    lake: Lake,
-    landing: Landing,
-    run_time: datetime,
-    any_root: bool = False,
-    target_file_bytes: int = TARGET_FILE_BYTES,
+    lake: Lake, landing: Landing, run_time: datetime, settings: HistorySettings = HistorySettings()
 ) -> list[Part]:
-    """Ingest new request logs, rebuild silver and compact both. Returns what bronze gained.
+    """Ingest new request logs, bring silver up to date and compact both.
 
     Silver depends on nothing but bronze, so a run stopped between the two is simply run again.
+    Returns what bronze gained.
     """
     bronze = lake.table(HISTORY_BRONZE)
     appended = ingest_requests(bronze, landing, run_time)
-    silver = rebuild_silver(lake, any_root=any_root)
-    concurrently(lake.spark, lambda table: compact(table, target_file_bytes), [bronze, silver])
+    silver = (catch_up_silver if settings.incremental else rebuild_silver)(lake, settings)
+    tables = [bronze, silver]
+    concurrently(lake.spark, lambda table: compact(table, settings.target_file_bytes), tables)
     return appended
+
+
+def rebuild_silver(lake: Lake, settings: HistorySettings = HistorySettings()) -> Table:
+    """Replace all rows of silver from the bronze table, and return silver.
+
+    A field that is no longer declared stays in the nested column, as null.
+    """
+    bronze, silver = lake.table(HISTORY_BRONZE), lake.table(HISTORY_SILVER, "silver")
+    rows = to_silver(spread(bronze.read()), settings.fields, settings.any_root)
+    count = silver.overwrite(rows, built_from=bronze.position())
+    log.info("rebuilt %s with %d rows", silver.name, count)
+    return silver
+
+
+def catch_up_silver(lake: Lake, settings: HistorySettings = HistorySettings()) -> Table:
+    """Append to silver what bronze has gained since the last rebuild or catch-up, and return it.
+
+    The rows are those that a rebuild would give, and the two can take turns in any order. A table
+    that has never been rebuilt is rebuilt now, since it is unknown which requests it holds.
+    """
+    bronze, silver = lake.table(HISTORY_BRONZE), lake.table(HISTORY_SILVER, "silver")
+    built_from = silver.built_from()
+    if not built_from:
+        return rebuild_silver(lake, settings)
+    extend_silver(silver, follow(bronze, after=built_from), settings.fields, settings.any_root)
+    return silver

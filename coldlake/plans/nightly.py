@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from coldlake.declared import NIGHTLY_DAYS_BACK
 from coldlake.functions.times import in_utc
 from coldlake.lake import Lake
-from coldlake.lake.compaction import TARGET_FILE_BYTES
 from coldlake.operators.unions import labelled_union
-from coldlake.plans.history import refresh_history
+from coldlake.plans.history import HistorySettings, refresh_history
 from coldlake.plans.loads import drop_retired, listed_tables, load_tables, target_names
-from coldlake.plans.snapshots import COLUMN_RULES, LOCAL_TIME_RULES
+from coldlake.plans.snapshots import column_rules
 from coldlake.sources.changes import Source
 from coldlake.sources.landing import Landing
 
@@ -28,16 +27,14 @@ class RunSettings:
         days_back: How far the upserts look back. Raise it after a missed run.
         tables: The source tables to load, instead of all that the source lists.
         local_shipment_times: Store the shipments' offset times as local wall-clock times.
-        any_root: Find customer and request type in paths under a landing root of any depth.
-        target_file_bytes: The file size that the history tables are compacted toward.
+        history: How the recommendation history is refreshed.
     """
 
     run_time: datetime
     days_back: int = NIGHTLY_DAYS_BACK
     tables: Sequence[str] | None = None
     local_shipment_times: bool = False
-    any_root: bool = False
-    target_file_bytes: int = TARGET_FILE_BYTES
+    history: HistorySettings = HistorySettings()
 
 
 def run_nightly(lake: Lake, source: Source, landing: Landing, settings: RunSettings) -> DataFrame:
@@ -47,10 +44,10 @@ def run_nightly(lake: Lake, source: Source, landing: Landing, settings: RunSetti
     row and column count of each table registered afterwards.
     """
     run_time = in_utc(settings.run_time)
-    rules = LOCAL_TIME_RULES if settings.local_shipment_times else COLUMN_RULES
+    rules = column_rules(settings.local_shipment_times)
     drop_retired(lake)
     load_tables(lake, source, run_time.date(), settings.tables, settings.days_back, rules)
-    refresh_history(lake, landing, run_time, settings.any_root, settings.target_file_bytes)
+    refresh_history(lake, landing, run_time, settings.history)
     return inventory(lake, listed_tables(source))
 
 

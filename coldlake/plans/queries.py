@@ -11,16 +11,18 @@ from coldlake.declared import (
     RECOMMENDATION_FIELDS,
     UPSERTED_TABLES,
 )
+from coldlake.lake import Lake, Part
 from coldlake.lake.compaction import compact
 from coldlake.operators.recommendations import flatten
-from coldlake.plans.history import rebuild_silver, refresh_history
+from coldlake.plans.api_logs import load_api_logs
+from coldlake.plans.history import HistorySettings, rebuild_silver, refresh_history
 from coldlake.plans.loads import load_tables, planned_loads
 from coldlake.plans.nightly import RunSettings, run_nightly
 from coldlake.plans.snapshots import (
     COLUMN_RULES,
-    LOCAL_TIME_RULES,
     ColumnRules,
     bronze_rows,
+    column_rules,
     load_snapshot,
 )
 from coldlake.plans.upserts import load_changes
@@ -73,7 +75,7 @@ def snapshot_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_shipments_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze shipments with the seven offset times as local wall-clock times."""
-    return _snapshot(spark, data_dir, "shipments", LOCAL_TIME_RULES)
+    return _snapshot(spark, data_dir, "shipments", column_rules(local_shipment_times=True))
 
 
 def upsert_orders(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
@@ -100,7 +102,7 @@ def silver_schema_widening(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Export(spark, data_dir).lake(HISTORY_BRONZE)
     rebuild_silver(lake)
     kept = [field for field in RECOMMENDATION_FIELDS if field != "line_haul_code"]
-    silver = rebuild_silver(lake, [*kept, "carbon_grams"])
+    silver = rebuild_silver(lake, HistorySettings(fields=[*kept, "carbon_grams"]))
     return flatten(silver.read()).select(
         "input_file_name", "order_id", "option_rank", "line_haul_code", "carbon_grams"
     )
@@ -112,7 +114,27 @@ def request_landing_to_silver(
     """Carry new request logs through bronze to silver, and balance the layers per customer."""
     export = Export(spark, data_dir)
     lake = export.lake(HISTORY_BRONZE)
-    appended = refresh_history(lake, export.landing(), run_time)
+    return _balance(lake, refresh_history(lake, export.landing(), run_time))
+
+
+def silver_catch_up(
+    spark: SparkSession, data_dir: str, run_time: datetime = EXPORT_TIME
+) -> DataFrame:
+    """Build silver, then extend it by the new request logs alone, and balance the layers."""
+    export = Export(spark, data_dir)
+    lake = export.lake(HISTORY_BRONZE)
+    rebuild_silver(lake)
+    incremental = HistorySettings(incremental=True)
+    return _balance(lake, refresh_history(lake, export.landing(), run_time, incremental))
+
+
+def api_logs_run(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
+    """Load all four API log feeds from their first day on, and count what each table gained."""
+    export = Export(spark, data_dir)
+    return load_api_logs(export.lake(), export.landing(), run_date, backfill=True)
+
+
+def _balance(lake: Lake, appended: list[Part]) -> DataFrame:
     bronze = lake.table(HISTORY_BRONZE)
     silver = lake.catalog.read(HISTORY_SILVER)
     return layer_balance(bronze.read(), silver, bronze.read_parts(appended))

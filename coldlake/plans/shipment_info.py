@@ -1,5 +1,6 @@
 """The shipment-info API log: an insert-only table in which each file name enters once."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from coldlake.lake import Part, Table, written_in
 from coldlake.operators.merge import new_rows
 from coldlake.sources.landing import Landing
 
+log = logging.getLogger(__name__)
+
 SHIPMENT_INFO_TABLE = "shipment_info_requests"
 
 # The columns that a new table starts with. Afterwards its own schema decides what is read.
@@ -37,7 +40,10 @@ def load_shipment_info(
     """
     days = (run_date, run_date - timedelta(days=1))
     recent = [glob_for_day(SHIPMENT_INFO_FILES, day) for day in days]
-    return insert_new_files(table, landing.lines(*([SHIPMENT_INFO_FILES] if backfill else recent)))
+    globs = [SHIPMENT_INFO_FILES] if backfill else recent
+    inserted = insert_new_files(table, landing.lines(*globs))
+    log.info("inserted %d rows into %s", inserted.rows, table.name)
+    return inserted
 
 
 def insert_new_files(table: Table, lines: DataFrame) -> Part:

@@ -1,5 +1,6 @@
 """Full snapshots: a source table, as text, replaces the rows of its bronze table."""
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from coldlake.lake import Table
 from coldlake.operators.text import as_text
 from coldlake.sources.changes import Source
 
+log = logging.getLogger(__name__)
+
 ColumnRules = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 
@@ -33,7 +36,13 @@ def local_time_shipments(shipments: DataFrame) -> DataFrame:
 
 # What is done to a table before it becomes text. Tables without a rule are copied whole.
 COLUMN_RULES: ColumnRules = {"customers": shareable_customers, "integrations": filled_integrations}
-LOCAL_TIME_RULES: ColumnRules = {**COLUMN_RULES, "shipments": local_time_shipments}
+
+
+def column_rules(local_shipment_times: bool) -> ColumnRules:
+    """The usual rules, with or without turning the shipments' offset times into local ones."""
+    if local_shipment_times:
+        return {**COLUMN_RULES, "shipments": local_time_shipments}
+    return COLUMN_RULES
 
 
 def bronze_rows(rows: DataFrame, name: str, rules: ColumnRules = COLUMN_RULES) -> DataFrame:
@@ -46,6 +55,15 @@ def load_snapshot(
 ) -> int:
     """Copy a source table and return its row count. An empty one leaves the target untouched."""
     rows = source.read(name)
-    if rows is None:
-        return 0
-    return target.overwrite(bronze_rows(rows, name, rules), unless_empty=True)
+    return 0 if rows is None else store_snapshot(target, bronze_rows(rows, name, rules))
+
+
+def store_snapshot(target: Table, rows: DataFrame) -> int:
+    """Replace a table's rows and return their number, reporting a load that has none.
+
+    Old columns stay and new ones are added. A change of type raises ``SchemaConflict``.
+    """
+    count = target.overwrite(rows, unless_empty=True)
+    if not count:
+        log.warning("the snapshot for %s is empty; the table is left as it is", target.name)
+    return count

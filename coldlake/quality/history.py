@@ -16,7 +16,6 @@ from coldlake.operators.recommendations import (
     options_in,
     path_fields,
     recommendations,
-    requests,
 )
 from coldlake.operators.sketches import cardinalities, quantiles
 from coldlake.operators.unions import labelled_union
@@ -94,12 +93,14 @@ def loaded_files(bronze: DataFrame) -> DataFrame:
     )
 
 
-def run_ledger(bronze: DataFrame) -> DataFrame:
-    """Per ingest run: its files and rows, those untimed or over a day old, and the run before."""
+def run_ledger(requests: DataFrame) -> DataFrame:
+    """Per ingest run of ``parsed_requests``: its files, its rows and the run before.
+
+    Rows without a readable time are untimed, and those over a day old when loaded are late.
+    """
     waited = F.unix_micros("processed_time") - F.unix_micros("timestamp")
     runs = (
-        requests(bronze)
-        .select(
+        requests.select(
             "processed_time",
             "input_file_name",
             waited.alias("waited"),
@@ -177,11 +178,11 @@ def field_profile(history: DataFrame) -> DataFrame:
     return cardinalities(recommendations(history, *fields).select(*fields))
 
 
-def ingest_lag(bronze: DataFrame) -> DataFrame:
-    """Per customer, estimated percentiles of the seconds between a request and its ingest."""
+def ingest_lag(requests: DataFrame) -> DataFrame:
+    """Per customer of ``parsed_requests``, estimated percentiles of the seconds until ingest."""
     percents = (50, 95, 99)
     lag = F.unix_seconds("processed_time") - F.unix_seconds("timestamp")
-    lags = requests(bronze).select("customer_id", once(lag).alias("lag"))
+    lags = requests.select("customer_id", once(lag).alias("lag"))
     return quantiles(lags, ["customer_id"], "lag", [p / 100 for p in percents]).select(
         "customer_id",
         F.col("count").alias("requests"),

@@ -3,8 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldlake.declared import ALL_FEEDS, API_FEEDS, ENDPOINT_FEEDS, FAILURE_FILES
-from coldlake.functions.json import is_object, once
+from coldlake.declared import (
+    ALL_FEEDS,
+    API_FEEDS,
+    ENDPOINT_FEEDS,
+    FAILURE_FILES,
+    REQUEST_COLUMNS,
+    REQUEST_FILES,
+)
+from coldlake.functions.json import is_object, member, members, once
 from coldlake.functions.paths import (
     day_folder,
     endpoint_of,
@@ -16,7 +23,7 @@ from coldlake.functions.paths import (
 )
 from coldlake.functions.times import utc_day
 from coldlake.operators.json_fields import field_census
-from coldlake.operators.recommendations import PATH_ANCHOR
+from coldlake.operators.recommendations import PATH_ANCHOR, option_count
 from coldlake.sources.landing import Landing, is_blank, split_lines
 
 
@@ -82,6 +89,38 @@ def bad_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def recovered_requests(files: DataFrame) -> DataFrame:
+    """The requests in pretty-printed files, which the ingest stores only as rows of nulls.
+
+    Gives the path, the request columns as bronze would hold them, and the number of
+    ``recommendations`` that silver lacks for it.
+    """
+    content = F.col("content")
+    spans_lines = F.size(F.filter(split_lines(content), lambda line: ~is_blank(line))) > 1
+    return (
+        files.where(matches_glob(F.col("path"), REQUEST_FILES) & spans_lines)
+        .select("path", once(members(content)).alias("members"))
+        .where("members IS NOT NULL")
+        .select("path", *[member(F.col("members"), key).alias(key) for key in REQUEST_COLUMNS])
+        .withColumn("recommendations", option_count(F.col("orders")))
+    )
+
+
+def lateness(files: DataFrame) -> DataFrame:
+    """Per feed, how many files landed so many UTC days after the date of their folder.
+
+    A load that reads only the folders of today and yesterday misses those more than a day late.
+    ``days_late`` is null for folders that spell no date.
+    """
+    path = F.col("path")
+    days_late = F.datediff(utc_day(F.col("modified_time")), read_day_folder(day_folder(path)))
+    return (
+        files.groupBy(feed_of(path, ALL_FEEDS).alias("feed"), days_late.alias("days_late"))
+        .agg(F.count("*").alias("files"))
+        .where("feed IS NOT NULL")
+    )
+
+
 def feed_schemas(landing: Landing) -> DataFrame:
     """Every field of every API feed, from all its files: type, records and when it first came."""
     lines = landing.lines(*API_FEEDS.values()).withColumn("feed", feed_of(F.col("path"), API_FEEDS))

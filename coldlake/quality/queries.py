@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldlake.declared import NIGHTLY_DAYS_BACK, UPSERTED_TABLES
 from coldlake.operators.merge import duplicate_keys, upsert
+from coldlake.operators.recommendations import parsed_requests
 from coldlake.operators.text import as_text
 from coldlake.operators.unions import labelled_union
 from coldlake.quality import history, landing, tables, upserts
@@ -97,6 +98,13 @@ def source_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union(found, "reference")
 
 
+def unlinked_carrier_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouses that ship with a carrier which is not set up to collect there."""
+    export = Export(spark, data_dir)
+    links = export.table("src_warehouses_carriers")
+    return tables.unlinked_carriers(export.table("src_shipments"), links)
+
+
 def request_path_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer, kind, type and day of each request-log path, and whether the ingest takes it."""
     return landing.request_paths(Export(spark, data_dir).table("landing_files"))
@@ -115,6 +123,19 @@ def landing_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def landing_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their folder's date the files of each feed land."""
+    return landing.lateness(Export(spark, data_dir).table("landing_files"))
+
+
+def recovered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the requests of pretty-printed files, read whole instead of line by line."""
+    export = Export(spark, data_dir)
+    quarantine = export.lake().table("recovered_requests", "quarantine")
+    quarantine.overwrite(landing.recovered_requests(export.landing().files()).hint("rebalance"))
+    return quarantine.read()
+
+
 def feed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full schema of each API feed, from all its files."""
     return landing.feed_schemas(Export(spark, data_dir).landing())
@@ -146,7 +167,7 @@ def repeated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, rows and late requests of every ingest run, from the lineage columns."""
-    return history.run_ledger(Export(spark, data_dir).history())
+    return history.run_ledger(parsed_requests(Export(spark, data_dir).history()))
 
 
 def unanswered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +182,7 @@ def approx_payload_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each customer's requests wait before they reach bronze."""
-    return history.ingest_lag(Export(spark, data_dir).table("bronze_requests"))
+    return history.ingest_lag(parsed_requests(Export(spark, data_dir).table("bronze_requests")))
 
 
 def _sides(export: Export, name: str) -> tuple[DataFrame, DataFrame]:

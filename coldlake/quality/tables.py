@@ -77,3 +77,23 @@ def orphans(children: DataFrame, link: str, parents: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("child_rows"), F.min("id").alias("first_child_id"))
     )
     return links.join(parents.select(F.col("id").alias("missing_id")), "missing_id", "left_anti")
+
+
+def unlinked_carriers(shipments: DataFrame, links: DataFrame) -> DataFrame:
+    """Warehouses and carriers that have shipments but no active link saying that one collects there.
+
+    ``links`` counts the pair's inactive links, so 0 means that it was never set up.
+    """
+    pair = ["warehouse_id", "carrier_code_id"]
+    used = (
+        shipments.where("is_deleted IS NOT TRUE")
+        .dropna(subset=pair)
+        .groupBy(*pair)
+        .agg(F.count("*").alias("shipments"), F.max("estimated_ship_date").alias("last_ship_date"))
+    )
+    known = links.groupBy(*pair).agg(F.count("*").alias("links"), F.max("is_active").alias("active"))
+    return (
+        used.join(known, pair, "left")
+        .where("active IS NOT TRUE")
+        .select(*used.columns, F.zeroifnull("links").alias("links"))
+    )

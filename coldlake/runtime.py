@@ -29,7 +29,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def written(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows as Parquet to a folder that does not exist yet, and read them from there."""
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -9,8 +9,9 @@ from coldlake.functions.paths import endpoint_of
 from coldlake.functions.text import spelled
 from coldlake.functions.times import read_instant, utc_hour
 from coldlake.lake import Table
+from coldlake.operators.copies import distinct_in_stream
 from coldlake.operators.ordered import greatest_per_key
-from coldlake.operators.recommendations import best_options, requests
+from coldlake.operators.recommendations import best_options, parsed_requests
 from coldlake.operators.text import as_text
 from coldlake.sources.landing import Landing
 from coldlake.streaming.runner import maintain
@@ -28,14 +29,10 @@ def merge_extracts(table: Table, extracts: DataFrame) -> None:
     maintain(table, as_text(newest.drop("extract_time")), ["id"])
 
 
-def count_hourly_requests(table: Table, bronze: DataFrame) -> None:
+def count_hourly_requests(table: Table, bronze: DataFrame, any_root: bool = False) -> None:
     """Keep requests per customer and UTC hour, counting retried and reloaded ones once."""
-    distinct = (
-        requests(bronze)
-        .select("customer_id", "request_id", "timestamp")
-        .where("timestamp IS NOT NULL")
-        .dropDuplicates()
-    )
+    timed = parsed_requests(bronze, any_root).select("customer_id", "request_id", "timestamp")
+    distinct = distinct_in_stream(timed.where("timestamp IS NOT NULL"))
     hours = distinct.groupBy("customer_id", utc_hour(F.col("timestamp")).alias("hour_start")).agg(
         F.count("*").alias("requests"),
         F.min("timestamp").alias("first_at"),

@@ -1,15 +1,16 @@
 """Recommendation requests as streams: landing zone to bronze, and bronze to silver."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldlake.declared import REQUEST_COLUMNS, REQUEST_FILES
+from coldlake.declared import RECOMMENDATION_FIELDS, REQUEST_COLUMNS, REQUEST_FILES
 from coldlake.functions.json import member, members, once
 from coldlake.functions.paths import folder_of
 from coldlake.functions.times import in_utc
-from coldlake.lake import Part, Table
+from coldlake.lake import Part, Table, written_after
 from coldlake.operators.merge import new_rows
 from coldlake.operators.recommendations import to_silver
 from coldlake.runtime import materialize
@@ -46,14 +47,23 @@ def request_rows(lines: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def follow(table: Table) -> DataFrame:
-    """The rows of a table that is only appended to and compacted, as a stream."""
-    return parquet_stream(table.spark, table.added_files(), table.read().schema)
+def follow(table: Table, after: str | None = None) -> DataFrame:
+    """The rows of a table that is only appended to and compacted, as a stream.
+
+    Given one of the table's positions, the files up to it are passed over without being opened.
+    """
+    rows = parquet_stream(table.spark, table.added_files(), table.read().schema)
+    return rows.where(written_after(after)) if after else rows
 
 
-def extend_silver(silver: Table, bronze: DataFrame, any_root: bool = False) -> list[Part]:
+def extend_silver(
+    silver: Table,
+    bronze: DataFrame,
+    fields: Sequence[str] = RECOMMENDATION_FIELDS,
+    any_root: bool = False,
+) -> list[Part]:
     """Append the recommendations of a bronze stream's new rows, instead of rebuilding silver."""
-    rows = to_silver(bronze, any_root=any_root)
+    rows = to_silver(bronze, fields, any_root)
     appended = append_stream(silver, rows)
     silver.create(rows.schema)
     return appended
@@ -63,6 +73,6 @@ def _from_new_files(lines: DataFrame, bronze: DataFrame) -> DataFrame:
     # A batch touches few folders, so all but a sliver of bronze's paths drop out at the scan.
     folder = folder_of(F.col("path"))
     touched = materialize(lines.select(folder.alias("folder")).distinct())
-    loaded = bronze.select(F.col("input_file_name").alias("path"))
+    loaded = bronze.select(F.col("input_file_name").alias("path")).distinct()
     nearby = loaded.join(touched, folder == F.col("folder"), "left_semi")
     return new_rows(nearby, lines, ["path"])

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# PySpark sets up its callbacks at the first ``foreachBatch``, which two threads must not do at once.
+_CALLBACK_SETUP = Lock()
+
 
 def append_stream(
     table: Table, stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame] | None = None
@@ -75,8 +79,9 @@ def _drain[Outcome](
             failures.append(failure)
             raise
 
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(availableNow=True)
-    query = writer.start(checkpointLocation=checkpoint)
+    with _CALLBACK_SETUP:
+        writer = stream.writeStream.foreachBatch(on_batch)
+    query = writer.outputMode(mode).trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     except StreamingQueryException:

@@ -2,19 +2,23 @@ import os
 from pathlib import Path
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from coldlake.lake import Lake
-
-pytest.register_assert_rewrite("tests.support")
+from coldlake.runtime import session_with
+from tests.support import FolderZone, TableZone
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving and a half-hour offset, which no job may notice."""
+    """A session in a zone with daylight saving and a half-hour offset, which no job may notice.
+
+    A failed task is tried a second time, as it would be on a cluster.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
@@ -23,7 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -41,6 +45,15 @@ def data_dir(request, data_root):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_export(small_export, tmp_path_factory):
+    """The tables of an export without a single row."""
+    folder = tmp_path_factory.mktemp("empty_export")
+    for table in Path(small_export).glob("*.parquet"):
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def small_export(data_root):
     return str(data_root / "sf0.001")
@@ -49,3 +62,24 @@ def small_export(data_root):
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"), f"test_{uuid4().hex}")
+
+
+@pytest.fixture(params=[FolderZone, TableZone], ids=["folder", "table"])
+def zone(request, spark, tmp_path):
+    """An empty landing zone, in each of its two forms."""
+    return request.param(spark, tmp_path / "landing")
+
+
+@pytest.fixture(scope="session")
+def large_cluster(spark):
+    """A session that treats a few thousand rows as too many to broadcast or to leave in one task."""
+    return session_with(
+        spark,
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1000,
+        },
+    )

@@ -1,16 +1,29 @@
 """What the tests share: building small inputs, and comparing results as bags of rows."""
 
+import json
 import math
+import re
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from coldlake.declared import REQUEST_COLUMNS
+from coldlake.lake import Table
 from coldlake.plain_sql import sql_for
 from coldlake.runtime import report_frame
+from coldlake.sources.landing import LandingFolder, LandingTable
+
+ROOT = "abfss://lake@store.example/landing"
+BRONZE_COLUMNS = ", ".join(
+    ["input_file_name string", *(f"{name} string" for name in REQUEST_COLUMNS)]
+    + ["processed_time timestamp"]
+)
 
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -19,11 +32,77 @@ _DUCKDB_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """A job's sudden end, staged by a test."""
+
+
+class FolderZone:
+    """A landing zone of real files that a test fills."""
+
+    def __init__(self, spark, folder):
+        folder.mkdir()
+        self.folder = folder
+        self.landing = LandingFolder(spark, str(folder))
+
+    def land(self, files):
+        for path, content in files.items():
+            (self.folder / path).parent.mkdir(parents=True, exist_ok=True)
+            (self.folder / path).write_bytes(content.encode())
+
+
+class TableZone:
+    """A landing table that a test fills, with one Parquet file per delivery."""
+
+    def __init__(self, spark, folder):
+        folder.mkdir()
+        self.folder = folder
+        self.landing = LandingTable(spark, str(folder))
+
+    def land(self, files):
+        columns = {
+            "path": [f"{ROOT}/{path}" for path in files],
+            "modified_time": [datetime.now(UTC)] * len(files),
+            "content": list(files.values()),
+        }
+        pq.write_table(pa.table(columns), self.folder / f"{uuid4().hex}.parquet")
+
+
 def frame(spark, columns, *rows):
     """A DataFrame of the given DDL columns and rows."""
     return report_frame(spark, rows, columns)
 
 
+def request_path(name, customer=17, kind="SINGLE", day="2022/09/30"):
+    """Where a request log lies, below the landing root."""
+    return f"_v2/request_logging/{customer}/RECOMMENDATION_REQUEST/{kind}/{day}/{name}.json"
+
+
+def bronze_frame(spark, *requests):
+    """Bronze requests from dictionaries. ``orders`` may be a list, and ``name`` sets the path."""
+
+    def row(name="a", customer=17, processed_time=None, **values):
+        texts = [values.get(column) for column in REQUEST_COLUMNS]
+        texts = [json.dumps(text) if isinstance(text, list) else text for text in texts]
+        loaded = processed_time or utc("2022-09-30 18:00")
+        return f"{ROOT}/{request_path(name, customer)}", *texts, loaded
+
+    return frame(spark, BRONZE_COLUMNS, *[row(**request) for request in requests])
+
+
+def stop_after(monkeypatch, method, owner=Table, calls=1):
+    """Raise ``Stopped`` once, when a method has done its work for the given number of calls."""
+    original, made = getattr(owner, method), []
+
+    def stopping(*arguments, **options):
+        outcome = original(*arguments, **options)
+        made.append(outcome)
+        if len(made) == calls:
+            raise Stopped
+        return outcome
+
+    monkeypatch.setattr(owner, method, stopping)
+
+
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
@@ -43,6 +122,12 @@ def assert_rows(result, *expected):
     assert Counter(map(repr, rows_of(result))) == Counter(map(repr, expected))
 
 
+def assert_same_rows(one, other):
+    """Two DataFrames have the same columns, types and rows."""
+    assert one.dtypes == other.dtypes
+    assert_rows(one, *rows_of(other))
+
+
 def evaluate(spark, function, texts):
     """What a column function gives for each text."""
     numbered = frame(spark, "place int, text string", *enumerate(texts))
@@ -54,6 +139,44 @@ def exported(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def landed_lines(data_dir, ending):
+    """(path, line) for the lines that are not blank, in files whose path ends like the pattern."""
+    pattern = re.compile(re.escape(ending).replace(r"\*", "[^/]*") + "$")
+    return [
+        (file["path"], line)
+        for file in exported(data_dir, "landing_files")
+        if pattern.search(file["path"])
+        for line in re.split("\r\n|\r|\n", file["content"])
+        if line.strip(" \t")
+    ]
+
+
+def parsed_object(text):
+    """The text as a dictionary if it is exactly one well-formed JSON object, else None."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        value = json.loads(text, parse_constant=refuse)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def members_as_written(text):
+    """A JSON object's values by key: strings unquoted, null as None and the rest as written."""
+    found, decoder, place = {}, json.JSONDecoder(), 0
+    if not parsed_object(text):
+        return found
+    while opening := re.compile(r"\s*[{,]\s*").match(text, place):
+        key, place = decoder.raw_decode(text, opening.end())
+        start = re.compile(r"\s*:\s*").match(text, place).end()
+        value, place = decoder.raw_decode(text, start)
+        found[key] = value if value is None or isinstance(value, str) else text[start:place]
+    return found
+
+
 def run_sql(data_dir, sql):
     """The (name, type) pairs and the rows of a DuckDB statement over the tables of an export."""
     with duckdb.connect() as connection:

@@ -10,3 +10,8 @@ STATED = [name for name, query in QUERIES.items() if sql_for(query)]
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(spark, QUERIES[name], data_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in STATED if name != "api_logs_run"])
+def test_query_matches_its_sql_without_rows(spark, empty_export, name):
+    assert_matches_sql(spark, QUERIES[name], empty_export)
