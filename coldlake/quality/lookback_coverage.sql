@@ -4,9 +4,12 @@ WITH judged AS (
     FROM source_cells LEFT JOIN bronze_cells USING (table_name, key)
     WHERE number > 0
     GROUP BY ALL
+), lengths AS (
+    SELECT table_name, unnest([0, 1, 2, 4, 7, 30, 90]) AS days_back
+    FROM unnest(['orders', 'carrier_ziptable']) AS tables (table_name)
 ), windows AS (
     SELECT *, coalesce(modified >= DATE '2022-09-30' - days_back, false) AS inside
-    FROM (SELECT *, unnest([0, 1, 2, 4, 7, 30, 90]) AS days_back FROM judged)
+    FROM lengths LEFT JOIN judged USING (table_name)
 )
 SELECT
     table_name, days_back,
