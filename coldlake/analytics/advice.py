@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from coldlake.functions.json import object_list, text_struct
 from coldlake.functions.text import read_count, read_flag, read_number
 from coldlake.functions.times import read_date, utc_day, week_start
-from coldlake.operators.ordered import distribution, greatest_per_key, time_slice, with_previous
+from coldlake.operators.ordered import distribution, greatest_per_key
 from coldlake.operators.recommendations import best_options, options_in, recommendations
 from coldlake.operators.sketches import frequent_values
+from coldlake.operators.timeline import Timeline, max_before
+from coldlake.runtime import materialize
 
 ORDER = ["customer_id", "order_id"]
 LANE = ["carrier_service_code", "origin_postal_code", "destination_postal_code"]
@@ -114,15 +116,15 @@ def service_mix(history: DataFrame) -> DataFrame:
 
 def service_changes(history: DataFrame) -> DataFrame:
     """The moments at which an order's best service differs from that of its previous request."""
-    moments = (
+    moments = materialize(
         best_options(history, "carrier_service_code")
         .where("carrier_service_code IS NOT NULL")
         .groupBy(*ORDER, "timestamp")
         .agg(F.max("carrier_service_code").alias("service"))
     )
-    slices = time_slice(F.col("timestamp"))
     return (
-        with_previous(moments, ORDER, "timestamp", slices, ["timestamp", "service"])
+        Timeline.of(moments, ORDER, "timestamp")
+        .with_columns(moments, previous=max_before(F.struct("timestamp", "service")))
         .where("service != previous.service")
         .select(
             *ORDER,

@@ -5,13 +5,17 @@ only what is known when a box is labelled. They are linear, so training sums ove
 scoring needs no shuffle.
 """
 
+from collections.abc import Callable
 from datetime import date
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coldlake.runtime import materialize
+
 # Ids are hashed into this many slots, so unseen ones need no lookup and the model cannot grow.
 CATEGORY_SLOTS = 512
 
@@ -24,49 +28,49 @@ _ID_COLUMNS = ("carrier_code_id", "carrier_service_code_id", "warehouse_id", "li
 
 def predict_transit_days(shipments: DataFrame, cutoff: date) -> DataFrame:
     """The carrier's estimate plus a learned delay, never below zero, for each new shipment."""
-    delay = F.col("observed_tnt").cast("double") - F.col("estimated_tnt")
-    past, new = _split(shipments, cutoff, delay)
-    count, mean, spread = _label_summary(past)
-    if spread:
+
+    def learner(count: int, spread: float) -> Estimator:
         # Spark divides a linear regression's penalty by the spread of the label.
-        learner = LinearRegression(regParam=PRIOR_SHIPMENTS * spread / count, standardization=False)
-        scored = learner.fit(past).transform(new)
-    else:
-        scored = new.withColumn("prediction", F.lit(mean))
+        return LinearRegression(regParam=PRIOR_SHIPMENTS * spread / count, standardization=False)
+
+    delay = F.col("observed_tnt").cast("double") - F.col("estimated_tnt")
     days = F.greatest(F.col("estimated_tnt") + F.col("prediction"), F.lit(0.0))
-    return scored.select(
+    return _scored(shipments, cutoff, delay, learner).select(
         "shipment_id", "estimated_tnt", "observed_tnt", days.alias("predicted_days")
     )
 
 
 def predict_late_delivery(shipments: DataFrame, cutoff: date) -> DataFrame:
     """The probability that each new shipment takes more days than estimated."""
-    was_late = F.col("observed_tnt") > F.col("estimated_tnt")
-    past, new = _split(shipments, cutoff, was_late.cast("double"))
-    count, late_share, spread = _label_summary(past)
-    if spread:
+
+    def learner(count: int, spread: float) -> Estimator:
         penalty = PRIOR_SHIPMENTS * spread**2 / count
-        learner = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
-        scored = learner.fit(past).transform(new)
-    else:
-        scored = new.withColumn("prediction", F.lit(late_share))
-    return scored.select(
+        return GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
+
+    was_late = F.col("observed_tnt") > F.col("estimated_tnt")
+    return _scored(shipments, cutoff, was_late.cast("double"), learner).select(
         "shipment_id", was_late.alias("was_late"), F.col("prediction").alias("late_probability")
     )
 
 
-def _split(shipments: DataFrame, cutoff: date, label: Column) -> tuple[DataFrame, DataFrame]:
-    """Labelled shipments from before the cutoff, and all from it on, both with features."""
+def _scored(
+    shipments: DataFrame, cutoff: date, label: Column, learner: Callable[[int, float], Estimator]
+) -> DataFrame:
+    """The shipments from the cutoff on, with a ``prediction`` of the label from those before it.
+
+    The learner is made for the number of past shipments and their label's standard deviation.
+    Without any deviation there is nothing to learn, and the label's mean is predicted.
+    """
     rows = _with_features(shipments.where("estimated_tnt IS NOT NULL"))
     before = F.col("estimated_ship_date") < cutoff
-    past = rows.where(before & F.isnotnull("observed_tnt")).select("features", label.alias("label"))
-    return past, rows.where(~before)
-
-
-def _label_summary(past: DataFrame) -> tuple[int, float, float]:
-    """Count, mean and standard deviation of the label. Without spread there is nothing to learn."""
-    count, mean, spread = past.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
-    return count, mean or 0.0, spread or 0.0
+    past = rows.where(before & F.isnotnull("observed_tnt"))
+    # Training passes over the examples many times; stored, their features are built only once.
+    examples = materialize(past.select("features", label.alias("label")))
+    count, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
+    new = rows.where(~before)
+    if not spread:
+        return new.withColumn("prediction", F.lit(mean or 0.0))
+    return learner(count, spread).fit(examples).transform(new)
 
 
 def _with_features(shipments: DataFrame) -> DataFrame:

@@ -1,34 +1,32 @@
 """What became of orders over time, which their current rows no longer show."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldlake.operators.chains import chain_ends
+from coldlake.operators.timeline import Timeline, max_before, min_after, sum_after, sum_before
 
 
 def status_history(extracts: DataFrame) -> DataFrame:
-    """One row per period in which an order had one status, from overlapping pulls of the table.
-
-    Copies are merged before the window, so an order brings at most one row per pull to it.
-    """
-    per_order = Window.partitionBy("id")
-    in_turn = per_order.orderBy("extract_time")
-    pulls = extracts.select("id", "extract_time", "status", "modified_datetime").distinct()
-    starts = pulls.withColumns(
-        {
-            "pull": F.row_number().over(in_turn),
-            "pulls": F.count("*").over(per_order),
-            "unchanged": F.col("status").eqNullSafe(F.lag("status").over(in_turn)),
-        }
-    ).where("pull = 1 OR NOT unchanged")
-    next_start = F.coalesce(F.lead("pull").over(in_turn), F.col("pulls") + 1)
-    return starts.select(
+    """One row per period in which an order had one status, from overlapping pulls of the table."""
+    per_order = Timeline.of(extracts, ["id"], "extract_time")
+    pulls = per_order.with_columns(
+        extracts.select("id", "extract_time", "status", "modified_datetime").distinct(),
+        previous=max_before(F.struct("extract_time", "status")),
+        later_pulls=sum_after(F.lit(1)),
+    )
+    periods = per_order.with_columns(
+        pulls.where("previous IS NULL OR status IS DISTINCT FROM previous.status"),
+        earlier_periods=sum_before(F.lit(1)),
+        next=min_after(F.struct("extract_time", "modified_datetime", "later_pulls")),
+    )
+    return periods.select(
         "id",
-        F.row_number().over(in_turn).alias("version"),
+        (F.col("earlier_periods") + 1).cast("int").alias("version"),
         "status",
         F.col("modified_datetime").alias("valid_from"),
-        F.lead("modified_datetime").over(in_turn).alias("valid_to"),
-        (next_start - F.col("pull")).alias("extracts"),
+        F.col("next.modified_datetime").alias("valid_to"),
+        (F.col("later_pulls") - F.coalesce("next.later_pulls", F.lit(-1))).alias("extracts"),
     )
 
 

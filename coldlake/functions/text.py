@@ -52,6 +52,7 @@ def read_flag(text: Column) -> Column:
 def fingerprint(*texts: Column) -> Column:
     """A SHA-256 digest that stands in for wide text columns in a shuffle.
 
-    The texts are digested as a JSON list, so null, empty and shifted values all come out apart.
+    Their lengths are digested first, so null, empty and shifted values all come out apart.
     """
-    return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))

@@ -3,6 +3,8 @@
 import logging
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from coldlake.lake.tables import Table
 from coldlake.runtime import session_with
 
@@ -11,6 +13,9 @@ log = logging.getLogger(__name__)
 SMALLEST_TARGET_BYTES = 1024 * 1024
 LARGEST_TARGET_BYTES = 128 * 1024 * 1024
 
+# Files that average this share of the target size read about as fast as full ones.
+FULL_ENOUGH = 0.25
+
 
 class Compaction(NamedTuple):
     table_name: str
@@ -19,37 +24,32 @@ class Compaction(NamedTuple):
 
 
 def compact(table: Table, target_bytes: int | None = None) -> Compaction:
-    """Rewrite a table into files near the target size, if that at least halves their number.
+    """Rewrite a table into files near the target size, if on average they are far below it.
 
-    Spark's scan packs files into tasks of that size and each task writes one file, so nothing is
-    shuffled. The condition makes a nightly call cheap: a large table of mostly full files is only
-    listed, and is rewritten again once small files outnumber those.
+    The condition makes a nightly call cheap. A table that was just rebuilt, or has gained a few
+    small appends, is only listed; it is rewritten once small files far outnumber its full ones.
 
     Args:
         table: Any registered table. Readers see its old files or its new ones, never a mix.
-        target_bytes: The file size to aim for; by default that of ``fitting_file_bytes``.
+        target_bytes: The file size to aim for. By default it is 128 MB, or less for a table so
+            small that some cores would then have no file of it to write or read.
     """
-    packing = session_with(
-        table.spark,
-        {
-            "spark.sql.files.maxPartitionBytes": target_bytes or fitting_file_bytes(table),
-            "spark.sql.files.openCostInBytes": 1,
-            "spark.sql.files.minPartitionNum": 1,
-        },
-    )
-    rows = packing.table(table.lake.catalog.qualified(table.name))
-    before = after = len(rows.inputFiles())
-    if before >= 2 * max(rows.rdd.getNumPartitions(), 1):
-        table.overwrite(rows)
-        after = len(table.read().inputFiles())
-    log.info("compacted %s from %d files to %d", table.name, before, after)
+    stored = table.stored_bytes()
+    per_core = stored // table.spark.sparkContext.defaultParallelism
+    target_bytes = target_bytes or min(max(per_core, SMALLEST_TARGET_BYTES), LARGEST_TARGET_BYTES)
+
+    before = after = len(table.read().inputFiles())
+    if before > 1 and stored / before < FULL_ENOUGH * target_bytes:
+        after = len(table.overwrite(_in_tasks_of(table, target_bytes)).inputFiles())
+    log.info("compaction of %s found %d files and left %d", table.name, before, after)
     return Compaction(table.name, before, after)
 
 
-def fitting_file_bytes(table: Table) -> int:
-    """128 MB, or less for a table so small that some cores would then have no file of it.
-
-    Squeezed into a single file, such a table would be written and read by one task.
-    """
-    per_core = table.stored_bytes() // table.spark.sparkContext.defaultParallelism
-    return min(max(per_core, SMALLEST_TARGET_BYTES), LARGEST_TARGET_BYTES)
+def _in_tasks_of(table: Table, task_bytes: int) -> DataFrame:
+    """A scan that packs files into tasks of one size. Each writes one file, without a shuffle."""
+    packing = {
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+        "spark.sql.files.openCostInBytes": 1,
+        "spark.sql.files.minPartitionNum": 1,
+    }
+    return session_with(table.spark, packing).table(table.lake.catalog.qualified(table.name))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coldlake.lake.tables import Table
 from coldlake.operators.merge import require_same_columns, require_single_matches, upsert
@@ -18,12 +19,14 @@ def merge_into(
     (``SchemaConflict``) or if several of them match one of its rows (``AmbiguousMerge``).
     """
     if not target.exists():
-        return target.overwrite(changes, unless_empty=True)
+        return target.overwrite(changes, unless_empty=True).count()
     current = target.read()
     require_same_columns(current, changes)
     # The merge looks at the changes several times, and a live source could answer differently.
     changes = materialize(changes)
-    if count := changes.count():
+    count, distinct_keys = changes.agg(F.count("*"), F.count_distinct(F.struct(*keys))).first()
+    if distinct_keys < count:
         require_single_matches(current, changes, keys, nulls_match)
+    if count:
         target.overwrite(upsert(current, changes, keys, nulls_match))
     return count

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from coldlake.lake.tables import Lake
+from coldlake.lake.tables import Lake, Table
 from coldlake.runtime import concurrently, report_frame
 
 _COLUMNS = """
@@ -12,16 +12,16 @@ _COLUMNS = """
 
 
 def storage_report(lake: Lake) -> DataFrame:
-    """Per table: its files and bytes, and the earlier versions that are still stored.
+    """Per stored table: its files and bytes, and the earlier versions that are still there.
 
     The jobs never delete those. Once a run has finished and its readers have moved on, they can be
     left to the storage's own retention rules.
     """
+    spark, size = lake.spark, lake.files.bytes_in
 
-    def measure(name: str) -> tuple:
-        table = lake.table(name)
-        earlier = table.superseded_folders()
-        files = len(table.read().inputFiles())
-        return name, files, table.stored_bytes(), sum(map(lake.files.bytes_in, earlier)), earlier
+    def measure(table: Table) -> tuple:
+        *earlier, newest = table.version_folders()
+        files = spark.read.parquet(newest, recursiveFileLookup=True).inputFiles()
+        return table.name, len(files), size(newest), sum(map(size, earlier)), earlier
 
-    return report_frame(lake.spark, concurrently(lake.spark, measure, lake.stored_names()), _COLUMNS)
+    return report_frame(spark, concurrently(spark, measure, lake.stored_tables()), _COLUMNS)

@@ -48,22 +48,29 @@ class Lake:
         self.catalog = Catalog(spark, database, f"{self.root}/_managed/{database}")
 
     def table(self, name: str, layer: str = "bronze") -> "Table":
-        """Open a table, which need not exist yet. ``layer`` says where a new one goes."""
+        """Open a table, which need not exist yet. ``layer`` says where a new one goes.
+
+        If rows are stored for it, its name is brought in line with them. That completes a write
+        which stopped just short of the catalog, and fills a catalog that is new.
+        """
         if layer not in LAYERS:
             raise ValueError(f"layer must be one of {LAYERS}, not {layer!r}")
-        place = f"{self.catalog.database}/{name}".lower()
-        in_use = (each for each in LAYERS if self.files.exists(f"{self.root}/{each}/{place}"))
-        return Table(self, name, f"{self.root}/{next(in_use, layer)}/{place}")
-
-    def stored_names(self) -> list[str]:
-        """The tables that have rows stored under the root, whether or not they are registered."""
-        folders = [f"{self.root}/{layer}/{self.catalog.database.lower()}" for layer in LAYERS]
-        return sorted(
-            name
-            for folder in folders
+        folders = {each: f"{self._layer_folder(each)}/{name.lower()}" for each in LAYERS}
+        table = Table(self, name, next(filter(self.files.exists, folders.values()), folders[layer]))
+        table.register_newest()
+        return table
+
+    def stored_tables(self) -> list["Table"]:
+        """The tables that have rows stored under the root. Dropped ones stay unregistered."""
+        tables = [
+            Table(self, name, f"{folder}/{name}")
+            for folder in map(self._layer_folder, LAYERS)
             for name in self.files.names_in(folder)
-            if self.files.last_match(f"{folder}/{name}/v*")
-        )
+        ]
+        return [table for table in tables if table.version_folders()]
+
+    def _layer_folder(self, layer: str) -> str:
+        return f"{self.root}/{layer}/{self.catalog.database.lower()}"
 
 
 def scratch_lake(spark: SparkSession) -> Lake:
@@ -82,7 +89,7 @@ def written_after(position: str) -> Column:
 
 
 class Table:
-    """One table of a lake.
+    """One table of a lake, opened with ``Lake.table``.
 
     A name that is already registered on some other Parquet folder can be opened too. That folder
     is only ever read; the first write brings the table into the lake.
@@ -96,7 +103,6 @@ class Table:
         self.checkpoint = f"{folder}/_checkpoint"
         self._catalog = lake.catalog
         self._files = lake.files
-        self._register_newest()
 
     def exists(self) -> bool:
         return self._catalog.has(self.name)
@@ -134,9 +140,17 @@ class Table:
         marker = self._files.last_match(f"{self.folder}/v*/{_BUILT_FROM}*")
         return marker and marker.rpartition(_BUILT_FROM)[2]
 
-    def superseded_folders(self) -> list[str]:
-        """The folders of all versions but the newest."""
-        return [f"{self.folder}/{version}" for version in self._versions()[:-1]]
+    def version_folders(self) -> list[str]:
+        """The folders of all stored versions, the newest last."""
+        return [f"{self.folder}/{version}" for version in self._versions()]
+
+    def register_newest(self) -> None:
+        """Make the table's name stand for its newest version, if it has any."""
+        if versions := self._versions():
+            version = f"{self.folder}/{versions[-1]}"
+            # Every part has all the columns of those before it.
+            schema = self.spark.read.parquet(f"{version}/{self._parts(versions[-1])[-1]}").schema
+            self._catalog.point(self.name, version, schema)
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
@@ -145,8 +159,8 @@ class Table:
 
     def overwrite(
         self, rows: DataFrame, unless_empty: bool = False, built_from: str | None = None
-    ) -> int:
-        """Replace all rows and return their number. Old columns stay and new ones are added.
+    ) -> DataFrame:
+        """Replace all rows, and return them as stored. Old columns stay and new ones are added.
 
         Args:
             rows: The new content, which may be computed from the table itself.
@@ -156,8 +170,17 @@ class Table:
         Raises:
             SchemaConflict: The rows would change a column's type. Nothing is written.
         """
-        kind = "rewritten" if self._versions() else "added"
-        return self._write_version(self._widened(rows), kind, unless_empty, built_from).rows
+        versions, rows = self._versions(), self._widened(rows)
+        if not versions:
+            self._catalog.require_external(self.name)
+        staged = self._staging_folder()
+        stored = written(rows, f"{staged}/000000-{'rewritten' if versions else 'added'}")
+        if unless_empty and stored.isEmpty():
+            return stored
+        if built_from := built_from or self.built_from():
+            self._files.touch(f"{staged}/{_BUILT_FROM}{built_from}")
+        self._publish(staged, f"v{_number_after(versions):06d}", rows.schema)
+        return self.read()
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Part:
         """Add rows, and any new columns, without rewriting the old ones.
@@ -167,50 +190,35 @@ class Table:
         """
         kind = f"added-{tag or uuid4().hex}"
         if earlier := self._files.last_match(f"{self.folder}/v*/*-{kind}"):
-            self._register_newest()
+            self.register_newest()
             return Part("/".join(earlier.split("/")[-2:]), self.spark.read.parquet(earlier).count())
-        if not self.exists():
-            return self._write_version(rows, kind)
-        self._move_in()
-        return self._write_part(self._widened(rows), kind)
+        return self._add_part(rows, kind) if self.exists() else self._add_first_part(rows, kind)
 
-    def _write_version(
-        self, rows: DataFrame, kind: str, unless_empty: bool = False, built_from: str | None = None
-    ) -> Part:
-        version, part = f"v{_number_after(self._versions()):06d}", f"000000-{kind}"
-        if not self._versions():
-            self._catalog.require_external(self.name)
-        staged = self._staging_folder()
-        count = written(rows, f"{staged}/{part}").count()
-        if built_from := built_from or self.built_from():
-            self._files.touch(f"{staged}/{_BUILT_FROM}{built_from}")
-        if count or not unless_empty:
-            self._files.publish(staged, f"{self.folder}/{version}")
-            self._catalog.point(self.name, f"{self.folder}/{version}", rows.schema)
-        return Part(f"{version}/{part}", count)
+    def _add_first_part(self, rows: DataFrame, kind: str) -> Part:
+        version, staged = f"v{_number_after(self._versions()):06d}", self._staging_folder()
+        count = written(rows, f"{staged}/000000-{kind}").count()
+        self._publish(staged, version, rows.schema)
+        return Part(f"{version}/000000-{kind}", count)
 
-    def _write_part(self, rows: DataFrame, kind: str) -> Part:
-        version = self._versions()[-1]
+    def _add_part(self, rows: DataFrame, kind: str) -> Part:
+        self._move_in()
+        version, rows = self._versions()[-1], self._widened(rows)
         part = f"{version}/{_number_after(self._parts(version)):06d}-{kind}"
         staged = self._staging_folder()
         if count := written(rows, staged).count():
-            self._files.publish(staged, f"{self.folder}/{part}")
-            self._catalog.point(self.name, f"{self.folder}/{version}", rows.schema)
+            self._publish(staged, part, rows.schema)
         return Part(part, count)
 
+    def _publish(self, staged: str, place: str, schema: StructType) -> None:
+        """Move a finished version or ``version/part`` into place, and tell the catalog."""
+        self._files.publish(staged, f"{self.folder}/{place}")
+        self._catalog.point(self.name, f"{self.folder}/{place.partition('/')[0]}", schema)
+
     def _move_in(self) -> None:
         """Copy a table that is registered on a folder elsewhere into the lake."""
         if self.exists() and not self._versions():
             self.overwrite(self.read())
 
-    def _register_newest(self) -> None:
-        """Bring the catalog in line with the folder, after a stop or in a new catalog."""
-        if versions := self._versions():
-            version = f"{self.folder}/{versions[-1]}"
-            # Every part has all the columns of those before it.
-            schema = self.spark.read.parquet(f"{version}/{self._parts(versions[-1])[-1]}").schema
-            self._catalog.point(self.name, version, schema)
-
     def _widened(self, rows: DataFrame) -> DataFrame:
         if not self.exists():
             return rows

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _COPIES_PER_SHARE = 10_000
@@ -25,8 +25,8 @@ def distinct_in_stream(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates()
 
 
-def repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column ``times`` says, which is at least once, without that column.
+def repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row as many times as it says itself, which must be at least once.
 
     The work is cut into shares and dealt out first, so many tasks make the copies of one row.
     """
@@ -36,5 +36,5 @@ def repeated(rows: DataFrame, times: str) -> DataFrame:
         rows.withColumn("_first", first)
         .repartition(rows.sparkSession.sparkContext.defaultParallelism)
         .withColumn("_copy", F.explode(F.sequence("_first", last)))
-        .drop(times, "_first", "_copy")
+        .drop("_first", "_copy")
     )

@@ -33,9 +33,9 @@ def upsert(
     """
     require_same_columns(target, changes)
     kept = _join(target, changes.select(*keys), keys, "left_anti", nulls_match)
-    held = _held_keys(target, changes, keys, nulls_match)
-    incoming = _join(changes, held, keys, "left", nulls_match).fillna({"_held": 1})
-    return kept.unionByName(repeated(incoming, "_held"))
+    held_twice = _held_keys(target, changes, keys, nulls_match).where("_held > 1")
+    further = repeated(_join(changes, held_twice, keys, "inner", nulls_match), F.col("_held") - 1)
+    return kept.unionByName(changes).unionByName(further.drop("_held"))
 
 
 def new_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,8 +76,6 @@ def require_single_matches(
 ) -> None:
     """Raise ``AmbiguousMerge`` if a key that the target holds comes twice in the changes."""
     twice = changes.groupBy(*keys).agg(F.count("*").alias("_copies")).where("_copies > 1")
-    if twice.isEmpty():
-        return
     example = _held_keys(target, twice, keys, nulls_match).select(*keys).first()
     if example is not None:
         raise AmbiguousMerge(f"several source rows match the target row with {example.asDict()}")

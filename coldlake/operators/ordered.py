@@ -1,50 +1,20 @@
-"""Order-dependent work on groups that may be too large for one task.
+"""Latest rows, as-of joins and exact medians, none of which holds a whole key in one task."""
 
-A plain window sends every row of a key to one task. Here the order is cut into slices: each key
-and slice is worked on separately, and only one or two rows per slice meet to link them up. A slice
-is any expression that never decreases along the order.
-"""
-
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldlake.operators.timeline import Timeline, max_before, sum_after, sum_before
 from coldlake.runtime import materialize
 
 
-def time_slice(instant: Column, seconds: int = 600) -> Column:
-    """Slices of ten minutes: short enough for a busy key, and only some 50,000 in a year."""
-    return F.floor(F.unix_seconds(instant) / seconds)
-
-
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the ``order`` columns of the row that sorts last by them, with null lowest."""
     best = F.max(F.struct(*order)).alias("_best")
     return rows.groupBy(*keys).agg(best).select(*keys, "_best.*")
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: str, slices: Column, values: Sequence[str]
-) -> DataFrame:
-    """Add ``previous``: a struct of ``values`` from the key's preceding row, null for its first.
-
-    No two rows of a key may tie in ``order``.
-    """
-    before = F.lag(F.struct(*values))
-    within = Window.partitionBy(*keys, "_slice").orderBy(order)
-    inner = F.lag(F.lit(True)).over(within) & F.lead(F.lit(True)).over(within)
-    sliced = rows.withColumn("_slice", slices).withColumns(
-        {"previous": before.over(within), "_inner_slice": F.when(inner, F.col("_slice"))}
-    )
-    # The first and last rows of all slices share the null partition, where they are neighbours.
-    across = Window.partitionBy(*keys, "_inner_slice").orderBy(order)
-    linked = sliced.withColumn("previous", F.coalesce("previous", before.over(across)))
-    return linked.drop("_slice", "_inner_slice")
-
-
 def as_of_join(probes: DataFrame, events: DataFrame, key: str, time: str) -> DataFrame:
     """Add ``latest`` to each probe: the last event of its key at or before its time, or null.
 
@@ -52,72 +22,34 @@ def as_of_join(probes: DataFrame, events: DataFrame, key: str, time: str) -> Dat
     ``latest`` is a struct of the event's time and other columns, and the greatest one wins a tie.
     Probes and events are sorted into one timeline, so they are never paired with each other.
     """
-    complete = F.col(key).isNotNull() & F.col(time).isNotNull()
     details = [name for name in events.columns if name not in (key, time)]
     moments = materialize(
-        events.select(key, time, F.struct(time, *details).alias("latest"))
+        events.select(key, time, F.struct(time, *details).alias("event"))
         .unionByName(probes.select(key, time, F.lit(True).alias("asked")), allowMissingColumns=True)
-        .where(complete)
+        .where(F.isnotnull(key) & F.isnotnull(time))
         .groupBy(key, time)
-        .agg(F.max("latest").alias("latest"), F.max("asked").alias("asked"))
-    ).withColumn("_slice", time_slice(F.col(time)))
-
-    # Each slice opens with an extra row, without a time, that holds the last event before it.
-    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        moments.groupBy(key, "_slice")
-        .agg(F.max("latest").alias("latest"))
-        .withColumn("latest", F.max("latest").over(earlier))
+        .agg(F.max("event").alias("event"), F.max("asked").alias("asked"))
     )
-    so_far = Window.partitionBy(key, "_slice").orderBy(F.asc_nulls_first(time))
     answers = (
-        moments.unionByName(openings, allowMissingColumns=True)
-        .withColumn("latest", F.max("latest").over(so_far))
+        Timeline.of(moments, [key], time)
+        .with_columns(moments, earlier=max_before(F.col("event")))
         .where("asked")
-        .select(key, time, "latest")
-    )
-    return probes.join(answers, [key, time], "left")
-
-
-def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: str, weight: Column
-) -> DataFrame:
-    """Add ``running_total`` of a weight along a numeric order, and the key's ``grand_total``.
-
-    Slices are cut at quantiles of the order, so each holds a small share of the rows however the
-    values are spread. No two rows of a key may tie. The rows are read several times.
-    """
-    sliced = _quantile_slices(rows, order).withColumns({"_key": F.struct(*keys), "_weight": weight})
-    per_key = Window.partitionBy("_key")
-    offsets = (
-        sliced.groupBy("_key", "_slice")
-        .agg(F.sum("_weight").alias("_sum"))
-        .select(
-            "_key",
-            "_slice",
-            (F.sum("_sum").over(per_key.orderBy("_slice")) - F.col("_sum")).alias("_before"),
-            F.sum("_sum").over(per_key).alias("grand_total"),
-        )
-    )
-    within = Window.partitionBy("_key", "_slice").orderBy(order)
-    return (
-        sliced.withColumn("_within", F.sum("_weight").over(within))
-        .join(offsets, ["_key", "_slice"])
-        .withColumn("running_total", F.col("_before") + F.col("_within"))
-        .select(*rows.columns, "running_total", "grand_total")
+        .select(key, time, F.coalesce("event", "earlier").alias("latest"))
     )
+    return probes.join(materialize(answers), [key, time], "left")
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the ``count``, ``mean``, exact ``median`` and ``max`` of a non-null number.
 
-    The median is read off running counts of the distinct values; no task holds a whole group.
+    A distinct value is in the middle if neither side of it has more than half of the rows.
     """
     counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")))
-    copies, last, total = F.col("copies"), F.col("running_total"), F.col("grand_total")
-    in_middle = (2 * (last - copies) <= total) & (total <= 2 * last)
+    copies = F.col("copies")
+    in_middle = F.abs(F.col("below") - F.col("above")) <= copies
     return (
-        with_running_total(counts, keys, value, copies)
+        Timeline.of(counts, keys, value)
+        .with_columns(counts, below=sum_before(copies), above=sum_after(copies))
         .groupBy(*keys)
         .agg(
             F.sum(copies).alias("count"),
@@ -126,14 +58,3 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
             F.max(value).alias("max"),
         )
     )
-
-
-def _quantile_slices(rows: DataFrame, order: str) -> DataFrame:
-    """Add ``_slice``: one of a few slices per shuffle partition, all of about the same size."""
-    slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.approxQuantile(order, [cut / slices for cut in range(1, slices)], 0.25 / slices)
-    if not cuts:
-        return rows.withColumn("_slice", F.lit(0))
-    splits = [-math.inf, *sorted(set(cuts)), math.inf]
-    sliced = Bucketizer(splits=splits, inputCol=order, outputCol="_slice").transform(rows)
-    return sliced.withColumn("_slice", F.col("_slice").cast("int"))

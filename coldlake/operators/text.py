@@ -1,16 +1,28 @@
 """Between typed tables and the all-text form that bronze stores."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType, TimestampType
 
-from coldlake.functions.text import column
+from coldlake.functions.text import column, quoted
 from coldlake.functions.times import utc_clock
 
 Readers = Mapping[str, Callable[[Column], Column]]
 
+_as_json = partial(F.to_json, options={"timeZone": "UTC"})
+
+# The types whose plain cast to text would depend on the session's zone or could not be read back.
+_SPELLINGS = {
+    TimestampType: utc_clock,
+    BinaryType: F.hex,
+    ArrayType: _as_json,
+    MapType: _as_json,
+    StructType: _as_json,
+}
+
 
 def as_text(rows: DataFrame) -> DataFrame:
     """Every column as text, so that a change of type at the source cannot break a load.
@@ -19,9 +31,13 @@ def as_text(rows: DataFrame) -> DataFrame:
     times are yyyy-MM-dd HH:mm:ss with any fraction (instants in UTC). Null stays null, and a
     column without a type becomes a text column of nulls.
     """
-    return rows.select(
-        *[_text_of(column(field.name), field.dataType).alias(field.name) for field in rows.schema]
-    )
+    spelled_apart = {
+        field.name: spell(column(field.name))
+        for field in rows.schema
+        if (spell := _SPELLINGS.get(type(field.dataType)))
+    }
+    casts = [f"CAST({name} AS string) AS {name}" for name in map(quoted, rows.columns)]
+    return rows.withColumns(spelled_apart).selectExpr(*casts)
 
 
 def read_typed(rows: DataFrame, readers: Readers) -> DataFrame:
@@ -44,13 +60,3 @@ def read_typed(rows: DataFrame, readers: Readers) -> DataFrame:
         F.struct("*").alias("original"),
         F.concat_ws(",", *bad).alias("bad_columns"),
     )
-
-
-def _text_of(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, TimestampType):
-        return utc_clock(value).cast("string")
-    if isinstance(data_type, BinaryType):
-        return F.hex(value)
-    if isinstance(data_type, (ArrayType, MapType, StructType)):
-        return F.to_json(value, {"timeZone": "UTC"})
-    return value.cast("string")

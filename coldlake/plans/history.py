@@ -57,8 +57,8 @@ def rebuild_silver(lake: Lake, settings: HistorySettings = HistorySettings()) ->
     """
     bronze, silver = lake.table(HISTORY_BRONZE), lake.table(HISTORY_SILVER, "silver")
     rows = to_silver(spread(bronze.read()), settings.fields, settings.any_root)
-    count = silver.overwrite(rows, built_from=bronze.position())
-    log.info("rebuilt %s with %d rows", silver.name, count)
+    silver.overwrite(rows, built_from=bronze.position())
+    log.info("rebuilt %s", silver.name)
     return silver
 
 

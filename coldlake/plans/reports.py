@@ -121,7 +121,7 @@ def publish_reports(
     inputs = Inputs(lake, cutoff, any_root)
 
     def publish(name: str) -> tuple[str, int]:
-        count = lake.table(name, "gold").overwrite(REPORTS[name](inputs))
+        count = lake.table(name, "gold").overwrite(REPORTS[name](inputs)).count()
         log.info("published %s with %d rows", name, count)
         return name, count
 

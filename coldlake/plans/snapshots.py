@@ -63,7 +63,7 @@ def store_snapshot(target: Table, rows: DataFrame) -> int:
 
     Old columns stay and new ones are added. A change of type raises ``SchemaConflict``.
     """
-    count = target.overwrite(rows, unless_empty=True)
+    count = target.overwrite(rows, unless_empty=True).count()
     if not count:
         log.warning("the snapshot for %s is empty; the table is left as it is", target.name)
     return count

@@ -10,7 +10,6 @@ from coldlake.functions.json import TEXT_MAP, is_json, object_keys, object_list,
 from coldlake.functions.paths import file_name
 from coldlake.functions.text import fingerprint, spelled
 from coldlake.functions.times import MICROS_PER_HOUR
-from coldlake.operators.ordered import time_slice, with_previous
 from coldlake.operators.recommendations import (
     option_count,
     options_in,
@@ -18,6 +17,7 @@ from coldlake.operators.recommendations import (
     recommendations,
 )
 from coldlake.operators.sketches import cardinalities, quantiles
+from coldlake.operators.timeline import Timeline, max_before
 from coldlake.operators.unions import labelled_union
 from coldlake.runtime import materialize
 from coldlake.sources.landing import Landing
@@ -99,7 +99,7 @@ def run_ledger(requests: DataFrame) -> DataFrame:
     Rows without a readable time are untimed, and those over a day old when loaded are late.
     """
     waited = F.unix_micros("processed_time") - F.unix_micros("timestamp")
-    runs = (
+    runs = materialize(
         requests.select(
             "processed_time",
             "input_file_name",
@@ -115,10 +115,8 @@ def run_ledger(requests: DataFrame) -> DataFrame:
             F.count_if(F.col("waited") > LATE_AFTER_HOURS * MICROS_PER_HOUR).alias("late_rows"),
         )
     )
-    slices = time_slice(F.col("processed_time"))
-    return with_previous(runs, [], "processed_time", slices, ["processed_time"]).select(
-        *runs.columns, F.col("previous.processed_time").alias("previous_run")
-    )
+    in_turn = Timeline.of(runs, [], "processed_time")
+    return in_turn.with_columns(runs, previous_run=max_before(F.col("processed_time")))
 
 
 def layer_balance(bronze: DataFrame, silver: DataFrame, appended: DataFrame) -> DataFrame:

@@ -3,15 +3,20 @@
 import tempfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coldlake.files import Files
 
+# Spark does not cut files into splits of less than 4 MB, so below this half the cores get none.
+_BYTES_TO_OCCUPY_A_CORE = 2 * 1024 * 1024
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
@@ -44,8 +49,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a file scan has too few splits to occupy half of the cores."""
-    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    """Whether the files of a scan are too small to give half of the cores any real work.
+
+    The number of splits would not tell: one full file beside a few tiny ones is still one task.
+    """
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size < _BYTES_TO_OCCUPY_A_CORE * scan.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -58,8 +67,11 @@ def spread(scan: DataFrame) -> DataFrame:
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A session on the same catalog with some settings changed; the given one keeps its own."""
     session = spark.newSession()
-    changed = spark.conf.getAll.items() - session.conf.getAll.items()
-    for key, value in {**dict(changed), **settings}.items():
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A builder can leave cluster-wide settings in a session, where they have no effect.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in settings.items():
         session.conf.set(key, str(value))
     return session
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from coldlake.functions.text import read_id
-from coldlake.operators.ordered import with_previous, with_running_total
 from coldlake.operators.sketches import quantiles
+from coldlake.operators.timeline import Timeline, max_before, sum_before
 from coldlake.operators.unions import labelled_union
+from coldlake.runtime import materialize
 from coldlake.sources.changes import ChangeWindow
 
 PAGE_SIZE = 10_000
-_PAGES_PER_SLICE = 10_000
 
 
 def page(table: DataFrame, window: ChangeWindow, size: int = PAGE_SIZE) -> DataFrame:
@@ -29,24 +29,20 @@ def page_bounds(
     Ids are numbered once, in parallel, instead of fetching one page after another.
     """
     own_id = window.numeric_id().alias("id")
-    ids = labelled_union({name: window.rows_of(t).select(own_id) for name, t in tables.items()})
-    paging = ["table_name", "page_size"]
-    pages = (
-        with_running_total(ids, ["table_name"], "id", F.lit(1))
+    in_window = {name: window.rows_of(table).select(own_id) for name, table in tables.items()}
+    ids = materialize(labelled_union(in_window))
+    return (
+        Timeline.of(ids, ["table_name"], "id")
+        .with_columns(ids, place=sum_before(F.lit(1)), previous_id=max_before(F.col("id")))
         .withColumn("page_size", F.explode(F.lit(list(sizes))))
-        .withColumn("page_number", F.expr("int((running_total - 1) div page_size + 1)"))
-        .groupBy(*paging, "page_number")
+        .groupBy("table_name", "page_size", F.expr("int(place div page_size + 1) AS page_number"))
         .agg(
+            F.min(F.coalesce("previous_id", F.lit(window.after_id))).alias("after_id"),
             F.min("id").alias("first_id"),
             F.max("id").alias("last_id"),
             F.count("*").alias("row_count"),
         )
     )
-    slices = F.floor(F.col("page_number") / _PAGES_PER_SLICE)
-    after_id = F.coalesce("previous.last_id", F.lit(window.after_id)).alias("after_id")
-    return with_previous(pages, paging, "page_number", slices, ["last_id"]).select(
-        *paging, "page_number", after_id, "first_id", "last_id", "row_count"
-    )
 
 
 def split_points(tables: Mapping[str, DataFrame], ranges: int, key: str = "id") -> DataFrame:

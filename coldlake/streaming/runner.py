@@ -21,8 +21,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# PySpark sets up its callbacks at the first ``foreachBatch``, which two threads must not do at once.
-_CALLBACK_SETUP = Lock()
+# Starting a stream sets up PySpark's callbacks and reads the session's settings, so threads take
+# turns at it.
+_STARTING = Lock()
 
 
 def append_stream(
@@ -35,13 +36,7 @@ def append_stream(
     """
 
     def store(batch: DataFrame, tag: str) -> Part:
-        if per_batch is None:
-            return table.append(batch, tag)
-        batch.persist()
-        try:
-            return table.append(per_batch(batch), tag)
-        finally:
-            batch.unpersist()
+        return table.append(per_batch(batch) if per_batch else batch, tag)
 
     parts = _drain(stream, table.checkpoint, "append", store)
     log.info("appended %d rows to %s", sum(part.rows for part in parts), table.name)
@@ -58,8 +53,7 @@ def maintain(table: Table, aggregate: DataFrame, keys: Sequence[str]) -> None:
     def store(batch: DataFrame, _tag: str) -> int:
         return merge_into(table, batch, keys, nulls_match=True)
 
-    with _unless_set(aggregate.sparkSession, _STATE_SETTINGS):
-        counts = _drain(aggregate, table.checkpoint, "update", store)
+    counts = _drain(aggregate, table.checkpoint, "update", store)
     table.create(aggregate.schema)
     log.info("upserted %d rows into %s", sum(counts), table.name)
 
@@ -79,9 +73,9 @@ def _drain[Outcome](
             failures.append(failure)
             raise
 
-    with _CALLBACK_SETUP:
-        writer = stream.writeStream.foreachBatch(on_batch)
-    query = writer.outputMode(mode).trigger(availableNow=True).start(checkpointLocation=checkpoint)
+    with _STARTING, _unless_set(stream.sparkSession, _STATE_SETTINGS):
+        writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode)
+        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     except StreamingQueryException:

@@ -10,7 +10,7 @@ from coldlake.lake import Lake, written_after, written_in
 from coldlake.lake.compaction import compact
 from coldlake.lake.storage import storage_report
 from coldlake.operators.schemas import SchemaConflict
-from coldlake.runtime import concurrently, materialize, scratch_folder, session_with
+from coldlake.runtime import concurrently, materialize, scratch_folder, session_with, spread
 from tests.support import Stopped, assert_rows, assert_same_rows, frame, rows_of, stop_after
 
 
@@ -18,6 +18,10 @@ def numbers(spark, *values):
     return frame(spark, "n int", *[(value,) for value in values])
 
 
+def digests(spark, rows, files):
+    return spark.range(rows, numPartitions=files).selectExpr("sha2(string(id), 256) AS text")
+
+
 def files_in(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
@@ -56,7 +60,7 @@ def test_a_change_of_type_is_refused_by_name(spark, lake, write):
 
 def test_an_empty_load_can_leave_the_table_alone(spark, lake):
     table = lake.table("things")
-    assert table.overwrite(numbers(spark), unless_empty=True) == 0
+    assert table.overwrite(numbers(spark), unless_empty=True).count() == 0
     assert not table.exists()
     table.overwrite(numbers(spark, 1))
     table.overwrite(frame(spark, "other int"), unless_empty=True)
@@ -78,7 +82,8 @@ def test_a_reader_keeps_the_rows_it_started_with(spark, lake):
 def test_a_write_that_fails_halfway_shows_nothing(spark, lake, write):
     table = lake.table("things")
     table.overwrite(numbers(spark, 1))
-    failing = spark.range(4, numPartitions=4).selectExpr("int(if(id = 3, raise_error('no'), id)) AS n")
+    last_task_fails = "int(if(id = 3, raise_error('no'), id)) AS n"
+    failing = spark.range(4, numPartitions=4).selectExpr(last_task_fails)
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         getattr(table, write)(failing)
     assert_rows(lake.table("things").read(), (1,))
@@ -170,10 +175,18 @@ def test_compaction_keeps_every_row_and_then_rests(spark, lake):
 
 def test_compaction_aims_at_the_given_size(spark, lake):
     table = lake.table("things")
-    table.overwrite(spark.range(24_000, numPartitions=24).selectExpr("sha2(string(id), 256) AS text"))
+    table.overwrite(digests(spark, 24_000, files=24))
     assert compact(table, table.stored_bytes() // 4).files_after in (4, 5)
 
 
+def test_a_few_small_appends_do_not_rewrite_full_files(spark, lake):
+    table = lake.table("things")
+    table.overwrite(digests(spark, 4000, files=4))
+    full_file = table.stored_bytes() // 4
+    table.append(digests(spark, 3, files=3))
+    assert compact(table, full_file) == ("things", 7, 7)
+
+
 def test_a_stopped_compaction_leaves_the_old_files(spark, lake, monkeypatch):
     table = lake.table("things")
     table.overwrite(spark.range(4, numPartitions=4))
@@ -194,6 +207,29 @@ def test_storage_report_names_the_superseded_versions(spark, lake):
     assert earlier_size > 0
 
 
+def test_storage_report_does_not_bring_a_dropped_table_back(spark, lake):
+    lake.table("tokens").overwrite(numbers(spark, 1))
+    lake.catalog.unregister("tokens")
+    assert_rows(storage_report(lake).select("table_name", "files"), ("tokens", 1))
+    assert lake.catalog.names() == []
+
+
+def test_a_small_table_is_dealt_out_however_many_files_it_has(spark, lake):
+    table, cores = lake.table("things"), spark.sparkContext.defaultParallelism
+    table.overwrite(spark.range(100 * cores, numPartitions=1))
+    table.append(spark.range(cores, numPartitions=cores))
+    per_task = spread(table.read()).groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in rows_of(per_task)) <= 100 + cores
+
+
+def test_a_derived_session_keeps_the_settings_of_its_parent(spark):
+    parent = session_with(spark, {"spark.sql.shuffle.partitions": 3})
+    parent._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "2g")
+    derived = session_with(parent, {"spark.sql.ansi.enabled": "false"})
+    assert derived.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert parent.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def test_scratch_space_is_in_the_shared_folder(spark, tmp_path):
     session = session_with(spark, {})
     shared = session.conf.get("spark.checkpoint.dir", None)

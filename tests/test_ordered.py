@@ -1,19 +1,23 @@
-"""The sliced operators against brute force, with a hot key, null keys, ties and empty slices."""
+"""The order-dependent operators against brute force, with a hot key, null keys and ties."""
 
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from coldlake.analytics.orders import reship_roots, status_history
+from coldlake.operators import timeline
 from coldlake.operators.copies import distinct_in_stream
-from coldlake.operators.ordered import as_of_join, distribution, with_previous, with_running_total
-from tests.support import assert_rows, clock, frame, rows_of, utc
+from coldlake.operators.ordered import as_of_join, distribution
+from coldlake.operators.timeline import Timeline, max_before, min_after, sum_after, sum_before
+from tests.support import assert_rows, clock, frame, plan_of, rows_of, utc
 
 KEYS = ["hot", "hot", "hot", "a", "b", None]
+PULLS = "id bigint, extract_time timestamp_ntz, status string, modified_datetime timestamp_ntz"
 
 
 def moment(minutes):
@@ -27,19 +31,57 @@ def by_key(rows):
     return {key: sorted(group) for key, group in groups.items()}
 
 
-def test_previous_rows_are_found_across_slices(spark):
+@pytest.fixture(params=["whole", "sliced"])
+def either_way(request, monkeypatch):
+    """Runs a test with plain windows, and again with even its few rows worth slicing."""
+    if request.param == "sliced":
+        monkeypatch.setattr(timeline, "SMALL_GROUP_ROWS", 0)
+
+
+@pytest.mark.usefixtures("either_way")
+def test_previous_and_next_rows_are_found_across_slices(spark):
     pick = random.Random(1)
     rows = {(pick.choice(KEYS), pick.randrange(-300, 300)) for _ in range(400)}
+    rows |= {("rare", -200), ("rare", 200)}
     places = frame(spark, "key string, place int", *rows)
-    linked = with_previous(places, ["key"], "place", F.floor(F.col("place") / 7), ["place"])
-    expected = [
-        (key, place, group[number - 1][0] if number else None)
-        for key, group in by_key(rows).items()
-        for number, (place,) in enumerate(group)
-    ]
-    assert_rows(linked.select("key", "place", "previous.place"), *expected)
+    linked = Timeline.of(places, ["key"], "place").with_columns(
+        places, previous=max_before(F.col("place")), next=min_after(F.col("place"))
+    )
+    expected = []
+    for key, group in by_key(rows).items():
+        own = [place for (place,) in group]
+        neighbours = zip(own, [None, *own[:-1]], [*own[1:], None], strict=True)
+        expected += [(key, *three) for three in neighbours]
+    assert_rows(linked, *expected)
+
+
+@pytest.mark.usefixtures("either_way")
+def test_no_keys_make_one_group(spark):
+    numbers = spark.range(100)
+    ranked = Timeline.of(numbers, [], "id").with_columns(numbers, place=sum_before(F.lit(1)))
+    assert_rows(ranked, *[(number, number) for number in range(100)])
+
+
+def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(large_cluster):
+    rows = large_cluster.range(90_000).withColumn("key", F.expr("if(id % 3 = 0, -1, id div 10)"))
+    per_key = Timeline.of(rows, ["key"], "id")
+    numbered = per_key.with_columns(rows, place=sum_before(F.lit(1)))
+    found = rows_of(numbered.withColumn("task", F.spark_partition_id()))
+    hot = [(one, place, task) for one, key, place, task in found if key == -1]
+    assert len(per_key.crowded) == 1
+    assert sorted(row[:2] for row in hot) == [(3 * place, place) for place in range(30_000)]
+    assert max(Counter(task for *_, task in hot).values()) < 3_000
+
+
+def test_without_a_crowded_key_one_shuffle_is_enough(spark):
+    rows = spark.range(50_000).withColumn("key", F.expr("id div 10"))
+    numbered = Timeline.of(rows, ["key"], "id").with_columns(
+        rows, earlier=sum_before(F.lit(1)), later=sum_after(F.lit(1))
+    )
+    assert plan_of(numbered).count("Exchange") == 1
 
 
+@pytest.mark.usefixtures("either_way")
 def test_as_of_join_takes_the_last_event_at_or_before_each_probe(spark):
     pick = random.Random(2)
     times = [None, *range(0, 300, 3)]
@@ -49,7 +91,7 @@ def test_as_of_join_takes_the_last_event_at_or_before_each_probe(spark):
     def latest(key, time):
         if key is None or time is None:
             return None
-        earlier = [event[1:] for event in events if event[0] == key and event[1] and event[1] <= time]
+        earlier = [(at, number) for of, at, number in events if of == key and at and at <= time]
         return max(earlier)[1] if earlier else None
 
     joined = as_of_join(
@@ -62,20 +104,24 @@ def test_as_of_join_takes_the_last_event_at_or_before_each_probe(spark):
     assert_rows(joined.select("key", "time", "latest.number"), *expected)
 
 
+@pytest.mark.usefixtures("either_way")
 def test_running_totals_hold_for_ids_beyond_a_doubles_precision(spark):
     pick = random.Random(3)
     ids = [*range(-50, 50), *range(2**62, 2**62 + 100)]
     rows = [(pick.choice(KEYS), one, pick.randrange(4)) for one in ids]
     weighted = frame(spark, "key string, id bigint, weight int", *rows)
     expected = [
-        (key, one, sum(w for other, w in group if other <= one), sum(w for _, w in group))
+        (key, one, sum(w for at, w in group if at < one), sum(w for at, w in group if at > one))
         for key, group in by_key(rows).items()
         for one, _ in group
     ]
-    totals = with_running_total(weighted, ["key"], "id", F.col("weight"))
+    totals = Timeline.of(weighted, ["key"], "id").with_columns(
+        weighted, below=sum_before(F.col("weight")), above=sum_after(F.col("weight"))
+    )
     assert_rows(totals.drop("weight"), *expected)
 
 
+@pytest.mark.usefixtures("either_way")
 def test_medians_are_exact(spark):
     pick = random.Random(4)
     rows = [(pick.choice(KEYS), pick.randrange(-40, 40) / 4) for _ in range(500)]
@@ -115,11 +161,26 @@ def test_a_status_that_returns_starts_a_new_period(spark):
     days = [clock(f"2022-09-0{day}") for day in range(1, 7)]
     statuses = [None, None, "shipped", "Shipped", "shipped", "shipped"]
     pulls = [(1, day, status, day) for day, status in zip(days, statuses, strict=True)]
-    columns = "id bigint, extract_time timestamp_ntz, status string, modified_datetime timestamp_ntz"
     assert_rows(
-        status_history(frame(spark, columns, *reversed(pulls), *pulls[:3])),
+        status_history(frame(spark, PULLS, *reversed(pulls), *pulls[:3])),
         (1, 1, None, days[0], days[2], 2),
         (1, 2, "shipped", days[2], days[3], 1),
         (1, 3, "Shipped", days[3], days[4], 1),
         (1, 4, "shipped", days[4], None, 2),
     )
+
+
+@pytest.mark.usefixtures("either_way")
+def test_periods_run_on_across_slices_and_a_change_of_the_clocks(spark):
+    pick = random.Random(6)
+    times = [clock("2022-03-13 00:00") + timedelta(minutes=minute) for minute in range(300)]
+    statuses = [pick.choice(["new", "shipped", None]) for _ in times]
+    statuses[100:220] = ["held"] * 120
+    pulls = [(1, time, status, time) for time, status in zip(times, statuses, strict=True)]
+
+    periods = [list(run) for _, run in groupby(pulls, key=lambda pull: pull[2])]
+    starts = [*(run[0][1] for run in periods), None]
+    assert_rows(
+        status_history(frame(spark, PULLS, *pulls, *pulls[::7])),
+        *[(1, n + 1, run[0][2], *starts[n : n + 2], len(run)) for n, run in enumerate(periods)],
+    )
