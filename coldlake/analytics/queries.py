@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldlake.analytics import advice, models, orders, shipments
 from coldlake.operators.recommendations import parsed_requests
+from coldlake.runtime import spread
 from coldlake.sources.export import EXPORT_DATE, Export
 
 # The models score the shipments of the export's last month, having learned from all before it.
@@ -16,8 +17,7 @@ def recommendations_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flat, typed table of the recommendation history, with box fill."""
     export = Export(spark, data_dir)
     table = export.lake().table("recommendations_typed", "silver")
-    table.overwrite(advice.typed(export.history()))
-    return table.read()
+    return table.overwrite(advice.typed(export.history()))
 
 
 def recommendation_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +82,7 @@ def shipment_scan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table with one row per tracking scan."""
     export = Export(spark, data_dir)
     table = export.lake().table("shipment_scans", "silver")
-    table.overwrite(shipments.scan_events(export.table("src_shipments")))
-    return table.read()
+    return table.overwrite(shipments.scan_events(spread(export.table("src_shipments"))))
 
 
 def transit_days_model(

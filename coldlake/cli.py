@@ -17,7 +17,9 @@ from coldlake.lake import Lake
 from coldlake.lake.compaction import compact
 from coldlake.lake.storage import storage_report
 from coldlake.plans.api_logs import load_api_logs
+from coldlake.plans.audits import audit_logs, audit_source
 from coldlake.plans.history import HistorySettings, refresh_history
+from coldlake.plans.live import update_live_tables
 from coldlake.plans.loads import load_tables
 from coldlake.plans.nightly import RunSettings, inventory, run_nightly
 from coldlake.plans.reports import REPORTS, publish_reports
@@ -28,6 +30,8 @@ from coldlake.sources.changes import Source
 from coldlake.sources.database import DatabaseSource
 from coldlake.sources.export import Export
 from coldlake.sources.landing import Landing, LandingFolder, LandingTable
+from coldlake.sources.streams import parquet_stream
+from coldlake.streaming.live_tables import merge_extracts
 from coldlake.streaming.packing import pack_landing
 from coldlake.streaming.store_syncs import SAMPLE_DAY
 
@@ -58,9 +62,15 @@ def _nightly(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, given: Namespace) -> DataFrame:
     """Load the source tables into bronze, by snapshot or upsert."""
-    lake, source = _lake(spark, given), _source(spark, given)
-    rules = column_rules(given.local_shipment_times)
-    return load_tables(lake, source, given.run_time.date(), given.tables, given.days_back, rules)
+    return load_tables(
+        _lake(spark, given),
+        _source(spark, given),
+        given.run_time.date(),
+        given.tables,
+        given.days_back,
+        column_rules(given.local_shipment_times),
+        repair=given.repair,
+    )
 
 
 def _history(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -76,6 +86,27 @@ def _api_logs(spark: SparkSession, given: Namespace) -> DataFrame:
     return load_api_logs(lake, landing, given.run_time.date(), given.backfill, given.sample_day)
 
 
+def _extracts(spark: SparkSession, given: Namespace) -> None:
+    """Merge newly arrived extracts of a source table into its bronze table."""
+    merge_extracts(_lake(spark, given).table(given.table), parquet_stream(spark, given.folder))
+
+
+def _live(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Update hourly requests, best recommendations and failure counts from new input alone."""
+    return update_live_tables(_lake(spark, given), _landing(spark, given), given.any_root)
+
+
+def _audit_source(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Compare the upserted tables with the source, and check the links between its tables."""
+    lake, source = _lake(spark, given), _source(spark, given)
+    return audit_source(lake, source, given.run_time.date(), given.days_back)
+
+
+def _audit_logs(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Check the landing zone, and quarantine what never reaches silver."""
+    return audit_logs(_lake(spark, given), _landing(spark, given))
+
+
 def _reports(spark: SparkSession, given: Namespace) -> DataFrame:
     """Rebuild the gold tables from bronze and silver."""
     cutoff = given.cutoff or given.run_time.date().replace(day=1)
@@ -142,14 +173,25 @@ def _parser() -> ArgumentParser:
 
     run = (_lake_options, _time_option)
     history = (_landing_options, _incremental_option, _root_option, _file_size_option)
-    command("nightly", _nightly, *run, _source_options, *history)
-    command("load", _load, *run, _source_options)
+    loads = (_source_options, _load_options)
+    command("nightly", _nightly, *run, *loads, *history)
     command("history", _history, *run, *history)
 
+    option = command("load", _load, *run, *loads).add_argument
+    option("--repair", action="store_true", help="upsert all rows that differ, however old")
+
     option = command("api-logs", _api_logs, *run, _landing_options).add_argument
     option("--backfill", action="store_true", help="read shipment-info logs of all days")
     option("--sample-day", type=date.fromisoformat, default=SAMPLE_DAY, help="of store-sync logs")
 
+    option = command("extracts", _extracts, _lake_options).add_argument
+    option("table", help="the bronze table")
+    option("folder", help="where its extracts arrive, as Parquet with an extract_time column")
+
+    command("live", _live, _lake_options, _landing_options, _root_option)
+    command("audit-source", _audit_source, *run, _source_options)
+    command("audit-logs", _audit_logs, _lake_options, _landing_options)
+
     option = command("reports", _reports, *run, _root_option).add_argument
     option("--only", nargs="+", choices=REPORTS, metavar="NAME", help="from: %(choices)s")
     option("--cutoff", type=date.fromisoformat, help="the first day that the models score")
@@ -187,8 +229,12 @@ def _source_options(parser: ArgumentParser) -> None:
     option = parser.add_argument
     option("--schema", default=SOURCE_SCHEMA, help="default: %(default)s")
     option("--connections", type=int, default=8, help="per table; default: %(default)s")
-    option("--tables", nargs="+", help="load these instead of all that the source lists")
     option("--days-back", type=int, default=NIGHTLY_DAYS_BACK, help="the upserts' look-back")
+
+
+def _load_options(parser: ArgumentParser) -> None:
+    option = parser.add_argument
+    option("--tables", nargs="+", help="load these instead of all that the source lists")
     option("--local-shipment-times", action="store_true", help="drop offsets, keep wall clocks")
 
 

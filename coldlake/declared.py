@@ -22,6 +22,15 @@ UPSERTED_TABLES = ("orders", "carrier_ziptable")
 # How many days before the run date the nightly upserts look back.
 NIGHTLY_DAYS_BACK = 1
 
+# The links between source tables: child table, link column, and the parent whose id it holds.
+FOREIGN_KEYS = (
+    ("orders", "customer_id", "customers"),
+    ("orders", "integration_id", "integrations"),
+    ("orders", "reship_of_id", "orders"),
+    ("shipments", "customer_id", "customers"),
+    ("shipments", "order_id", "orders"),
+)
+
 # The customer columns that may leave the platform. The others are private.
 CUSTOMER_COLUMNS = (
     "id",

@@ -25,15 +25,6 @@ _STRICT = {
 _AS_WRITTEN_DEPTH = 32
 
 
-def once(value: Column) -> Column:
-    """A select item that is computed once per row, however many later steps use it.
-
-    Catalyst copies an aliased expression into every filter on it, which would parse the same JSON
-    again each time. It does not look through a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def text_struct(keys: Iterable[str]) -> StructType:
     """A struct with one text field per key."""
     return StructType([StructField(key, StringType()) for key in keys])
@@ -55,7 +46,7 @@ def is_object(text: Column) -> Column:
 
 
 def read_object(text: Column, schema: StructType) -> Column:
-    """A JSON object as a struct. A value that does not fit its field is null and spoils no other."""
+    """A JSON object as a struct. A value that does not fit is null and spoils no other."""
     return F.when(is_object(text), F.from_json(text, schema))
 
 
@@ -81,8 +72,8 @@ def members(text: Column) -> Column:
         value = F.when(~written.isin("", "null"), written).otherwise(entry["value"])
         return F.struct(entry["key"].alias("key"), value.alias("value"))
 
-    as_written = F.regexp_extract_all(text, F.lit(_member_pattern()), 1)
-    return _parse(text, TEXT_MAP, lambda read: F.zip_with(F.map_entries(read), as_written, original))
+    cut_out = F.regexp_extract_all(text, F.lit(_member_pattern()), 1)
+    return _parse(text, TEXT_MAP, lambda read: F.zip_with(F.map_entries(read), cut_out, original))
 
 
 def member(pairs: Column, key: str) -> Column:
@@ -104,7 +95,8 @@ def _parse(
     The text is parsed inside an envelope whose closing member is reached only if the value ends
     exactly where the text does.
     """
-    wrapped = F.concat(F.lit(f'{{"{_ENVELOPE}":{{"value":'), text, F.lit(f',"{_ENVELOPE}":null}}}}'))
+    opening, closing = f'{{"{_ENVELOPE}":{{"value":', f',"{_ENVELOPE}":null}}}}'
+    wrapped = F.concat(F.lit(opening), text, F.lit(closing))
     schema = StructType().add(_ENVELOPE, MapType(StringType(), data_type)).add("broken", "string")
 
     def unwrap(parsed: Column) -> Column:
@@ -117,7 +109,7 @@ def _parse(
 
 def _member_pattern() -> str:
     """Matches the members of a well-formed object in turn, capturing each non-string value."""
-    nested = "(?!)"
+    nested, plain = "(?!)", r'[^"\[\]{}]*'
     for _ in range(_AS_WRITTEN_DEPTH):
-        nested = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]+|{nested})*+[\]}}]'
+        nested = rf"[\[{{]{plain}(?:(?:{_STRING}|{nested}){plain})*+[\]}}]"
     return rf"\G\s*[{{,]\s*{_STRING}\s*:\s*(?:{_STRING}|({nested}|[\w.+-]+))"

@@ -42,7 +42,8 @@ class Catalog:
         if self.has(name):
             return False
         if schema is None:
-            schema = self.spark.read.parquet(folder, recursiveFileLookup=True, mergeSchema=True).schema
+            stored = self.spark.read.parquet(folder, recursiveFileLookup=True, mergeSchema=True)
+            schema = stored.schema
         self.spark.catalog.createTable(
             self.qualified(name), folder, "parquet", schema, recursiveFileLookup="true"
         )

@@ -12,6 +12,7 @@ needs a file system that renames folders atomically, and one writer per table at
 
 import re
 from collections.abc import Iterable
+from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -46,6 +47,8 @@ class Lake:
         self.files = Files(spark)
         self.root = self.files.qualified(root)
         self.catalog = Catalog(spark, database, f"{self.root}/_managed/{database}")
+        # Jobs that run side by side may open the same table, and only one may register it.
+        self._opening = Lock()
 
     def table(self, name: str, layer: str = "bronze") -> "Table":
         """Open a table, which need not exist yet. ``layer`` says where a new one goes.
@@ -57,7 +60,8 @@ class Lake:
             raise ValueError(f"layer must be one of {LAYERS}, not {layer!r}")
         folders = {each: f"{self._layer_folder(each)}/{name.lower()}" for each in LAYERS}
         table = Table(self, name, next(filter(self.files.exists, folders.values()), folders[layer]))
-        table.register_newest()
+        with self._opening:
+            table.register_newest()
         return table
 
     def stored_tables(self) -> list["Table"]:
@@ -123,11 +127,27 @@ class Table:
         """The size of the files that the table's name stands for."""
         return self._files.bytes_in(self._catalog.location(self.name))
 
-    def added_files(self) -> str:
-        """A glob that holds each row ever appended once, however often the table was compacted."""
+    def files_after(self, position: str) -> str:
+        """A glob that holds each row after a position once, however often it has been compacted.
+
+        It also matches earlier appends, which ``written_after`` tells apart by their path.
+        """
         self._move_in()
+        if position in self._versions():
+            return f"{self.folder}/{{{position}/*-rewritten,v*/*-added*}}"
         return f"{self.folder}/v*/*-added*"
 
+    def start_for(self, follower: "Table") -> str:
+        """The position before all rows of the version that was newest when a follower first asked.
+
+        From there the follower sees every row, even if older versions have been expired.
+        """
+        marker = f"{follower.folder}/_follows-{self.name}-"
+        if not self._files.last_match(f"{marker}*"):
+            self._move_in()
+            self._files.touch(marker + self._versions()[-1])
+        return self._files.last_match(f"{marker}*").rpartition("-")[2]
+
     def position(self) -> str:
         """A mark for the rows that the table holds now; those of later appends come after it."""
         versions = self._versions()

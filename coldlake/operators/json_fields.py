@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldlake.functions.json import is_object, once, shape_of
+from coldlake.functions.evaluation import once
+from coldlake.functions.json import is_object, shape_of
 
 
 def field_census(lines: DataFrame, keys: Sequence[str], line: str, seen_at: str) -> DataFrame:

@@ -13,6 +13,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldlake.functions.evaluation import once
 from coldlake.functions.text import column
 from coldlake.operators.copies import repeated
 from coldlake.operators.schemas import SchemaConflict
@@ -33,9 +34,12 @@ def upsert(
     """
     require_same_columns(target, changes)
     kept = _join(target, changes.select(*keys), keys, "left_anti", nulls_match)
-    held_twice = _held_keys(target, changes, keys, nulls_match).where("_held > 1")
-    further = repeated(_join(changes, held_twice, keys, "inner", nulls_match), F.col("_held") - 1)
-    return kept.unionByName(changes).unionByName(further.drop("_held"))
+    # Every change enters once, and once more for each further row that holds its key.
+    further = once(F.col("_held") - 1).alias("_further")
+    held = _held_keys(target, changes, keys, nulls_match).select(*keys, further)
+    again = _join(changes, held.where("_further > 0"), keys, "inner", nulls_match)
+    copies = repeated(again, F.col("_further")).drop("_further")
+    return kept.unionByName(changes).unionByName(copies)
 
 
 def new_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType, TimestampType
 
+from coldlake.functions.evaluation import once
 from coldlake.functions.text import column, quoted
 from coldlake.functions.times import utc_clock
 
@@ -40,23 +41,25 @@ def as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns(spelled_apart).selectExpr(*casts)
 
 
+def with_types(rows: DataFrame, readers: Readers) -> DataFrame:
+    """Text columns read back into types, null where unreadable. Those without a reader stay."""
+    read = {name: readers[name](column(name)) for name in rows.columns if name in readers}
+    return rows.withColumns(read)
+
+
 def read_typed(rows: DataFrame, readers: Readers) -> DataFrame:
-    """Read text columns back into types, keeping what is needed to quarantine a row.
+    """Like ``with_types``, keeping what is needed to quarantine a row.
 
     Gives the structs ``typed`` and ``original``, and ``bad_columns``: the comma-joined names of
-    the columns whose text was unreadable. Columns without a reader stay text.
+    the columns whose text was unreadable.
     """
-    typed = {
-        name: readers[name](column(name)) if name in readers else column(name)
-        for name in rows.columns
-    }
     bad = [
-        F.when(column(name).isNotNull() & typed[name].isNull(), name)
+        F.when(F.col("original")[name].isNotNull() & F.col("typed")[name].isNull(), name)
         for name in rows.columns
         if name in readers
     ]
-    return rows.select(
-        F.struct(*[value.alias(name) for name, value in typed.items()]).alias("typed"),
-        F.struct("*").alias("original"),
-        F.concat_ws(",", *bad).alias("bad_columns"),
+    return (
+        with_types(rows.withColumn("original", F.struct("*")), readers)
+        .select(once(F.struct(*map(quoted, rows.columns))).alias("typed"), "original")
+        .withColumn("bad_columns", F.concat_ws(",", *bad))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coldlake.declared import DEFAULT_DATABASE, NIGHTLY_DAYS_BACK, RETIRED_TABLES, UPSERTED_TABLES
 from coldlake.lake import Lake
 from coldlake.plans.snapshots import COLUMN_RULES, ColumnRules, load_snapshot
-from coldlake.plans.upserts import load_changes
+from coldlake.plans.upserts import load_changes, load_differences
 from coldlake.runtime import concurrently, report_frame
 from coldlake.sources.changes import ChangeWindow, Source
 
@@ -56,14 +56,17 @@ def load_tables(
     days_back: int = NIGHTLY_DAYS_BACK,
     rules: ColumnRules = COLUMN_RULES,
     at_once: int = 8,
+    repair: bool = False,
 ) -> DataFrame:
     """Load all tables of the source, or those listed, several at a time, and report on each.
 
     The status is ``skipped`` for a retired table, which is never read, ``empty`` if no row was
-    taken, and else ``loaded``. Loading again, also after a stop, gives the same tables.
+    taken, and else ``loaded``. Loading again, also after a stop, gives the same tables. With
+    ``repair`` the upserts take every row that bronze is behind on, instead of looking back.
     """
     targets = target_names([*listed_tables(source), *(tables or ())])
     window = ChangeWindow(run_date, days_back)
+    load_upsert = load_differences if repair else load_changes
 
     def load(name: str) -> Load:
         full_name, mode = f"{source.schema}.{name}", MODES.get(name, "snapshot")
@@ -71,7 +74,7 @@ def load_tables(
             return Load(full_name, mode, 0, 0, "skipped")
         target = lake.table(targets[name])
         if mode == "upsert":
-            taken = load_changes(target, source, name, window)
+            taken = load_upsert(target, source, name, window)
         else:
             taken = load_snapshot(target, source, name, rules)
         held = target.read().count() if target.exists() else 0

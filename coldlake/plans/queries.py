@@ -25,7 +25,7 @@ from coldlake.plans.snapshots import (
     column_rules,
     load_snapshot,
 )
-from coldlake.plans.upserts import load_changes
+from coldlake.plans.upserts import load_changes, load_differences
 from coldlake.quality.history import layer_balance
 from coldlake.sources.changes import ChangeWindow
 from coldlake.sources.export import EXPORT_DATE, EXPORT_TIME, Export
@@ -90,6 +90,14 @@ def upsert_carrier_ziptable(
     return _upsert(spark, data_dir, "carrier_ziptable", run_date)
 
 
+def orders_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze orders after merging every order that is missing or stale there, however old."""
+    export = Export(spark, data_dir)
+    target = export.lake("orders").table("orders")
+    load_differences(target, export, "orders", ChangeWindow(EXPORT_DATE))
+    return target.read()
+
+
 def recommendation_silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rebuilt from bronze and compacted: one flat row per recommended option."""
     silver = rebuild_silver(Export(spark, data_dir).lake(HISTORY_BRONZE))

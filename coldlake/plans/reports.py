@@ -1,9 +1,9 @@
 """Tables for analysts and operators, rebuilt from what the nightly run has stored."""
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,12 +12,10 @@ from coldlake.declared import HISTORY_BRONZE, HISTORY_SILVER
 from coldlake.functions.text import read_amount, read_count, read_flag, read_id
 from coldlake.functions.times import read_clock, read_date
 from coldlake.lake import Lake
+from coldlake.lake.publishing import publish
 from coldlake.operators.recommendations import parsed_requests
-from coldlake.operators.text import Readers, read_typed
+from coldlake.operators.text import Readers, with_types
 from coldlake.quality import history
-from coldlake.runtime import concurrently, report_frame
-
-log = logging.getLogger(__name__)
 
 # How the columns that the reports compute with are read back from all-text bronze.
 SHIPMENT_READERS: Readers = {
@@ -77,7 +75,7 @@ class Inputs:
         return self._typed("carrier_ziptable", TRANSIT_TIME_READERS)
 
     def _typed(self, name: str, readers: Readers) -> DataFrame:
-        return read_typed(self.lake.table(name).read(), readers).select("typed.*")
+        return with_types(self.lake.table(name).read(), readers)
 
 
 REPORTS: Mapping[str, Callable[[Inputs], DataFrame]] = {
@@ -107,8 +105,6 @@ def publish_reports(
 ) -> DataFrame:
     """Rebuild reports as gold tables, and return their row counts.
 
-    Each is replaced on its own, so one that fails keeps its earlier rows and holds up no other.
-
     Args:
         lake: A lake after a nightly run.
         cutoff: The models learn from shipments before this day and score those from it on.
@@ -119,11 +115,4 @@ def publish_reports(
     if unknown := sorted(set(names) - set(REPORTS)):
         raise ValueError(f"no such report: {', '.join(unknown)}")
     inputs = Inputs(lake, cutoff, any_root)
-
-    def publish(name: str) -> tuple[str, int]:
-        count = lake.table(name, "gold").overwrite(REPORTS[name](inputs)).count()
-        log.info("published %s with %d rows", name, count)
-        return name, count
-
-    published = concurrently(lake.spark, publish, names)
-    return report_frame(lake.spark, published, "table_name string, row_count bigint")
+    return publish(lake, {name: partial(REPORTS[name], inputs) for name in names})

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldlake.declared import SHIPMENT_INFO_FILES
-from coldlake.functions.json import once, read_object
+from coldlake.functions.evaluation import once
+from coldlake.functions.json import read_object
 from coldlake.functions.paths import day_folder, file_name, glob_for_day
 from coldlake.lake import Part, Table, written_in
 from coldlake.operators.merge import new_rows

@@ -3,6 +3,8 @@
 from coldlake.lake import Table
 from coldlake.lake.merging import merge_into
 from coldlake.operators.text import as_text
+from coldlake.quality.upserts import reconcile
+from coldlake.runtime import materialize
 from coldlake.sources.changes import ChangeWindow, Source
 
 
@@ -15,5 +17,21 @@ def load_changes(target: Table, source: Source, name: str, window: ChangeWindow)
     rows = source.read(name, window if target.exists() else None)
     if rows is None:
         return 0
-    taken = rows.where(window.numeric_id() > window.after_id)
-    return merge_into(target, as_text(taken), [window.id_column])
+    return merge_into(target, as_text(rows.where(window.is_after_id())), [window.id_column])
+
+
+def load_differences(target: Table, source: Source, name: str, window: ChangeWindow) -> int:
+    """Merge the source rows that bronze lacks or holds stale, however long ago they were modified.
+
+    This repairs what no look-back reaches, such as a row without a modification time. The source
+    table is read whole, but only the rows that differ are merged; their number is returned.
+    """
+    rows = source.read(name)
+    if rows is None:
+        return 0
+    key, loadable = window.id_column, as_text(rows.where(window.is_after_id()))
+    if not target.exists():
+        return merge_into(target, loadable, [key])
+    pulled = materialize(loadable)
+    behind = reconcile(pulled, target.read(), key).where("finding IN ('missing', 'stale')")
+    return merge_into(target, pulled.join(materialize(behind.select(key)), key, "left_semi"), [key])

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldlake.declared import RECOMMENDATION_FIELDS, REQUEST_COLUMNS, REQUEST_FILES
-from coldlake.functions.json import TEXT_MAP, is_json, object_keys, object_list, once, opens_with
+from coldlake.functions.evaluation import once
+from coldlake.functions.json import TEXT_MAP, is_json, object_keys, object_list, opens_with
 from coldlake.functions.paths import file_name
 from coldlake.functions.text import fingerprint, spelled
 from coldlake.functions.times import MICROS_PER_HOUR

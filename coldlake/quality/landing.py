@@ -11,7 +11,8 @@ from coldlake.declared import (
     REQUEST_COLUMNS,
     REQUEST_FILES,
 )
-from coldlake.functions.json import is_object, member, members, once
+from coldlake.functions.evaluation import once
+from coldlake.functions.json import is_object, member, members
 from coldlake.functions.paths import (
     day_folder,
     endpoint_of,

@@ -3,27 +3,19 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coldlake.declared import NIGHTLY_DAYS_BACK, UPSERTED_TABLES
+from coldlake.lake.publishing import to_quarantine
 from coldlake.operators.merge import duplicate_keys, upsert
 from coldlake.operators.recommendations import parsed_requests
 from coldlake.operators.text import as_text
 from coldlake.operators.unions import labelled_union
 from coldlake.quality import history, landing, tables, upserts
+from coldlake.runtime import spread
 from coldlake.sources.changes import ChangeWindow
 from coldlake.sources.export import EXPORT_DATE, Export
 
-LOOKBACK_LENGTHS = (0, 1, 2, 4, 7, 30, 90)
-
-# Child table, link column and parent table.
-LINKS = (
-    ("src_orders", "customer_id", "src_customers"),
-    ("src_shipments", "customer_id", "src_customers"),
-    ("src_orders", "integration_id", "src_integrations"),
-    ("src_orders", "reship_of_id", "src_orders"),
-    ("src_shipments", "order_id", "src_orders"),
-)
-
 
 def merge_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that come twice in one order extract, and whether they would make its merge fail."""
@@ -63,39 +55,28 @@ def lookback_coverage(
     """What longer or shorter look-backs would read, repair and miss."""
     export, window = Export(spark, data_dir), ChangeWindow(run_date)
     return labelled_union(
-        {
-            name: upserts.lookback_coverage(*_sides(export, name), window, LOOKBACK_LENGTHS)
-            for name in UPSERTED_TABLES
-        }
+        {name: upserts.lookback_coverage(*_sides(export, name), window) for name in UPSERTED_TABLES}
     )
 
 
 def orders_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze orders with their types back; rows with unreadable values go to quarantine."""
     export = Export(spark, data_dir)
-    lake = export.lake()
-    return tables.store_typed_orders(
-        export.table("bronze_orders"),
-        lake.table("orders_typed", "silver"),
-        lake.table("orders_unreadable", "quarantine"),
-    )
+    return tables.store_typed_orders(export.lake(), spread(export.table("bronze_orders")))
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and float spellings in each upserted bronze column."""
     export = Export(spark, data_dir)
     names = [f"bronze_{name}" for name in UPSERTED_TABLES]
-    return labelled_union({name: tables.column_profile(export.table(name)) for name in names})
+    return tables.column_profiles({name: export.table(name) for name in names})
 
 
 def source_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids in the source tables that point at no row."""
     export = Export(spark, data_dir)
-    found = {
-        f"{child}.{link}": tables.orphans(export.table(child), link, export.table(parent))
-        for child, link, parent in LINKS
-    }
-    return labelled_union(found, "reference")
+    found = tables.orphan_references(lambda name: export.table(f"src_{name}"))
+    return found.withColumn("reference", F.concat(F.lit("src_"), "reference"))
 
 
 def unlinked_carrier_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +99,7 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the landing lines that an ingest can only store as a row of nulls."""
     export = Export(spark, data_dir)
-    quarantine = export.lake().table("bad_lines", "quarantine")
-    quarantine.overwrite(landing.bad_lines(export.landing().files()).hint("rebalance"))
-    return quarantine.read()
+    return to_quarantine(export.lake(), "bad_lines", landing.bad_lines(export.landing().files()))
 
 
 def landing_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +110,8 @@ def landing_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def recovered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the requests of pretty-printed files, read whole instead of line by line."""
     export = Export(spark, data_dir)
-    quarantine = export.lake().table("recovered_requests", "quarantine")
-    quarantine.overwrite(landing.recovered_requests(export.landing().files()).hint("rebalance"))
-    return quarantine.read()
+    recovered = landing.recovered_requests(export.landing().files())
+    return to_quarantine(export.lake(), "recovered_requests", recovered)
 
 
 def feed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,9 +133,8 @@ def request_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_lost_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bronze requests that give no silver row, each with its reason."""
     export = Export(spark, data_dir)
-    quarantine = export.lake().table("lost_requests", "quarantine")
-    quarantine.overwrite(history.lost_requests(export.history()).hint("rebalance"))
-    return quarantine.read().drop("orders")
+    lost = history.lost_requests(export.history())
+    return to_quarantine(export.lake(), "lost_requests", lost).drop("orders")
 
 
 def repeated_requests(spark: SparkSession, data_dir: str) -> DataFrame:

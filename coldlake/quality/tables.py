@@ -1,12 +1,18 @@
 """Checks on loaded tables: column profiles, dangling ids, and text that will not take its type."""
 
+from collections.abc import Callable, Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coldlake.declared import FOREIGN_KEYS
 from coldlake.functions.text import column, read_amount, read_flag, read_id, spelled
 from coldlake.functions.times import read_clock, read_date
-from coldlake.lake import Table
-from coldlake.operators.text import read_typed
+from coldlake.lake import Lake
+from coldlake.lake.publishing import to_quarantine
+from coldlake.operators.text import read_typed, with_types
+from coldlake.operators.unions import labelled_union
 
 
 def _read_order_id(text: Column) -> Column:
@@ -29,17 +35,23 @@ ORDER_READERS = {
 }
 
 
-def store_typed_orders(bronze: DataFrame, typed: Table, quarantine: Table) -> DataFrame:
-    """Store readable orders with their types, and the others as they are with ``bad_columns``.
+def store_typed_orders(lake: Lake, bronze: DataFrame) -> DataFrame:
+    """Store readable orders as ``orders_typed``, and quarantine the others with their text.
 
-    Returns the rows of both tables, typed, with null for each unreadable value.
+    Returns the rows of both tables, typed, with null for each unreadable value and the names of
+    those as ``bad_columns``.
     """
     rows, is_readable = read_typed(bronze, ORDER_READERS), F.col("bad_columns") == ""
-    typed.overwrite(rows.where(is_readable).select("typed.*"))
-    quarantine.overwrite(rows.where(~is_readable).select("original.*", "bad_columns"))
-    set_aside = read_typed(quarantine.read().drop("bad_columns"), ORDER_READERS)
-    readable = typed.read().withColumn("bad_columns", F.lit(""))
-    return readable.unionByName(set_aside.select("typed.*", "bad_columns"))
+    readable = rows.where(is_readable).select("typed.*")
+    unreadable = rows.where(~is_readable).select("original.*", "bad_columns")
+    typed = lake.table("orders_typed", "silver").overwrite(readable)
+    set_aside = with_types(to_quarantine(lake, "orders_unreadable", unreadable), ORDER_READERS)
+    return typed.withColumn("bad_columns", F.lit("")).unionByName(set_aside)
+
+
+def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``column_profile`` of several tables, under their names."""
+    return labelled_union({name: column_profile(rows) for name, rows in tables.items()})
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -69,6 +81,16 @@ def column_profile(table: DataFrame) -> DataFrame:
     )
 
 
+def orphan_references(read: Callable[[str], DataFrame]) -> DataFrame:
+    """The ``orphans`` of every declared link, as ``table.column``. ``read`` gives a typed table."""
+    table = cache(read)
+    found = {
+        f"{child}.{link}": orphans(table(child), link, table(parent))
+        for child, link, parent in FOREIGN_KEYS
+    }
+    return labelled_union(found, "reference")
+
+
 def orphans(children: DataFrame, link: str, parents: DataFrame) -> DataFrame:
     """The values of a link column that are the ``id`` of no parent, and the rows holding them."""
     links = (
@@ -80,7 +102,7 @@ def orphans(children: DataFrame, link: str, parents: DataFrame) -> DataFrame:
 
 
 def unlinked_carriers(shipments: DataFrame, links: DataFrame) -> DataFrame:
-    """Warehouses and carriers that have shipments but no active link saying that one collects there.
+    """Warehouses and carriers with shipments but no active link saying that one collects there.
 
     ``links`` counts the pair's inactive links, so 0 means that it was never set up.
     """
@@ -91,7 +113,9 @@ def unlinked_carriers(shipments: DataFrame, links: DataFrame) -> DataFrame:
         .groupBy(*pair)
         .agg(F.count("*").alias("shipments"), F.max("estimated_ship_date").alias("last_ship_date"))
     )
-    known = links.groupBy(*pair).agg(F.count("*").alias("links"), F.max("is_active").alias("active"))
+    known = links.groupBy(*pair).agg(
+        F.count("*").alias("links"), F.max("is_active").alias("active")
+    )
     return (
         used.join(known, pair, "left")
         .where("active IS NOT TRUE")

@@ -10,6 +10,8 @@ from coldlake.operators.compare import changed_values, compare_by_key
 from coldlake.operators.text import as_text
 from coldlake.sources.changes import ChangeWindow
 
+LOOKBACK_LENGTHS = (0, 1, 2, 4, 7, 30, 90)
+
 
 def merge_outcome(source: DataFrame, bronze: DataFrame, window: ChangeWindow) -> DataFrame:
     """What upserting a window would insert, change, rewrite unchanged and leave alone."""
@@ -56,13 +58,16 @@ def reconcile(source: DataFrame, bronze: DataFrame, key: str = "id") -> DataFram
 
 
 def lookback_coverage(
-    source: DataFrame, bronze: DataFrame, window: ChangeWindow, lengths: Sequence[int]
+    source: DataFrame,
+    bronze: DataFrame,
+    window: ChangeWindow,
+    lengths: Sequence[int] = LOOKBACK_LENGTHS,
 ) -> DataFrame:
     """For each look-back length: the rows read, and the out-of-date rows repaired and missed.
 
     The tables are compared once, whatever the number of lengths.
     """
-    loadable = source.where(window.numeric_id() > window.after_id)
+    loadable = source.where(window.is_after_id())
     shortest = F.coalesce(
         *[F.when(replace(window, days_back=days).is_recent(), days) for days in sorted(lengths)]
     )

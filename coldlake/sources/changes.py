@@ -24,13 +24,16 @@ class ChangeWindow:
     def numeric_id(self) -> Column:
         return F.col(self.id_column).try_cast("bigint")
 
+    def is_after_id(self) -> Column:
+        return self.numeric_id() > self.after_id
+
     def is_recent(self) -> Column:
         # As text, the cutoff takes the column's own type, so the comparison reaches the source.
         midnight = f"{self.run_date - timedelta(days=self.days_back)}T00:00:00Z"
         return F.col(self.modified_column) >= midnight
 
     def rows_of(self, table: DataFrame) -> DataFrame:
-        return table.where((self.numeric_id() > self.after_id) & self.is_recent())
+        return table.where(self.is_after_id() & self.is_recent())
 
 
 class Source(Protocol):

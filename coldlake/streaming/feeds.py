@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from coldlake.functions.json import member, members, object_keys, once, text_struct
+from coldlake.functions.evaluation import once
+from coldlake.functions.json import member, members, object_keys, text_struct
 from coldlake.functions.text import column
 from coldlake.lake import Part, Table
 from coldlake.operators.schemas import SchemaConflict

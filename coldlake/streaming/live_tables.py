@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldlake.declared import FAILURE_FILES
-from coldlake.functions.json import once, read_object, text_struct
+from coldlake.functions.evaluation import once
+from coldlake.functions.json import read_object, text_struct
 from coldlake.functions.paths import endpoint_of
 from coldlake.functions.text import spelled
 from coldlake.functions.times import read_instant, utc_hour
 from coldlake.lake import Table
 from coldlake.operators.copies import distinct_in_stream
 from coldlake.operators.ordered import greatest_per_key
-from coldlake.operators.recommendations import best_options, parsed_requests
+from coldlake.operators.recommendations import best_options, parsed_requests, to_silver
 from coldlake.operators.text import as_text
 from coldlake.sources.landing import Landing
 from coldlake.streaming.runner import maintain
 
+HOURLY_REQUESTS_TABLE = "hourly_requests"
+BEST_RECOMMENDATIONS_TABLE = "best_recommendations"
+FAILURE_COUNTS_TABLE = "failure_counts"
+
 
 def merge_extracts(table: Table, extracts: DataFrame) -> None:
     """Merge a stream of overlapping pulls of a source table into its bronze table, by id.
@@ -41,11 +46,12 @@ def count_hourly_requests(table: Table, bronze: DataFrame, any_root: bool = Fals
     maintain(table, hours, ["customer_id", "hour_start"])
 
 
-def track_best_recommendations(table: Table, history: DataFrame) -> None:
-    """Keep each order's newest first-ranked option, from a stream of bronze or silver rows."""
+def track_best_recommendations(table: Table, bronze: DataFrame, any_root: bool = False) -> None:
+    """Keep each order's newest first-ranked option. A late, older request changes nothing."""
     order = ["customer_id", "order_id"]
     advice = ["carrier_service_code", "warehouse_code", "box_sku", "refrigerant"]
-    options = best_options(history, *advice).withColumnRenamed("timestamp", "recommended_at")
+    silver = to_silver(bronze, ["order_id", "option_rank", *advice], any_root)
+    options = best_options(silver, *advice).withColumnRenamed("timestamp", "recommended_at")
     newest = greatest_per_key(options, order, ["recommended_at", "request_id", *advice])
     maintain(table, newest, order)
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldlake.declared import FAILURE_FILES, HISTORY_BRONZE, REQUEST_COLUMNS, SESSION_FILES
-from coldlake.functions.json import member, members, once
+from coldlake.functions.evaluation import once
+from coldlake.functions.json import member, members
 from coldlake.sources.export import EXPORT_TIME, Export
 from coldlake.streaming import feeds, live_tables
 from coldlake.streaming.requests import ingest_requests
@@ -62,7 +63,7 @@ def upsert_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests per customer and UTC hour."""
     export = Export(spark, data_dir)
-    table = export.lake().table("hourly_requests", "silver")
+    table = export.lake().table(live_tables.HOURLY_REQUESTS_TABLE, "silver")
     live_tables.count_hourly_requests(table, export.stream("bronze_requests"))
     return table.read()
 
@@ -70,7 +71,7 @@ def stream_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current best recommendation."""
     export = Export(spark, data_dir)
-    table = export.lake().table("best_recommendations", "silver")
+    table = export.lake().table(live_tables.BEST_RECOMMENDATIONS_TABLE, "silver")
     live_tables.track_best_recommendations(table, export.stream("bronze_requests"))
     return table.read()
 
@@ -78,7 +79,7 @@ def stream_latest_recommendation(spark: SparkSession, data_dir: str) -> DataFram
 def stream_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed calls per endpoint in sliding one-hour windows, to show bursts."""
     export = Export(spark, data_dir)
-    table = export.lake().table("failure_counts", "silver")
+    table = export.lake().table(live_tables.FAILURE_COUNTS_TABLE, "silver")
     live_tables.count_failures(table, export.landing())
     return table.read()
 

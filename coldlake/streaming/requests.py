@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldlake.declared import RECOMMENDATION_FIELDS, REQUEST_COLUMNS, REQUEST_FILES
-from coldlake.functions.json import member, members, once
+from coldlake.functions.evaluation import once
+from coldlake.functions.json import member, members
 from coldlake.functions.paths import folder_of
 from coldlake.functions.times import in_utc
 from coldlake.lake import Part, Table, written_after
@@ -47,13 +48,13 @@ def request_rows(lines: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def follow(table: Table, after: str | None = None) -> DataFrame:
-    """The rows of a table that is only appended to and compacted, as a stream.
+def follow(table: Table, after: str) -> DataFrame:
+    """The rows after a position of a table that is only appended to and compacted, as a stream.
 
-    Given one of the table's positions, the files up to it are passed over without being opened.
+    The files up to that position are passed over without being opened.
     """
-    rows = parquet_stream(table.spark, table.added_files(), table.read().schema)
-    return rows.where(written_after(after)) if after else rows
+    rows = parquet_stream(table.spark, table.files_after(after), table.read().schema)
+    return rows.where(written_after(after))
 
 
 def extend_silver(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldlake.declared import STORE_SYNC_FILES
-from coldlake.functions.json import is_object, once, read_object, text_struct
+from coldlake.functions.evaluation import once
+from coldlake.functions.json import is_object, read_object, text_struct
 from coldlake.functions.paths import glob_for_day
 from coldlake.lake import Part, Table
 from coldlake.runtime import scratch_folder
@@ -50,7 +51,8 @@ def _sampled_schema(landing: Landing, day: date) -> StructType:
         F.when(is_object(F.col(name)), F.concat(F.lit(f'"{name}":'), name)) for name in _OBJECTS
     ]
     folder = f"{scratch_folder(lines.sparkSession)}/sample"
-    _records(lines, {}).select(F.format_string("{%s}", F.concat_ws(",", *cut_out))).write.text(folder)
+    sample = _records(lines, {}).select(F.format_string("{%s}", F.concat_ws(",", *cut_out)))
+    sample.write.text(folder)
     return lines.sparkSession.read.json(folder).schema
 
 

@@ -73,7 +73,7 @@ def zone(request, spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def large_cluster(spark):
-    """A session that treats a few thousand rows as too many to broadcast or to leave in one task."""
+    """A session for which a few thousand rows are too many to broadcast or leave in one task."""
     return session_with(
         spark,
         {

@@ -131,7 +131,8 @@ def assert_same_rows(one, other):
 def evaluate(spark, function, texts):
     """What a column function gives for each text."""
     numbered = frame(spark, "place int, text string", *enumerate(texts))
-    return [value for _, value in sorted(rows_of(numbered.select("place", function(F.col("text")))))]
+    results = rows_of(numbered.select("place", function(F.col("text"))))
+    return [value for _, value in sorted(results)]
 
 
 def exported(data_dir, name):
@@ -190,7 +191,8 @@ def assert_matches_sql(spark, query, data_dir):
     """A query gives the columns, types and rows of its plain SQL."""
     result = query(spark, data_dir)
     columns, stated = run_sql(data_dir, sql_for(query))
-    assert [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes] == columns
+    types = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
+    assert types == columns
 
     actual = sorted((tuple(map(_without_zone, row)) for row in rows_of(result)), key=_order)
     assert len(actual) == len(stated)

@@ -1,12 +1,26 @@
 """Each live table ends the same whether its input comes in order, backwards or with a stop."""
 
 import json
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from coldlake.declared import HISTORY_BRONZE
+from coldlake.lake.compaction import compact
+from coldlake.plans.live import update_live_tables
 from coldlake.sources.streams import parquet_stream
 from coldlake.streaming import live_tables
-from tests.support import Stopped, TableZone, assert_rows, bronze_frame, clock, frame, stop_after, utc
+from tests.support import (
+    Stopped,
+    TableZone,
+    assert_rows,
+    bronze_frame,
+    clock,
+    frame,
+    stop_after,
+    utc,
+)
 
 
 @pytest.fixture(params=["in order", "backwards with a stop"])
@@ -102,8 +116,34 @@ def test_each_failure_is_in_four_windows(spark, lake, tmp_path, deliver):
         return {f"api_requests/failed_requests/sync/2022/09/30/{name}.json": record}
 
     zone, table = TableZone(spark, tmp_path / "landing"), lake.table("failures", "silver")
-    deliveries = [failure("a", "10:00:00", "503") | failure("b", "?", 500), failure("c", "10:44:59", 404)]
+    deliveries = [
+        failure("a", "10:00:00", "503") | failure("b", "?", 500),
+        failure("c", "10:44:59", 404),
+    ]
     deliver(deliveries, zone.land, lambda: live_tables.count_failures(table, zone.landing))
     counts = {"09:15": (1, 1), "09:30": (1, 1), "09:45": (2, 1), "10:00": (2, 1)}
     counts |= {"10:15": (1, 0), "10:30": (1, 0)}
     assert_rows(table.read(), *[("sync", utc(f"2022-09-30 {at}"), *n) for at, n in counts.items()])
+
+
+def test_live_tables_start_from_compacted_bronze_and_outlast_compactions(spark, lake, tmp_path):
+    bronze, zone = lake.table(HISTORY_BRONZE), TableZone(spark, tmp_path / "landing")
+
+    def ingest_and_compact(*orders):
+        for order in orders:
+            options = [{"order_id": order, "option_rank": 1}]
+            request = {"name": order, "timestamp": "2022-09-30 10:00:00", "orders": options}
+            bronze.append(bronze_frame(spark, request))
+        assert compact(bronze).files_after == 1
+
+    ingest_and_compact(1, 2)
+    Path(urlparse(bronze.version_folders()[0]).path).rename(tmp_path / "archived")
+    for arriving, orders in [((), 2), ((3,), 3)]:
+        ingest_and_compact(*arriving)
+        assert_rows(
+            update_live_tables(lake, zone.landing),
+            ("hourly_requests", 1),
+            ("best_recommendations", orders),
+            ("failure_counts", 0),
+        )
+        assert_rows(lake.catalog.read("hourly_requests").select("requests"), (orders,))

@@ -83,6 +83,18 @@ def test_a_first_upsert_takes_the_old_rows_too(spark, lake):
     assert_rows(lake.catalog.read("orders").select("id"), ("1",), ("2",))
 
 
+def test_a_repair_merges_what_no_look_back_reaches_and_then_rests(spark, lake):
+    orders = frame(spark, ORDER_COLUMNS, (1, JUST_BEFORE), (2, None), (3, None), (0, None))
+    source, table = FramesSource(spark, {"orders": orders}), lake.table("orders")
+    held = [("1", "stale"), ("3", None), ("9", "removed at the source")]
+    table.overwrite(frame(spark, "id string, modified_datetime string", *held))
+    for taken, status in [(2, "loaded"), (0, "empty")]:
+        report = load_tables(lake, source, RUN_DATE, repair=True)
+        assert_rows(report, ("beta.orders", "upsert", taken, 4, status))
+        assert len(table.version_folders()) == 2
+    assert_rows(table.read(), ("1", "2022-09-28 23:59:59.999"), ("2", None), *held[1:])
+
+
 def test_an_explicit_list_loads_only_those_tables(spark, lake):
     source = FramesSource(spark, {name: ids(spark, 1) for name in ("boxes", "bags", "tokens")})
     load_tables(lake, source, RUN_DATE, tables=["bags", "tokens"])
@@ -92,7 +104,8 @@ def test_an_explicit_list_loads_only_those_tables(spark, lake):
 def test_names_are_told_apart_by_case_and_white_space(spark, lake):
     names = ["Tokens", "tokens ", "boxes", "Boxes", "Ziptable_Import"]
     source = FramesSource(spark, {name: ids(spark, place) for place, name in enumerate(names)})
-    assert_rows(planned_loads(source).select("output_folder", "mode"), *[(n, "snapshot") for n in names])
+    planned = planned_loads(source).select("output_folder", "mode")
+    assert_rows(planned, *[(name, "snapshot") for name in names])
     load_tables(lake, source, RUN_DATE)
     assert drop_retired(lake) == []
     targets = target_names(names)

@@ -17,7 +17,8 @@ COLUMNS = "id string, value string"
 def merged_row_by_row(target, changes):
     by_id = {row[0]: row for row in changes if row[0] is not None}
     held = {key for key, _ in target if key is not None}
-    return [by_id.get(row[0], row) for row in target] + [row for row in changes if row[0] not in held]
+    inserted = [row for row in changes if row[0] not in held]
+    return [by_id.get(row[0], row) for row in target] + inserted
 
 
 def with_a_hot_key(session, rows=90_000):
@@ -107,7 +108,8 @@ def test_small_changes_leave_the_target_unshuffled(spark):
 def test_large_changes_leave_no_task_with_all_of_a_hot_key(large_cluster, changed):
     changes = materialize(frame(large_cluster, COLUMNS, (changed, "new"), ("3", "new")))
     merged = upsert(with_a_hot_key(large_cluster), changes, ["id"])
-    per_task = Counter(row[-1] for row in rows_of(merged.withColumn("task", F.spark_partition_id())))
+    marked = merged.withColumn("task", F.spark_partition_id())
+    per_task = Counter(task for *_, task in rows_of(marked))
     assert per_task.total() == 90_001
     assert max(per_task.values()) < 15_000
 
@@ -129,4 +131,5 @@ def test_comparison_counts_each_keys_differing_rows(spark):
         ("3", 0, 0, True),
         (None, 1, 1, False),
     )
-    assert_rows(changed_values(source, target, "id"), ("1", "value", "A", "a"), ("2", "value", "", None))
+    changed = changed_values(source, target, "id")
+    assert_rows(changed, ("1", "value", "A", "a"), ("2", "value", "", None))

@@ -11,7 +11,9 @@ from coldlake.plain_sql import sql_for
 from coldlake.plans.nightly import RunSettings, run_nightly
 from coldlake.plans.queries import lakehouse_full_run
 from coldlake.plans.reports import REPORTS, publish_reports
+from coldlake.quality import queries as quality
 from coldlake.sources.export import EXPORT_TIME, Export
+from coldlake.streaming.queries import upsert_orders_stream
 from tests.support import (
     FolderZone,
     Stopped,
@@ -76,30 +78,67 @@ def test_reports_from_the_lake_equal_those_from_the_source(spark, export):
     }
     for name, query in same_as.items():
         assert_same_rows(lake.catalog.read(name), query(spark, export.folder))
-    assert published["late_delivery_risk"] == analytics.late_delivery_model(spark, export.folder).count()
+    scored = analytics.late_delivery_model(spark, export.folder)
+    assert published["late_delivery_risk"] == scored.count()
     with pytest.raises(ValueError, match="no such report: weather"):
         publish_reports(lake, analytics.MODEL_CUTOFF, ["weather"])
 
 
+def test_audits_of_the_lake_find_what_the_checks_of_the_export_do(spark, finished, export):
+    lake = export.lake(HISTORY_BRONZE)
+    for name in UPSERTED_TABLES:
+        lake.catalog.register(name, finished.catalog.location(name))
+    at = ["--lake", lake.root, "--database", lake.catalog.database]
+    cli.main(["audit-source", *at, "--export", export.folder, "--run-time", str(EXPORT_TIME)])
+    cli.main(["audit-logs", *at, "--landing-table", export.path("landing_files")])
+
+    def found_for_orders(name):
+        return lake.catalog.read(name).where("table_name = 'orders'").drop("table_name")
+
+    reconciled = quality.orders_reconcile(spark, export.folder)
+    assert_same_rows(found_for_orders("source_disagreements"), reconciled)
+    assert_rows(found_for_orders("pending_changes"))
+    assert_rows(found_for_orders("pending_merge_outcomes").select("inserted", "changed"), (0, 0))
+    same_as = {
+        "unlinked_carriers": quality.unlinked_carrier_shipments,
+        "feed_schemas": quality.feed_schema_inference,
+        "undeclared_keys": quality.request_schema_drift,
+        "bad_lines": quality.landing_bad_lines,
+    }
+    for name, query in same_as.items():
+        assert_same_rows(lake.catalog.read(name), query(spark, export.folder))
+
+
+def test_the_command_line_merges_extracts(export):
+    lake = export.lake("orders")
+    at = ["--lake", lake.root, "--database", lake.catalog.database]
+    cli.main(["extracts", *at, "orders", export.path("order_extracts")])
+    _, expected = run_sql(export.folder, sql_for(upsert_orders_stream))
+    assert_rows(lake.catalog.read("orders"), *expected)
+
+
 def test_the_command_line_runs_a_night_from_real_files(spark, lake, export, tmp_path, capsys):
     zone = FolderZone(spark, tmp_path / "landing")
     zone.land({request_path("a", customer=63): '{"orders": [{"order_id": 1}]}'})
     at = ["--lake", lake.root, "--database", lake.catalog.database]
     logs = ["--landing-table", str(tmp_path / "packed"), "--any-root", "--incremental"]
-    tables = ["--export", export.folder, "--tables", "customers", "--run-time", "2022-09-30T13:00-05:00"]
+    tables = ["--export", export.folder, "--tables", "customers"]
 
     cli.main(["pack", str(zone.folder), str(tmp_path / "packed")])
-    cli.main(["nightly", *at, *logs, *tables])
+    cli.main(["nightly", *at, *logs, *tables, "--run-time", "2022-09-30T13:00-05:00"])
     zone.land({request_path("b"): '{"orders": {"order_id": 2}}'})
     cli.main(["pack", str(zone.folder), str(tmp_path / "packed")])
     cli.main(["history", *at, *logs, "--run-time", "2022-09-30 18:00"])
     cli.main(["reports", *at, "--any-root", "--only", "customer_daily_usage"])
+    cli.main(["live", *at, "--landing", str(zone.folder), "--any-root"])
+    cli.main(["audit-logs", *at, "--landing", str(zone.folder)])
     cli.main(["compact", *at, "customers"])
     cli.main(["storage", *at])
 
     silver = lake.catalog.read(HISTORY_SILVER).select("customer_id", "processed_time")
     assert_rows(silver, ("63", EXPORT_TIME), ("17", EXPORT_TIME))
     assert lake.catalog.read("customer_daily_usage").count() == 2
+    assert_rows(lake.catalog.read("landing_audit").select("feed", "files"), ("recommendation", 2))
     assert "superseded_folders" in capsys.readouterr().out
 
 

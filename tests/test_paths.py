@@ -38,9 +38,12 @@ def test_request_paths_read_the_same_under_any_root(spark):
     fields = {
         f"{ROOT}/{usual}": ("17", "RECOMMENDATION_REQUEST", "SINGLE", day, "a%20b.json", True),
         f"file:/{usual}": ("17", "RECOMMENDATION_REQUEST", "SINGLE", day, "a%20b.json", True),
-        "s3a://b/request_logging/9/LABEL/X/2022/09/30/a.json": ("9", "LABEL", "X", day, "a.json", False),
+        "s3a://b/request_logging/9/LABEL/X/2022/09/30/a.json": (
+            ("9", "LABEL", "X", day, "a.json", False)
+        ),
         "s3a://b/request_logging/9": ("9", None, None, None, "9", False),
         "s3a://b/request_logging": (None, None, None, None, "request_logging", False),
     }
-    files = frame(spark, "path string", *[(path,) for path in [*fields, "s3a://b/request_logging2/9"]])
+    paths = [*fields, "s3a://b/request_logging2/9"]
+    files = frame(spark, "path string", *[(path,) for path in paths])
     assert_rows(request_paths(files), *[(path, *read) for path, read in fields.items()])

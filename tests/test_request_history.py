@@ -179,6 +179,7 @@ def test_pretty_printed_requests_are_recovered(spark):
         "cut": '{\n  "profile_id": 5,\n',
     }
     rows = [(f"{ROOT}/{request_path(name)}", content) for name, content in contents.items()]
-    files = frame(spark, "path string, content string", *rows, (f"{ROOT}/a.json", contents["pretty"]))
+    stray = (f"{ROOT}/a.json", contents["pretty"])
+    files = frame(spark, "path string, content string", *rows, stray)
     recovered = recovered_requests(files).select("path", "orders", "profile_id", "recommendations")
     assert rows_of(recovered) == [(rows[0][0], "[{},\n {}]", "5", 2)]
