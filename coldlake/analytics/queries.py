@@ -4,7 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldlake.analytics import advice, models, orders, shipments
+from coldlake.analytics import advice, failures, models, orders, shipments
+from coldlake.declared import FAILURE_FILES
+from coldlake.operators.failures import failed_calls
 from coldlake.operators.recommendations import parsed_requests
 from coldlake.runtime import spread
 from coldlake.sources.export import EXPORT_DATE, Export
@@ -85,6 +87,11 @@ def shipment_scan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.overwrite(shipments.scan_events(spread(export.table("src_shipments"))))
 
 
+def failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each endpoint's outages: five or more failed calls without a pause of over ten minutes."""
+    return failures.bursts(failed_calls(Export(spark, data_dir).landing().lines(FAILURE_FILES)))
+
+
 def transit_days_model(
     spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF
 ) -> DataFrame:

@@ -5,9 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from coldlake.declared import HISTORY_BRONZE, NIGHTLY_DAYS_BACK, UPSERTED_TABLES
+from coldlake.analytics.failures import bursts
+from coldlake.declared import FAILURE_FILES, HISTORY_BRONZE, NIGHTLY_DAYS_BACK, UPSERTED_TABLES
 from coldlake.lake import Lake
 from coldlake.lake.publishing import publish, to_quarantine
+from coldlake.operators.failures import failed_calls
 from coldlake.operators.unions import labelled_union
 from coldlake.quality import history, landing, tables, upserts
 from coldlake.runtime import materialize
@@ -56,6 +58,7 @@ def audit_logs(lake: Lake, zone: Landing) -> DataFrame:
         "overlooked_request_files": lambda: landing.request_paths(files).where("NOT ingestible"),
         "feed_schemas": lambda: landing.feed_schemas(zone),
         "api_failure_rates": lambda: landing.failure_rates(zone),
+        "failure_bursts": lambda: bursts(failed_calls(zone.lines(FAILURE_FILES))),
         "undeclared_keys": lambda: history.undeclared_keys(zone, bronze),
     }
     set_aside = {

@@ -87,6 +87,22 @@ def repeated_requests(bronze: DataFrame) -> DataFrame:
     )
 
 
+def first_loads(bronze: DataFrame) -> DataFrame:
+    """Bronze with each request once, as it was first loaded, and the number of its ``copies``.
+
+    Copies have the same request id and body; all-null rows are left out. Any report takes the
+    result in place of bronze, to count without retries and reloads.
+    """
+    request_id = file_name(F.col("input_file_name"))
+    first = F.min(F.struct("processed_time", "input_file_name"))
+    return (
+        bronze.where(~_is_all_null())
+        .groupBy(request_id, *REQUEST_COLUMNS)
+        .agg(first.alias("first"), F.count("*").alias("copies"))
+        .select("first.input_file_name", *REQUEST_COLUMNS, "first.processed_time", "copies")
+    )
+
+
 def loaded_files(bronze: DataFrame) -> DataFrame:
     """Rows and all-null rows per file and ingest run. A file that loaded twice shows twice."""
     return bronze.groupBy("input_file_name", "processed_time").agg(

@@ -59,6 +59,11 @@ def lookback_coverage(
     )
 
 
+def order_extract_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each order extract are new or changed, and how many were pulled in vain."""
+    return upserts.extract_overlap(Export(spark, data_dir).table("order_extracts"))
+
+
 def orders_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze orders with their types back; rows with unreadable values go to quarantine."""
     export = Export(spark, data_dir)
@@ -142,6 +147,13 @@ def repeated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.repeated_requests(Export(spark, data_dir).table("bronze_requests"))
 
 
+def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of the bronze requests without retries, reloads and repeated lines."""
+    export = Export(spark, data_dir)
+    table = export.lake().table("distinct_requests", "silver")
+    return table.overwrite(history.first_loads(export.table("bronze_requests")))
+
+
 def ingest_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, rows and late requests of every ingest run, from the lineage columns."""
     return history.run_ledger(parsed_requests(Export(spark, data_dir).history()))

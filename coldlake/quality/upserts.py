@@ -6,8 +6,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coldlake.functions.text import column, fingerprint
 from coldlake.operators.compare import changed_values, compare_by_key
 from coldlake.operators.text import as_text
+from coldlake.operators.timeline import Timeline, max_before
+from coldlake.runtime import materialize
 from coldlake.sources.changes import ChangeWindow
 
 LOOKBACK_LENGTHS = (0, 1, 2, 4, 7, 30, 90)
@@ -91,5 +94,33 @@ def lookback_coverage(
     )
 
 
+def extract_overlap(extracts: DataFrame) -> DataFrame:
+    """Per ``extract_time``, how much of a look-back pull was news.
+
+    Each row is the first of its id in any pull, differs from that id's row in the last pull that
+    had it, equals that row, or repeats an id of its own pull.
+    """
+    pull = ["id", "extract_time"]
+    values = [column(name).cast("string") for name in extracts.columns if name not in pull]
+    versions = materialize(
+        extracts.select(*pull, fingerprint(*values).alias("digest"))
+        .groupBy(*pull)
+        .agg(F.max("digest").alias("digest"), F.count("*").alias("copies"))
+    )
+    unchanged = F.col("digest") == F.col("previous.digest")
+    return (
+        Timeline.of(versions, ["id"], "extract_time")
+        .with_columns(versions, previous=max_before(F.struct("extract_time", "digest")))
+        .groupBy("extract_time")
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count_if(F.isnull("previous")).alias("first_rows"),
+            F.count_if(~unchanged).alias("changed_rows"),
+            F.count_if(unchanged).alias("unchanged_rows"),
+            F.sum(F.col("copies") - 1).alias("repeated_rows"),
+        )
+    )
+
+
 def _total(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))

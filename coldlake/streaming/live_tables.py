@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldlake.declared import FAILURE_FILES
-from coldlake.functions.evaluation import once
-from coldlake.functions.json import read_object, text_struct
-from coldlake.functions.paths import endpoint_of
-from coldlake.functions.text import spelled
-from coldlake.functions.times import read_instant, utc_hour
+from coldlake.functions.times import utc_hour
 from coldlake.lake import Table
 from coldlake.operators.copies import distinct_in_stream
+from coldlake.operators.failures import failed_calls
 from coldlake.operators.ordered import greatest_per_key
 from coldlake.operators.recommendations import best_options, parsed_requests, to_silver
 from coldlake.operators.text import as_text
@@ -58,16 +55,7 @@ def track_best_recommendations(table: Table, bronze: DataFrame, any_root: bool =
 
 def count_failures(table: Table, landing: Landing) -> None:
     """Keep failed calls per endpoint in one-hour windows that start every quarter of an hour."""
-    record = read_object(F.col("line"), text_struct(["requestTime", "statusCode"]))
-    failures = (
-        landing.stream(FAILURE_FILES)
-        .select("path", once(record).alias("record"))
-        .select(
-            endpoint_of(F.col("path")).alias("endpoint"),
-            read_instant(F.col("record.requestTime")).alias("failed_at"),
-            spelled(F.col("record.statusCode"), r"5\d\d").alias("server_error"),
-        )
-    )
+    failures = failed_calls(landing.stream(FAILURE_FILES))
     start = F.col("window.start").alias("window_start")
     counts = (
         failures.groupBy("endpoint", F.window("failed_at", "1 hour", "15 minutes"))

@@ -1,21 +1,8 @@
--- uses: sources/landed_lines
-WITH failures AS (
-    SELECT
-        segments[-5] AS endpoint,
-        record ->> 'statusCode' AS status,
-        record ->> 'requestTime' AS written,
-        CASE
-            WHEN regexp_matches(written, '(Z|[+-]\d\d:\d\d)$')
-                THEN TRY_CAST(written AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
-            ELSE TRY_CAST(written AS TIMESTAMP)
-        END AS failed_at
-    FROM landed_lines
-    WHERE feed = 'failed_requests'
-)
+-- uses: operators/failed_calls
 SELECT
     endpoint,
     time_bucket(INTERVAL 15 MINUTE, failed_at) - to_minutes(earlier) AS window_start,
     count(*) AS failures,
-    count(*) FILTER (regexp_full_match(status, '5\d\d')) AS server_errors
-FROM (SELECT *, unnest([0, 15, 30, 45]) AS earlier FROM failures WHERE failed_at IS NOT NULL)
+    count(*) FILTER (server_error) AS server_errors
+FROM (SELECT *, unnest([0, 15, 30, 45]) AS earlier FROM failed_calls)
 GROUP BY ALL

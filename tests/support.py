@@ -182,7 +182,8 @@ def run_sql(data_dir, sql):
     """The (name, type) pairs and the rows of a DuckDB statement over the tables of an export."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         rows = connection.execute(sql).fetchall()
         return [(name, str(kind)) for name, kind, *_ in connection.description], rows
 
