@@ -113,13 +113,14 @@ class LandingFolder:
 
 def split_lines(content: Column) -> Column:
     """All lines of a file, blank ones included, without their endings."""
-    # Splitting at a single character bypasses the regex engine and is four times as fast.
+    # Splitting at a single character bypasses the regex engine, which is much faster.
     at_any_ending = F.split(content, r"\r\n|[\r\n]")
     return F.when(content.contains("\r"), at_any_ending).otherwise(F.split(content, "\n"))
 
 
 def is_blank(line: Column) -> Column:
-    return ~line.rlike(r"[^ \t]")
+    """Whether a line holds nothing but spaces and tabs."""
+    return F.ltrim(line, F.lit(" \t")) == ""
 
 
 def _wanted(lines: DataFrame, globs: tuple[str, ...]) -> DataFrame:

@@ -12,7 +12,6 @@ from coldlake.functions.json import member, members
 from coldlake.functions.paths import folder_of
 from coldlake.functions.times import in_utc
 from coldlake.lake import Part, Table, written_after
-from coldlake.operators.merge import new_rows
 from coldlake.operators.recommendations import to_silver
 from coldlake.runtime import materialize
 from coldlake.sources.landing import Landing
@@ -71,9 +70,18 @@ def extend_silver(
 
 
 def _from_new_files(lines: DataFrame, bronze: DataFrame) -> DataFrame:
-    # A batch touches few folders, so all but a sliver of bronze's paths drop out at the scan.
+    """The lines whose path bronze lacks.
+
+    A batch touches few folders, so all but a sliver of bronze's paths drop out at the scan. The
+    overlap that remains is usually tiny, and then the lines are filtered where they are.
+    """
     folder = folder_of(F.col("path"))
-    touched = materialize(lines.select(folder.alias("folder")).distinct())
-    loaded = bronze.select(F.col("input_file_name").alias("path")).distinct()
-    nearby = loaded.join(touched, folder == F.col("folder"), "left_semi")
-    return new_rows(nearby, lines, ["path"])
+    arriving = materialize(lines.select("path").distinct())
+    touched = materialize(arriving.select(folder.alias("folder")).distinct())
+    overlap = (
+        bronze.select(F.col("input_file_name").alias("path"))
+        .distinct()
+        .join(touched, folder == F.col("folder"), "left_semi")
+        .join(arriving, "path", "left_semi")
+    )
+    return lines.join(materialize(overlap), "path", "left_anti")
