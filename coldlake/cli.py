@@ -20,8 +20,9 @@ from coldlake.plans.api_logs import load_api_logs
 from coldlake.plans.audits import audit_logs, audit_source
 from coldlake.plans.history import HistorySettings, refresh_history
 from coldlake.plans.live import update_live_tables
-from coldlake.plans.loads import load_tables
+from coldlake.plans.loads import load_tables, planned_loads
 from coldlake.plans.nightly import RunSettings, inventory, run_nightly
+from coldlake.plans.registrations import drop_retired_with_report, register_folders
 from coldlake.plans.reports import REPORTS, publish_reports
 from coldlake.plans.snapshots import column_rules
 from coldlake.query_index import QUERIES
@@ -60,6 +61,11 @@ def _nightly(spark: SparkSession, given: Namespace) -> DataFrame:
     return run_nightly(_lake(spark, given), _source(spark, given), _landing(spark, given), settings)
 
 
+def _plan(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Show which tables a load would copy and merge, without reading any."""
+    return planned_loads(_source(spark, given), given.database)
+
+
 def _load(spark: SparkSession, given: Namespace) -> DataFrame:
     """Load the source tables into bronze, by snapshot or upsert."""
     return load_tables(
@@ -113,6 +119,16 @@ def _reports(spark: SparkSession, given: Namespace) -> DataFrame:
     return publish_reports(_lake(spark, given), cutoff, given.only, given.any_root)
 
 
+def _register(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Make an existing Parquet folder readable by name, unless the name is taken."""
+    return register_folders(_lake(spark, given), [(given.table, given.folder)])
+
+
+def _drop_retired(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Take the retired tables out of the catalog, keeping their files."""
+    return drop_retired_with_report(_lake(spark, given))
+
+
 def _compact(spark: SparkSession, given: Namespace) -> DataFrame:
     """Rewrite a table's small files into large ones."""
     outcome = compact(_lake(spark, given).table(given.table), given.file_bytes)
@@ -173,9 +189,10 @@ def _parser() -> ArgumentParser:
 
     run = (_lake_options, _time_option)
     history = (_landing_options, _incremental_option, _root_option, _file_size_option)
-    loads = (_source_options, _load_options)
+    loads = (_source_options, _look_back_option, _load_options)
     command("nightly", _nightly, *run, *loads, *history)
     command("history", _history, *run, *history)
+    command("plan", _plan, _database_option, _source_options)
 
     option = command("load", _load, *run, *loads).add_argument
     option("--repair", action="store_true", help="upsert all rows that differ, however old")
@@ -189,13 +206,18 @@ def _parser() -> ArgumentParser:
     option("folder", help="where its extracts arrive, as Parquet with an extract_time column")
 
     command("live", _live, _lake_options, _landing_options, _root_option)
-    command("audit-source", _audit_source, *run, _source_options)
+    command("audit-source", _audit_source, *run, _source_options, _look_back_option)
     command("audit-logs", _audit_logs, _lake_options, _landing_options)
 
     option = command("reports", _reports, *run, _root_option).add_argument
     option("--only", nargs="+", choices=REPORTS, metavar="NAME", help="from: %(choices)s")
     option("--cutoff", type=date.fromisoformat, help="the first day that the models score")
 
+    option = command("register", _register, _lake_options).add_argument
+    option("table", help="the name to give")
+    option("folder", help="where its files are")
+
+    command("drop-retired", _drop_retired, _lake_options)
     command("compact", _compact, _lake_options, _file_size_option).add_argument("table")
     command("storage", _storage, _lake_options)
 
@@ -212,6 +234,10 @@ def _parser() -> ArgumentParser:
 
 def _lake_options(parser: ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="the root folder of the lake")
+    _database_option(parser)
+
+
+def _database_option(parser: ArgumentParser) -> None:
     parser.add_argument("--database", default=DEFAULT_DATABASE, help="default: %(default)s")
 
 
@@ -229,7 +255,10 @@ def _source_options(parser: ArgumentParser) -> None:
     option = parser.add_argument
     option("--schema", default=SOURCE_SCHEMA, help="default: %(default)s")
     option("--connections", type=int, default=8, help="per table; default: %(default)s")
-    option("--days-back", type=int, default=NIGHTLY_DAYS_BACK, help="the upserts' look-back")
+
+
+def _look_back_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--days-back", type=int, default=NIGHTLY_DAYS_BACK, help="for upserts")
 
 
 def _load_options(parser: ArgumentParser) -> None:

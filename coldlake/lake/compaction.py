@@ -6,10 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from coldlake.lake.tables import Table
-from coldlake.runtime import session_with
+from coldlake.runtime import file_count, session_with
 
 log = logging.getLogger(__name__)
 
+# The default target size grows with the table, so that a small one keeps enough files for several
+# tasks to write and read it.
+FILES_OF_A_SMALL_TABLE = 16
 SMALLEST_TARGET_BYTES = 1024 * 1024
 LARGEST_TARGET_BYTES = 128 * 1024 * 1024
 
@@ -31,16 +34,15 @@ def compact(table: Table, target_bytes: int | None = None) -> Compaction:
 
     Args:
         table: Any registered table. Readers see its old files or its new ones, never a mix.
-        target_bytes: The file size to aim for. By default it is 128 MB, or less for a table so
-            small that some cores would then have no file of it to write or read.
+        target_bytes: The file size to aim for; by default 128 MB, and less for tables under 2 GB.
     """
     stored = table.stored_bytes()
-    per_core = stored // table.spark.sparkContext.defaultParallelism
-    target_bytes = target_bytes or min(max(per_core, SMALLEST_TARGET_BYTES), LARGEST_TARGET_BYTES)
+    fitting = max(stored // FILES_OF_A_SMALL_TABLE, SMALLEST_TARGET_BYTES)
+    target_bytes = target_bytes or min(fitting, LARGEST_TARGET_BYTES)
 
-    before = after = len(table.read().inputFiles())
+    before = after = file_count(table.read())
     if before > 1 and stored / before < FULL_ENOUGH * target_bytes:
-        after = len(table.overwrite(_in_tasks_of(table, target_bytes)).inputFiles())
+        after = file_count(table.overwrite(_in_tasks_of(table, target_bytes)))
     log.info("compaction of %s found %d files and left %d", table.name, before, after)
     return Compaction(table.name, before, after)
 

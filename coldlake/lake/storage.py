@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from coldlake.lake.tables import Lake, Table
-from coldlake.runtime import concurrently, report_frame
+from coldlake.runtime import concurrently, file_count, report_frame
 
 _COLUMNS = """
     table_name string, files bigint, bytes bigint,
@@ -21,7 +21,7 @@ def storage_report(lake: Lake) -> DataFrame:
 
     def measure(table: Table) -> tuple:
         *earlier, newest = table.version_folders()
-        files = spark.read.parquet(newest, recursiveFileLookup=True).inputFiles()
-        return table.name, len(files), size(newest), sum(map(size, earlier)), earlier
+        files = file_count(spark.read.parquet(newest, recursiveFileLookup=True))
+        return table.name, files, size(newest), sum(map(size, earlier)), earlier
 
     return report_frame(spark, concurrently(spark, measure, lake.stored_tables()), _COLUMNS)

@@ -84,10 +84,12 @@ class Timeline:
         """
         whole = cls(keys, order)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        if (count := rows.count()) <= SMALL_GROUP_ROWS:
+        # Spark warns of every window without keys, so a single group is sliced at any size.
+        small = SMALL_GROUP_ROWS if keys else 0
+        if (count := rows.count()) <= small:
             return whole
         sizes = rows.groupBy(whole._key_hash()).count()
-        large = sizes.where(F.col("count") > max(count / partitions, SMALL_GROUP_ROWS)).collect()
+        large = sizes.where(F.col("count") > max(count / partitions, small)).collect()
         if not large:
             return whole
 

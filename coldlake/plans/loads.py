@@ -85,11 +85,6 @@ def load_tables(
     return report_frame(lake.spark, concurrently(lake.spark, load, names, at_once), REPORT_COLUMNS)
 
 
-def drop_retired(lake: Lake) -> list[str]:
-    """Take the retired tables out of the catalog, keeping their files, and name those found."""
-    return [name for name in RETIRED_TABLES if lake.catalog.unregister(name)]
-
-
 def listed_tables(source: Source) -> list[str]:
     """The names of the source's tables."""
     return [table.name for table in source.tables().collect()]

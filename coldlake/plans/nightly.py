@@ -12,7 +12,8 @@ from coldlake.functions.times import in_utc
 from coldlake.lake import Lake
 from coldlake.operators.unions import labelled_union
 from coldlake.plans.history import HistorySettings, refresh_history
-from coldlake.plans.loads import drop_retired, listed_tables, load_tables, target_names
+from coldlake.plans.loads import listed_tables, load_tables, target_names
+from coldlake.plans.registrations import drop_retired
 from coldlake.plans.snapshots import column_rules
 from coldlake.sources.changes import Source
 from coldlake.sources.landing import Landing

@@ -4,13 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldlake.declared import (
-    HISTORY_BRONZE,
-    HISTORY_SILVER,
-    NIGHTLY_DAYS_BACK,
-    RECOMMENDATION_FIELDS,
-    UPSERTED_TABLES,
-)
+from coldlake.declared import HISTORY_BRONZE, HISTORY_SILVER, RECOMMENDATION_FIELDS, UPSERTED_TABLES
 from coldlake.lake import Lake, Part
 from coldlake.lake.compaction import compact
 from coldlake.operators.recommendations import flatten
@@ -28,7 +22,7 @@ from coldlake.plans.snapshots import (
 from coldlake.plans.upserts import load_changes, load_differences
 from coldlake.quality.history import layer_balance
 from coldlake.sources.changes import ChangeWindow
-from coldlake.sources.export import EXPORT_DATE, EXPORT_TIME, Export
+from coldlake.sources.export import EXPORT_DATE, EXPORT_TIME, NIGHTLY_WINDOW, Export
 
 
 def lakehouse_full_run(
@@ -78,23 +72,25 @@ def snapshot_shipments_local_times(spark: SparkSession, data_dir: str) -> DataFr
     return _snapshot(spark, data_dir, "shipments", column_rules(local_shipment_times=True))
 
 
-def upsert_orders(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
+def upsert_orders(
+    spark: SparkSession, data_dir: str, window: ChangeWindow = NIGHTLY_WINDOW
+) -> DataFrame:
     """Bronze orders after merging the recently changed ones by id."""
-    return _upsert(spark, data_dir, "orders", run_date)
+    return _upsert(spark, data_dir, "orders", window)
 
 
 def upsert_carrier_ziptable(
-    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE
+    spark: SparkSession, data_dir: str, window: ChangeWindow = NIGHTLY_WINDOW
 ) -> DataFrame:
     """Bronze transit times after merging the carriers' recent refreshes by id."""
-    return _upsert(spark, data_dir, "carrier_ziptable", run_date)
+    return _upsert(spark, data_dir, "carrier_ziptable", window)
 
 
 def orders_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze orders after merging every order that is missing or stale there, however old."""
     export = Export(spark, data_dir)
     target = export.lake("orders").table("orders")
-    load_differences(target, export, "orders", ChangeWindow(EXPORT_DATE))
+    load_differences(target, export, "orders", NIGHTLY_WINDOW)
     return target.read()
 
 
@@ -159,8 +155,8 @@ def _snapshot(
     return bronze_rows(export.table(f"src_{name}"), name, rules)
 
 
-def _upsert(spark: SparkSession, data_dir: str, name: str, run_date: date) -> DataFrame:
+def _upsert(spark: SparkSession, data_dir: str, name: str, window: ChangeWindow) -> DataFrame:
     export = Export(spark, data_dir)
     target = export.lake(name).table(name)
-    load_changes(target, export, name, ChangeWindow(run_date, NIGHTLY_DAYS_BACK))
+    load_changes(target, export, name, window)
     return target.read()

@@ -1,5 +1,5 @@
 -- uses: quality/source_cells, quality/bronze_cells
-WITH judged AS (
+WITH compared AS (
     SELECT table_name, key, modified, bool_or(cells IS DISTINCT FROM held) AS behind
     FROM source_cells LEFT JOIN bronze_cells USING (table_name, key)
     WHERE number > 0
@@ -9,7 +9,7 @@ WITH judged AS (
     FROM unnest(['orders', 'carrier_ziptable']) AS tables (table_name)
 ), windows AS (
     SELECT *, coalesce(modified >= DATE '2022-09-30' - days_back, false) AS inside
-    FROM lengths LEFT JOIN judged USING (table_name)
+    FROM lengths LEFT JOIN compared USING (table_name)
 )
 SELECT
     table_name, days_back,

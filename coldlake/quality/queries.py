@@ -1,20 +1,17 @@
 """The quality checks, run on an export. Quarantine tables go to a scratch lake."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldlake.declared import NIGHTLY_DAYS_BACK, UPSERTED_TABLES
+from coldlake.declared import UPSERTED_TABLES
 from coldlake.lake.publishing import to_quarantine
-from coldlake.operators.merge import duplicate_keys, upsert
+from coldlake.operators.merge import duplicate_keys
 from coldlake.operators.recommendations import parsed_requests
-from coldlake.operators.text import as_text
 from coldlake.operators.unions import labelled_union
 from coldlake.quality import history, landing, tables, upserts
 from coldlake.runtime import spread
 from coldlake.sources.changes import ChangeWindow
-from coldlake.sources.export import EXPORT_DATE, Export
+from coldlake.sources.export import NIGHTLY_WINDOW, Export
 
 
 def merge_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,35 +22,34 @@ def merge_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_outcome_counts(
-    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE
+    spark: SparkSession, data_dir: str, window: ChangeWindow = NIGHTLY_WINDOW
 ) -> DataFrame:
     """What the nightly upserts would insert, change and leave alone, without writing."""
-    export, window = Export(spark, data_dir), ChangeWindow(run_date, NIGHTLY_DAYS_BACK)
+    export = Export(spark, data_dir)
     return labelled_union(
         {name: upserts.merge_outcome(*_sides(export, name), window) for name in UPSERTED_TABLES}
     )
 
 
 def orders_change_feed(
-    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE
+    spark: SparkSession, data_dir: str, window: ChangeWindow = NIGHTLY_WINDOW
 ) -> DataFrame:
     """Every value that the nightly upsert overwrites in bronze orders."""
-    window = ChangeWindow(run_date, NIGHTLY_DAYS_BACK)
     return upserts.change_feed(*_sides(Export(spark, data_dir), "orders"), window)
 
 
-def orders_reconcile(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
+def orders_reconcile(
+    spark: SparkSession, data_dir: str, window: ChangeWindow = NIGHTLY_WINDOW
+) -> DataFrame:
     """The orders on which bronze still disagrees with the source after the nightly upsert."""
-    source, bronze = _sides(Export(spark, data_dir), "orders")
-    changes = as_text(ChangeWindow(run_date, NIGHTLY_DAYS_BACK).rows_of(source))
-    return upserts.reconcile(source, upsert(bronze, changes, ["id"]))
+    return upserts.reconcile_after_upsert(*_sides(Export(spark, data_dir), "orders"), window)
 
 
 def lookback_coverage(
-    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE
+    spark: SparkSession, data_dir: str, window: ChangeWindow = NIGHTLY_WINDOW
 ) -> DataFrame:
     """What longer or shorter look-backs would read, repair and miss."""
-    export, window = Export(spark, data_dir), ChangeWindow(run_date)
+    export = Export(spark, data_dir)
     return labelled_union(
         {name: upserts.lookback_coverage(*_sides(export, name), window) for name in UPSERTED_TABLES}
     )

@@ -41,23 +41,22 @@ def reconcile(source: DataFrame, bronze: DataFrame, key: str = "id") -> DataFram
     The finding is ``missing`` (only in the source), ``extra`` (only in bronze), ``stale`` (some
     bronze row differs) or ``repeated`` (several rows, all equal), whichever applies first.
     """
-    held, differing = F.col("target_rows"), F.col("differing_rows")
-    finding = (
-        F.when(held == 0, "missing")
-        .when(~F.col("in_source"), "extra")
-        .when(differing > 0, "stale")
-        .when(held > 1, "repeated")
-    )
-    return (
-        compare_by_key(as_text(source), bronze, key)
-        .select(
-            key,
-            finding.alias("finding"),
-            held.alias("bronze_rows"),
-            F.when(F.col("in_source"), differing).otherwise(0).alias("stale_rows"),
-        )
-        .where("finding IS NOT NULL")
-    )
+    return _findings(compare_by_key(as_text(source), bronze, key), key)
+
+
+def reconcile_after_upsert(source: DataFrame, bronze: DataFrame, window: ChangeWindow) -> DataFrame:
+    """What ``reconcile`` would still find once a window has been upserted.
+
+    The merge need not run for that: it leaves each id that it takes in agreement with the source,
+    and held as often as before, or once if it is new.
+    """
+    key, taken = window.id_column, F.col("taken") == "true"
+    marked = as_text(source.withColumn("taken", window.holds_row()))
+    after_merge = {
+        "target_rows": F.greatest("target_rows", F.when(taken, 1)),
+        "differing_rows": F.when(taken, 0).otherwise(F.col("differing_rows")),
+    }
+    return _findings(compare_by_key(marked, bronze, key, ["taken"]).withColumns(after_merge), key)
 
 
 def lookback_coverage(
@@ -122,5 +121,21 @@ def extract_overlap(extracts: DataFrame) -> DataFrame:
     )
 
 
+def _findings(compared: DataFrame, key: str) -> DataFrame:
+    held, differing = F.col("target_rows"), F.col("differing_rows")
+    finding = (
+        F.when(held == 0, "missing")
+        .when(~F.col("in_source"), "extra")
+        .when(differing > 0, "stale")
+        .when(held > 1, "repeated")
+    )
+    return compared.select(
+        key,
+        finding.alias("finding"),
+        held.alias("bronze_rows"),
+        F.when(F.col("in_source"), differing).otherwise(0).alias("stale_rows"),
+    ).where("finding IS NOT NULL")
+
+
 def _total(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))

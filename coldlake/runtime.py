@@ -48,6 +48,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def file_count(scan: DataFrame) -> int:
+    """How many files a scan reads, without fetching each one's name into Python."""
+    return len(scan._jdf.inputFiles())
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether the files of a scan are too small to give half of the cores any real work.
 

@@ -32,8 +32,11 @@ class ChangeWindow:
         midnight = f"{self.run_date - timedelta(days=self.days_back)}T00:00:00Z"
         return F.col(self.modified_column) >= midnight
 
+    def holds_row(self) -> Column:
+        return self.is_after_id() & self.is_recent()
+
     def rows_of(self, table: DataFrame) -> DataFrame:
-        return table.where(self.is_after_id() & self.is_recent())
+        return table.where(self.holds_row())
 
 
 class Source(Protocol):

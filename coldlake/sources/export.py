@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldlake.declared import HISTORY_BRONZE, SOURCE_SCHEMA, SOURCE_SCHEMA_ID
+from coldlake.declared import HISTORY_BRONZE, NIGHTLY_DAYS_BACK, SOURCE_SCHEMA, SOURCE_SCHEMA_ID
 from coldlake.files import Files
 from coldlake.lake import Lake, scratch_lake
 from coldlake.runtime import spread
@@ -23,6 +23,9 @@ from coldlake.sources.streams import parquet_stream
 EXPORT_TIME = datetime(2022, 9, 30, 18, tzinfo=UTC)
 EXPORT_DATE = EXPORT_TIME.date()
 
+# The run date and look-back of the upserts in that night.
+NIGHTLY_WINDOW = ChangeWindow(EXPORT_DATE, NIGHTLY_DAYS_BACK)
+
 
 @dataclass(frozen=True)
 class Export:

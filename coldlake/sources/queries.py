@@ -1,36 +1,39 @@
 """Paging and id ranges of the tables in an export."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from coldlake.declared import NIGHTLY_DAYS_BACK, UPSERTED_TABLES
+from coldlake.declared import UPSERTED_TABLES
 from coldlake.operators.text import as_text
 from coldlake.operators.unions import labelled_union
 from coldlake.sources import paging
 from coldlake.sources.changes import ChangeWindow
-from coldlake.sources.export import EXPORT_DATE, Export
+from coldlake.sources.export import EXPORT_DATE, NIGHTLY_WINDOW, Export
 
 
-def incremental_page(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
-    """The first page of recently changed transit times, by numeric id, as text."""
-    lanes = Export(spark, data_dir).table("src_carrier_ziptable")
-    return as_text(paging.page(lanes, ChangeWindow(run_date)))
+def incremental_page(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "carrier_ziptable",
+    window: ChangeWindow = ChangeWindow(EXPORT_DATE),
+    size: int = paging.PAGE_SIZE,
+) -> DataFrame:
+    """One page of recently changed rows by numeric id, as text: by default, of transit times."""
+    return as_text(paging.page(Export(spark, data_dir).table(f"src_{table}"), window, size))
 
 
-def incremental_scan(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
+def incremental_scan(
+    spark: SparkSession, data_dir: str, window: ChangeWindow = NIGHTLY_WINDOW
+) -> DataFrame:
     """All orders that the nightly upsert takes, as text: every page of its window in one scan."""
-    window = ChangeWindow(run_date, NIGHTLY_DAYS_BACK)
     return as_text(window.rows_of(Export(spark, data_dir).table("src_orders")))
 
 
 def keyset_page_bounds(
-    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE
+    spark: SparkSession, data_dir: str, window: ChangeWindow = NIGHTLY_WINDOW
 ) -> DataFrame:
     """The pages of the nightly upserts at three page sizes, so they can be tracked and resumed."""
     export = Export(spark, data_dir)
     tables = {name: export.table(f"src_{name}") for name in UPSERTED_TABLES}
-    window = ChangeWindow(run_date, NIGHTLY_DAYS_BACK)
     return paging.page_bounds(tables, window, sizes=(500, 10_000, 300_000))
 
 

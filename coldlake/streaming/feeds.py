@@ -1,6 +1,6 @@
 """API log feeds whose columns are learned from their files: sessions and failed requests."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,16 +59,22 @@ def select_keys(feed: DataFrame, keys: Iterable[str]) -> DataFrame:
     )
 
 
-def key_fill(feed: DataFrame) -> DataFrame:
-    """Per key of a learned table, in how many rows it is filled and in how many null."""
-    counts = [
-        F.struct(F.lit(key), F.count(column(name)), F.count_if(column(name).isNull()))
-        for key, name in columns_by_key(feed).items()
-    ]
-    listed = F.array(*counts).cast(
-        "array<struct<column_name: string, filled_rows: bigint, null_rows: bigint>>"
-    )
-    return feed.agg(listed.alias("keys")).select(F.inline("keys"))
+def schema_growth(feed: DataFrame, keys_after_runs: Sequence[Collection[str]] = ()) -> DataFrame:
+    """Per key of a learned table: the run that added it, and its filled and null rows.
+
+    Args:
+        feed: The table after the latest run.
+        keys_after_runs: The keys that it had after each earlier run.
+    """
+
+    def growth(key: str, name: str) -> Column:
+        run = 1 + sum(key not in keys for keys in keys_after_runs)
+        filled = F.count(column(name))
+        return F.struct(F.lit(key), F.lit(run), filled, F.count("*") - filled)
+
+    listed = F.array(*[growth(*named) for named in columns_by_key(feed).items()])
+    columns = "column_name: string, added_in_run: int, filled_rows: bigint, null_rows: bigint"
+    return feed.agg(listed.cast(f"array<struct<{columns}>>").alias("keys")).select(F.inline("keys"))
 
 
 def _keys_in(lines: DataFrame) -> list[str]:

@@ -23,6 +23,7 @@ KEYED_QUERIES = [
     "order_reship_roots",
     "order_status_history",
     "orders_change_feed",
+    "orders_reconcile",
     "orders_repair",
     "recommendation_changes",
     "refrigerant_by_temperature",

@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from coldlake.declared import RETIRED_TABLES
-from coldlake.plans.loads import drop_retired, load_tables, planned_loads, target_names
+from coldlake.plans.loads import load_tables, planned_loads, target_names
+from coldlake.plans.registrations import drop_retired
 from coldlake.sources import paging
 from coldlake.sources.changes import ChangeWindow
 from coldlake.sources.export import Export

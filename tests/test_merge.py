@@ -91,7 +91,7 @@ def test_no_changes_write_nothing(spark, lake):
     assert table.read().inputFiles() == files
 
 
-def test_new_rows_are_judged_against_the_target_alone(spark):
+def test_new_rows_are_compared_with_the_target_alone(spark):
     target = frame(spark, "id string", ("1",), ("1",), (None,))
     incoming = frame(spark, COLUMNS, ("1", "a"), ("2", "b"), ("2", "c"), (None, "d"))
     assert_rows(new_rows(target, incoming, ["id"]), ("2", "b"), ("2", "c"), (None, "d"))

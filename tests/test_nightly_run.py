@@ -109,6 +109,17 @@ def test_audits_of_the_lake_find_what_the_checks_of_the_export_do(spark, finishe
         assert_same_rows(lake.catalog.read(name), query(spark, export.folder))
 
 
+def test_the_command_line_plans_registers_and_retires(lake, export, capsys):
+    at = ["--lake", lake.root, "--database", lake.catalog.database]
+    cli.main(["plan", "--export", export.folder])
+    for name, table in [("tokens", "orders"), ("shops", "customers"), ("shops", "orders")]:
+        cli.main(["register", *at, name, export.path(f"src_{table}")])
+    cli.main(["drop-retired", *at])
+    assert lake.catalog.names() == ["shops"]
+    assert_same_rows(lake.catalog.read("shops"), export.table("src_customers"))
+    assert "beta.carrier_ziptable" in capsys.readouterr().out
+
+
 def test_the_command_line_merges_extracts(export):
     lake = export.lake("orders")
     at = ["--lake", lake.root, "--database", lake.catalog.database]
