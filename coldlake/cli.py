@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from coldlake.declared import DEFAULT_DATABASE, NIGHTLY_DAYS_BACK, SOURCE_SCHEMA
-from coldlake.functions.times import in_utc
+from coldlake.functions.times import days_up_to, in_utc
 from coldlake.lake import Lake
 from coldlake.lake.compaction import compact
 from coldlake.lake.storage import storage_report
@@ -167,7 +167,8 @@ def _source(spark: SparkSession, given: Namespace) -> Source:
 def _landing(spark: SparkSession, given: Namespace) -> Landing:
     if given.landing_table:
         return LandingTable(spark, given.landing_table)
-    return LandingFolder(spark, given.landing)
+    days = days_up_to(given.run_time.date(), given.list_days)
+    return LandingFolder(spark, given.landing, listed_days=days)
 
 
 def _history_settings(given: Namespace) -> HistorySettings:
@@ -205,9 +206,9 @@ def _parser() -> ArgumentParser:
     option("table", help="the bronze table")
     option("folder", help="where its extracts arrive, as Parquet with an extract_time column")
 
-    command("live", _live, _lake_options, _landing_options, _root_option)
+    command("live", _live, *run, _landing_options, _root_option)
     command("audit-source", _audit_source, *run, _source_options, _look_back_option)
-    command("audit-logs", _audit_logs, _lake_options, _landing_options)
+    command("audit-logs", _audit_logs, *run, _landing_options)
 
     option = command("reports", _reports, *run, _root_option).add_argument
     option("--only", nargs="+", choices=REPORTS, metavar="NAME", help="from: %(choices)s")
@@ -271,6 +272,9 @@ def _landing_options(parser: ArgumentParser) -> None:
     landing = parser.add_mutually_exclusive_group(required=True)
     landing.add_argument("--landing", help="the root folder of the JSON logs")
     landing.add_argument("--landing-table", help="the same files, packed into a Parquet table")
+    parser.add_argument(
+        "--list-days", type=int, default=0, help="streams list only the last so many day folders"
+    )
 
 
 def _incremental_option(parser: ArgumentParser) -> None:

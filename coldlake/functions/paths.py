@@ -1,7 +1,7 @@
 """What the path of a landed file says. Paths are split at '/' and never decoded."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column
@@ -18,8 +18,12 @@ def matches_glob(path: Column, *globs: str) -> Column:
 
 def glob_for_day(glob: str, day: date) -> str:
     """A feed's glob narrowed to the folder of one day."""
-    feed, _, _, _, name = glob.rsplit("/", 4)
-    return f"{feed}/{day:%Y/%m/%d}/{name}"
+    return _with_day_folder(glob, f"{day:%Y/%m/%d}")
+
+
+def glob_for_days(glob: str, days: Iterable[date]) -> str:
+    """A feed's glob narrowed to several days, in the syntax of Spark's file readers."""
+    return _with_day_folder(glob, "{" + ",".join(f"{day:%Y/%m/%d}" for day in days) + "}")
 
 
 def feed_of(path: Column, feeds: Mapping[str, str]) -> Column:
@@ -63,3 +67,8 @@ def segments_after(path: Column, anchor: str) -> Column:
     segments = F.split(path, "/")
     position = F.array_position(segments, anchor).cast("int")
     return F.when(position > 0, F.slice(segments, position + 1, F.size(segments)))
+
+
+def _with_day_folder(glob: str, folder: str) -> str:
+    feed, _, _, _, name = glob.rsplit("/", 4)
+    return f"{feed}/{folder}/{name}"

@@ -1,6 +1,6 @@
 """Dates, clock readings (timestamp_ntz) and instants (timestamp), free of the session's zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def in_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def days_up_to(last: date, count: int) -> list[date]:
+    """So many days in a row, ending with the given one."""
+    return [last - timedelta(days=back) for back in reversed(range(count))]
+
+
 def read_date(text: Column) -> Column:
     """A real date spelled yyyy-MM-dd."""
     return read_as(text, _DAY, "date")

@@ -1,7 +1,7 @@
 """The shipment-info API log: an insert-only table in which each file name enters once."""
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from coldlake.declared import SHIPMENT_INFO_FILES
 from coldlake.functions.evaluation import once
 from coldlake.functions.json import read_object
 from coldlake.functions.paths import day_folder, file_name, glob_for_day
+from coldlake.functions.times import days_up_to
 from coldlake.lake import Part, Table, written_in
 from coldlake.operators.merge import new_rows
 from coldlake.sources.landing import Landing
@@ -39,8 +40,7 @@ def load_shipment_info(
 
     The result says how many rows were inserted. A day without a folder is no error.
     """
-    days = (run_date, run_date - timedelta(days=1))
-    recent = [glob_for_day(SHIPMENT_INFO_FILES, day) for day in days]
+    recent = [glob_for_day(SHIPMENT_INFO_FILES, day) for day in days_up_to(run_date, 2)]
     globs = [SHIPMENT_INFO_FILES] if backfill else recent
     inserted = insert_new_files(table, landing.lines(*globs))
     log.info("inserted %d rows into %s", inserted.rows, table.name)

@@ -4,7 +4,9 @@ Both give the same lines, so every job runs on either. A line ends at LF, CR or
 lines (only spaces and tabs) are left out.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldlake.files import Files
-from coldlake.functions.paths import matches_glob
+from coldlake.functions.paths import glob_for_days, matches_glob
 from coldlake.operators.schemas import no_rows
 from coldlake.runtime import spread
 from coldlake.sources.streams import FILES_PER_BATCH, file_stream, parquet_stream
@@ -69,11 +71,16 @@ class LandingFolder:
 
     Spark does not see files without a single byte, nor names that start with ``_`` or ``.`` unless
     a glob leads to them. So the root's entries, among them ``_v2``, are always given by a glob.
+
+    Listing years of day folders soon costs more than reading one night's files. With
+    ``listed_days`` a feed's stream lists only those days. A file that lands late in another day's
+    folder is not lost; the next run without that setting takes it.
     """
 
     spark: SparkSession
     root: str
     files_per_batch: int = FILES_PER_BATCH
+    listed_days: Sequence[date] = ()
 
     def files(self) -> DataFrame:
         if not Files(self.spark).names_in(self.root):
@@ -95,7 +102,8 @@ class LandingFolder:
         return self._lines_of(self.spark.read.text(present), globs)
 
     def stream(self, glob: str) -> DataFrame:
-        text = file_stream(self.spark, self.files_per_batch).text(f"{self.root}/{glob}")
+        listed = glob_for_days(glob, self.listed_days) if self.listed_days else glob
+        text = file_stream(self.spark, self.files_per_batch).text(f"{self.root}/{listed}")
         return self._lines_of(text, (glob,))
 
     def _lines_of(self, text: DataFrame, globs: tuple[str, ...]) -> DataFrame:

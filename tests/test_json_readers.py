@@ -74,6 +74,12 @@ def test_members_keep_their_spelling(spark):
     assert evaluate(spark, lambda text: member(members(text), "a"), texts) == list(texts.values())
 
 
+def test_members_nested_too_deeply_to_cut_out_are_kept_compact(spark):
+    texts = [f'{{"a": {"[ " * depth}1{"]" * depth}, "b": "x"}}' for depth in (32, 200)]
+    read = evaluate(spark, lambda text: members(text)["value"], texts)
+    assert read == [["[ " * 32 + "1" + "]" * 32, "x"], ["[" * 200 + "1" + "]" * 200, "x"]]
+
+
 def test_members_of_a_line_of_several_megabytes(spark):
     options = json.dumps([{"order_id": number, "note": 'a "b" [c'} for number in range(60_000)])
     texts = [f'{{"a": {options}}}', json.dumps({"a": options})]

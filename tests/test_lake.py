@@ -131,6 +131,14 @@ def test_a_tagged_append_is_made_once_even_after_compaction(spark, lake):
     assert_rows(table.read_parts(parts[1:]), (11,), (2,))
 
 
+def test_a_root_may_have_spaces_and_accents(spark, lake, tmp_path):
+    table = Lake(spark, str(tmp_path / "lac gelé 100%"), lake.catalog.database).table("things")
+    parts = [table.append(numbers(spark, n), f"batch-{n}") for n in (1, 2, 2)]
+    assert compact(table).files_after == 1
+    assert_rows(table.read(), (1,), (2,))
+    assert_rows(table.read_parts(parts[2:]), (2,))
+
+
 def test_a_folder_from_elsewhere_is_only_read(spark, lake, tmp_path):
     numbers(spark, 1).write.parquet(str(tmp_path / "theirs"))
     before = files_in(tmp_path / "theirs")

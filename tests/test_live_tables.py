@@ -147,3 +147,12 @@ def test_live_tables_start_from_compacted_bronze_and_outlast_compactions(spark,
             ("failure_counts", 0),
         )
         assert_rows(lake.catalog.read("hourly_requests").select("requests"), (orders,))
+
+
+def test_state_is_kept_on_disk_without_changing_the_callers_session(spark, lake, tmp_path):
+    zone, table = TableZone(spark, tmp_path / "landing"), lake.table("failures", "silver")
+    zone.land({"notes.txt": "no failure"})
+    settings = spark.conf.getAll
+    live_tables.count_failures(table, zone.landing)
+    assert "RocksDBStateStore" in Path(urlparse(table.checkpoint).path, "offsets", "0").read_text()
+    assert spark.conf.getAll == settings

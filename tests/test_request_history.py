@@ -1,12 +1,14 @@
 import json
 import os
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from coldlake.declared import HISTORY_BRONZE, HISTORY_SILVER, REQUEST_COLUMNS, REQUEST_FILES
 from coldlake.functions.paths import file_name
+from coldlake.functions.times import days_up_to
 from coldlake.lake.compaction import compact
 from coldlake.operators.recommendations import flatten, to_silver
 from coldlake.plans.history import HistorySettings, catch_up_silver, rebuild_silver, refresh_history
@@ -109,6 +111,18 @@ def test_a_file_with_a_very_old_time_is_still_taken(spark, lake, tmp_path):
     assert bronze.read().count() == 2
 
 
+def test_a_file_outside_the_listed_days_waits_for_the_next_full_listing(spark, lake, tmp_path):
+    zone, bronze = FolderZone(spark, tmp_path / "landing"), lake.table(HISTORY_BRONZE)
+    days = {1: "2022/09/29", 2: "2022/09/30", 3: "2022/10/01"}
+    zone.land({request_path(number, day=day): request(number) for number, day in days.items()})
+    recent = replace(zone.landing, listed_days=days_up_to(date(2022, 10, 2), 3))
+    ingest_requests(bronze, recent, FIRST_RUN)
+    ingest_requests(bronze, zone.landing, SECOND_RUN)
+    assert ingest_requests(bronze, recent, SECOND_RUN) == []
+    runs = bronze.read().select("profile_id", "processed_time")
+    assert_rows(runs, ("1", SECOND_RUN), ("2", FIRST_RUN), ("3", FIRST_RUN))
+
+
 def test_a_stop_between_batches_and_a_compaction_lose_and_repeat_nothing(lake, zone, monkeypatch):
     for number in range(3):
         zone.land(requests_named(number))
