@@ -1,5 +1,8 @@
 WITH marked AS (
-    SELECT *, [status] IS DISTINCT FROM lag([status]) OVER (PARTITION BY id ORDER BY extract_time) AS opens
+    SELECT
+        *,
+        [status] IS DISTINCT FROM lag([status]) OVER (PARTITION BY id ORDER BY extract_time)
+            AS opens
     FROM (SELECT DISTINCT * FROM order_extracts)
 ), numbered AS (
     SELECT *, (sum(opens::INTEGER) OVER (PARTITION BY id ORDER BY extract_time))::INTEGER AS version

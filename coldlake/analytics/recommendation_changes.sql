@@ -5,7 +5,8 @@ SELECT
     lag(new_service) OVER in_turn AS old_service,
     new_service
 FROM (
-    SELECT customer_id, order_id, "timestamp" AS changed_at, max(carrier_service_code) AS new_service
+    SELECT
+        customer_id, order_id, "timestamp" AS changed_at, max(carrier_service_code) AS new_service
     FROM best_options
     WHERE carrier_service_code IS NOT NULL
     GROUP BY ALL

@@ -3,9 +3,11 @@ WITH typed AS (
     SELECT
         request_id, customer_id, "timestamp" AS requested_at, order_id, warehouse_code,
         carrier_service_code, box_sku,
-        CASE lower(box_insulated) WHEN 'true' THEN true WHEN 'false' THEN false END AS box_insulated,
+        CASE lower(box_insulated) WHEN 'true' THEN true WHEN 'false' THEN false END
+            AS box_insulated,
         TRY_CAST(
-            regexp_extract(COLUMNS(['option_rank', 'carrier_time_in_transit']), '^\d{1,9}$') AS INTEGER
+            regexp_extract(COLUMNS(['option_rank', 'carrier_time_in_transit']), '^\d{1,9}$')
+            AS INTEGER
         ),
         TRY_CAST(regexp_extract(COLUMNS('^estimated_\w+_date$'), '^\d{4}-\d\d-\d\d$') AS DATE),
         TRY_CAST(

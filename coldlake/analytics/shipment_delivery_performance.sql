@@ -12,7 +12,8 @@ WITH readable AS (
         *,
         epoch_us(TRY_CAST(shipped_dttm AS TIMESTAMPTZ)) AS left_at,
         epoch_us(TRY_CAST(delivered_dttm AS TIMESTAMPTZ)) AS arrived_at,
-        CASE WHEN arrived_at IS NOT NULL THEN split_part(delivered_dttm, 'T', 1)::DATE END AS arrived
+        CASE WHEN arrived_at IS NOT NULL THEN split_part(delivered_dttm, 'T', 1)::DATE END
+            AS arrived
     FROM readable
 )
 SELECT

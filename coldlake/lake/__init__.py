@@ -1,5 +1,5 @@
 """Where the jobs write: Parquet folders, registered as external tables in Spark's catalog."""
 
-from coldlake.lake.tables import Lake, Part, Table, scratch_lake, written_after, written_in
+from coldlake.lake.tables import Lake, Part, Table, scratch_lake
 
-__all__ = ["Lake", "Part", "Table", "scratch_lake", "written_after", "written_in"]
+__all__ = ["Lake", "Part", "Table", "scratch_lake"]

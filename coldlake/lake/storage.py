@@ -20,7 +20,7 @@ def storage_report(lake: Lake) -> DataFrame:
     spark, size = lake.spark, lake.files.bytes_in
 
     def measure(table: Table) -> tuple:
-        *earlier, newest = table.version_folders()
+        *earlier, newest = (f"{table.folder}/{version}" for version in table.versions())
         files = file_count(spark.read.parquet(newest, recursiveFileLookup=True))
         return table.name, files, size(newest), sum(map(size, earlier)), earlier
 

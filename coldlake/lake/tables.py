@@ -16,8 +16,7 @@ from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coldlake.declared import DEFAULT_DATABASE
@@ -28,7 +27,6 @@ from coldlake.runtime import scratch_folder, written
 
 LAYERS = ("bronze", "silver", "gold", "quarantine")
 
-_FIRST_POSITION = "v000001.000000"
 _BUILT_FROM = "_built_from-"
 
 
@@ -50,16 +48,21 @@ class Lake:
         # Jobs that run side by side may open the same table, and only one may register it.
         self._opening = Lock()
 
-    def table(self, name: str, layer: str = "bronze") -> "Table":
-        """Open a table, which need not exist yet. ``layer`` says where a new one goes.
+    def table(self, name: str, layer: str | None = None) -> "Table":
+        """Open a table, which need not exist yet.
 
         If rows are stored for it, its name is brought in line with them. That completes a write
         which stopped just short of the catalog, and fills a catalog that is new.
+
+        Args:
+            name: The table's name. All layers share one database, so it is unique among them.
+            layer: The layer that it must be in. By default, wherever it is, and bronze if new.
         """
-        if layer not in LAYERS:
-            raise ValueError(f"layer must be one of {LAYERS}, not {layer!r}")
         folders = {each: f"{self._layer_folder(each)}/{name.lower()}" for each in LAYERS}
-        table = Table(self, name, next(filter(self.files.exists, folders.values()), folders[layer]))
+        possible = [each for each in LAYERS if self.files.exists(folders[each])] or LAYERS
+        if layer and layer not in possible:
+            raise ValueError(f"{name} belongs in {' or '.join(possible)}, not in {layer}")
+        table = Table(self, name, folders[layer or possible[0]])
         with self._opening:
             table.register_newest()
         return table
@@ -71,7 +74,7 @@ class Lake:
             for folder in map(self._layer_folder, LAYERS)
             for name in self.files.names_in(folder)
         ]
-        return [table for table in tables if table.version_folders()]
+        return [table for table in tables if table.versions()]
 
     def _layer_folder(self, layer: str) -> str:
         return f"{self.root}/{layer}/{self.catalog.database.lower()}"
@@ -82,16 +85,6 @@ def scratch_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark), f"{DEFAULT_DATABASE}_{uuid4().hex}")
 
 
-def written_in(parts: Iterable[Part]) -> Column:
-    """For a row of ``Table.read``: whether one of these appends wrote it."""
-    return _part_folder().isin([part.folder for part in parts if part.rows])
-
-
-def written_after(position: str) -> Column:
-    """For a row read from a table's files: whether it came after a ``Table.position``."""
-    return F.translate(F.substring_index(_part_folder(), "-", 1), "/", ".") > position
-
-
 class Table:
     """One table of a lake, opened with ``Lake.table``.
 
@@ -127,49 +120,31 @@ class Table:
         """The size of the files that the table's name stands for."""
         return self._files.bytes_in(self._catalog.location(self.name))
 
-    def files_after(self, position: str) -> str:
-        """A glob that holds each row after a position once, however often it has been compacted.
-
-        It also matches earlier appends, which ``written_after`` tells apart by their path.
-        """
-        self._move_in()
-        if position in self._versions():
-            return f"{self.folder}/{{{position}/*-rewritten,v*/*-added*}}"
-        return f"{self.folder}/v*/*-added*"
-
-    def start_for(self, follower: "Table") -> str:
-        """The position before all rows of the version that was newest when a follower first asked.
-
-        From there the follower sees every row, even if older versions have been expired.
-        """
-        marker = f"{follower.folder}/_follows-{self.name}-"
-        if not self._files.last_match(f"{marker}*"):
-            self._move_in()
-            self._files.touch(marker + self._versions()[-1])
-        return self._files.last_match(f"{marker}*").rpartition("-")[2]
-
-    def position(self) -> str:
-        """A mark for the rows that the table holds now; those of later appends come after it."""
-        versions = self._versions()
-        if not versions:
-            return _FIRST_POSITION
-        return f"{versions[-1]}.{self._parts(versions[-1])[-1].partition('-')[0]}"
-
     def built_from(self) -> str | None:
         """The ``built_from`` of the last overwrite that gave one."""
         marker = self._files.last_match(f"{self.folder}/v*/{_BUILT_FROM}*")
         return marker and marker.rpartition(_BUILT_FROM)[2]
 
-    def version_folders(self) -> list[str]:
-        """The folders of all stored versions, the newest last."""
-        return [f"{self.folder}/{version}" for version in self._versions()]
+    def versions(self) -> list[str]:
+        """The names of the stored versions' folders, the newest last."""
+        return [name for name in self._files.names_in(self.folder) if re.fullmatch(r"v\d+", name)]
+
+    def parts(self, version: str) -> list[str]:
+        """The names of the folders in a version, the newest last."""
+        names = self._files.names_in(f"{self.folder}/{version}")
+        return [name for name in names if re.match(r"\d+-", name)]
+
+    def move_in(self) -> None:
+        """Copy the table into the lake if it is registered on a folder elsewhere."""
+        if self.exists() and not self.versions():
+            self.overwrite(self.read())
 
     def register_newest(self) -> None:
         """Make the table's name stand for its newest version, if it has any."""
-        if versions := self._versions():
+        if versions := self.versions():
             version = f"{self.folder}/{versions[-1]}"
             # Every part has all the columns of those before it.
-            schema = self.spark.read.parquet(f"{version}/{self._parts(versions[-1])[-1]}").schema
+            schema = self.spark.read.parquet(f"{version}/{self.parts(versions[-1])[-1]}").schema
             self._catalog.point(self.name, version, schema)
 
     def create(self, schema: StructType) -> None:
@@ -190,7 +165,7 @@ class Table:
         Raises:
             SchemaConflict: The rows would change a column's type. Nothing is written.
         """
-        versions, rows = self._versions(), self._widened(rows)
+        versions, rows = self.versions(), self._widened(rows)
         if not versions:
             self._catalog.require_external(self.name)
         staged = self._staging_folder()
@@ -215,15 +190,15 @@ class Table:
         return self._add_part(rows, kind) if self.exists() else self._add_first_part(rows, kind)
 
     def _add_first_part(self, rows: DataFrame, kind: str) -> Part:
-        version, staged = f"v{_number_after(self._versions()):06d}", self._staging_folder()
+        version, staged = f"v{_number_after(self.versions()):06d}", self._staging_folder()
         count = written(rows, f"{staged}/000000-{kind}").count()
         self._publish(staged, version, rows.schema)
         return Part(f"{version}/000000-{kind}", count)
 
     def _add_part(self, rows: DataFrame, kind: str) -> Part:
-        self._move_in()
-        version, rows = self._versions()[-1], self._widened(rows)
-        part = f"{version}/{_number_after(self._parts(version)):06d}-{kind}"
+        self.move_in()
+        version, rows = self.versions()[-1], self._widened(rows)
+        part = f"{version}/{_number_after(self.parts(version)):06d}-{kind}"
         staged = self._staging_folder()
         if count := written(rows, staged).count():
             self._publish(staged, part, rows.schema)
@@ -234,11 +209,6 @@ class Table:
         self._files.publish(staged, f"{self.folder}/{place}")
         self._catalog.point(self.name, f"{self.folder}/{place.partition('/')[0]}", schema)
 
-    def _move_in(self) -> None:
-        """Copy a table that is registered on a folder elsewhere into the lake."""
-        if self.exists() and not self._versions():
-            self.overwrite(self.read())
-
     def _widened(self, rows: DataFrame) -> DataFrame:
         if not self.exists():
             return rows
@@ -248,17 +218,6 @@ class Table:
     def _staging_folder(self) -> str:
         return self._files.temporary_folder(f"{self.lake.root}/_staging", self.name) + "/rows"
 
-    def _versions(self) -> list[str]:
-        return [name for name in self._files.names_in(self.folder) if re.fullmatch(r"v\d+", name)]
-
-    def _parts(self, version: str) -> list[str]:
-        names = self._files.names_in(f"{self.folder}/{version}")
-        return [name for name in names if re.match(r"\d+-", name)]
-
-
-def _part_folder() -> Column:
-    return F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
-
 
 def _number_after(names: list[str]) -> int:
     return int(re.search(r"\d+", names[-1]).group()) + 1 if names else 1

@@ -59,7 +59,8 @@ def read_typed(rows: DataFrame, readers: Readers) -> DataFrame:
         if name in readers
     ]
     return (
-        with_types(rows.withColumn("original", F.struct("*")), readers)
-        .select(once(F.struct(*map(quoted, rows.columns))).alias("typed"), "original")
+        with_types(rows.withColumn("_original", F.struct("*")), readers)
+        .select(once(F.struct(*map(quoted, rows.columns))).alias("typed"), "_original")
+        .withColumnRenamed("_original", "original")
         .withColumn("bad_columns", F.concat_ws(",", *bad))
     )

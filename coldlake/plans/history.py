@@ -8,6 +8,7 @@ from datetime import datetime
 from coldlake.declared import HISTORY_BRONZE, HISTORY_SILVER, RECOMMENDATION_FIELDS
 from coldlake.lake import Lake, Part, Table
 from coldlake.lake.compaction import compact
+from coldlake.lake.positions import current_position
 from coldlake.operators.recommendations import to_silver
 from coldlake.runtime import concurrently, spread
 from coldlake.sources.landing import Landing
@@ -57,7 +58,7 @@ def rebuild_silver(lake: Lake, settings: HistorySettings = HistorySettings()) ->
     """
     bronze, silver = lake.table(HISTORY_BRONZE), lake.table(HISTORY_SILVER, "silver")
     rows = to_silver(spread(bronze.read()), settings.fields, settings.any_root)
-    silver.overwrite(rows, built_from=bronze.position())
+    silver.overwrite(rows, built_from=current_position(bronze))
     log.info("rebuilt %s", silver.name)
     return silver
 

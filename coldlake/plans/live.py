@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from coldlake.declared import HISTORY_BRONZE
 from coldlake.lake import Lake, Table
+from coldlake.lake.positions import starting_position
 from coldlake.runtime import concurrently, report_frame
 from coldlake.sources.landing import Landing
 from coldlake.streaming.live_tables import (
@@ -28,7 +29,7 @@ def update_live_tables(lake: Lake, landing: Landing, any_root: bool = False) ->
     hourly = lake.table(HOURLY_REQUESTS_TABLE, "silver")
     best = lake.table(BEST_RECOMMENDATIONS_TABLE, "silver")
     failures = lake.table(FAILURE_COUNTS_TABLE, "silver")
-    requests = {table: follow(bronze, after=bronze.start_for(table)) for table in (hourly, best)}
+    requests = {each: follow(bronze, starting_position(bronze, each)) for each in (hourly, best)}
     jobs = {
         hourly: lambda: count_hourly_requests(hourly, requests[hourly], any_root),
         best: lambda: track_best_recommendations(best, requests[best], any_root),

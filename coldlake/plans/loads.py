@@ -72,7 +72,7 @@ def load_tables(
         full_name, mode = f"{source.schema}.{name}", MODES.get(name, "snapshot")
         if mode == "skip":
             return Load(full_name, mode, 0, 0, "skipped")
-        target = lake.table(targets[name])
+        target = lake.table(targets[name], "bronze")
         if mode == "upsert":
             taken = load_upsert(target, source, name, window)
         else:

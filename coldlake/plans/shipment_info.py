@@ -12,7 +12,8 @@ from coldlake.functions.evaluation import once
 from coldlake.functions.json import read_object
 from coldlake.functions.paths import day_folder, file_name, glob_for_day
 from coldlake.functions.times import days_up_to
-from coldlake.lake import Part, Table, written_in
+from coldlake.lake import Part, Table
+from coldlake.lake.positions import written_in
 from coldlake.operators.merge import new_rows
 from coldlake.sources.landing import Landing
 

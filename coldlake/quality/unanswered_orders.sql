@@ -16,6 +16,8 @@ SELECT DISTINCT
     input_file_name, order_id,
     coalesce(order_id IN (SELECT unnest(answered) FROM ids), false) AS answered_elsewhere
 FROM (
-    SELECT input_file_name, unnest([id FOR id IN asked IF NOT list_contains(answered, id)]) AS order_id
+    SELECT
+        input_file_name,
+        unnest([id FOR id IN asked IF NOT list_contains(answered, id)]) AS order_id
     FROM ids
 )

@@ -7,7 +7,8 @@ SELECT
     array_to_string(segments[-4:-2], '/') AS day_folder,
     CASE
         WHEN NOT suffix(path, '.json') THEN 'other'
-        WHEN segments[-9:-8] = ['_v2', 'request_logging'] AND segments[-6] = 'RECOMMENDATION_REQUEST'
+        WHEN segments[-9:-8] = ['_v2', 'request_logging']
+            AND segments[-6] = 'RECOMMENDATION_REQUEST'
             THEN 'recommendation'
         WHEN segments[-6] = 'api_requests'
             AND segments[-5] IN ('get-shipment-info', 'start-store-sync', 'start-session')

@@ -11,7 +11,8 @@ from coldlake.functions.evaluation import once
 from coldlake.functions.json import member, members
 from coldlake.functions.paths import folder_of
 from coldlake.functions.times import in_utc
-from coldlake.lake import Part, Table, written_after
+from coldlake.lake import Part, Table
+from coldlake.lake.positions import files_after, written_after
 from coldlake.operators.recommendations import to_silver
 from coldlake.runtime import materialize
 from coldlake.sources.landing import Landing
@@ -52,7 +53,7 @@ def follow(table: Table, after: str) -> DataFrame:
 
     The files up to that position are passed over without being opened.
     """
-    rows = parquet_stream(table.spark, table.files_after(after), table.read().schema)
+    rows = parquet_stream(table.spark, files_after(table, after), table.read().schema)
     return rows.where(written_after(after))
 
 

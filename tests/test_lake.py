@@ -6,8 +6,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from coldlake.files import Files
-from coldlake.lake import Lake, written_after, written_in
+from coldlake.lake import Lake
 from coldlake.lake.compaction import compact
+from coldlake.lake.positions import current_position, written_after, written_in
 from coldlake.lake.storage import storage_report
 from coldlake.operators.schemas import SchemaConflict
 from coldlake.runtime import concurrently, materialize, scratch_folder, session_with, spread
@@ -114,7 +115,7 @@ def test_a_stop_before_the_catalog_is_told_is_made_good(spark, lake, monkeypatch
 def test_appends_add_columns_without_rewriting_old_rows(spark, lake):
     table = lake.table("things")
     table.append(numbers(spark, 1))
-    before, position = set(table.read().inputFiles()), table.position()
+    before, position = set(table.read().inputFiles()), current_position(table)
     added = table.append(frame(spark, "word string", ("a",)))
     assert before < set(table.read().inputFiles())
     marked = table.read().select("n", "word", written_in([added]), written_after(position))
@@ -155,6 +156,12 @@ def test_a_taken_name_is_not_registered_again(spark, lake, tmp_path):
     assert_rows(lake.catalog.read("things"), (1,))
 
 
+def test_a_report_cannot_take_the_name_of_a_loaded_table(spark, lake):
+    lake.table("things").overwrite(numbers(spark, 1))
+    with pytest.raises(ValueError, match="things belongs in bronze, not in gold"):
+        lake.table("things", "gold")
+
+
 def test_a_managed_table_is_neither_dropped_nor_replaced(spark, lake):
     numbers(spark, 1).write.saveAsTable(lake.catalog.qualified("things"))
     with pytest.raises(ValueError, match="not an external table"):

@@ -137,7 +137,7 @@ def test_live_tables_start_from_compacted_bronze_and_outlast_compactions(spark,
         assert compact(bronze).files_after == 1
 
     ingest_and_compact(1, 2)
-    Path(urlparse(bronze.version_folders()[0]).path).rename(tmp_path / "archived")
+    Path(urlparse(bronze.folder).path, bronze.versions()[0]).rename(tmp_path / "archived")
     for arriving, orders in [((), 2), ((3,), 3)]:
         ingest_and_compact(*arriving)
         assert_rows(

@@ -92,7 +92,7 @@ def test_a_repair_merges_what_no_look_back_reaches_and_then_rests(spark, lake):
     for taken, status in [(2, "loaded"), (0, "empty")]:
         report = load_tables(lake, source, RUN_DATE, repair=True)
         assert_rows(report, ("beta.orders", "upsert", taken, 4, status))
-        assert len(table.version_folders()) == 2
+        assert len(table.versions()) == 2
     assert_rows(table.read(), ("1", "2022-09-28 23:59:59.999"), ("2", None), *held[1:])
 
 
