@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldlake.operators.chains import chain_ends
+from coldlake.operators.joins import lookup_join
 from coldlake.operators.timeline import Timeline, max_before, min_after, sum_after, sum_before
 
 
@@ -37,14 +38,11 @@ def reship_roots(orders: DataFrame) -> DataFrame:
     ``cycle`` if the links run in a circle.
     """
     links = orders.select("id", F.col("reship_of_id").alias("target")).where("target IS NOT NULL")
-    outcome = F.when(F.isnull("end"), "cycle").when(F.isnull("found"), "broken").otherwise("root")
-    return (
-        chain_ends(links)
-        .join(orders.select(F.col("id").alias("found")), F.col("end") == F.col("found"), "left")
-        .select(
-            "id",
-            outcome.alias("outcome"),
-            F.col("end").alias("root_id"),
-            F.col("depth").cast("int").alias("depth"),
-        )
+    known = orders.select(F.col("id").alias("end"), F.lit(True).alias("found"))
+    outcome = F.when(F.isnull("end"), "cycle").when(F.col("found"), "root").otherwise("broken")
+    return lookup_join(chain_ends(links), known, ["end"], "left").select(
+        "id",
+        outcome.alias("outcome"),
+        F.col("end").alias("root_id"),
+        F.col("depth").cast("int").alias("depth"),
     )

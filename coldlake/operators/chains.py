@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldlake.operators.joins import lookup_join
 from coldlake.runtime import materialize
 
 
@@ -31,13 +32,10 @@ def chain_ends(links: DataFrame) -> DataFrame:
 
 
 def _jump(unfinished: DataFrame, everyone: DataFrame) -> DataFrame:
-    return (
-        unfinished.alias("here")
-        .join(everyone.alias("next"), F.col("here.target") == F.col("next.id"), "left")
-        .select(
-            "here.id",
-            F.coalesce("next.target", "here.target").alias("target"),
-            (F.col("here.depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
-            F.coalesce("next.done", F.lit(True)).alias("done"),
-        )
+    onward = everyone.selectExpr("id AS target", "struct(target, depth, done) AS next")
+    return lookup_join(unfinished, onward, ["target"], "left").select(
+        "id",
+        F.coalesce("next.target", "target").alias("target"),
+        (F.col("depth") + F.zeroifnull("next.depth")).alias("depth"),
+        F.coalesce("next.done", F.lit(True)).alias("done"),
     )

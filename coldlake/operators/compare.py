@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldlake.functions.text import column, fingerprint, quoted
+from coldlake.functions.text import column, fingerprint
+from coldlake.operators.joins import lookup_join
 from coldlake.operators.merge import require_same_columns
 
 
@@ -38,13 +39,15 @@ def changed_values(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """One row per key, column and distinct target value that the source would overwrite."""
     require_same_columns(target, source)
     names = [name for name in target.columns if name != key]
-    # The key is unpacked with the cells. If it were passed along, ``distinct`` would rely on the
-    # join's partitions, and adaptive execution could no longer split that of a hot key.
+    incoming = source.select(key, F.struct(*map(column, names)).alias("_new"))
     cells = F.arrays_zip(
-        F.array_repeat(column(key), len(names)).alias(key),
         F.lit(names).alias("column_name"),
-        F.array(*[f"old.{quoted(name)}" for name in names]).alias("old_value"),
-        F.array(*[f"new.{quoted(name)}" for name in names]).alias("new_value"),
+        F.array(*map(column, names)).alias("old_value"),
+        F.array("_new.*").alias("new_value"),
+    )
+    return (
+        lookup_join(target, incoming, [key], "left")
+        .select(key, F.inline(F.when(F.isnotnull("_new"), cells)))
+        .where("old_value IS DISTINCT FROM new_value")
+        .distinct()
     )
-    pairs = target.alias("old").join(source.alias("new"), key)
-    return pairs.select(F.inline(cells)).where("old_value IS DISTINCT FROM new_value").distinct()

@@ -2,13 +2,10 @@
 
 None of them forces a broadcast. Given changes of a known, small size, Spark broadcasts them and
 the target is only scanned; larger changes go through sort-merge joins. The target enters those
-either counted per key or whole on the side that adaptive execution splits, so a key that it holds
-many times does not end up in one task.
+either counted per key or salted, so a key that it holds many times does not end up in one task.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +13,7 @@ from pyspark.sql import functions as F
 from coldlake.functions.evaluation import once
 from coldlake.functions.text import column
 from coldlake.operators.copies import repeated
+from coldlake.operators.joins import join_on, lookup_join
 from coldlake.operators.schemas import SchemaConflict
 from coldlake.runtime import materialize
 
@@ -33,11 +31,11 @@ def upsert(
     ``nulls_match`` is set.
     """
     require_same_columns(target, changes)
-    kept = _join(target, changes.select(*keys), keys, "left_anti", nulls_match)
+    kept = lookup_join(target, changes.select(*keys), keys, "left_anti", nulls_match)
     # Every change enters once, and once more for each further row that holds its key.
     further = once(F.col("_held") - 1).alias("_further")
     held = _held_keys(target, changes, keys, nulls_match).select(*keys, further)
-    again = _join(changes, held.where("_further > 0"), keys, "inner", nulls_match)
+    again = join_on(changes, held.where("_further > 0"), keys, "inner", nulls_match)
     copies = repeated(again, F.col("_further")).drop("_further")
     return kept.unionByName(changes).unionByName(copies)
 
@@ -49,7 +47,7 @@ def new_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Dat
     themselves are filtered where they are.
     """
     held = _held_keys(target, incoming.select(*keys).distinct(), keys).select(*keys)
-    return _join(incoming, materialize(held), keys, "left_anti")
+    return lookup_join(incoming, materialize(held), keys, "left_anti")
 
 
 def duplicate_keys(target: DataFrame, batches: DataFrame, key: str, batch: str) -> DataFrame:
@@ -93,15 +91,4 @@ def _held_keys(
     If the wanted keys can be broadcast, Catalyst filters by them first and counts what is left.
     """
     counts = target.groupBy(*keys).agg(F.count("*").alias("_held"))
-    return _join(counts, wanted.select(*keys), keys, "left_semi", nulls_match)
-
-
-def _join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
-) -> DataFrame:
-    """Join on equal keys, keeping the key columns of the first side where they are."""
-    renamed = {key: f"_other_{key}" for key in keys}
-    pairs = [(column(key), column(name)) for key, name in renamed.items()]
-    equal = [mine.eqNullSafe(theirs) if nulls_match else mine == theirs for mine, theirs in pairs]
-    joined = rows.join(other.withColumnsRenamed(renamed), reduce(and_, equal), how)
-    return joined.drop(*renamed.values())
+    return join_on(counts, wanted.select(*keys), keys, "left_semi", nulls_match)

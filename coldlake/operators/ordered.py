@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldlake.operators.joins import lookup_join
 from coldlake.operators.timeline import Timeline, max_before, sum_after, sum_before
 from coldlake.runtime import materialize
 
@@ -36,7 +37,7 @@ def as_of_join(probes: DataFrame, events: DataFrame, key: str, time: str) -> Dat
         .where("asked")
         .select(key, time, F.coalesce("event", "earlier").alias("latest"))
     )
-    return probes.join(answers, [key, time], "left")
+    return lookup_join(probes, answers, [key, time], "left")
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

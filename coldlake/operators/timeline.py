@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from coldlake.functions.times import utc_instant
-from coldlake.runtime import materialize
-
-# A key with no more rows than this is never worth slicing.
-SMALL_GROUP_ROWS = 10_000
+from coldlake.operators.skew import crowded_keys
+from coldlake.runtime import materialize, shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
 
@@ -67,13 +65,13 @@ class Timeline:
     Attributes:
         keys: The columns to group by. Nulls group together, and no keys make one group.
         order: A number or time that is never null. No two rows of a key may tie in it.
-        crowded: Hashes of the keys that are sliced; there are fewer than shuffle partitions.
+        crowded: Picks the keys that are sliced, if there are any.
         cuts: The values of the order at which a new slice begins.
     """
 
     keys: Sequence[str]
     order: str
-    crowded: Sequence[int] = ()
+    crowded: Column | None = None
     cuts: Sequence[float] = ()
 
     @classmethod
@@ -82,31 +80,22 @@ class Timeline:
 
         The rows are read several times, so materialize them first if they are costly.
         """
-        whole = cls(keys, order)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Spark warns of every window without keys, so a single group is sliced at any size.
-        small = SMALL_GROUP_ROWS if keys else 0
-        if (count := rows.count()) <= small:
-            return whole
-        sizes = rows.groupBy(whole._key_hash()).count()
-        large = sizes.where(F.col("count") > max(count / partitions, small)).collect()
-        if not large:
-            return whole
-
-        sliced = replace(whole, crowded=[key_hash for key_hash, _ in large])
-        slices = _SLICES_PER_PARTITION * partitions
+        timeline = cls(keys, order, crowded_keys(rows, keys))
+        if timeline.crowded is None:
+            return timeline
+        slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         shares = [cut / slices for cut in range(1, slices)]
-        cuts = sliced._with_position(rows).approxQuantile("_position", shares, 0.25 / slices)
-        return replace(sliced, cuts=sorted(set(cuts)))
+        cuts = timeline._with_position(rows).approxQuantile("_position", shares, 0.25 / slices)
+        return replace(timeline, cuts=sorted(set(cuts)))
 
     def with_columns(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """The rows with a new column for each running aggregate."""
-        if not self.crowded:
+        if self.crowded is None:
             return rows.withColumns(
                 {name: of.merge([of.over(self.keys, self.order)]) for name, of in columns.items()}
             )
         place, sliced = ["_key", "_slice"], self._sliced(rows)
-        beyond = materialize(_from_other_slices(sliced.where(self._is_crowded()), columns))
+        beyond = materialize(_from_other_slices(sliced.where(self.crowded), columns))
         merged = [
             of.merge([of.over(place, self.order), F.col("_beyond")[name]]).alias(name)
             for name, of in columns.items()
@@ -118,7 +107,8 @@ class Timeline:
         slicer = Bucketizer(
             splits=[-math.inf, *self.cuts, math.inf], inputCol="_position", outputCol="_slice"
         )
-        key = F.struct(self._key_hash().alias("_hash"), *self.keys)
+        # As a struct, keys with nulls can be joined on. Parquet cannot store one without fields.
+        key = F.struct(*self.keys) if self.keys else F.lit(0)
         sliced = slicer.transform(self._with_position(rows))
         return sliced.withColumns({"_key": key, "_slice": F.col("_slice").cast("int")})
 
@@ -127,13 +117,7 @@ class Timeline:
         order = F.col(self.order)
         if isinstance(rows.schema[self.order].dataType, TimestampNTZType):
             order = utc_instant(order)
-        return rows.withColumn("_position", F.when(self._is_crowded(), order.cast("double")))
-
-    def _is_crowded(self) -> Column:
-        return self._key_hash().isin(list(self.crowded))
-
-    def _key_hash(self) -> Column:
-        return F.xxhash64(F.struct(*self.keys))
+        return rows.withColumn("_position", F.when(self.crowded, order.cast("double")))
 
 
 def _from_other_slices(sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:

@@ -11,6 +11,7 @@ from coldlake.functions.json import TEXT_MAP, is_json, object_keys, object_list,
 from coldlake.functions.paths import file_name
 from coldlake.functions.text import fingerprint, spelled
 from coldlake.functions.times import MICROS_PER_HOUR
+from coldlake.operators.joins import lookup_join
 from coldlake.operators.recommendations import (
     option_count,
     options_in,
@@ -179,11 +180,10 @@ def unanswered_orders(bronze: DataFrame) -> DataFrame:
     )
     parsed = bronze.withColumn("answered", once(order_ids("orders")))
     mentioned = materialize(parsed.select(F.inline(both)).distinct())
-    answered = mentioned.where("input_file_name IS NULL").select(F.col("order_id").alias("answer"))
-    return (
-        mentioned.where("input_file_name IS NOT NULL")
-        .join(answered, F.col("order_id") == F.col("answer"), "left")
-        .select("input_file_name", "order_id", F.isnotnull("answer").alias("answered_elsewhere"))
+    unanswered = mentioned.where("input_file_name IS NOT NULL")
+    answered = mentioned.where("input_file_name IS NULL").selectExpr("order_id", "true AS answered")
+    return lookup_join(unanswered, answered, ["order_id"], "left").select(
+        "input_file_name", "order_id", F.isnotnull("answered").alias("answered_elsewhere")
     )
 
 

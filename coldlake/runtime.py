@@ -42,8 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared scratch space and read them from there.
 
     The result survives the loss of executors. Its real size is known, so Spark broadcasts it only
-    if it is under ``spark.sql.autoBroadcastJoinThreshold``; otherwise it enters a join as a plain
-    scan, which is the shape whose hot keys adaptive execution can split.
+    if it is under ``spark.sql.autoBroadcastJoinThreshold``.
     """
     return written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
@@ -53,13 +52,24 @@ def file_count(scan: DataFrame) -> int:
     return len(scan._jdf.inputFiles())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark takes these rows to be under ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether the files of a scan are too small to give half of the cores any real work.
 
     The number of splits would not tell: one full file beside a few tiny ones is still one task.
     """
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size < _BYTES_TO_OCCUPY_A_CORE * scan.sparkSession.sparkContext.defaultParallelism
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return _estimated_bytes(scan) < _BYTES_TO_OCCUPY_A_CORE * cores
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -95,3 +105,7 @@ def concurrently[Item, Result](
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

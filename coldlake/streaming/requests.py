@@ -13,6 +13,7 @@ from coldlake.functions.paths import folder_of
 from coldlake.functions.times import in_utc
 from coldlake.lake import Part, Table
 from coldlake.lake.positions import files_after, written_after
+from coldlake.operators.joins import lookup_join
 from coldlake.operators.recommendations import to_silver
 from coldlake.runtime import materialize
 from coldlake.sources.landing import Landing
@@ -85,4 +86,4 @@ def _from_new_files(lines: DataFrame, bronze: DataFrame) -> DataFrame:
         .join(touched, folder == F.col("folder"), "left_semi")
         .join(arriving, "path", "left_semi")
     )
-    return lines.join(materialize(overlap), "path", "left_anti")
+    return lookup_join(lines, materialize(overlap), ["path"], "left_anti")

@@ -117,6 +117,11 @@ def rows_of(result):
     return [tuple(map(_in_utc, row)) for row in zip(*columns, strict=True)]
 
 
+def rows_per_task(result):
+    """How many of a DataFrame's rows each task of its last stage gives."""
+    return Counter(task for *_, task in rows_of(result.withColumn("task", F.spark_partition_id())))
+
+
 def assert_rows(result, *expected):
     """The DataFrame holds exactly these rows, in any order."""
     assert Counter(map(repr, rows_of(result))) == Counter(map(repr, expected))

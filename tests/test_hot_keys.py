@@ -8,7 +8,7 @@ from shutil import copyfile
 import duckdb
 import pytest
 
-from coldlake.operators import timeline
+from coldlake.operators import skew
 from coldlake.query_index import QUERIES
 from tests.support import assert_matches_sql, run_sql
 
@@ -67,5 +67,5 @@ def hot_export(data_root, tmp_path_factory):
 
 @pytest.mark.parametrize("name", KEYED_QUERIES)
 def test_a_hot_key_changes_no_result(large_cluster, hot_export, monkeypatch, name):
-    monkeypatch.setattr(timeline, "SMALL_GROUP_ROWS", 0)
+    monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 0)
     assert_matches_sql(large_cluster, QUERIES[name], hot_export)

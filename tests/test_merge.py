@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from coldlake.operators.compare import changed_values, compare_by_key
 from coldlake.operators.merge import AmbiguousMerge, new_rows, upsert
 from coldlake.operators.schemas import SchemaConflict
 from coldlake.runtime import materialize
-from tests.support import assert_rows, frame, plan_of, rows_of
+from tests.support import assert_rows, frame, plan_of, rows_of, rows_per_task
 
 COLUMNS = "id string, value string"
 
@@ -108,8 +108,7 @@ def test_small_changes_leave_the_target_unshuffled(spark):
 def test_large_changes_leave_no_task_with_all_of_a_hot_key(large_cluster, changed):
     changes = materialize(frame(large_cluster, COLUMNS, (changed, "new"), ("3", "new")))
     merged = upsert(with_a_hot_key(large_cluster), changes, ["id"])
-    marked = merged.withColumn("task", F.spark_partition_id())
-    per_task = Counter(task for *_, task in rows_of(marked))
+    per_task = rows_per_task(merged)
     assert per_task.total() == 90_001
     assert max(per_task.values()) < 15_000
 
@@ -117,8 +116,10 @@ def test_large_changes_leave_no_task_with_all_of_a_hot_key(large_cluster, change
 def test_changed_values_split_a_hot_key(large_cluster):
     changes = materialize(frame(large_cluster, COLUMNS, ("0", "new"), ("1", "new"), ("3", "new")))
     changed = changed_values(changes, with_a_hot_key(large_cluster), "id")
-    assert len(rows_of(changed)) == 30_001
-    assert "SortMergeJoin(skew=true)" in plan_of(changed)
+    per_task = rows_per_task(changed)
+    assert per_task.total() == 30_001
+    assert max(per_task.values()) < 15_000
+    assert re.search(r"SortMergeJoin.*_salt", plan_of(changed))
 
 
 def test_comparison_counts_each_keys_differing_rows(spark):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coldlake.analytics.orders import reship_roots, status_history
-from coldlake.operators import timeline
+from coldlake.operators import skew
 from coldlake.operators.copies import distinct_in_stream
 from coldlake.operators.ordered import as_of_join, distribution
 from coldlake.operators.timeline import Timeline, max_before, min_after, sum_after, sum_before
@@ -35,7 +35,7 @@ def by_key(rows):
 def either_way(request, monkeypatch):
     """Runs a test with plain windows, and again with even its few rows worth slicing."""
     if request.param == "sliced":
-        monkeypatch.setattr(timeline, "SMALL_GROUP_ROWS", 0)
+        monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 0)
 
 
 @pytest.mark.usefixtures("either_way")
@@ -68,7 +68,7 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(large_cluster):
     numbered = per_key.with_columns(rows, place=sum_before(F.lit(1)))
     found = rows_of(numbered.withColumn("task", F.spark_partition_id()))
     hot = [(one, place, task) for one, key, place, task in found if key == -1]
-    assert len(per_key.crowded) == 1
+    assert_rows(rows.where(per_key.crowded).select("key").distinct(), (-1,))
     assert sorted(row[:2] for row in hot) == [(3 * place, place) for place in range(30_000)]
     assert max(Counter(task for *_, task in hot).values()) < 3_000
 
