@@ -40,8 +40,9 @@ def lookup_join(
         return join_on(rows, lookup, keys, how, nulls_match)
 
     salts = shuffle_partitions(rows.sparkSession)
-    # Unlike a random number, its partition is the same for a row when a lost task is run again.
-    own_salt = F.when(crowded, F.spark_partition_id() % salts).otherwise(0)
+    # Unlike a random number, a row's content and partition stay when a lost task is run again.
+    identity = F.xxhash64(F.struct("*"), F.spark_partition_id())
+    own_salt = F.when(crowded, F.pmod(identity, F.lit(salts))).otherwise(0).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.when(crowded, salts - 1).otherwise(0)))
     salted, copied = rows.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
     return join_on(salted, copied, [*keys, "_salt"], how, nulls_match).drop("_salt")

@@ -56,13 +56,15 @@ def duplicate_keys(target: DataFrame, batches: DataFrame, key: str, batch: str)
     The target holds its keys as text. Copies of a key that it lacks are simply all inserted.
     """
     twice = batches.groupBy(batch, key).agg(F.count("*").alias("copies")).where("copies > 1")
-    held = target.groupBy(column(key).alias("held_key")).agg(F.count("*").alias("held"))
-    return twice.join(held, column(key).cast("string") == F.col("held_key"), "left").select(
+    spelled = materialize(twice.withColumn("_text", column(key).cast("string")))
+    target_keys = target.select(column(key).alias("_text"))
+    held = _held_keys(target_keys, spelled.select("_text").distinct(), ["_text"])
+    return lookup_join(spelled, held, ["_text"], "left").select(
         batch,
         key,
         "copies",
-        F.zeroifnull("held").alias("target_rows"),
-        F.col("held").isNotNull().alias("blocks_merge"),
+        F.zeroifnull("_held").alias("target_rows"),
+        F.isnotnull("_held").alias("blocks_merge"),
     )
 
 

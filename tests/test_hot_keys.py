@@ -18,6 +18,7 @@ KEYED_QUERIES = [
     "failure_bursts",
     "ingest_run_ledger",
     "keyset_page_bounds",
+    "merge_duplicate_keys",
     "merge_outcome_counts",
     "order_extract_overlap",
     "order_reship_roots",

@@ -19,7 +19,10 @@ def test_salting_changes_no_row(large_cluster, monkeypatch, how, nulls_match):
     assert_same_rows(salted, join_on(rows, lookup, ["key"], how, nulls_match))
 
 
-def test_copies_too_small_for_adaptive_execution_are_still_split(spark):
+@pytest.mark.parametrize(
+    ("partitions", "value"), [(32, "0"), (1, "id")], ids=["copies", "all in one partition"]
+)
+def test_a_hot_key_too_small_for_adaptive_execution_is_still_split(spark, partitions, value):
     session = session_with(
         spark,
         {
@@ -28,7 +31,8 @@ def test_copies_too_small_for_adaptive_execution_are_still_split(spark):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         },
     )
-    rows = session.range(90_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    numbers = session.range(90_000, numPartitions=partitions)
+    rows = numbers.selectExpr(f"{value} AS value", "if(id % 3 = 0, 0, id) AS id")
     lookup = session.range(1000).withColumn("found", F.lit(True))
     assert max(rows_per_task(join_on(rows, lookup, ["id"], "left")).values()) > 30_000
     assert max(rows_per_task(lookup_join(rows, lookup, ["id"], "left")).values()) < 7_500
