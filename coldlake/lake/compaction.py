@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from coldlake.lake.tables import Table
-from coldlake.runtime import file_count, session_with
+from coldlake.runtime import file_count
 
 log = logging.getLogger(__name__)
 
@@ -54,4 +54,4 @@ def _in_tasks_of(table: Table, task_bytes: int) -> DataFrame:
         "spark.sql.files.openCostInBytes": 1,
         "spark.sql.files.minPartitionNum": 1,
     }
-    return session_with(table.spark, packing).table(table.lake.catalog.qualified(table.name))
+    return table.read_with(packing)

@@ -11,7 +11,7 @@ needs a file system that renames folders atomically, and one writer per table at
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
@@ -23,7 +23,7 @@ from coldlake.declared import DEFAULT_DATABASE
 from coldlake.files import Files
 from coldlake.lake.catalog import Catalog
 from coldlake.operators.schemas import conform, no_rows, same_type, union_schema
-from coldlake.runtime import scratch_folder, written
+from coldlake.runtime import scratch_folder, session_with, written
 
 LAYERS = ("bronze", "silver", "gold", "quarantine")
 
@@ -108,6 +108,10 @@ class Table:
         """The table's rows, by name."""
         return self._catalog.read(self.name)
 
+    def read_with(self, settings: Mapping[str, object]) -> DataFrame:
+        """Like ``read``, under Spark settings that hold for this scan and what is made of it."""
+        return session_with(self.spark, settings).table(self._catalog.qualified(self.name))
+
     def read_parts(self, parts: Iterable[Part]) -> DataFrame:
         """The rows that some appends stored, also after the table has been compacted."""
         schema = self.read().schema

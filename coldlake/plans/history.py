@@ -16,6 +16,10 @@ from coldlake.streaming.requests import extend_silver, follow, ingest_requests
 
 log = logging.getLogger(__name__)
 
+# Parsing is slow for the bytes it reads. With Spark's usual one task per core, a task or two left
+# over would keep all other cores waiting for minutes.
+_PARSING_TASKS_PER_CORE = 3
+
 
 @dataclass(frozen=True)
 class HistorySettings:
@@ -57,7 +61,9 @@ def rebuild_silver(lake: Lake, settings: HistorySettings = HistorySettings()) ->
     A field that is no longer declared stays in the nested column, as null.
     """
     bronze, silver = lake.table(HISTORY_BRONZE), lake.table(HISTORY_SILVER, "silver")
-    rows = to_silver(spread(bronze.read()), settings.fields, settings.any_root)
+    tasks = _PARSING_TASKS_PER_CORE * lake.spark.sparkContext.defaultParallelism
+    requests = spread(bronze.read_with({"spark.sql.files.minPartitionNum": tasks}))
+    rows = to_silver(requests, settings.fields, settings.any_root)
     silver.overwrite(rows, built_from=current_position(bronze))
     log.info("rebuilt %s", silver.name)
     return silver
