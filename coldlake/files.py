@@ -1,5 +1,7 @@
 """Folder operations on whatever Hadoop file system a path names. Only Spark tasks touch data."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -64,6 +66,17 @@ class Files:
         system.deleteOnExit(folder)
         return system.makeQualified(folder).toString()
 
+    @contextmanager
+    def disposable_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a folder with a new name that is removed, with its content, when the block ends."""
+        made = self.temporary_folder(parent, prefix)
+        try:
+            yield made
+        finally:
+            system, folder = self._resolve(made)
+            system.delete(folder, True)
+            system.cancelDeleteOnExit(folder)
+
     def _resolve(self, path: str):
         resolved = self._hadoop_path(path)
         return resolved.getFileSystem(self._settings), resolved

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldlake.functions.text import column
@@ -36,6 +36,18 @@ def lookup_join(
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
         raise TypeError(f"both sides need the same types in {', '.join(keys)}")
     crowded = None if fits_broadcast(lookup) else crowded_keys(rows, keys)
+    return salted_join(rows, lookup, keys, how, crowded, nulls_match)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    crowded: Column | None,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """A ``lookup_join`` for callers that know from ``crowded_keys`` which keys to salt."""
     if crowded is None:
         return join_on(rows, lookup, keys, how, nulls_match)
 

@@ -12,17 +12,29 @@ from coldlake.runtime import shuffle_partitions
 SMALL_GROUP_ROWS = 10_000
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def crowded_keys(rows: DataFrame, keys: Sequence[str], copies: str | None = None) -> Column | None:
     """A condition that picks the keys with more than a task's share of the rows, if there are any.
 
     Fewer keys than there are shuffle partitions can be that large, so their list is short. It
     holds hashes; a small key that happens to share one is split as well, which does no harm.
+    The rows are scanned once. If they are counts already, ``copies`` names the column with them.
     """
     # Without keys all rows are one group, and Spark warns of that at any size.
     small = SMALL_GROUP_ROWS if keys else 0
-    if (count := rows.count()) <= small:
-        return None
-    share = max(count / shuffle_partitions(rows.sparkSession), small)
+    partitions = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(F.struct(*map(column, keys)))
-    large = rows.groupBy(key_hash).count().where(F.col("count") > share).collect()
-    return key_hash.isin([found for found, _ in large]) if large else None
+    if copies:
+        counts = rows.select(key_hash.alias("hash"), column(copies).alias("count"))
+    else:
+        counts = rows.groupBy(key_hash.alias("hash")).count()
+    # Two rows have no hash: the grand total, which sorts first, and the sum of the small keys.
+    largest = (
+        counts.withColumn("hash", F.when(F.col("count") > small, F.col("hash")))
+        .rollup("hash")
+        .agg(F.sum("count").alias("size"))
+        .orderBy(F.desc("size"))
+        .take(partitions + 2)
+    )
+    share = largest[0].size / partitions if largest else 0
+    large = [found for found, size in largest if found is not None and size > share]
+    return key_hash.isin(large) if large else None

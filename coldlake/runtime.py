@@ -1,9 +1,11 @@
 """Helpers around the Spark session: shared scratch space, settings and concurrent jobs."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,19 +19,23 @@ from coldlake.files import Files
 # Spark does not cut files into splits of less than 4 MB, so below this half the cores get none.
 _BYTES_TO_OCCUPY_A_CORE = 2 * 1024 * 1024
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return Files(spark).temporary_folder(_shared_folder(spark), "coldlake")
 
-    Without that setting only a local session can go on, since executors share no other folder.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return Files(spark).temporary_folder(shared, "coldlake")
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what this thread materializes inside the block as soon as the block ends."""
+    with Files(spark).disposable_folder(_shared_folder(spark), "coldlake") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def written(rows: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +50,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives the loss of executors. Its real size is known, so Spark broadcasts it only
     if it is under ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    return written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return written(rows, _result_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what the steps return, and free all that they materialized on the way."""
+    folder = _result_folder(spark)
+    with scratch_scope(spark):
+        return written(steps(), folder)
 
 
 def file_count(scan: DataFrame) -> int:
@@ -107,5 +120,19 @@ def concurrently[Item, Result](
     return [future.result() for future in running]
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    """Without the setting only a local session can go on, as executors share no other folder."""
+    context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.gettempdir()
+
+
+def _result_folder(spark: SparkSession) -> str:
+    return f"{_scope_folder.get() or scratch_folder(spark)}/rows-{uuid4().hex}"
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
