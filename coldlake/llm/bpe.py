@@ -39,7 +39,7 @@ class Vocabulary:
         pairs, pair_ranks: The mergeable pairs as sorted numbers, and the rank of each.
         merges: For each rank the ids of the left, the right and the merged token.
         added: Texts that are one token wherever they occur, with their ids.
-        word: What a text is cut into before merging.
+        word: The pattern of the words that a text is cut into before merging.
     """
 
     spellings: pa.Array
@@ -48,15 +48,14 @@ class Vocabulary:
     pair_ranks: np.ndarray
     merges: np.ndarray
     added: dict[str, int]
-    word: regex.Pattern
+    word: str
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of a block of UTF-8 texts."""
         numbers = defaultdict(count(len(self.added)).__next__, zip(self.added, count()))
-        worded = [
-            np.fromiter(map(numbers.__getitem__, chain.from_iterable(self._words(text))), np.int32)
-            for text in texts.to_pylist()
-        ]
+        pattern = regex.compile(self.word)
+        cut = (chain.from_iterable(self._words(pattern, text)) for text in texts.to_pylist())
+        worded = [np.fromiter(map(numbers.__getitem__, words), np.int32) for words in cut]
         merged = _PairIndex(self, [word.encode() for word in numbers][len(self.added) :]).merge()
         whole = pa.array([[token] for token in self.added.values()], merged.type)
         tokens = pa.concat_arrays([whole, merged]).take(np.concatenate(worded))
@@ -72,7 +71,7 @@ class Vocabulary:
         joined = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), pieces), b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _words(self, text: bytes) -> Iterator[list[str]]:
+    def _words(self, pattern: "regex.Pattern", text: bytes) -> Iterator[list[str]]:
         """The words and added tokens of a text, in lists that are short even if the text is not."""
         parts = [text.decode(errors="replace")]
         if present := sorted(filter(parts[0].__contains__, self.added), key=len, reverse=True):
@@ -83,9 +82,9 @@ class Vocabulary:
                 continue
             start = 0
             while cut := _SAFE_CUT.search(part, start + _CHARS_AT_ONCE):
-                yield self.word.findall(part, start, cut.start())
+                yield pattern.findall(part, start, cut.start())
                 start = cut.start()
-            yield self.word.findall(part, start)
+            yield pattern.findall(part, start)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

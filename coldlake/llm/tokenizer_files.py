@@ -49,7 +49,7 @@ def load_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None)
 
 
 @cache
-def _word_pattern() -> regex.Pattern:
+def _word_pattern() -> str:
     """How byte-level tokenizers cut a text into contractions, letters, numbers, marks and space.
 
     ``regex`` may follow a newer Unicode version than ``tokenizers``, which takes the letters added
@@ -65,7 +65,7 @@ def _word_pattern() -> regex.Pattern:
     # The outer range spares most characters the walk through the inner ones.
     new = f"[[{unknown[0]}-{unknown[-1]}]&&[{ranges}]]"
     classes = rf" ?[\p{{L}}--{new}]+| ?[\p{{N}}--{new}]+| ?[[^\s\p{{L}}\p{{N}}]{new}]+"
-    return regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|{classes}|\s+(?!\S)|\s+", regex.VERSION1)
+    return rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d|{classes}|\s+(?!\S)|\s+"
 
 
 def _byte_letters() -> list[str]:
