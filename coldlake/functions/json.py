@@ -6,6 +6,7 @@ quality checks agree on what is well-formed.
 """
 
 from collections.abc import Callable, Iterable
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,15 +15,18 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 TEXT_MAP = MapType(StringType(), StringType())
 
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
-_ENVELOPE = "coldlake_envelope"
+# Drawn anew by each process, so that no input can know it and close the envelope itself.
+_ENVELOPE = f"envelope_{token_hex(8)}"
+_UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
+    **_UNLIMITED,
 }
 
-# Nesting up to this depth keeps its spacing and number spelling; deeper values are stored compact.
-_AS_WRITTEN_DEPTH = 32
+# One pattern cuts out values nested up to this depth. A slower way gives deeper ones just the same.
+_PATTERN_DEPTH = 32
 
 
 def text_struct(keys: Iterable[str]) -> StructType:
@@ -47,12 +51,13 @@ def is_object(text: Column) -> Column:
 
 def read_object(text: Column, schema: StructType) -> Column:
     """A JSON object as a struct. A value that does not fit is null and spoils no other."""
-    return F.when(is_object(text), F.from_json(text, schema))
+    return F.when(is_object(text), F.from_json(text, schema, _UNLIMITED))
 
 
 def object_keys(text: Column) -> Column:
     """The distinct top-level keys of a JSON object."""
-    return F.when(is_object(text), F.array_distinct(F.json_object_keys(text)))
+    keys = F.coalesce(F.json_object_keys(text), _counted_members(text)["key"])
+    return F.when(is_object(text), F.array_distinct(keys))
 
 
 def object_list(text: Column, element: StructType | MapType) -> Column:
@@ -72,11 +77,18 @@ def members(text: Column) -> Column:
         value = F.when(~written.isin("", "null"), written).otherwise(entry["value"])
         return F.struct(entry["key"].alias("key"), value.alias("value"))
 
-    cut_out = F.regexp_extract_all(text, F.lit(_member_pattern()), 1)
-    return _parse(text, TEXT_MAP, lambda read: F.zip_with(F.map_entries(read), cut_out, original))
+    def if_all_cut_out(read: Column) -> Column:
+        entries = F.map_entries(read)
+        return _given(
+            F.regexp_extract_all(text, F.lit(_member_pattern()), 1),
+            lambda cut: F.when(F.size(cut) == F.size(read), F.zip_with(entries, cut, original)),
+        )
 
+    by_pattern = _parse(text, TEXT_MAP, if_all_cut_out)
+    return F.coalesce(by_pattern, F.when(is_object(text), _counted_members(text)))
 
-def member(pairs: Column, key: str) -> Column:
+
+def member(pairs: Column, key: Column | str) -> Column:
     """The value of exactly this key among ``members``. Of a repeated key, the last one counts."""
     return F.try_element_at(F.filter(pairs, lambda pair: pair["key"] == key), F.lit(-1))["value"]
 
@@ -104,12 +116,54 @@ def _parse(
         intact = F.map_keys(content) == F.array(F.lit("value"), F.lit(_ENVELOPE))
         return F.when(parsed["broken"].isNull() & intact, then(content["value"]))
 
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), unwrap)[0]
+    return _given(F.from_json(wrapped, schema, _STRICT), unwrap)
+
+
+def _given(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _counted_members(text: Column) -> Column:
+    """The ``members`` of a well-formed object of any depth, found by counting brackets."""
+
+    def walk(state: Column, token: Column) -> Column:
+        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        depth, place = state["depth"] + step, state["place"] + 1
+        outermost = (F.greatest(state["depth"], depth) == 1) & token.isin("{", ":", ",", "}")
+        cuts = F.when(outermost, F.array_append(state["cuts"], place)).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), place.alias("place"), cuts.alias("cuts"))
+
+    def pieces(tokens: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            joined = F.array_join(F.slice(tokens, start + 1, end - start - 1), "")
+            return F.btrim(joined, F.lit(" \t\r\n"))
+
+        def all_between(state: Column) -> Column:
+            cuts = state["cuts"]
+            return F.zip_with(cuts, F.slice(cuts, 2, F.size(cuts)), between)
+
+        start = F.expr("struct(0 AS depth, 0 AS place, CAST(array() AS array<int>) AS cuts)")
+        return F.array_compact(F.aggregate(tokens, start, walk, all_between))
+
+    def plain(piece: Column) -> Column:
+        listed = F.from_json(F.concat(F.lit("["), piece, F.lit("]")), "array<string>", _UNLIMITED)
+        return F.when(piece.startswith('"'), F.get(listed, 0)).when(piece != "null", piece)
+
+    def paired(texts: Column) -> Column:
+        def pair(value: Column, place: Column) -> Column:
+            key = F.get(texts, place - 1)
+            return F.when(place % 2 == 1, F.struct(key.alias("key"), value.alias("value")))
+
+        return F.array_compact(F.transform(texts, pair))
+
+    tokens = F.regexp_extract_all(text, F.lit(rf'{_STRING}|[\[\]{{}}:,]|[^"\[\]{{}}:,]+'), 0)
+    return _given(F.transform(_given(tokens, pieces), plain), paired)
 
 
 def _member_pattern() -> str:
     """Matches the members of a well-formed object in turn, capturing each non-string value."""
     nested, plain = "(?!)", r'[^"\[\]{}]*'
-    for _ in range(_AS_WRITTEN_DEPTH):
+    for _ in range(_PATTERN_DEPTH):
         nested = rf"[\[{{]{plain}(?:(?:{_STRING}|{nested}){plain})*+[\]}}]"
     return rf"\G\s*[{{,]\s*{_STRING}\s*:\s*(?:{_STRING}|({nested}|[\w.+-]+))"

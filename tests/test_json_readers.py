@@ -16,6 +16,7 @@ NOT_OBJECTS = [
     '{"a":1} x',
     '{"a":1}{"a":2}',
     '{"a":1},"b":2',
+    '{"a":1},"coldlake_envelope":null}} junk',
     '{"a":1,}',
     "{'a':1}",
     '{a:1}',
@@ -74,10 +75,22 @@ def test_members_keep_their_spelling(spark):
     assert evaluate(spark, lambda text: member(members(text), "a"), texts) == list(texts.values())
 
 
-def test_members_nested_too_deeply_to_cut_out_are_kept_compact(spark):
-    texts = [f'{{"a": {"[ " * depth}1{"]" * depth}, "b": "x"}}' for depth in (32, 200)]
-    read = evaluate(spark, lambda text: members(text)["value"], texts)
-    assert read == [["[ " * 32 + "1" + "]" * 32, "x"], ["[" * 200 + "1" + "]" * 200, "x"]]
+def test_members_keep_their_spelling_at_any_depth(spark):
+    nests = ["[ " * depth + '"],"' + "]" * depth for depth in (32, 33, 200, 5000)]
+    texts = [f' {{"a\\"" : {nest} , "b": [1.50], "c": "x:\\n", "d": null, "e":1.10}} ' for nest in nests]
+    assert evaluate(spark, lambda text: members(text)["value"], texts) == [
+        [nest, "[1.50]", "x:\n", None, "1.10"] for nest in nests
+    ]
+    assert evaluate(spark, object_keys, texts) == [['a"', *"bcde"]] * len(nests)
+    assert evaluate(spark, members, [text[:-3] for text in texts]) == [None] * len(nests)
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@given(st.lists(lines(), min_size=30, max_size=30))
+def test_a_deep_member_changes_no_other(spark, texts):
+    deep = [f'{{"deep": {"[" * 40}{"]" * 40}, {text[1:]}' for text in texts]
+    for text, read in zip(deep, evaluate(spark, members, deep), strict=True):
+        assert {pair["key"]: pair["value"] for pair in read or []} == members_as_written(text)
 
 
 def test_members_of_a_line_of_several_megabytes(spark):
