@@ -8,17 +8,16 @@ scoring needs no shuffle.
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml import Estimator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldlake.runtime import materialize
 
-# Ids are hashed into this many slots, so unseen ones need no lookup and the model cannot grow.
-CATEGORY_SLOTS = 512
-
 # Effects are shrunk as if each had this many further shipments that show none: a warehouse with
 # few deliveries stays near the average, and the pull fades as data grows.
 PRIOR_SHIPMENTS = 50
@@ -45,7 +44,7 @@ def predict_late_delivery(shipments: DataFrame, cutoff: date) -> DataFrame:
 
     def learner(count: int, spread: float) -> Estimator:
         penalty = PRIOR_SHIPMENTS * spread**2 / count
-        return GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
+        return LogisticRegression(regParam=penalty, standardization=False)
 
     was_late = F.col("observed_tnt") > F.col("estimated_tnt")
     return _scored(shipments, cutoff, was_late.cast("double"), learner).select(
@@ -61,19 +60,30 @@ def _scored(
     The learner is made for the number of past shipments and their label's standard deviation.
     Without any deviation there is nothing to learn, and the label's mean is predicted.
     """
-    rows = _with_features(shipments.where("estimated_tnt IS NOT NULL"))
+    categories, amounts = _inputs()
+    rows = shipments.where("estimated_tnt IS NOT NULL").select(
+        F.col("id").alias("shipment_id"),
+        "estimated_ship_date",
+        "estimated_tnt",
+        "observed_tnt",
+        *[F.nvl(value.cast("string"), F.lit("none")).alias(n) for n, value in categories.items()],
+        *[F.zeroifnull(value.cast("double")).alias(name) for name, value in amounts.items()],
+    )
     before = F.col("estimated_ship_date") < cutoff
-    past = rows.where(before & F.isnotnull("observed_tnt"))
-    # Training passes over the examples many times; stored, their features are built only once.
-    examples = materialize(past.select("features", label.alias("label")))
-    count, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
+    # Training passes over the examples many times; stored, the wide table is read only once.
+    past = materialize(rows.where(before & F.isnotnull("observed_tnt")).withColumn("label", label))
+    count, mean, spread = past.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
     new = rows.where(~before)
     if not spread:
         return new.withColumn("prediction", F.lit(mean or 0.0))
-    return learner(count, spread).fit(examples).transform(new)
+    stages = [*_encoders(list(categories), list(amounts)), learner(count, spread)]
+    scored = Pipeline(stages=stages).fit(past).transform(new)
+    if "probability" in scored.columns:
+        return scored.withColumn("prediction", vector_to_array("probability")[1])
+    return scored
 
 
-def _with_features(shipments: DataFrame) -> DataFrame:
+def _inputs() -> tuple[dict[str, Column], dict[str, Column]]:
     categories = {name: F.col(name) for name in _ID_COLUMNS}
     categories["weekday"] = F.weekday("estimated_ship_date")
     amounts = {
@@ -82,12 +92,14 @@ def _with_features(shipments: DataFrame) -> DataFrame:
         "no_forecast": F.isnull("weather_impact"),
         "log_weight": F.log1p("weight"),
     }
-    kept = ["shipment_id", "estimated_ship_date", "estimated_tnt", "observed_tnt"]
-    inputs = shipments.withColumnRenamed("id", "shipment_id").select(
-        *kept,
-        *[value.cast("string").alias(name) for name, value in categories.items()],
-        *[F.zeroifnull(value.cast("double")).alias(name) for name, value in amounts.items()],
-    )
-    hasher = FeatureHasher(inputCols=list(categories), outputCol="ids", numFeatures=CATEGORY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*amounts, "ids"], outputCol="features")
-    return assembler.transform(hasher.transform(inputs)).select(*kept, "features")
+    return categories, amounts
+
+
+def _encoders(categories: list[str], amounts: list[str]) -> list:
+    """Each id seen in training gets a weight of its own. All others share a slot without one."""
+    numbers, flags = ([f"{name}_{kind}" for name in categories] for kind in ("number", "flags"))
+    return [
+        StringIndexer(inputCols=categories, outputCols=numbers, handleInvalid="keep"),
+        OneHotEncoder(inputCols=numbers, outputCols=flags),
+        VectorAssembler(inputCols=[*amounts, *flags], outputCol="features"),
+    ]
