@@ -46,8 +46,8 @@ def changed_values(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
         F.array("_new.*").alias("new_value"),
     )
     return (
-        lookup_join(target, incoming, [key], "left")
-        .select(key, F.inline(F.when(F.isnotnull("_new"), cells)))
+        lookup_join(target, incoming, [key], "inner")
+        .select(key, F.inline(cells))
         .where("old_value IS DISTINCT FROM new_value")
         .distinct()
     )

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from coldlake.functions.evaluation import once
 from coldlake.functions.text import column
 from coldlake.operators.copies import repeated
-from coldlake.operators.joins import join_on, lookup_join
+from coldlake.operators.joins import join_on, lookup_join, salted_join
 from coldlake.operators.schemas import SchemaConflict
-from coldlake.runtime import materialize
+from coldlake.operators.skew import crowded_keys
+from coldlake.runtime import fits_broadcast, materialize
 
 
 class AmbiguousMerge(ValueError):
@@ -31,10 +32,17 @@ def upsert(
     ``nulls_match`` is set.
     """
     require_same_columns(target, changes)
-    kept = lookup_join(target, changes.select(*keys), keys, "left_anti", nulls_match)
+    incoming = changes.select(*keys)
+    if fits_broadcast(incoming):
+        counts, crowded = _held_keys(target, incoming, keys, nulls_match), None
+    else:
+        # One count of the target's keys tells both which to salt and which to copy.
+        counts = materialize(_key_counts(target, keys).where("_held > 1"))
+        crowded = crowded_keys(counts, keys, "_held")
+    kept = salted_join(target, incoming, keys, "left_anti", crowded, nulls_match)
     # Every change enters once, and once more for each further row that holds its key.
     further = once(F.col("_held") - 1).alias("_further")
-    held = _held_keys(target, changes, keys, nulls_match).select(*keys, further)
+    held = counts.select(*keys, further)
     again = join_on(changes, held.where("_further > 0"), keys, "inner", nulls_match)
     copies = repeated(again, F.col("_further")).drop("_further")
     return kept.unionByName(changes).unionByName(copies)
@@ -92,5 +100,8 @@ def _held_keys(
 
     If the wanted keys can be broadcast, Catalyst filters by them first and counts what is left.
     """
-    counts = target.groupBy(*keys).agg(F.count("*").alias("_held"))
-    return join_on(counts, wanted.select(*keys), keys, "left_semi", nulls_match)
+    return join_on(_key_counts(target, keys), wanted.select(*keys), keys, "left_semi", nulls_match)
+
+
+def _key_counts(target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return target.groupBy(*keys).agg(F.count("*").alias("_held"))

@@ -11,7 +11,7 @@ from coldlake.functions.json import TEXT_MAP, is_json, object_keys, object_list,
 from coldlake.functions.paths import file_name
 from coldlake.functions.text import fingerprint, spelled
 from coldlake.functions.times import MICROS_PER_HOUR
-from coldlake.operators.joins import lookup_join
+from coldlake.operators.joins import lookup_join, salted_join
 from coldlake.operators.recommendations import (
     option_count,
     options_in,
@@ -19,6 +19,7 @@ from coldlake.operators.recommendations import (
     recommendations,
 )
 from coldlake.operators.sketches import cardinalities, quantiles
+from coldlake.operators.skew import crowded_keys
 from coldlake.operators.timeline import Timeline, max_before
 from coldlake.operators.unions import labelled_union
 from coldlake.runtime import materialize
@@ -93,14 +94,22 @@ def first_loads(bronze: DataFrame) -> DataFrame:
 
     Copies have the same request id and body; all-null rows are left out. Any report takes the
     result in place of bronze, to count without retries and reloads.
+
+    The request ids are counted first. Only the rows of those that repeat are digested and grouped.
     """
-    request_id = file_name(F.col("input_file_name"))
-    first = F.min(F.struct("processed_time", "input_file_name"))
-    return (
-        bronze.where(~_is_all_null())
-        .groupBy(request_id, *REQUEST_COLUMNS)
+    key = ["request_id"]
+    named = bronze.withColumn("request_id", file_name(F.col("input_file_name")))
+    repeats = materialize(named.groupBy(*key).count().where("count > 1"))
+    readable, crowded = named.where(~_is_all_null()), crowded_keys(repeats, key, "count")
+    single, repeated = (
+        salted_join(readable, repeats, key, how, crowded) for how in ("left_anti", "left_semi")
+    )
+    first = F.min(F.struct("processed_time", "input_file_name", *REQUEST_COLUMNS))
+    columns = ["input_file_name", *REQUEST_COLUMNS, "processed_time"]
+    return single.selectExpr(*columns, "1L AS copies").unionByName(
+        repeated.groupBy(*key, fingerprint(*map(F.col, REQUEST_COLUMNS)))
         .agg(first.alias("first"), F.count("*").alias("copies"))
-        .select("first.input_file_name", *REQUEST_COLUMNS, "first.processed_time", "copies")
+        .select("first.*", "copies")
     )
 
 

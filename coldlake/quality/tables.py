@@ -13,6 +13,7 @@ from coldlake.lake import Lake
 from coldlake.lake.publishing import to_quarantine
 from coldlake.operators.text import read_typed, with_types
 from coldlake.operators.unions import labelled_union
+from coldlake.runtime import materialize
 
 
 def _read_order_id(text: Column) -> Column:
@@ -41,7 +42,9 @@ def store_typed_orders(lake: Lake, bronze: DataFrame) -> DataFrame:
     Returns the rows of both tables, typed, with null for each unreadable value and the names of
     those as ``bad_columns``.
     """
-    rows, is_readable = read_typed(bronze, ORDER_READERS), F.col("bad_columns") == ""
+    is_readable = F.col("bad_columns") == ""
+    if_unreadable = F.when(~is_readable, F.col("original"))
+    rows = materialize(read_typed(bronze, ORDER_READERS).withColumn("original", if_unreadable))
     readable = rows.where(is_readable).select("typed.*")
     unreadable = rows.where(~is_readable).select("original.*", "bad_columns")
     typed = lake.table("orders_typed", "silver").overwrite(readable)

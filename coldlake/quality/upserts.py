@@ -8,31 +8,42 @@ from pyspark.sql import functions as F
 
 from coldlake.functions.text import column, fingerprint
 from coldlake.operators.compare import changed_values, compare_by_key
+from coldlake.operators.joins import lookup_join
 from coldlake.operators.text import as_text
 from coldlake.operators.timeline import Timeline, max_before
-from coldlake.runtime import materialize
+from coldlake.runtime import fits_broadcast, materialize
 from coldlake.sources.changes import ChangeWindow
 
 LOOKBACK_LENGTHS = (0, 1, 2, 4, 7, 30, 90)
 
 
 def merge_outcome(source: DataFrame, bronze: DataFrame, window: ChangeWindow) -> DataFrame:
-    """What upserting a window would insert, change, rewrite unchanged and leave alone."""
-    taken, held, differing = F.col("in_source"), F.col("target_rows"), F.col("differing_rows")
-    inserted = F.count_if(held == 0)
-    return compare_by_key(as_text(window.rows_of(source)), bronze, window.id_column).agg(
-        F.count_if(taken).alias("source_rows"),
+    """What upserting a window would insert, change, rewrite unchanged and leave alone.
+
+    Only the bronze rows with an id in the window are compared. The others are just counted.
+    """
+    key, changes = window.id_column, _changes(source, window)
+    matched = lookup_join(bronze, changes.select(key), [key], "left_semi")
+    held, differing = F.col("target_rows"), F.col("differing_rows")
+    inserted, rows_before = F.count_if(held == 0), bronze.count()
+    return compare_by_key(changes, matched, key).agg(
+        F.count("*").alias("source_rows"),
         inserted.alias("inserted"),
-        _total(F.when(taken, differing)).alias("changed"),
-        _total(F.when(taken, held - differing)).alias("rewritten_same"),
-        _total(F.when(~taken, held)).alias("untouched"),
-        (inserted + _total(held)).alias("rows_after"),
+        _total(differing).alias("changed"),
+        _total(held - differing).alias("rewritten_same"),
+        (rows_before - _total(held)).alias("untouched"),
+        (rows_before + inserted).alias("rows_after"),
     )
 
 
 def change_feed(source: DataFrame, bronze: DataFrame, window: ChangeWindow) -> DataFrame:
     """Every bronze value that upserting a window would overwrite, with the value replacing it."""
-    return changed_values(as_text(window.rows_of(source)), bronze, window.id_column)
+    key, changes = window.id_column, _changes(source, window)
+    if not fits_broadcast(changes):
+        # The ids alone may still be small enough to pick bronze's rows out where they are read.
+        ids = materialize(changes.select(key))
+        bronze = bronze.join(ids, key, "left_semi") if fits_broadcast(ids) else bronze
+    return changed_values(changes, bronze, key)
 
 
 def reconcile(source: DataFrame, bronze: DataFrame, key: str = "id") -> DataFrame:
@@ -121,6 +132,11 @@ def extract_overlap(extracts: DataFrame) -> DataFrame:
     )
 
 
+def _changes(source: DataFrame, window: ChangeWindow) -> DataFrame:
+    """A window as text. It is stored, or Spark would take it to be as large as its source."""
+    return materialize(as_text(window.rows_of(source)))
+
+
 def _findings(compared: DataFrame, key: str) -> DataFrame:
     held, differing = F.col("target_rows"), F.col("differing_rows")
     finding = (
