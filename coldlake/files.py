@@ -1,7 +1,7 @@
 """Folder operations on whatever Hadoop file system a path names. Only Spark tasks touch data."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -50,8 +50,22 @@ class Files:
         system, resolved = self._resolve(path)
         system.createNewFile(resolved)
 
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        system, resolved = self._resolve(path)
+        with closing(system.open(resolved)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Make a small file under a name that is still free. It appears whole or not at all."""
+        draft = f"{path}-{uuid4().hex}"
+        system, resolved = self._resolve(draft)
+        with closing(system.create(resolved)) as stream:
+            stream.write(text.encode())
+        self.publish(draft, path)
+
     def publish(self, staged: str, destination: str) -> None:
-        """Rename a finished folder to a name that is still free."""
+        """Rename a finished file or folder to a name that is still free."""
         system, target = self._resolve(destination)
         if system.exists(target):
             raise FileExistsError(f"{destination} exists; is another job writing this table?")

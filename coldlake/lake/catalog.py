@@ -1,28 +1,41 @@
-"""Table registrations in one database of Spark's catalog. Nothing here copies or deletes data."""
+"""Table registrations in one database of Spark's catalog. Nothing here copies or deletes data.
 
+A name is an external table while it stands for all files of one folder, and a view once it stands
+for more or less than that. The views read from external tables in a second database,
+``<database>__folders``. Every change of what a name stands for is a single step.
+"""
+
+import atexit
 import json
 import re
+from contextlib import suppress
+from hashlib import sha256
+from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from coldlake.operators.schemas import same_type, union_schema
+from coldlake.files import Files
+from coldlake.functions.text import quoted
+from coldlake.operators.schemas import same_type
 
 
 class Catalog:
-    """A database of external Parquet tables, created at ``location`` if it is absent."""
+    """A database of Parquet tables, created at ``location`` if it is absent."""
 
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
         self.database = _checked(database)
+        self._location = location
+        self._behind_views = f"{database.lower()}__folders"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :at", {"at": location})
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{_checked(name)}`"
 
     def names(self) -> list[str]:
-        listed = self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()
-        return sorted(table.tableName for table in listed if not table.isTemporary)
+        return self._names_in(self.database)
 
     def has(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
@@ -31,63 +44,169 @@ class Catalog:
         return self.spark.table(self.qualified(name))
 
     def location(self, name: str) -> str | None:
-        """The folder that a name stands for, if it is registered."""
-        return self._details(name).get("location") if self.has(name) else None
+        """The folder that a name stands for, if it is registered as a table."""
+        return self._details(name).get("location")
+
+    def is_parquet(self, name: str) -> bool:
+        return self._details(name).get("provider", "").lower() == "parquet"
+
+    def is_managed(self, name: str) -> bool:
+        """Whether Spark would delete the table's files along with its registration."""
+        return self._details(name).get("type") == "MANAGED"
 
     def register(self, name: str, folder: str, schema: StructType | None = None) -> bool:
-        """Register a folder if the name is free, and say whether it was.
+        """Register a folder as an external table if the name is free, and say whether it was.
 
-        Unless it is given, the schema is taken from the folder.
+        Unless it is given, the schema is taken from the folder, partition columns included.
         """
         if self.has(name):
             return False
-        if schema is None:
-            stored = self.spark.read.parquet(folder, recursiveFileLookup=True, mergeSchema=True)
-            schema = stored.schema
-        self.spark.catalog.createTable(
-            self.qualified(name), folder, "parquet", schema, recursiveFileLookup="true"
-        )
+        self._create_table(self.qualified(name), folder, schema)
         return True
 
     def point(self, name: str, folder: str, schema: StructType) -> None:
-        """Make a name stand for the files now in a folder, gaining any columns it lacks."""
+        """Make a name stand for the files now in a folder, with its columns or more."""
         if self.register(name, folder, schema):
             return
-        details = self._details(name)
-        known = self.read(name).schema
-        schema = union_schema(known, schema)
+        table, details, known = self.qualified(name), self._details(name), self.read(name).schema
         if not _is_plain_parquet(details) or not same_type(known, schema[: len(known)]):
             # ALTER TABLE changes neither the nested fields nor the layout of a Parquet table.
-            self.unregister(name)
-            self.register(name, folder, schema)
+            source = self.folder_table(name, folder, schema)
+            self.point_at_query(name, f"SELECT * FROM {source}")
+            self.spark.catalog.refreshTable(source)
             return
-        table = self.qualified(name)
         if added := schema[len(known) :]:
             self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toNullable().toDDL()})")
         if details["location"] != folder:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION :at", {"at": folder})
         self.spark.catalog.refreshTable(table)
 
+    def folder_table(self, name: str, folder: str, schema: StructType, state: int = 0) -> str:
+        """An external table on a folder, for the view of a name to read from.
+
+        Each ``state`` gets its own, so no session combines a new view with files it listed earlier.
+        """
+        identity = sha256(f"{folder} {state} {schema.simpleString()}".encode()).hexdigest()[:16]
+        table = f"`{self._behind_views}`.`{_checked(name).lower()}__{identity}`"
+        if not self.spark.catalog.tableExists(table):
+            creation = f"CREATE DATABASE IF NOT EXISTS `{self._behind_views}` LOCATION :at"
+            self.spark.sql(creation, {"at": f"{self._location}__folders"})
+            self._create_table(table, folder, schema)
+        return table
+
+    def point_at_query(self, name: str, query: str) -> None:
+        """Make a name a view of a query over its ``folder_table`` results."""
+        details = self._details(name)
+        before = details.get("view_text", "")
+        if before == query:
+            return
+        if details and not before:
+            self._turn_into_view(name, query)
+        else:
+            verb = "ALTER" if before else "CREATE"
+            self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS {query}")
+        self.spark.catalog.refreshTable(self.qualified(name))
+        # A reader may just have fetched the view as it was, so its tables stay for one more change.
+        self._drop_folder_tables(name, unless_in=query + before)
+
     def unregister(self, name: str) -> bool:
         """Drop a registration, keeping the files, and say whether there was one."""
         if not self.has(name):
             return False
         self.require_external(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        if self._details(name)["type"] == "VIEW":
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
+            self._drop_folder_tables(name)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         return True
 
     def require_external(self, name: str) -> None:
-        """Refuse a managed table, whose files Spark deletes along with its registration."""
-        if self.has(name) and self._details(name)["type"] != "EXTERNAL":
+        """Refuse a managed table."""
+        if self.is_managed(name):
             raise ValueError(f"{self.database}.{name} is not an external table")
 
+    def _create_table(self, table: str, folder: str, schema: StructType | None) -> None:
+        schema = schema or read_folder(self.spark, folder).schema
+        levels = [name for name in partition_columns(self.spark, folder) if name in schema.names]
+        if not levels:
+            create = self.spark.catalog.createTable
+            create(table, folder, "parquet", schema, recursiveFileLookup="true")
+            return
+        self.spark.sql(
+            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
+            f"PARTITIONED BY ({', '.join(map(quoted, levels))}) LOCATION :at",
+            {"at": folder},
+        )
+        self.spark.catalog.recoverPartitions(table)
+
+    def _turn_into_view(self, name: str, query: str) -> None:
+        """Replace a table's entry with that of a view. Its files stay, even if it is managed.
+
+        In SQL this takes a drop and a create, between which readers would find nothing. The
+        metastore can exchange an entry at once, so the view is drafted aside and copied over.
+        """
+        draft = f"{name.lower()}__draft"
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self._behind_views}`.`{draft}` AS {query}")
+        metastore = _metastore(self.spark)
+        view = metastore.getTable(self._behind_views, draft)
+        identifier = metastore.getTable(self.database.lower(), name.lower()).identifier()
+        other_fields = map(view.productElement, range(1, view.productArity()))
+        metastore.alterTable(view.copy(identifier, *other_fields))
+        self.spark.sql(f"DROP VIEW `{self._behind_views}`.`{draft}`")
+
+    def _drop_folder_tables(self, name: str, unless_in: str = "") -> None:
+        own = re.compile(rf"{name.lower()}__[0-9a-f]{{16}}")
+        if self.spark.catalog.databaseExists(self._behind_views):
+            for table in filter(own.fullmatch, self._names_in(self._behind_views)):
+                if table not in unless_in:
+                    self.spark.sql(f"DROP TABLE IF EXISTS `{self._behind_views}`.`{table}`")
+
+    def _names_in(self, database: str) -> list[str]:
+        listed = self.spark.sql(f"SHOW TABLES IN `{database}`").collect()
+        return sorted(table.tableName for table in listed if not table.isTemporary)
+
     def _details(self, name: str) -> dict:
+        if not self.has(name):
+            return {}
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON")
         return json.loads(described.first()[0])
 
 
+def scratch_database(spark: SparkSession, prefix: str) -> str:
+    """A name that no database has. What is made under it is dropped when the application exits."""
+    name, metastore = f"{prefix}_{uuid4().hex}", _metastore(spark)
+
+    @atexit.register
+    def drop() -> None:
+        # The metastore still answers after the session has stopped, unless the JVM is gone too.
+        with suppress(Py4JError, ConnectionError):
+            for database in (name, f"{name}__folders"):
+                metastore.dropDatabase(database, True, True)
+
+    return name
+
+
+def read_folder(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """All Parquet files below a folder, with the columns that ``name=value`` folders hold."""
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
+    return reader.parquet(folder, recursiveFileLookup=not partition_columns(spark, folder))
+
+
+def partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The names in the ``name=value`` folders below a folder, outermost first."""
+    files, names = Files(spark), []
+    while (folder := files.last_match(f"{folder}/*=*")) and not files.is_file(folder):
+        names.append(folder.rpartition("/")[2].partition("=")[0])
+    return names
+
+
+def _metastore(spark: SparkSession):
+    return spark._jsparkSession.sharedState().externalCatalog()
+
+
 def _is_plain_parquet(details: dict) -> bool:
-    """Whether a table is registered the way ``Catalog.register`` does it."""
+    """Whether a table is registered the way ``Catalog.register`` does an unpartitioned folder."""
     options = details.get("storage_properties", {})
     return details.get("provider") == "parquet" and options.get("recursiveFileLookup") == "true"
 

@@ -1,22 +1,19 @@
-"""Turn a table's many small files into few large ones without changing a row."""
+"""Turn a table's small files into few large ones, without changing a row or a full file."""
 
 import logging
+import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coldlake.lake.tables import Table
-from coldlake.runtime import file_count
+from coldlake.lake.versions import FILES, Rule
 
 log = logging.getLogger(__name__)
 
-# The default target size grows with the table, so that a small one keeps enough files for several
-# tasks to write and read it.
-FILES_OF_A_SMALL_TABLE = 16
-SMALLEST_TARGET_BYTES = 1024 * 1024
-LARGEST_TARGET_BYTES = 128 * 1024 * 1024
+TARGET_BYTES = 128 * 1024 * 1024
 
-# Files that average this share of the target size read about as fast as full ones.
+# A file with this share of the target size reads about as fast as a full one.
 FULL_ENOUGH = 0.25
 
 
@@ -27,31 +24,40 @@ class Compaction(NamedTuple):
 
 
 def compact(table: Table, target_bytes: int | None = None) -> Compaction:
-    """Rewrite a table into files near the target size, if on average they are far below it.
+    """Merge the files that are far below the target size, whenever there are two or more.
 
-    The condition makes a nightly call cheap. A table that was just rebuilt, or has gained a few
-    small appends, is only listed; it is rewritten once small files far outnumber its full ones.
+    The other files are neither read nor moved, so the cost is that of the small appends.
 
     Args:
-        table: Any registered table. Readers see its old files or its new ones, never a mix.
-        target_bytes: The file size to aim for; by default 128 MB, and less for tables under 2 GB.
+        table: Any registered table. Readers see its old files or its new ones, never a mix. A
+            managed table keeps its files where they are, but Spark no longer manages them.
+        target_bytes: The file size to aim for, by default ``TARGET_BYTES``.
     """
-    stored = table.stored_bytes()
-    fitting = max(stored // FILES_OF_A_SMALL_TABLE, SMALLEST_TARGET_BYTES)
-    target_bytes = target_bytes or min(fitting, LARGEST_TARGET_BYTES)
-
-    before = after = file_count(table.read())
-    if before > 1 and stored / before < FULL_ENOUGH * target_bytes:
-        after = file_count(table.overwrite(_in_tasks_of(table, target_bytes)))
+    target_bytes = target_bytes or TARGET_BYTES
+    limit = math.ceil(FULL_ENOUGH * target_bytes)
+    if_small = F.when(F.col("size") < limit, F.col("size"))
+    counted = table.file_sizes().agg(F.count("*"), F.count(if_small), F.sum(if_small))
+    before, small, small_bytes = counted.first()
+    after = before
+    if small > 1:
+        _merge_files(table, limit, math.ceil(small_bytes / target_bytes), small == before)
+        after = table.file_sizes().count()
     log.info("compaction of %s found %d files and left %d", table.name, before, after)
     return Compaction(table.name, before, after)
 
 
-def _in_tasks_of(table: Table, task_bytes: int) -> DataFrame:
-    """A scan that packs files into tasks of one size. Each writes one file, without a shuffle."""
+def _merge_files(table: Table, limit: int, files: int, all_small: bool) -> None:
+    """Read the small files in splits of even size and join those, which needs no shuffle."""
     packing = {
-        "spark.sql.files.maxPartitionBytes": task_bytes,
+        "spark.sql.files.maxPartitionBytes": limit,
         "spark.sql.files.openCostInBytes": 1,
         "spark.sql.files.minPartitionNum": 1,
     }
-    return table.read_with(packing)
+    if not all_small or table.lake.catalog.is_managed(table.name):
+        table.adopt()
+    if all_small or table.newest().row_rule:
+        files = files if all_small else math.ceil(FULL_ENOUGH * table.stored_bytes() / limit)
+        table.overwrite(table.read_with(packing).coalesce(files))
+    else:
+        rows = table.read_files(packing).where(F.col("_metadata.file_size") < limit)
+        table.patch(rows.drop("_metadata").coalesce(files), Rule(FILES, str(limit)))

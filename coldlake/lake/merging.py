@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldlake.lake.tables import Table
+from coldlake.lake.versions import DAYS, KEYS, Rule, epoch_day
 from coldlake.operators.merge import require_same_columns, require_single_matches, upsert
-from coldlake.runtime import materialize
+from coldlake.runtime import materialize, scratch_scope
 
 
 def merge_into(
@@ -22,11 +23,51 @@ def merge_into(
         return target.overwrite(changes, unless_empty=True).count()
     current = target.read()
     require_same_columns(current, changes)
-    # The merge looks at the changes several times, and a live source could answer differently.
+    with scratch_scope(target.spark):
+        # The merge looks at the changes several times, and a live source could answer differently.
+        changes = materialize(changes)
+        count, distinct_keys = changes.agg(F.count("*"), F.count_distinct(F.struct(*keys))).first()
+        if distinct_keys < count:
+            require_single_matches(current, changes, keys, nulls_match)
+        if count:
+            target.overwrite(upsert(current, changes, keys, nulls_match))
+    return count
+
+
+def patch_keys(target: Table, changes: DataFrame, keys: Sequence[str]) -> int:
+    """Upsert changes with unique keys at the cost of their own size, and return their number.
+
+    Readers see them at once, at the price of a join until ``fold_patched_keys`` has run. Null keys
+    match each other.
+    """
+    if not target.exists():
+        return target.overwrite(changes, unless_empty=True).count()
+    require_same_columns(target.read(), changes)
     changes = materialize(changes)
-    count, distinct_keys = changes.agg(F.count("*"), F.count_distinct(F.struct(*keys))).first()
-    if distinct_keys < count:
-        require_single_matches(current, changes, keys, nulls_match)
-    if count:
-        target.overwrite(upsert(current, changes, keys, nulls_match))
+    if count := changes.count():
+        target.patch(changes, Rule(KEYS, "-".join(keys)))
     return count
+
+
+def fold_patched_keys(target: Table) -> None:
+    """Rewrite a table once with all that ``patch_keys`` has stored beside it, if anything."""
+    version = target.newest()
+    if version and version.row_rule and version.row_rule.kind == KEYS:
+        with scratch_scope(target.spark):
+            held, keys = target.read_files().drop("_metadata"), version.row_rule.by.split("-")
+            changes = materialize(target.read_patched())
+            target.overwrite(upsert(held, changes, keys, nulls_match=True))
+
+
+def patch_days(target: Table, changes: DataFrame, keys: Sequence[str], time: str) -> int:
+    """Upsert changes with unique keys by rewriting only their UTC days, and return their number.
+
+    ``time`` is the key that holds an instant. Null keys match each other.
+    """
+    target.create(changes.schema)
+    changes, day = materialize(changes), F.expr(epoch_day(time))
+    counts = dict(changes.groupBy(day).count().collect())
+    if counts:
+        held = target.read().where(day.isin(list(counts)))
+        target.patch(upsert(held, changes, keys, nulls_match=True), Rule(DAYS, time))
+    return sum(counts.values())

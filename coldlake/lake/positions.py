@@ -11,18 +11,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from coldlake.lake.tables import Part, Table
+from coldlake.lake.versions import Version
 
-# Where the rows of a table that is registered from elsewhere will be once it has moved in.
+# Where the rows of a table that is registered from elsewhere are once it has been adopted.
 _AFTER_FIRST_PART = "v000001.000000"
 
 
 def current_position(table: Table) -> str:
     """The position after the rows that a table holds now."""
-    versions = table.versions()
-    if not versions:
+    version = table.newest()
+    if not version:
         return _AFTER_FIRST_PART
-    number, _, _ = table.parts(versions[-1])[-1].partition("-")
-    return f"{versions[-1]}.{number}"
+    number, _, _ = version.parts[-1].partition("-")
+    return f"{version.name}.{number}"
 
 
 def starting_position(table: Table, follower: Table) -> str:
@@ -32,7 +33,7 @@ def starting_position(table: Table, follower: Table) -> str:
     """
     files, marker = table.lake.files, f"{follower.folder}/_follows-{table.name}-"
     if not files.last_match(f"{marker}*"):
-        table.move_in()
+        table.adopt()
         files.touch(marker + table.versions()[-1])
     return files.last_match(f"{marker}*").rpartition("-")[2]
 
@@ -42,12 +43,19 @@ def files_after(table: Table, position: str) -> str:
 
     It also matches earlier appends, which ``written_after`` tells apart by their path.
     """
-    table.move_in()
+    table.adopt()
     if position in table.versions():
         return f"{table.folder}/{{{position}/*-rewritten,v*/*-added*}}"
     return f"{table.folder}/v*/*-added*"
 
 
+def origin_after(table: Table, position: str) -> str | None:
+    """The folder elsewhere that holds further rows after a position, if there is one."""
+    if position not in table.versions():
+        return None
+    return Version.at(table.lake.files, f"{table.folder}/{position}").origin
+
+
 def written_after(position: str) -> Column:
     """For a row read from a table's files: whether it came after a position."""
     return F.translate(F.substring_index(_part_folder(), "-", 1), "/", ".") > position

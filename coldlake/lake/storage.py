@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from coldlake.lake.tables import Lake, Table
-from coldlake.runtime import concurrently, file_count, report_frame
+from coldlake.runtime import concurrently, report_frame
 
 _COLUMNS = """
     table_name string, files bigint, bytes bigint,
@@ -20,8 +20,8 @@ def storage_report(lake: Lake) -> DataFrame:
     spark, size = lake.spark, lake.files.bytes_in
 
     def measure(table: Table) -> tuple:
-        *earlier, newest = (f"{table.folder}/{version}" for version in table.versions())
-        files = file_count(spark.read.parquet(newest, recursiveFileLookup=True))
-        return table.name, files, size(newest), sum(map(size, earlier)), earlier
+        earlier = [f"{table.folder}/{version}" for version in table.versions()[:-1]]
+        current = table.file_sizes().selectExpr("count(*)", "sum(size)").first()
+        return table.name, *current, sum(map(size, earlier)), earlier
 
     return report_frame(spark, concurrently(spark, measure, lake.stored_tables()), _COLUMNS)

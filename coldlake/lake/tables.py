@@ -4,14 +4,16 @@ Spark writes to a staging folder, and one rename puts the finished folder in its
 
     <root>/<layer>/<database>/<table>/v000001/000000-added/        the first rows
                                      /v000001/000001-added-<tag>/  an append
-                                     /v000002/000000-rewritten/    an overwrite or a compaction
+                                     /v000002/000000-rewritten/    an overwrite
 
-The catalog names the newest version. Earlier ones are left for readers that still use them. This
-needs a file system that renames folders atomically, and one writer per table at a time.
+The catalog names the newest version, whose content ``versions`` describes. Earlier ones are left
+for readers that still use them. This needs a file system that renames folders atomically, and one
+writer per table at a time.
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
@@ -21,13 +23,25 @@ from pyspark.sql.types import StructType
 
 from coldlake.declared import DEFAULT_DATABASE
 from coldlake.files import Files
-from coldlake.lake.catalog import Catalog
+from coldlake.functions.text import quoted
+from coldlake.lake.catalog import Catalog, read_folder, scratch_database
+from coldlake.lake.versions import (
+    DAY_FOLDER,
+    DAYS,
+    ORIGIN,
+    PATCHES,
+    Rule,
+    Selection,
+    Version,
+    epoch_day,
+)
 from coldlake.operators.schemas import conform, no_rows, same_type, union_schema
-from coldlake.runtime import scratch_folder, session_with, written
+from coldlake.runtime import file_count, scratch_folder, session_with, written
 
 LAYERS = ("bronze", "silver", "gold", "quarantine")
 
 _BUILT_FROM = "_built_from-"
+_FILE = "struct(_metadata.file_path, _metadata.file_size)"
 
 
 class Part(NamedTuple):
@@ -82,14 +96,14 @@ class Lake:
 
 def scratch_lake(spark: SparkSession) -> Lake:
     """An empty lake in scratch space, with a database of its own, for trying jobs out."""
-    return Lake(spark, scratch_folder(spark), f"{DEFAULT_DATABASE}_{uuid4().hex}")
+    return Lake(spark, scratch_folder(spark), scratch_database(spark, DEFAULT_DATABASE))
 
 
 class Table:
     """One table of a lake, opened with ``Lake.table``.
 
     A name that is already registered on some other Parquet folder can be opened too. That folder
-    is only ever read; the first write brings the table into the lake.
+    is only ever read. It stays part of the table until all rows are overwritten.
     """
 
     def __init__(self, lake: Lake, name: str, folder: str):
@@ -112,6 +126,20 @@ class Table:
         """Like ``read``, under Spark settings that hold for this scan and what is made of it."""
         return session_with(self.spark, settings).table(self._catalog.qualified(self.name))
 
+    def read_files(self, settings: Mapping[str, object] | None = None) -> DataFrame:
+        """The rows before any patch of days or keys, with the ``_metadata`` of their files."""
+        session = session_with(self.spark, settings) if settings else self.spark
+        version = self.newest()
+        if not version or version.is_plain:
+            return session.table(self._catalog.qualified(self.name)).select("*", "_metadata")
+        columns, table_on = self._query_terms(version, self.read().schema)
+        return session.sql(version.base_query(f"{columns}, {_FILE} AS _metadata", table_on))
+
+    def read_patched(self) -> DataFrame:
+        """The newest rows of each day or key that has been patched. There must be some."""
+        version = self.newest()
+        return self.spark.sql(version.patch_query(*self._query_terms(version, self.read().schema)))
+
     def read_parts(self, parts: Iterable[Part]) -> DataFrame:
         """The rows that some appends stored, also after the table has been compacted."""
         schema = self.read().schema
@@ -120,9 +148,24 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def file_sizes(self) -> DataFrame:
+        """The ``size`` of each file that the table's rows are read from. None is opened."""
+        if version := self.newest():
+            selections = version.base_files() + version.patch_files()
+        elif folder := self._catalog.location(self.name):
+            selections = [Selection(folder)]
+        else:
+            raise ValueError(f"{self.name} is no stored table")
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        sizes = (
+            reader.load(folder).where(condition).selectExpr("length AS size")
+            for folder, condition in selections
+        )
+        return reduce(DataFrame.union, sizes)
+
     def stored_bytes(self) -> int:
         """The size of the files that the table's name stands for."""
-        return self._files.bytes_in(self._catalog.location(self.name))
+        return self.file_sizes().groupBy().sum().first()[0] or 0
 
     def built_from(self) -> str | None:
         """The ``built_from`` of the last overwrite that gave one."""
@@ -133,23 +176,31 @@ class Table:
         """The names of the stored versions' folders, the newest last."""
         return [name for name in self._files.names_in(self.folder) if re.fullmatch(r"v\d+", name)]
 
-    def parts(self, version: str) -> list[str]:
-        """The names of the folders in a version, the newest last."""
-        names = self._files.names_in(f"{self.folder}/{version}")
-        return [name for name in names if re.match(r"\d+-", name)]
+    def newest(self) -> Version | None:
+        versions = self.versions()
+        return Version.at(self._files, f"{self.folder}/{versions[-1]}") if versions else None
 
-    def move_in(self) -> None:
-        """Copy the table into the lake if it is registered on a folder elsewhere."""
-        if self.exists() and not self.versions():
-            self.overwrite(self.read())
+    def adopt(self) -> None:
+        """Give a table that is registered on a folder elsewhere a version with that as its origin.
+
+        No row is copied, unless the table is something else than all Parquet files of a folder.
+        """
+        if self.versions() or not self.exists():
+            return
+        rows, origin = self.read(), self._catalog.location(self.name)
+        staged = self._staging_folder()
+        if self._catalog.is_parquet(self.name) and _reads_all_of(rows, origin):
+            self._files.write_text(f"{staged}/{ORIGIN}", origin)
+            rows = no_rows(self.spark, rows.schema)
+        written(rows, f"{staged}/000000-added")
+        self._publish(staged, "v000001", rows.schema)
 
     def register_newest(self) -> None:
         """Make the table's name stand for its newest version, if it has any."""
-        if versions := self.versions():
-            version = f"{self.folder}/{versions[-1]}"
+        if version := self.newest():
             # Every part has all the columns of those before it.
-            schema = self.spark.read.parquet(f"{version}/{self.parts(versions[-1])[-1]}").schema
-            self._catalog.point(self.name, version, schema)
+            schema = self.spark.read.parquet(f"{version.folder}/{version.parts[-1]}").schema
+            self._register(version, schema)
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
@@ -181,18 +232,36 @@ class Table:
         self._publish(staged, f"v{_number_after(versions):06d}", rows.schema)
         return self.read()
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> Part:
+    def append(self, rows: DataFrame, tag: str | None = None, is_new: bool = False) -> Part:
         """Add rows, and any new columns, without rewriting the old ones.
 
         An append whose tag the table has seen before is not made again, so a replayed batch of a
-        stream is harmless, even after a compaction.
+        stream is harmless, even after a compaction. ``is_new`` spares the search for the tag.
         """
         kind = f"added-{tag or uuid4().hex}"
-        if earlier := self._files.last_match(f"{self.folder}/v*/*-{kind}"):
+        if tag and not is_new and (earlier := self._files.last_match(f"{self.folder}/v*/*-{kind}")):
             self.register_newest()
             return Part("/".join(earlier.split("/")[-2:]), self.spark.read.parquet(earlier).count())
         return self._add_part(rows, kind) if self.exists() else self._add_first_part(rows, kind)
 
+    def patch(self, rows: DataFrame, rule: Rule) -> None:
+        """Store rows, of which there must be some, in place of those that the rule names.
+
+        They have the table's columns, and no other row is rewritten.
+        """
+        if not re.fullmatch(r"\w+(?:-\w+)*", rule.by, re.ASCII):
+            raise ValueError(f"cannot patch by {rule.by!r}; use letters, digits and underscores")
+        version, staged = self._version_to_extend(rule), self._staging_folder()
+        schema = self.read().schema
+        if rule.kind == DAYS:
+            dated = rows.selectExpr("*", f"{epoch_day(rule.by)} AS {DAY_FOLDER}")
+            by_day = dated.hint("rebalance", DAY_FOLDER).write.partitionBy(DAY_FOLDER)
+            by_day.parquet(staged, compression="zstd")
+        else:
+            written(rows, staged)
+        name = f"{version.next_number:06d}-{rule.kind}-{rule.by}"
+        self._publish(staged, f"{version.name}/{PATCHES}/{name}", schema)
+
     def _add_first_part(self, rows: DataFrame, kind: str) -> Part:
         version, staged = f"v{_number_after(self.versions()):06d}", self._staging_folder()
         count = written(rows, f"{staged}/000000-{kind}").count()
@@ -200,18 +269,46 @@ class Table:
         return Part(f"{version}/000000-{kind}", count)
 
     def _add_part(self, rows: DataFrame, kind: str) -> Part:
-        self.move_in()
-        version, rows = self.versions()[-1], self._widened(rows)
-        part = f"{version}/{_number_after(self.parts(version)):06d}-{kind}"
-        staged = self._staging_folder()
+        rows, staged = self._widened(rows), self._staging_folder()
+        version = self._version_to_extend()
+        part = f"{version.name}/{version.next_number:06d}-{kind}"
         if count := written(rows, staged).count():
             self._publish(staged, part, rows.schema)
         return Part(part, count)
 
+    def _version_to_extend(self, rule: Rule | None = None) -> Version:
+        """The newest version, after a rewrite if it ends in patches of another rule."""
+        if not self.versions():
+            self._catalog.require_external(self.name)
+            self.adopt()
+        version = self.newest()
+        if version.row_rule in (None, rule):
+            return version
+        self.overwrite(self.read())
+        return self.newest()
+
     def _publish(self, staged: str, place: str, schema: StructType) -> None:
-        """Move a finished version or ``version/part`` into place, and tell the catalog."""
+        """Move a finished version, part or patch into place, and tell the catalog."""
         self._files.publish(staged, f"{self.folder}/{place}")
-        self._catalog.point(self.name, f"{self.folder}/{place.partition('/')[0]}", schema)
+        self._register(self.newest(), schema)
+
+    def _register(self, version: Version, schema: StructType) -> None:
+        if self.exists():
+            schema = union_schema(self.read().schema, schema)
+        if version.is_plain:
+            self._catalog.point(self.name, version.folder, schema)
+        else:
+            query = version.query(*self._query_terms(version, schema))
+            self._catalog.point_at_query(self.name, query)
+
+    def _query_terms(self, version: Version, schema: StructType) -> tuple[str, Callable]:
+        """The select list and the tables that the queries of a version are written in."""
+
+        def table_on(folder: str) -> str:
+            state = 0 if folder == version.origin else version.next_number
+            return self._catalog.folder_table(self.name, folder, schema, state)
+
+        return ", ".join(map(quoted, schema.names)), table_on
 
     def _widened(self, rows: DataFrame) -> DataFrame:
         if not self.exists():
@@ -223,5 +320,9 @@ class Table:
         return self._files.temporary_folder(f"{self.lake.root}/_staging", self.name) + "/rows"
 
 
+def _reads_all_of(rows: DataFrame, folder: str) -> bool:
+    return file_count(rows) == file_count(read_folder(rows.sparkSession, folder, rows.schema))
+
+
 def _number_after(names: list[str]) -> int:
     return int(re.search(r"\d+", names[-1]).group()) + 1 if names else 1

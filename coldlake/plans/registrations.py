@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from coldlake.declared import RETIRED_TABLES
 from coldlake.lake import Lake
+from coldlake.lake.catalog import read_folder
 from coldlake.runtime import concurrently, report_frame
 
 
@@ -35,13 +36,15 @@ def drop_retired(lake: Lake) -> list[str]:
 def drop_retired_with_report(lake: Lake) -> DataFrame:
     """Do ``drop_retired``, and show for every registered or retired name what is left of it."""
     catalog = lake.catalog
-    folders = {name: catalog.location(name) for name in [*catalog.names(), *RETIRED_TABLES]}
+    before = {name: catalog.read(name) for name in catalog.names()}
+    folders = {name: catalog.location(name) for name in [*before, *RETIRED_TABLES]}
     drop_retired(lake)
 
     def afterwards(name: str) -> tuple:
-        if (folder := folders[name]) is None:
+        if name not in before:
             return name, False, catalog.has(name), None
-        rows = lake.spark.read.parquet(folder, recursiveFileLookup=True)
+        # A view has no single folder, but a scan from before the drop still knows its files.
+        rows = read_folder(lake.spark, folders[name]) if folders[name] else before[name]
         return name, True, catalog.has(name), rows.count()
 
     return report_frame(

@@ -67,7 +67,7 @@ def insert_new_files(table: Table, lines: DataFrame) -> Part:
 
 def calls(table: Table, inserted: Part) -> DataFrame:
     """The table's main fields, flat, each row marked if the given load inserted it."""
-    return table.read().select(
+    return table.read_files().select(
         "input_file_name",
         written_in([inserted]).alias("inserted"),
         "env",
@@ -82,7 +82,7 @@ def calls(table: Table, inserted: Part) -> DataFrame:
 def backfill_report(table: Table, landing: Landing, inserted: Part) -> DataFrame:
     """Per day folder: the records that landed, that a backfill inserted and that are now stored."""
     landed = landing.lines(SHIPMENT_INFO_FILES).select("path")
-    stored = table.read().select(
+    stored = table.read_files().select(
         F.col("input_file_name").alias("path"), written_in([inserted]).alias("inserted")
     )
     return (

@@ -1,3 +1,4 @@
+import atexit
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -6,12 +7,19 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from coldlake.files import Files
-from coldlake.lake import Lake
+from coldlake.lake import Lake, scratch_lake
 from coldlake.lake.compaction import compact
 from coldlake.lake.positions import current_position, written_after, written_in
 from coldlake.lake.storage import storage_report
 from coldlake.operators.schemas import SchemaConflict
-from coldlake.runtime import concurrently, materialize, scratch_folder, session_with, spread
+from coldlake.runtime import (
+    concurrently,
+    materialize,
+    materialize_result,
+    scratch_folder,
+    session_with,
+    spread,
+)
 from tests.support import Stopped, assert_rows, assert_same_rows, frame, rows_of, stop_after
 
 
@@ -28,7 +36,8 @@ def files_in(folder):
 
 
 def in_a_new_catalog(lake):
-    lake.spark.sql(f"DROP DATABASE {lake.catalog.database} CASCADE")
+    for name in lake.catalog.names():
+        lake.catalog.unregister(name)
     return Lake(lake.spark, lake.root, lake.catalog.database)
 
 
@@ -140,13 +149,16 @@ def test_a_root_may_have_spaces_and_accents(spark, lake, tmp_path):
     assert_rows(table.read_parts(parts[2:]), (2,))
 
 
-def test_a_folder_from_elsewhere_is_only_read(spark, lake, tmp_path):
+def test_a_folder_from_elsewhere_is_neither_changed_nor_copied(spark, lake, tmp_path):
     numbers(spark, 1).write.parquet(str(tmp_path / "theirs"))
     before = files_in(tmp_path / "theirs")
     lake.catalog.register("things", str(tmp_path / "theirs"))
     lake.table("things").append(numbers(spark, 2))
     assert_rows(lake.catalog.read("things"), (1,), (2,))
     assert files_in(tmp_path / "theirs") == before
+    assert_rows(spark.read.parquet(lake.root, recursiveFileLookup=True), (2,))
+    lake.table("things").append(frame(spark, "word string", ("a",)))
+    assert_rows(in_a_new_catalog(lake).table("things").read(), (1, None), (2, None), (None, "a"))
 
 
 def test_a_taken_name_is_not_registered_again(spark, lake, tmp_path):
@@ -194,12 +206,114 @@ def test_compaction_aims_at_the_given_size(spark, lake):
     assert compact(table, table.stored_bytes() // 4).files_after in (4, 5)
 
 
-def test_a_few_small_appends_do_not_rewrite_full_files(spark, lake):
+@pytest.mark.parametrize("home", ["lake", "elsewhere", "managed"])
+def test_small_files_are_merged_and_full_ones_left_alone(spark, lake, tmp_path, home):
+    rows = digests(spark, 100_000, files=10).union(digests(spark, 25, files=25))
+    if home == "lake":
+        lake.table("things").overwrite(rows)
+    elif home == "managed":
+        rows.write.saveAsTable(lake.catalog.qualified("things"))
+    else:
+        rows.write.parquet(str(tmp_path / "theirs"))
+        lake.catalog.register("things", str(tmp_path / "theirs"))
+    table, before = lake.table("things"), files_in(tmp_path)
+    assert compact(table, 1024 * 1024) == ("things", 35, 11)
+    assert compact(table, 1024 * 1024) == ("things", 11, 11)
+    after = files_in(tmp_path)
+    assert before.items() < after.items()
+    assert sum(len(after[path]) for path in after.keys() - before.keys()) < 10_000
+    assert_same_rows(table.read(), rows)
+    assert in_a_new_catalog(lake).table("things").read().count() == 100_025
+
+
+def test_the_default_target_does_not_depend_on_the_table(spark, lake):
+    table = lake.table("things")
+    table.overwrite(digests(spark, 600_000, files=60))
+    assert compact(table) == ("things", 60, 1)
+
+
+def test_appends_and_compactions_of_any_size_can_take_turns(spark, lake):
+    table, expected = lake.table("things"), digests(spark, 20_000, files=1)
+    table.overwrite(expected)
+    for rows, target, files_after in [(6, 20_000, 2), (900, 20_000, 5), (9, 200_000, 2), (3, 8000, 3)]:
+        table.append(digests(spark, rows, files=3), f"batch-{rows}")
+        assert compact(table, target).files_after == files_after
+        table.append(digests(spark, rows, files=3), f"batch-{rows}")
+        expected = expected.union(digests(spark, rows, files=3))
+        assert_same_rows(table.read(), expected)
+
+
+def test_readers_never_see_merged_files_beside_their_sources(spark, lake, monkeypatch):
     table = lake.table("things")
-    table.overwrite(digests(spark, 4000, files=4))
-    full_file = table.stored_bytes() // 4
-    table.append(digests(spark, 3, files=3))
-    assert compact(table, full_file) == ("things", 7, 7)
+    table.overwrite(digests(spark, 20_000, files=1))
+    listed_earlier = session_with(spark, {})
+    for count in (20_003, 20_006):
+        table.append(digests(spark, 3, files=3))
+        assert listed_earlier.table(lake.catalog.qualified("things")).count() == count
+        stop_after(monkeypatch, "publish", Files)
+        with pytest.raises(Stopped):
+            compact(table, 100_000)
+        assert table.read_with({}).count() == count
+        assert lake.table("things").read().count() == count
+        assert listed_earlier.table(lake.catalog.qualified("things")).count() == count
+
+
+@pytest.mark.parametrize("target", [None, 100_000], ids=["all files", "some files"])
+def test_a_partitioned_folder_keeps_its_column(spark, lake, tmp_path, target):
+    rows = spark.range(20_003, numPartitions=1).selectExpr(
+        "sha2(string(id), 256) AS text", "int(least(id, 3)) AS day"
+    )
+    rows.write.partitionBy("day").parquet(str(tmp_path / "theirs"))
+    lake.catalog.register("things", str(tmp_path / "theirs"))
+    table = lake.table("things")
+    assert_same_rows(table.read(), rows)
+    assert compact(table, target) == ("things", 4, 2 if target else 1)
+    table.append(rows.where("day = 0"))
+    assert_same_rows(table.read(), rows.union(rows.where("day = 0")))
+
+
+def test_the_name_is_readable_after_every_step_of_a_nested_widening(spark, lake, monkeypatch):
+    table, seen = lake.table("things"), set()
+    versions = [spark.sql(f"SELECT struct({n} AS a, 0 AS field{n}) AS s") for n in range(3)]
+    table.overwrite(versions[0])
+    run = spark.sql
+
+    def read_after(*statement):
+        result = run(*statement)
+        seen.update(rows_of(spark.table(lake.catalog.qualified("things")).select("s.a")))
+        return result
+
+    monkeypatch.setattr(spark, "sql", read_after)
+    for rows in versions[1:]:
+        table.overwrite(rows)
+    monkeypatch.undo()
+    assert seen == {(0,), (1,), (2,)}
+    assert lake.catalog.names() == ["things"]
+    assert lake.catalog.unregister("things")
+    assert spark.catalog.listTables(f"{lake.catalog.database}__folders") == []
+
+
+def test_a_scratch_database_is_dropped_at_exit(spark, monkeypatch):
+    at_exit = []
+    monkeypatch.setattr(atexit, "register", at_exit.append)
+    lake = scratch_lake(spark)
+    lake.table("things").overwrite(numbers(spark, 1))
+    at_exit[0]()
+    assert not spark.catalog.databaseExists(lake.catalog.database)
+
+
+def test_a_scope_frees_what_was_materialized_in_it_and_nothing_else(spark):
+    def files_of(rows):
+        return [Path(urlparse(file).path) for file in rows.inputFiles()]
+
+    def steps():
+        between = materialize(earlier)
+        freed.extend(files_of(between))
+        return between
+
+    earlier, freed = materialize(numbers(spark, 1)), []
+    assert_rows(materialize_result(spark, steps).union(earlier), (1,), (1,))
+    assert freed and not any(map(Path.exists, freed))
 
 
 def test_a_stopped_compaction_leaves_the_old_files(spark, lake, monkeypatch):
