@@ -72,6 +72,8 @@ ENDPOINT_FEEDS = {
 }
 API_FEEDS = {**ENDPOINT_FEEDS, "failed_requests": FAILURE_FILES}
 ALL_FEEDS = {"recommendation": REQUEST_FILES, **API_FEEDS}
+# What a file that belongs to none of them is filed under.
+OTHER_FEED = "other"
 
 # The two layers of the recommendation history.
 HISTORY_BRONZE = "order_recommendation_history_bronze"

@@ -3,6 +3,8 @@
 import re
 from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,18 +14,29 @@ from coldlake.functions.times import read_date
 
 def matches_glob(path: Column, *globs: str) -> Column:
     """Whether the path ends in one of the globs, where * stays within a segment."""
-    endings = ("[^/]*".join(map(re.escape, glob.split("*"))) for glob in globs)
-    return path.rlike(rf"/(?:{'|'.join(endings)})\z")
+    return path.rlike(rf"/(?:{'|'.join(map(_pattern_of, globs))})\z")
 
 
-def glob_for_day(glob: str, day: date) -> str:
-    """A feed's glob narrowed to the folder of one day."""
-    return _with_day_folder(glob, f"{day:%Y/%m/%d}")
+def may_match_glob(path: Column, *globs: str) -> Column:
+    """A looser test than ``matches_glob``, of a kind that Spark hands down to Parquet."""
+    return reduce(or_, (path.contains(max(glob.split("*"), key=len)) for glob in globs))
+
 
+def folders_towards(globs: Iterable[str], feeds: Iterable[str]) -> re.Pattern:
+    """Matches the folders below a root, spelled with a final slash, in which to look for globs.
 
-def glob_for_days(glob: str, days: Iterable[date]) -> str:
-    """A feed's glob narrowed to several days, in the syntax of Spark's file readers."""
-    return _with_day_folder(glob, "{" + ",".join(f"{day:%Y/%m/%d}" for day in days) + "}")
+    Within the folders of the known feeds, those are the ones on the way to a match. Any other
+    folder may hold a copy of a feed at any depth.
+    """
+    ways = [glob[: slash.start()] for glob in globs for slash in re.finditer("/", glob)]
+    known = "|".join(re.escape(feed.partition("*")[0]) for feed in feeds)
+    return re.compile(rf"(?!{known})|(?:{'|'.join(map(_pattern_of, ways))})/\Z")
+
+
+def glob_for_day(glob: str, day: date) -> str:
+    """A feed's glob narrowed to the folder of one day."""
+    feed, _, _, _, name = glob.rsplit("/", 4)
+    return f"{feed}/{day:%Y/%m/%d}/{name}"
 
 
 def feed_of(path: Column, feeds: Mapping[str, str]) -> Column:
@@ -36,11 +49,6 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def folder_of(path: Column) -> Column:
-    """All of a path before its file name."""
-    return F.left(path, F.length(path) - F.length(file_name(path)))
-
-
 def day_folder(path: Column) -> Column:
     """The three segments before the file name, as written: yyyy/MM/dd in a well-kept feed."""
     return F.substring_index(F.substring_index(path, "/", -4), "/", 3)
@@ -69,6 +77,5 @@ def segments_after(path: Column, anchor: str) -> Column:
     return F.when(position > 0, F.slice(segments, position + 1, F.size(segments)))
 
 
-def _with_day_folder(glob: str, folder: str) -> str:
-    feed, _, _, _, name = glob.rsplit("/", 4)
-    return f"{feed}/{folder}/{name}"
+def _pattern_of(glob: str) -> str:
+    return "[^/]*".join(map(re.escape, glob.split("*")))

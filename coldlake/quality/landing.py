@@ -8,6 +8,7 @@ from coldlake.declared import (
     API_FEEDS,
     ENDPOINT_FEEDS,
     FAILURE_FILES,
+    OTHER_FEED,
     REQUEST_COLUMNS,
     REQUEST_FILES,
 )
@@ -54,7 +55,7 @@ def file_audit(files: DataFrame) -> DataFrame:
     line_count = F.size("readable")
     return (
         files.select(
-            F.coalesce(feed_of(F.col("path"), ALL_FEEDS), F.lit("other")).alias("feed"),
+            F.coalesce(feed_of(F.col("path"), ALL_FEEDS), F.lit(OTHER_FEED)).alias("feed"),
             utc_day(F.col("modified_time")).alias("landed_day"),
             F.octet_length("content").alias("bytes"),
             once(F.transform(lines, is_object)).alias("readable"),

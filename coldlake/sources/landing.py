@@ -4,119 +4,170 @@ Both give the same lines, so every job runs on either. A line ends at LF, CR or
 lines (only spaces and tabs) are left out.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from coldlake.declared import ALL_FEEDS
 from coldlake.files import Files
-from coldlake.functions.paths import glob_for_days, matches_glob
-from coldlake.operators.schemas import no_rows
-from coldlake.runtime import spread
+from coldlake.functions.paths import (
+    day_folder,
+    feed_of,
+    folders_towards,
+    glob_for_day,
+    matches_glob,
+    may_match_glob,
+    read_day_folder,
+)
+from coldlake.runtime import materialize, scratch_scope, spread
+from coldlake.sources.listing import LISTED_COLUMNS, list_files, with_content
 from coldlake.sources.streams import FILES_PER_BATCH, file_stream, parquet_stream
 
 FILE_COLUMNS = "path string, modified_time timestamp, content string"
 LINE_COLUMNS = "path string, modified_time timestamp, line string"
+# The partition columns of a table that ``pack_landing`` fills.
+PACKED_COLUMNS = "packed_in_run int, feed string, folder_date date"
 
 
 class Landing(Protocol):
     """Landed files. Globs are relative to the landing root."""
 
+    def listing(self) -> DataFrame:
+        """Every file's ``path`` and ``modified_time``, without reading any content."""
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        """``FILE_COLUMNS`` for some rows of the ``listing``."""
+
     def files(self) -> DataFrame:
         """Every file, with ``FILE_COLUMNS``."""
 
     def lines(self, *globs: str) -> DataFrame:
         """The lines of the matching files, with ``LINE_COLUMNS``. No match is no error."""
 
-    def stream(self, glob: str) -> DataFrame:
-        """Like ``lines``, as a stream."""
+    def stream(self, glob: str, checkpoint: str) -> DataFrame:
+        """Like ``lines``, for the stream that keeps its progress in the given folder."""
 
 
 @dataclass(frozen=True)
 class LandingTable:
-    """Files packed into a Parquet table that only grows.
+    """Files as the rows of a Parquet table that only grows.
 
-    This is the form for very large zones, since Spark lists and remembers the Parquet files
-    rather than each log file.
+    This is the form for very large zones, since no job has to list and open each log file. If it
+    was filled by ``pack_landing``, a job reads only the feeds and days that it asks for.
     """
 
     spark: SparkSession
     path: str
     files_per_batch: int = FILES_PER_BATCH
 
+    def runs(self) -> list[int]:
+        """The numbers of the runs of ``pack_landing`` that have filled it."""
+        names = (name.partition("=") for name in Files(self.spark).names_in(self.path))
+        return [int(number) for column, _, number in names if column == "packed_in_run"]
+
+    def stored(self) -> DataFrame:
+        """The table as it is, with ``PACKED_COLUMNS`` if it has them."""
+        columns = f"{FILE_COLUMNS}, {PACKED_COLUMNS}" if self.runs() else FILE_COLUMNS
+        return self.spark.read.schema(columns).parquet(self.path)
+
+    def listing(self) -> DataFrame:
+        return self.stored().select("path", "modified_time")
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        return self.files().join(listed, ["path", "modified_time"], "left_semi")
+
     def files(self) -> DataFrame:
-        return spread(self.spark.read.schema(FILE_COLUMNS).parquet(self.path))
+        return spread(self.stored()).select("path", "modified_time", "content")
 
     def lines(self, *globs: str) -> DataFrame:
-        return self._lines_of(self.files(), globs)
+        return _lines_of(spread(self.stored()), globs)
 
-    def stream(self, glob: str) -> DataFrame:
-        schema = StructType.fromDDL(FILE_COLUMNS)
-        files = parquet_stream(self.spark, self.path, schema, self.files_per_batch)
-        return self._lines_of(files, (glob,))
-
-    @staticmethod
-    def _lines_of(files: DataFrame, globs: tuple[str, ...]) -> DataFrame:
-        line = F.explode(split_lines(F.col("content"))).alias("line")
-        return _wanted(files.select("path", "modified_time", line), globs)
+    def stream(self, glob: str, checkpoint: str) -> DataFrame:
+        files = parquet_stream(self.spark, self.path, self.stored().schema, self.files_per_batch)
+        return _lines_of(files, [glob])
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """Files in folders below a root.
-
-    Spark does not see files without a single byte, nor names that start with ``_`` or ``.`` unless
-    a glob leads to them. So the root's entries, among them ``_v2``, are always given by a glob.
-
-    Listing years of day folders soon costs more than reading one night's files. With
-    ``listed_days`` a feed's stream lists only those days. A file that lands late in another day's
-    folder is not lost; the next run without that setting takes it.
+    """Files in folders below a root, listed and read by tasks, whatever their names and sizes.
+
+    Attributes:
+        listed_days: Listing years of day folders soon costs more than reading one night's files.
+            Given some days, a feed's stream lists only those. A file that lands late in another
+            day's folder is not lost; the next run without this setting takes it.
+        known_as: What paths start with instead of the root, for a zone that is mounted or was
+            copied here. The rest of a path is the file's name below the root, URL-encoded.
     """
 
     spark: SparkSession
     root: str
     files_per_batch: int = FILES_PER_BATCH
     listed_days: Sequence[date] = ()
+    known_as: str | None = None
+
+    def listing(self, *globs: str) -> DataFrame:
+        """``LISTED_COLUMNS`` of the matching files, or of all, without opening any."""
+        if globs:
+            enter = folders_towards(globs, ALL_FEEDS.values()).match
+            listed = list_files(self.spark, self._uri(), enter)
+        else:
+            listed = list_files(self.spark, self._uri())
+        start = (self.known_as or self._uri()).rstrip("/")
+        listed = listed.withColumn("path", F.concat(F.lit(f"{start}/"), "path"))
+        return listed.where(matches_glob(F.col("path"), *globs)) if globs else listed
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        """``FILE_COLUMNS`` of some rows of a ``listing``, which are dealt out to all cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return with_content(listed.repartition(cores, "path"), self._uri())
 
     def files(self) -> DataFrame:
-        if not Files(self.spark).names_in(self.root):
-            return no_rows(self.spark, StructType.fromDDL(FILE_COLUMNS))
-        whole = self.spark.read.text(f"{self.root}/*", wholetext=True, recursiveFileLookup=True)
-        return self._with_origin(whole, "content")
-
-    def file_stream(self) -> DataFrame:
-        """Like ``files``, as a stream."""
-        reader = file_stream(self.spark, self.files_per_batch)
-        whole = reader.text(f"{self.root}/*", wholetext=True, recursiveFileLookup=True)
-        return self._with_origin(whole, "content")
+        return self.read(self.listing())
 
     def lines(self, *globs: str) -> DataFrame:
-        paths = [f"{self.root}/{glob}" for glob in globs]
-        present = list(filter(Files(self.spark).last_match, paths))
-        if not present:
-            return no_rows(self.spark, StructType.fromDDL(LINE_COLUMNS))
-        return self._lines_of(self.spark.read.text(present), globs)
-
-    def stream(self, glob: str) -> DataFrame:
-        listed = glob_for_days(glob, self.listed_days) if self.listed_days else glob
-        text = file_stream(self.spark, self.files_per_batch).text(f"{self.root}/{listed}")
-        return self._lines_of(text, (glob,))
-
-    def _lines_of(self, text: DataFrame, globs: tuple[str, ...]) -> DataFrame:
-        # A task reads only a few dozen tiny files; unless regrouped, each would write a tiny file.
-        return _wanted(self._with_origin(text, "line"), globs).hint("rebalance")
-
-    @staticmethod
-    def _with_origin(text: DataFrame, name: str) -> DataFrame:
-        return text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("modified_time"),
-            F.col("value").alias(name),
-        )
+        return _lines_of(self.read(self.listing(*globs)), globs)
+
+    def stream(self, glob: str, checkpoint: str) -> DataFrame:
+        """Note the files that are new since the last call, and stream through those notes.
+
+        Each Parquet file of names is one batch. Spark thus remembers a few of these per night,
+        while the names themselves are compared in a join.
+        """
+        noted = f"{checkpoint}/landed"
+        globs = [glob_for_day(glob, day) for day in self.listed_days] or [glob]
+        with scratch_scope(self.spark):
+            self._note_new(self.listing(*globs), noted)
+        listed = file_stream(self.spark, 1).schema(LISTED_COLUMNS).parquet(f"{noted}/names-*")
+        return _lines_of(self.read(listed), [glob])
+
+    def _note_new(self, listed: DataFrame, noted: str) -> None:
+        files = Files(self.spark)
+        if files.last_match(f"{noted}/names-*"):
+            known = self.spark.read.schema("name string").parquet(f"{noted}/names-*")
+            listed = listed.join(known, "name", "left_anti")
+        new = materialize(listed)
+        if batches := math.ceil(new.count() / self.files_per_batch):
+            staged = f"{files.temporary_folder(noted, 'staging')}/names"
+            writer = new.repartition(batches).write
+            writer.option("maxRecordsPerFile", self.files_per_batch).parquet(staged)
+            files.publish(staged, f"{noted}/names-{uuid4().hex}")
+
+    def _uri(self) -> str:
+        return Files(self.spark).qualified(self.root)
+
+
+def lines_in(files: DataFrame) -> DataFrame:
+    """``LINE_COLUMNS`` for the lines of some files."""
+    line = F.explode(split_lines(F.col("content"))).alias("line")
+    return files.select("path", "modified_time", line).where(~is_blank(F.col("line")))
 
 
 def split_lines(content: Column) -> Column:
@@ -131,5 +182,15 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t")) == ""
 
 
-def _wanted(lines: DataFrame, globs: tuple[str, ...]) -> DataFrame:
-    return lines.where(matches_glob(F.col("path"), *globs) & ~is_blank(F.col("line")))
+def _lines_of(files: DataFrame, globs: Sequence[str]) -> DataFrame:
+    path = F.col("path")
+    if "feed" in files.columns:
+        files = files.where(reduce(or_, map(_in_partitions_for, globs)))
+    return lines_in(files.where(may_match_glob(path, *globs) & matches_glob(path, *globs)))
+
+
+def _in_partitions_for(glob: str) -> Column:
+    """Read as a path, a glob gives the feed and the day that it fixes, or null."""
+    feed, day = feed_of(F.lit(f"/{glob}"), ALL_FEEDS), read_day_folder(day_folder(F.lit(glob)))
+    of_feed = feed.isNull() | (F.col("feed") == feed)
+    return of_feed & (day.isNull() | (F.col("folder_date") == day))

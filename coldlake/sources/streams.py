@@ -24,14 +24,20 @@ def parquet_stream(
     path: str,
     schema: StructType | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    nested: bool = False,
 ) -> DataFrame:
-    """A Parquet folder, glob or single file as a stream. A small one is dealt out to all cores."""
-    present = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    """A Parquet folder, glob or single file as a stream. A small one is dealt out to all cores.
+
+    With ``nested``, subfolders are read whatever their names, and not as partitions.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    present = reader.parquet(path, recursiveFileLookup=nested)
     if Files(spark).is_file(path):
         # The file source takes only folders and globs.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    stream = file_stream(spark, files_per_batch).schema(present.schema).parquet(path)
+    files = file_stream(spark, files_per_batch).schema(present.schema)
+    stream = files.parquet(path, recursiveFileLookup=nested)
     if leaves_cores_idle(present):
         return stream.repartition(spark.sparkContext.defaultParallelism)
     return stream

@@ -1,17 +1,31 @@
 """Pack a landing zone's many small files into a Parquet table with one row per file."""
 
+from pyspark.sql import functions as F
+
+from coldlake.declared import ALL_FEEDS, OTHER_FEED
+from coldlake.files import Files
+from coldlake.functions.paths import day_folder, feed_of, read_day_folder
 from coldlake.sources.landing import LandingFolder, LandingTable
 
 
 def pack_landing(folder: LandingFolder, packed: LandingTable) -> None:
-    """Add the files that have landed since the last call, each once, whatever their feed.
+    """Add the files that the table lacks, each once, whatever their name, place or content.
 
     Every job that reads the folder lists it and opens its files one by one. Packed, that is done
-    once for all of them, and they list and read a few large files instead.
+    once for all of them, and they read a few large files, of just the feeds and days they need.
+    Times are cut to whole seconds, which all stores keep. One rename publishes a run's files, so a
+    stopped run adds none. The folder is left as it is.
     """
-    files = folder.file_stream().hint("rebalance")
-    writer = files.writeStream.format("parquet").option("compression", "zstd")
-    query = writer.trigger(availableNow=True).start(
-        packed.path, checkpointLocation=f"{packed.path}/_checkpoint"
-    )
-    query.awaitTermination()
+    files, path, runs = Files(packed.spark), F.col("path"), packed.runs()
+    listed = folder.listing()
+    if runs:
+        listed = listed.join(packed.stored().select("path"), "path", "left_anti")
+    layout = {
+        "feed": F.coalesce(feed_of(path, ALL_FEEDS), F.lit(OTHER_FEED)),
+        "folder_date": read_day_folder(day_folder(path)),
+    }
+    seconds = F.timestamp_seconds(F.unix_seconds("modified_time"))
+    rows = folder.read(listed).withColumns({"modified_time": seconds, **layout})
+    staged = f"{files.temporary_folder(f'{packed.path}/_staging', 'run')}/files"
+    rows.hint("rebalance", *layout).write.partitionBy(*layout).parquet(staged, compression="zstd")
+    files.publish(staged, f"{packed.path}/packed_in_run={max(runs, default=0) + 1}")

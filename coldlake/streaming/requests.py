@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from coldlake.declared import RECOMMENDATION_FIELDS, REQUEST_COLUMNS, REQUEST_FILES
 from coldlake.functions.evaluation import once
 from coldlake.functions.json import member, members
-from coldlake.functions.paths import folder_of
 from coldlake.functions.times import in_utc
 from coldlake.lake import Part, Table
-from coldlake.lake.positions import files_after, written_after
-from coldlake.operators.joins import lookup_join
+from coldlake.lake.catalog import partition_columns
+from coldlake.lake.loaded_paths import from_new_files
+from coldlake.lake.positions import files_after, origin_after, written_after
 from coldlake.operators.recommendations import to_silver
-from coldlake.runtime import materialize
 from coldlake.sources.landing import Landing
 from coldlake.sources.streams import parquet_stream
 from coldlake.streaming.runner import append_stream
@@ -30,10 +29,10 @@ def ingest_requests(bronze: Table, landing: Landing, run_time: datetime) -> list
 
     def to_rows(lines: DataFrame) -> DataFrame:
         if bronze.exists():
-            lines = _from_new_files(lines, bronze.read())
+            lines = from_new_files(lines, bronze)
         return request_rows(lines, run_time)
 
-    stream = landing.stream(REQUEST_FILES)
+    stream = landing.stream(REQUEST_FILES, bronze.checkpoint)
     appended = append_stream(bronze, stream, to_rows)
     if not bronze.exists():
         bronze.create(request_rows(stream, run_time).schema)
@@ -54,8 +53,12 @@ def follow(table: Table, after: str) -> DataFrame:
 
     The files up to that position are passed over without being opened.
     """
-    rows = parquet_stream(table.spark, files_after(table, after), table.read().schema)
-    return rows.where(written_after(after))
+    spark, schema = table.spark, table.read().schema
+    rows = parquet_stream(spark, files_after(table, after), schema).where(written_after(after))
+    if origin := origin_after(table, after):
+        nested = not partition_columns(spark, origin)
+        return rows.unionByName(parquet_stream(spark, origin, schema, nested=nested))
+    return rows
 
 
 def extend_silver(
@@ -69,21 +72,3 @@ def extend_silver(
     appended = append_stream(silver, rows)
     silver.create(rows.schema)
     return appended
-
-
-def _from_new_files(lines: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The lines whose path bronze lacks.
-
-    A batch touches few folders, so all but a sliver of bronze's paths drop out at the scan. The
-    overlap that remains is usually tiny, and then the lines are filtered where they are.
-    """
-    folder = folder_of(F.col("path"))
-    arriving = materialize(lines.select("path").distinct())
-    touched = materialize(arriving.select(folder.alias("folder")).distinct())
-    overlap = (
-        bronze.select(F.col("input_file_name").alias("path"))
-        .distinct()
-        .join(touched, folder == F.col("folder"), "left_semi")
-        .join(arriving, "path", "left_semi")
-    )
-    return lookup_join(lines, materialize(overlap), ["path"], "left_anti")

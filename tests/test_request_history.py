@@ -4,15 +4,17 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from coldlake.declared import HISTORY_BRONZE, HISTORY_SILVER, REQUEST_COLUMNS, REQUEST_FILES
-from coldlake.functions.paths import file_name
+from coldlake.functions.paths import file_name, glob_for_day
 from coldlake.functions.times import days_up_to
 from coldlake.lake.compaction import compact
 from coldlake.operators.recommendations import flatten, to_silver
 from coldlake.plans.history import HistorySettings, catch_up_silver, rebuild_silver, refresh_history
-from coldlake.quality.landing import recovered_requests
+from coldlake.plans.reloads import reload_report, reload_rewritten
+from coldlake.quality.landing import file_audit, recovered_requests
 from coldlake.sources.export import EXPORT_TIME
 from coldlake.sources.landing import LandingTable
 from coldlake.streaming.packing import pack_landing
@@ -143,11 +145,101 @@ def test_packed_files_give_the_same_lines_once(spark, lake, tmp_path):
         pack_landing(zone.landing, packed)
         ingest_requests(bronze, packed, FIRST_RUN)
     assert packed.files().count() == 2
-    assert_same_rows(packed.files(), zone.landing.files())
-    assert_same_rows(packed.lines(REQUEST_FILES), zone.landing.lines(REQUEST_FILES))
+    in_seconds = {"modified_time": F.date_trunc("second", "modified_time")}
+    assert_same_rows(packed.files(), zone.landing.files().withColumns(in_seconds))
+    lines = zone.landing.lines(REQUEST_FILES).withColumns(in_seconds)
+    assert_same_rows(packed.lines(REQUEST_FILES), lines)
     assert_rows(bronze.read().select("profile_id"), ("1",), ("2",), ("3",))
 
 
+def test_a_folder_gives_every_file_under_its_encoded_path(spark, lake, tmp_path):
+    zone, bronze = FolderZone(spark, tmp_path / "a landing"), lake.table(HISTORY_BRONZE)
+    encoded = {
+        "_u": "_u", ".d": ".d", "a b": "a%20b", "100%20é": "100%2520%C3%A9", "{x}": "%7Bx%7D"
+    }
+    zone.land({request_path(name, customer="_1"): request(1) for name in encoded})
+    zone.land(
+        {request_path("empty"): "", f"copy/{request_path('c')}": request(1), "_stray.gz": "x"}
+    )
+    landing = replace(zone.landing, known_as=ROOT)
+    ingest_requests(bronze, landing, FIRST_RUN)
+    paths = [*(request_path(name, "_1") for name in encoded.values()), f"copy/{request_path('c')}"]
+    assert_rows(bronze.read().select("input_file_name"), *[(f"{ROOT}/{path}",) for path in paths])
+    audit = file_audit(landing.files()).select("feed", "files", "empty_files")
+    assert_rows(audit, ("recommendation", 7, 1), ("other", 1, 0))
+
+
+def test_a_stopped_pack_adds_nothing_and_a_day_is_read_alone(spark, tmp_path, monkeypatch):
+    zone, packed = FolderZone(
+        spark, tmp_path / "landing"
+    ), LandingTable(spark, f"{tmp_path}/packed")
+    zone.land({request_path("_a"): "{}", "api_requests/start-session/2022/09/30/b.json": "{}"})
+    pack_landing(zone.landing, packed)
+    zone.land({request_path("late", day="2022/07/01"): "", request_path("x", day="2022/02/30"): ""})
+    stop_after(monkeypatch, "parquet", DataFrameWriter)
+    with pytest.raises(Stopped):
+        pack_landing(zone.landing, packed)
+    assert packed.files().count() == 2
+    pack_landing(zone.landing, packed)
+    assert_rows(
+        packed.stored().select("feed", "folder_date", "packed_in_run"),
+        ("recommendation", date(2022, 9, 30), 1),
+        ("start-session", date(2022, 9, 30), 1),
+        ("recommendation", date(2022, 7, 1), 2),
+        ("recommendation", None, 2),
+    )
+    # Spoiled for the test, so that reading any other feed or day would fail.
+    for file in (tmp_path / "packed").rglob("*.parquet"):
+        if "feed=recommendation/folder_date=2022-09-30" not in str(file):
+            file.write_bytes(b"not parquet")
+    assert packed.lines(glob_for_day(REQUEST_FILES, date(2022, 9, 30))).count() == 1
+
+
+def test_a_later_batch_does_not_open_the_older_files_of_bronze(spark, lake, tmp_path):
+    bronze_frame(spark, {"name": 0}).write.parquet(str(tmp_path / "earlier"))
+    lake.catalog.register(HISTORY_BRONZE, str(tmp_path / "earlier"))
+    zone, bronze = TableZone(spark, tmp_path / "landing"), lake.table(HISTORY_BRONZE)
+    zone.land(requests_named(1))
+    ingest_requests(bronze, zone.landing, FIRST_RUN)
+    # Spoiled for the test, so that reading it would fail.
+    for file in (tmp_path / "earlier").glob("*.parquet"):
+        file.write_bytes(b"not parquet")
+    zone.land(requests_named(0, 1, 2))
+    appended = ingest_requests(bronze, zone.landing, SECOND_RUN)
+    assert_rows(bronze.read_parts(appended).select("profile_id"), ("2",))
+
+
+def test_rewritten_files_are_reloaded_even_if_the_job_stops(spark, lake, tmp_path, monkeypatch):
+    zone = FolderZone(spark, tmp_path / "landing")
+    landing, bronze = replace(zone.landing, known_as=ROOT), lake.table(HISTORY_BRONZE)
+    loads = [
+        {"name": n, "profile_id": "0", "orders": [{}], "processed_time": FIRST_RUN}
+        for n in range(4)
+    ]
+    bronze.append(bronze_frame(spark, *loads, loads[0]))
+    rebuild_silver(lake)
+    zone.land({**requests_named(2, 3, 4), request_path(0): request(7), request_path(1): ""})
+    times = [SECOND_RUN, SECOND_RUN, FIRST_RUN, utc("2022-09-30 18:00:01"), SECOND_RUN]
+    for number, time in enumerate(times):
+        os.utime(zone.folder / request_path(number), (time.timestamp(),) * 2)
+
+    stop_after(monkeypatch, "overwrite")
+    with pytest.raises(Stopped):
+        reload_rewritten(lake, landing, SECOND_RUN)
+    report = reload_report(lake, reload_rewritten(lake, landing, SECOND_RUN))
+    assert_rows(
+        report.select(file_name(F.col("input_file_name")), *report.columns[1:5]),
+        ("0.json", True, 1, 1, SECOND_RUN),
+        ("1.json", True, 0, 0, None),
+        *[(name, False, 1, 1, FIRST_RUN) for name in ("2.json", "3.json")],
+    )
+    versions = bronze.versions()
+    assert_rows(reload_rewritten(lake, landing, SECOND_RUN))
+    assert bronze.versions() == versions
+    assert [part.rows for part in ingest_requests(bronze, landing, SECOND_RUN)] == [1]
+    assert_same_rows(catch_up_silver(lake).read(), to_silver(bronze.read()))
+
+
 def test_orders_as_nested_json_and_as_a_string_give_the_same_silver(lake, zone):
     orders = [{"order_id": 1, "products": [{"sku": "é", "quantity": 2}], "refrigerant": 1.5}]
     landed = [json.dumps({"orders": value}) for value in (orders, json.dumps(orders))]
