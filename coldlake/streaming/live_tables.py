@@ -40,7 +40,7 @@ def count_hourly_requests(table: Table, bronze: DataFrame, any_root: bool = Fals
         F.min("timestamp").alias("first_at"),
         F.max("timestamp").alias("last_at"),
     )
-    maintain(table, hours, ["customer_id", "hour_start"])
+    maintain(table, hours, ["customer_id", "hour_start"], by_day_of="hour_start")
 
 
 def track_best_recommendations(table: Table, bronze: DataFrame, any_root: bool = False) -> None:
@@ -55,11 +55,11 @@ def track_best_recommendations(table: Table, bronze: DataFrame, any_root: bool =
 
 def count_failures(table: Table, landing: Landing) -> None:
     """Keep failed calls per endpoint in one-hour windows that start every quarter of an hour."""
-    failures = failed_calls(landing.stream(FAILURE_FILES))
+    failures = failed_calls(landing.stream(FAILURE_FILES, table.checkpoint))
     start = F.col("window.start").alias("window_start")
     counts = (
         failures.groupBy("endpoint", F.window("failed_at", "1 hour", "15 minutes"))
         .agg(F.count("*").alias("failures"), F.count_if("server_error").alias("server_errors"))
         .select("endpoint", start, "failures", "server_errors")
     )
-    maintain(table, counts, ["endpoint", "window_start"])
+    maintain(table, counts, ["endpoint", "window_start"], by_day_of="window_start")

@@ -3,13 +3,15 @@
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from coldlake.lake import Part, Table
-from coldlake.lake.merging import merge_into
+from coldlake.lake.merging import fold_patched_keys, patch_days, patch_keys
+from coldlake.runtime import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -32,28 +34,41 @@ def append_stream(
     """Append a stream to a table exactly once, and return the appends that were made.
 
     Each batch is appended under its own tag, so one that was stored just before a stop is not
-    stored again. ``per_batch`` turns a batch into table rows and may read it more than once.
+    stored again. ``per_batch`` turns a batch into table rows. It gets a stored copy, so the source
+    is read once however often it looks.
     """
 
+    places = count()
+
     def store(batch: DataFrame, tag: str) -> Part:
-        return table.append(per_batch(batch) if per_batch else batch, tag)
+        rows = per_batch(materialize(batch)) if per_batch else batch
+        # Only the first batch of a run can be a replay.
+        return table.append(rows, tag, is_new=next(places) > 0)
 
     parts = _drain(stream, table.checkpoint, "append", store)
     log.info("appended %d rows to %s", sum(part.rows for part in parts), table.name)
     return parts
 
 
-def maintain(table: Table, aggregate: DataFrame, keys: Sequence[str]) -> None:
+def maintain(
+    table: Table, aggregate: DataFrame, keys: Sequence[str], by_day_of: str | None = None
+) -> None:
     """Keep a table up to date with a streaming aggregate, by upserting the groups that change.
 
     A batch yields each changed group's whole value rather than an increment, so replaying it
     changes nothing, and old input is never read again. Null keys are a group like any other.
+
+    If ``by_day_of`` names a key that is an instant, a batch rewrites the days that it touches.
+    Otherwise its rows are stored beside the table, which is rewritten once at the end of the run.
     """
 
     def store(batch: DataFrame, _tag: str) -> int:
-        return merge_into(table, batch, keys, nulls_match=True)
+        if by_day_of:
+            return patch_days(table, batch, keys, by_day_of)
+        return patch_keys(table, batch, keys)
 
     counts = _drain(aggregate, table.checkpoint, "update", store)
+    fold_patched_keys(table)
     table.create(aggregate.schema)
     log.info("upserted %d rows into %s", sum(counts), table.name)
 
@@ -68,7 +83,8 @@ def _drain[Outcome](
         # The query id belongs to the checkpoint, so a new checkpoint cannot reuse old tags.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
-            outcomes.append(store(batch, f"{query_id}-{number}"))
+            with scratch_scope(batch.sparkSession):
+                outcomes.append(store(batch, f"{query_id}-{number}"))
         except Exception as failure:
             failures.append(failure)
             raise

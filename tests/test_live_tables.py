@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from coldlake.declared import HISTORY_BRONZE
@@ -36,7 +37,7 @@ def deliver(request, monkeypatch):
         for place, delivery in enumerate(reversed(deliveries)):
             hand_over(delivery)
             if place == 1:
-                stop_after(monkeypatch, "overwrite")
+                stop_after(monkeypatch, "patch")
                 with pytest.raises(Stopped):
                     job()
             job()
@@ -149,6 +150,52 @@ def test_live_tables_start_from_compacted_bronze_and_outlast_compactions(spark,
         assert_rows(lake.catalog.read("hourly_requests").select("requests"), (orders,))
 
 
+def ten_batches(spark, folder):
+    """A stream of one request a batch, two for each of five days and orders."""
+    for number in range(10):
+        options = [{"order_id": number // 2, "option_rank": 1, "box_sku": number}]
+        time = f"2022-09-1{number // 2} 10:0{number}:00"
+        request = bronze_frame(spark, {"name": number, "timestamp": time, "orders": options})
+        request.write.mode("append").parquet(str(folder))
+    return parquet_stream(spark, str(folder), files_per_batch=1)
+
+
+def test_a_batch_of_counts_rewrites_only_its_own_days(spark, lake, tmp_path):
+    table = lake.table("hourly", "silver")
+    live_tables.count_hourly_requests(table, ten_batches(spark, tmp_path / "inbox"))
+    expected = [(utc(f"2022-09-1{day} 10:00"), 2) for day in range(5)]
+    assert_rows(table.read().select("hour_start", "requests"), *expected)
+    ever_written = Path(urlparse(table.folder).path).rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in ever_written) == 10
+    assert compact(table).files_after == 1
+    assert_rows(table.read().select("hour_start", "requests"), *expected)
+
+
+def test_a_keyed_table_shows_each_batch_and_is_rewritten_once(spark, lake, tmp_path, monkeypatch):
+    table, requests = lake.table("best", "silver"), ten_batches(spark, tmp_path / "inbox")
+    stop_after(monkeypatch, "patch", calls=4)
+    with pytest.raises(Stopped):
+        live_tables.track_best_recommendations(table, requests)
+    assert_rows(table.read().select("order_id", "box_sku"), ("0", "1"), ("1", "3"), ("2", "4"))
+    stop_after(monkeypatch, "overwrite")
+    with pytest.raises(Stopped):
+        live_tables.track_best_recommendations(table, requests)
+    live_tables.track_best_recommendations(table, requests)
+    assert_rows(table.read().select("box_sku"), *zip("13579"))
+    assert table.versions() == ["v000001", "v000002"]
+
+
+def test_live_tables_follow_a_bronze_that_was_registered_from_elsewhere(spark, lake, tmp_path):
+    first, second = ({"name": name, "timestamp": "2022-09-30 10:00:00"} for name in "ab")
+    bronze_frame(spark, first).write.parquet(str(tmp_path / "earlier"))
+    lake.catalog.register(HISTORY_BRONZE, str(tmp_path / "earlier"))
+    zone = TableZone(spark, tmp_path / "landing")
+    update_live_tables(lake, zone.landing)
+    lake.table(HISTORY_BRONZE).append(bronze_frame(spark, second))
+    update_live_tables(lake, zone.landing)
+    assert_rows(lake.catalog.read("hourly_requests").select("requests"), (2,))
+
+
 def test_state_is_kept_on_disk_without_changing_the_callers_session(spark, lake, tmp_path):
     zone, table = TableZone(spark, tmp_path / "landing"), lake.table("failures", "silver")
     zone.land({"notes.txt": "no failure"})
