@@ -1,5 +1,6 @@
 """API log feeds whose columns are learned from their files: sessions and failed requests."""
 
+import logging
 from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,15 +11,16 @@ from coldlake.functions.evaluation import once
 from coldlake.functions.json import member, members, object_keys, text_struct
 from coldlake.functions.text import column
 from coldlake.lake import Part, Table
-from coldlake.operators.schemas import SchemaConflict
 from coldlake.sources.landing import Landing
 from coldlake.streaming.runner import append_stream
 
+log = logging.getLogger(__name__)
+
 SESSIONS_TABLE = "sessions"
 FAILURES_TABLE = "failed_requests"
 
-# A producer that puts data into its keys would add columns without end; the ingest stops instead.
-MAX_COLUMNS = 2000
+# So many columns suggest a producer that puts data into its keys. They load, with a warning.
+_SUSPICIOUSLY_WIDE = 1000
 
 _KEY_COMMENT = "JSON key: "
 
@@ -33,12 +35,18 @@ def ingest_learning_columns(table: Table, landing: Landing, glob: str) -> list[P
     def to_rows(lines: DataFrame) -> DataFrame:
         known = columns_by_key(table.read()) if table.exists() else {}
         names = _with_new_keys(known, _keys_in(lines))
-        return lines.select("path", once(members(F.col("line"))).alias("members")).select(
-            F.col("path").alias("input_file_name"),
-            *[_key_column(key, name) for key, name in names.items()],
+        if len(names) > _SUSPICIOUSLY_WIDE:
+            log.warning("%s has %d columns; are there data in its keys?", table.name, len(names))
+        keys = F.lit(list(names)).cast("array<string>")
+        values = F.transform(keys, lambda key: member(F.col("members"), key))
+        columns = [_key_column(place, *named) for place, named in enumerate(names.items())]
+        return (
+            lines.select("path", once(members(F.col("line"))).alias("members"))
+            .select("path", once(values).alias("values"))
+            .select(F.col("path").alias("input_file_name"), *columns)
         )
 
-    appended = append_stream(table, landing.stream(glob), to_rows)
+    appended = append_stream(table, landing.stream(glob, table.checkpoint), to_rows)
     table.create(text_struct(["input_file_name"]))
     return appended
 
@@ -79,7 +87,7 @@ def schema_growth(feed: DataFrame, keys_after_runs: Sequence[Collection[str]] =
 
 def _keys_in(lines: DataFrame) -> list[str]:
     keys = lines.select(F.explode(object_keys(F.col("line")))).distinct()
-    return sorted(key for (key,) in keys.take(MAX_COLUMNS + 1))
+    return sorted(key for (key,) in keys.collect())
 
 
 def _with_new_keys(known: dict[str, str], keys: Iterable[str]) -> dict[str, str]:
@@ -93,14 +101,12 @@ def _with_new_keys(known: dict[str, str], keys: Iterable[str]) -> dict[str, str]
                 name += "_"
             names[key] = name
             taken.add(name.lower())
-    if len(names) > MAX_COLUMNS:
-        raise SchemaConflict(f"the feed has more than {MAX_COLUMNS} distinct top-level keys")
     return names
 
 
-def _key_column(key: str, name: str) -> Column:
+def _key_column(place: int, key: str, name: str) -> Column:
     metadata = {} if name == key else {"comment": _KEY_COMMENT + key}
-    return member(F.col("members"), key).alias(name, metadata=metadata)
+    return F.col("values")[place].alias(name, metadata=metadata)
 
 
 def _key_of(field: StructField) -> str:

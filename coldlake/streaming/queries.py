@@ -10,9 +10,8 @@ from coldlake.declared import FAILURE_FILES, HISTORY_BRONZE, REQUEST_COLUMNS, SE
 from coldlake.functions.evaluation import once
 from coldlake.functions.json import member, members
 from coldlake.sources.export import EXPORT_TIME, Export
-from coldlake.streaming import feeds, live_tables
+from coldlake.streaming import feeds, live_tables, store_syncs
 from coldlake.streaming.requests import ingest_requests
-from coldlake.streaming.store_syncs import STORE_SYNCS_TABLE, ingest_store_syncs
 
 
 def request_bronze_ingest(
@@ -28,11 +27,9 @@ def request_bronze_ingest(
 def store_sync_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store-sync logs under the schema of one sample day, their nested columns shown as JSON."""
     export = Export(spark, data_dir)
-    table = export.lake().table(STORE_SYNCS_TABLE)
-    ingest_store_syncs(table, export.landing())
-    stored = table.read()
-    nested = [name for name, kind in stored.dtypes if kind.startswith("struct")]
-    return stored.withColumns({name: F.to_json(name) for name in nested})
+    table = export.lake().table(store_syncs.STORE_SYNCS_TABLE)
+    store_syncs.ingest_store_syncs(table, export.landing())
+    return store_syncs.with_objects_as_json(table)
 
 
 def session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """The store-sync API log, whose schema is taken from the records of one sample day."""
 
-from collections.abc import Mapping
+import json
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,63 +12,114 @@ from coldlake.declared import STORE_SYNC_FILES
 from coldlake.functions.evaluation import once
 from coldlake.functions.json import is_object, read_object, text_struct
 from coldlake.functions.paths import glob_for_day
+from coldlake.functions.sampled import Place, fitted, nests_at, readings, storable, string_places
 from coldlake.lake import Part, Table
-from coldlake.runtime import scratch_folder
+from coldlake.runtime import scratch_folder, session_with
 from coldlake.sources.landing import Landing
 from coldlake.streaming.runner import append_stream
 
 STORE_SYNCS_TABLE = "store_syncs"
 SAMPLE_DAY = date(2022, 8, 30)
 
-_OBJECTS = ("requestParams", "details")
+# The nested columns, and where in a record they come from.
+_OBJECTS = {"requestParams": "requestParams", "details": "responseDetails.responseText.details"}
+
+
+class _Sample(NamedTuple):
+    """The objects that the sample day showed, and where it had strings beside objects or arrays."""
+
+    schema: StructType
+    mixed: list[Place]
 
 
 def ingest_store_syncs(table: Table, landing: Landing, sample_day: date = SAMPLE_DAY) -> list[Part]:
     """Append the store-sync feed, with its request and its result details as nested columns.
 
-    Their fields and types come from the sample day on the first run, and from the table afterwards.
+    Their fields and types come from the sample day on the first run, and are kept with the table.
     Other keys are dropped and a value that does not fit is null, as is an object that the sample
-    never showed.
+    never showed. Of keys that differ only in case, the later ones are stored with underscores.
     """
-    schema = table.read().schema if table.exists() else _sampled_schema(landing, sample_day)
-    objects = {f.name: f.dataType for f in schema if isinstance(f.dataType, StructType)}
-    unseen = {name: F.lit(None).cast("string") for name in _OBJECTS if name not in objects}
-    rows = _records(landing.stream(STORE_SYNC_FILES), objects).withColumns(unseen)
+    if not table.exists() and not table.lake.files.exists(_sample_file(table)):
+        schema, mixed = _sampled(landing, sample_day)
+        table.lake.files.write_text(_sample_file(table), json.dumps([schema.jsonValue(), mixed]))
+    schema, mixed = _sample_of(table)
+    objects = fitted(F.col("read.value"), F.col("read.probe"), schema, mixed).cast(storable(schema))
+    unseen = F.lit(None).cast("string")
+    nested = {name: F.col("objects")[name] if name in schema.names else unseen for name in _OBJECTS}
+    rows = (
+        _records(landing.stream(STORE_SYNC_FILES, table.checkpoint))
+        .withColumn("read", once(readings(F.col("objects"), schema)))
+        .withColumn("objects", once(objects))
+        .withColumns(nested)
+        .select("input_file_name", "requestParams", "env", "requestTime", "details")
+    )
     appended = append_stream(table, rows)
     table.create(rows.schema)
     return appended
 
 
-def _sampled_schema(landing: Landing, day: date) -> StructType:
-    """Spark's schema for the objects at ``requestParams`` and ``details`` on one day.
+def with_objects_as_json(table: Table) -> DataFrame:
+    """The stored rows, with their nested columns as compact JSON under the keys as logged."""
+    schema, _ = _sample_of(table)
+    logged = {field.name: F.to_json(F.col(field.name).cast(field.dataType)) for field in schema}
+    return table.read().withColumns(logged)
 
-    They are cut out of the records first. Inferred in place, ``details`` would be lost to a single
-    record whose ``responseText`` is a plain string.
-    """
+
+def _sample_file(table: Table) -> str:
+    return f"{table.folder}/_sample.json"
+
+
+def _sample_of(table: Table) -> _Sample:
+    """A table that was made elsewhere has only its own schema to go by."""
+    if not table.lake.files.exists(_sample_file(table)):
+        nested = [field for field in table.read().schema if isinstance(field.dataType, StructType)]
+        return _Sample(StructType(nested), [])
+    schema, mixed = json.loads(table.lake.files.read_text(_sample_file(table)))
+    return _Sample(StructType.fromJson(schema), [tuple(place) for place in mixed])
+
+
+def _sampled(landing: Landing, day: date) -> _Sample:
     lines = landing.lines(glob_for_day(STORE_SYNC_FILES, day)).where(is_object(F.col("line")))
-    if lines.isEmpty():
+    spark = lines.sparkSession
+    folder = f"{scratch_folder(spark)}/sample"
+    _records(lines).select("objects").write.text(folder)
+    objects = spark.read.text(folder)
+    if objects.isEmpty():
         raise ValueError(f"the store-sync feed has no records on its sample day, {day}")
-    cut_out = [
-        F.when(is_object(F.col(name)), F.concat(F.lit(f'"{name}":'), name)) for name in _OBJECTS
+    schema = session_with(spark, {"spark.sql.caseSensitive": True}).read.json(folder).schema
+    places = list(string_places(schema))
+    if not places:
+        return _Sample(schema, [])
+    probed = objects.select(once(readings(F.col("value"), schema)["probe"]).alias("probe"))
+    nested = probed.agg(*[F.max(nests_at(F.col("probe"), schema, at)) for at in places]).first()
+    return _Sample(schema, [place for place, nests in zip(places, nested) if nests])
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The plain fields of each line, and its nested ones as the members of one JSON ``objects``.
+
+    They are cut out because, inferred in place, ``details`` would be lost to a single record whose
+    ``responseText`` is a plain string.
+    """
+
+    def read(kind: StructType | str) -> Column:
+        response = StructType().add("responseText", StructType().add("details", kind))
+        plain = text_struct(["env", "requestTime"])
+        schema = plain.add("requestParams", kind).add("responseDetails", response)
+        return once(read_object(F.col("line"), schema))
+
+    # Read as text, a string that holds JSON could not be told from an object.
+    members = [
+        F.when(F.isnotnull(f"shape.{place}"), F.concat(F.lit(f'"{name}":'), f"text.{place}"))
+        for name, place in _OBJECTS.items()
     ]
-    folder = f"{scratch_folder(lines.sparkSession)}/sample"
-    sample = _records(lines, {}).select(F.format_string("{%s}", F.concat_ws(",", *cut_out)))
-    sample.write.text(folder)
-    return lines.sparkSession.read.json(folder).schema
-
-
-def _records(lines: DataFrame, objects: Mapping[str, StructType]) -> DataFrame:
-    """The kept fields of each line. An object without a given type is read as JSON text."""
-    text = StructType().add("details", objects.get("details", "string"))
-    schema = (
-        text_struct(["env", "requestTime"])
-        .add("requestParams", objects.get("requestParams", "string"))
-        .add("responseDetails", StructType().add("responseText", text))
-    )
-    return lines.select("path", once(read_object(F.col("line"), schema)).alias("record")).select(
-        F.col("path").alias("input_file_name"),
-        "record.requestParams",
-        "record.env",
-        "record.requestTime",
-        "record.responseDetails.responseText.details",
+    return (
+        lines.withColumn("text", read("string"))
+        .withColumn("shape", read(StructType()))
+        .select(
+            F.col("path").alias("input_file_name"),
+            "text.env",
+            "text.requestTime",
+            F.format_string("{%s}", F.concat_ws(",", *members)).alias("objects"),
+        )
     )
