@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from coldlake.declared import CUSTOMER_COLUMNS, INTEGRATION_COLUMNS, SHIPMENT_OFFSET_TIMES
 from coldlake.functions.times import offset_clock
 from coldlake.lake import Table
+from coldlake.operators.schemas import SchemaConflict
 from coldlake.operators.text import as_text
 from coldlake.sources.changes import Source
 
@@ -29,7 +30,13 @@ def filled_integrations(integrations: DataFrame) -> DataFrame:
 
 
 def local_time_shipments(shipments: DataFrame) -> DataFrame:
-    """Shipments with their offset times as local wall-clock times, null where unreadable."""
+    """Shipments with their offset times as local wall-clock times, null where unreadable.
+
+    Raises ``SchemaConflict`` unless they arrive as text. An instant has lost its offset.
+    """
+    types = shipments.select(*SHIPMENT_OFFSET_TIMES).dtypes
+    if not_text := [name for name, kind in types if kind not in ("string", "void")]:
+        raise SchemaConflict(f"offset times must be text: {', '.join(not_text)}")
     clocks = {name: offset_clock(F.col(name)) for name in SHIPMENT_OFFSET_TIMES}
     return shipments.withColumns(clocks)
 
