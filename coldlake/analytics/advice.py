@@ -139,7 +139,8 @@ def service_changes(history: DataFrame) -> DataFrame:
 def lane_check(history: DataFrame, transit_times: DataFrame) -> DataFrame:
     """Per service, how the transit days once recommended compare with the carriers' table now."""
     live = transit_times.where("is_deleted IS NOT TRUE")
-    current = greatest_per_key(live, LANE, ["modified_datetime", "id", "time_in_transit"])
+    newest = greatest_per_key(live, LANE, ["modified_datetime", "id", "time_in_transit"])
+    current = newest.withColumn("listed", F.lit(True))
     advised = (
         recommendations(history, *LANE, "carrier_time_in_transit")
         .groupBy(*LANE, read_count(F.col("carrier_time_in_transit")).alias("days"))
@@ -147,8 +148,8 @@ def lane_check(history: DataFrame, transit_times: DataFrame) -> DataFrame:
     )
     then, now = F.col("days"), F.col("time_in_transit")
     classes = {
-        "no_lane": F.isnull("id"),
-        "unknown_days": F.isnotnull("id") & (now.isNull() | then.isNull()),
+        "no_lane": F.isnull("listed"),
+        "unknown_days": F.isnotnull("listed") & (now.isNull() | then.isNull()),
         "now_slower": now > then,
         "now_faster": now < then,
         "same_days": now == then,

@@ -8,6 +8,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from coldlake.functions.times import days_up_to, in_utc
 from coldlake.lake import Lake
 from coldlake.lake.compaction import compact
 from coldlake.lake.storage import storage_report
+from coldlake.operators.text import as_text
 from coldlake.plans.api_logs import load_api_logs
 from coldlake.plans.audits import audit_logs, audit_source
 from coldlake.plans.history import HistorySettings, refresh_history
@@ -23,7 +25,8 @@ from coldlake.plans.live import update_live_tables
 from coldlake.plans.loads import load_tables, planned_loads
 from coldlake.plans.nightly import RunSettings, inventory, run_nightly
 from coldlake.plans.registrations import drop_retired_with_report, register_folders
-from coldlake.plans.reports import REPORTS, publish_reports
+from coldlake.plans.reloads import reload_rewritten
+from coldlake.plans.reports import REPORTS, publish_reports, published_totals
 from coldlake.plans.snapshots import column_rules
 from coldlake.query_index import QUERIES
 from coldlake.runtime import report_frame
@@ -36,7 +39,7 @@ from coldlake.streaming.live_tables import merge_extracts
 from coldlake.streaming.packing import pack_landing
 from coldlake.streaming.store_syncs import SAMPLE_DAY
 
-SHOWN_ROWS = 100
+_ROWS_PER_PAGE = 1000
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -45,8 +48,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("coldlake").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"coldlake {given.command}").getOrCreate()
     result = given.run(spark, given)
-    if result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
+    if result is not None and given.output:
+        result.write.parquet(given.output)
+    elif result is not None:
+        _print_whole(result)
+
+
+def _print_whole(result: DataFrame) -> None:
+    """Print all rows in aligned pages, fetching one partition at a time."""
+    rows = as_text(result).fillna("NULL").toLocalIterator()
+    pages = batched(rows, _ROWS_PER_PAGE)
+    for page in chain([next(pages, ())], pages):
+        lines = [result.columns, *page]
+        widths = [max(map(len, cells)) for cells in zip(*lines)]
+        for cells in lines:
+            print("  ".join(map(str.ljust, cells, widths)).rstrip())
 
 
 def _nightly(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -86,6 +102,12 @@ def _history(spark: SparkSession, given: Namespace) -> DataFrame:
     return inventory(lake)
 
 
+def _reload(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Replace the rows of request files that were overwritten after they had been loaded."""
+    settings = HistorySettings(any_root=given.any_root)
+    return reload_rewritten(_lake(spark, given), _landing(spark, given), given.run_time, settings)
+
+
 def _api_logs(spark: SparkSession, given: Namespace) -> DataFrame:
     """Load the shipment-info, store-sync, session and failure logs."""
     lake, landing = _lake(spark, given), _landing(spark, given)
@@ -115,8 +137,9 @@ def _audit_logs(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _reports(spark: SparkSession, given: Namespace) -> DataFrame:
     """Rebuild the gold tables from bronze and silver."""
-    cutoff = given.cutoff or given.run_time.date().replace(day=1)
-    return publish_reports(_lake(spark, given), cutoff, given.only, given.any_root)
+    lake, cutoff = _lake(spark, given), given.cutoff or given.run_time.date().replace(day=1)
+    counts = publish_reports(lake, cutoff, given.only, given.any_root)
+    return published_totals(lake, given.only or list(REPORTS)) if given.totals else counts
 
 
 def _register(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -142,16 +165,13 @@ def _storage(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _pack(spark: SparkSession, given: Namespace) -> None:
     """Pack newly landed files into a landing table."""
-    pack_landing(LandingFolder(spark, given.folder), LandingTable(spark, given.table))
+    folder = LandingFolder(spark, given.folder, known_as=given.known_as)
+    pack_landing(folder, LandingTable(spark, given.table))
 
 
-def _query(spark: SparkSession, given: Namespace) -> DataFrame | None:
+def _query(spark: SparkSession, given: Namespace) -> DataFrame:
     """Run one job or report on an export, in a scratch lake."""
-    result = QUERIES[given.name](spark, given.export)
-    if not given.output:
-        return result
-    result.write.parquet(given.output)
-    return None
+    return QUERIES[given.name](spark, given.export)
 
 
 def _lake(spark: SparkSession, given: Namespace) -> Lake:
@@ -168,7 +188,7 @@ def _landing(spark: SparkSession, given: Namespace) -> Landing:
     if given.landing_table:
         return LandingTable(spark, given.landing_table)
     days = days_up_to(given.run_time.date(), given.list_days)
-    return LandingFolder(spark, given.landing, listed_days=days)
+    return LandingFolder(spark, given.landing, listed_days=days, known_as=given.known_as)
 
 
 def _history_settings(given: Namespace) -> HistorySettings:
@@ -184,6 +204,7 @@ def _parser() -> ArgumentParser:
     def command(name: str, run: Callable, *option_groups: Callable) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        added.add_argument("--output", help="write the result to this new folder, not the screen")
         for add_options in option_groups:
             add_options(added)
         return added
@@ -193,6 +214,7 @@ def _parser() -> ArgumentParser:
     loads = (_source_options, _look_back_option, _load_options)
     command("nightly", _nightly, *run, *loads, *history)
     command("history", _history, *run, *history)
+    command("reload", _reload, *run, _landing_options, _root_option)
     command("plan", _plan, _database_option, _source_options)
 
     option = command("load", _load, *run, *loads).add_argument
@@ -212,6 +234,7 @@ def _parser() -> ArgumentParser:
 
     option = command("reports", _reports, *run, _root_option).add_argument
     option("--only", nargs="+", choices=REPORTS, metavar="NAME", help="from: %(choices)s")
+    option("--totals", action="store_true", help="show control totals for every column")
     option("--cutoff", type=date.fromisoformat, help="the first day that the models score")
 
     option = command("register", _register, _lake_options).add_argument
@@ -222,14 +245,13 @@ def _parser() -> ArgumentParser:
     command("compact", _compact, _lake_options, _file_size_option).add_argument("table")
     command("storage", _storage, _lake_options)
 
-    option = command("pack", _pack).add_argument
+    option = command("pack", _pack, _alias_option).add_argument
     option("folder", help="the landing root")
     option("table", help="the folder of the landing table")
 
     option = command("query", _query).add_argument
     option("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     option("export", help="a folder of Parquet tables")
-    option("--output", help="write the result to this new folder instead of showing it")
     return parser
 
 
@@ -275,6 +297,11 @@ def _landing_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--list-days", type=int, default=0, help="streams list only the last so many day folders"
     )
+    _alias_option(parser)
+
+
+def _alias_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--known-as", help="what stored paths start with, if not the landing root")
 
 
 def _incremental_option(parser: ArgumentParser) -> None:

@@ -34,6 +34,11 @@ def read_id(text: Column) -> Column:
     return read_as(text, r"-?\d{1,18}", "bigint")
 
 
+def read_whole(text: Column, data_type: str = "bigint") -> Column:
+    """Any whole number that fits the type, also in the spelling ``7.0`` of older loads."""
+    return read_as(F.regexp_replace(text, r"\.0\z", ""), r"-?\d{1,19}", data_type)
+
+
 def read_number(text: Column) -> Column:
     """An optional minus, one to nine digits and an optional fraction as a double."""
     return read_as(text, r"-?\d{1,9}(?:\.\d+)?", "double")

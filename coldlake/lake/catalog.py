@@ -2,7 +2,7 @@
 
 A name is an external table while it stands for all files of one folder, and a view once it stands
 for more or less than that. The views read from external tables in a second database,
-``<database>__folders``. Every change of what a name stands for is a single step.
+``<database>__folders``. What a name stands for changes in single steps.
 """
 
 import atexit
@@ -13,6 +13,7 @@ from hashlib import sha256
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -54,6 +55,9 @@ class Catalog:
         """Whether Spark would delete the table's files along with its registration."""
         return self._details(name).get("type") == "MANAGED"
 
+    def is_partitioned(self, name: str) -> bool:
+        return bool(self._details(name).get("partition_columns"))
+
     def register(self, name: str, folder: str, schema: StructType | None = None) -> bool:
         """Register a folder as an external table if the name is free, and say whether it was.
 
@@ -69,7 +73,12 @@ class Catalog:
         if self.register(name, folder, schema):
             return
         table, details, known = self.qualified(name), self._details(name), self.read(name).schema
-        if not _is_plain_parquet(details) or not same_type(known, schema[: len(known)]):
+        widened = not same_type(known, schema[: len(known)])
+        if widened and self.is_parquet(name):
+            # A Hive metastore lets only a view change its types, so it first becomes one as it is.
+            as_it_is = self.folder_table(name, details["location"], known)
+            self.point_at_query(name, f"SELECT * FROM {as_it_is}")
+        if widened or not _is_plain_parquet(details):
             # ALTER TABLE changes neither the nested fields nor the layout of a Parquet table.
             source = self.folder_table(name, folder, schema)
             self.point_at_query(name, f"SELECT * FROM {source}")
@@ -152,7 +161,12 @@ class Catalog:
         view = metastore.getTable(self._behind_views, draft)
         identifier = metastore.getTable(self.database.lower(), name.lower()).identifier()
         other_fields = map(view.productElement, range(1, view.productArity()))
-        metastore.alterTable(view.copy(identifier, *other_fields))
+        try:
+            metastore.alterTable(view.copy(identifier, *other_fields))
+        except AnalysisException:
+            # Hive will not do so for a partitioned table. After a stop here, opening it mends it.
+            self.unregister(name)
+            self.spark.sql(f"CREATE VIEW {self.qualified(name)} AS {query}")
         self.spark.sql(f"DROP VIEW `{self._behind_views}`.`{draft}`")
 
     def _drop_folder_tables(self, name: str, unless_in: str = "") -> None:

@@ -30,7 +30,8 @@ def compact(table: Table, target_bytes: int | None = None) -> Compaction:
 
     Args:
         table: Any registered table. Readers see its old files or its new ones, never a mix. A
-            managed table keeps its files where they are, but Spark no longer manages them.
+            managed table keeps its files where they are, but Spark no longer manages them; one
+            that is also partitioned is refused.
         target_bytes: The file size to aim for, by default ``TARGET_BYTES``.
     """
     target_bytes = target_bytes or TARGET_BYTES

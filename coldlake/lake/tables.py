@@ -187,6 +187,8 @@ class Table:
         """
         if self.versions() or not self.exists():
             return
+        if self._catalog.is_partitioned(self.name):
+            self._catalog.require_external(self.name)
         rows, origin = self.read(), self._catalog.location(self.name)
         staged = self._staging_folder()
         if self._catalog.is_parquet(self.name) and _reads_all_of(rows, origin):

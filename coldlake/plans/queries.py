@@ -8,10 +8,11 @@ from coldlake.declared import HISTORY_BRONZE, HISTORY_SILVER, RECOMMENDATION_FIE
 from coldlake.lake import Lake, Part
 from coldlake.lake.compaction import compact
 from coldlake.operators.recommendations import flatten
-from coldlake.plans.api_logs import load_api_logs
 from coldlake.plans.history import HistorySettings, rebuild_silver, refresh_history
 from coldlake.plans.loads import load_tables, planned_loads
 from coldlake.plans.nightly import RunSettings, run_nightly
+from coldlake.plans.reloads import reload_report, reload_rewritten
+from coldlake.plans.reports import BUSINESS_REPORTS, publish_reports, published_totals
 from coldlake.plans.snapshots import (
     COLUMN_RULES,
     ColumnRules,
@@ -34,6 +35,17 @@ def lakehouse_full_run(
     return run_nightly(lake, export, export.landing(), RunSettings(run_time))
 
 
+def nightly_reports(
+    spark: SparkSession, data_dir: str, run_time: datetime = EXPORT_TIME
+) -> DataFrame:
+    """Publish the business reports after a nightly run, and total each of their columns."""
+    export = Export(spark, data_dir)
+    lake, names = export.lake(*UPSERTED_TABLES, HISTORY_BRONZE), list(BUSINESS_REPORTS)
+    run_nightly(lake, export, export.landing(), RunSettings(run_time))
+    publish_reports(lake, run_time.date(), names)
+    return published_totals(lake, names)
+
+
 def plan_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loads that a run would do, without reading any table."""
     return planned_loads(Export(spark, data_dir))
@@ -132,10 +144,13 @@ def silver_catch_up(
     return _balance(lake, refresh_history(lake, export.landing(), run_time, incremental))
 
 
-def api_logs_run(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
-    """Load all four API log feeds from their first day on, and count what each table gained."""
+def rewritten_requests_reload(
+    spark: SparkSession, data_dir: str, run_time: datetime = EXPORT_TIME
+) -> DataFrame:
+    """Replace the rows of request files that changed after loading, and count each file's rows."""
     export = Export(spark, data_dir)
-    return load_api_logs(export.lake(), export.landing(), run_date, backfill=True)
+    lake = export.lake(HISTORY_BRONZE)
+    return reload_report(lake, reload_rewritten(lake, export.landing(), run_time))
 
 
 def _balance(lake: Lake, appended: list[Part]) -> DataFrame:

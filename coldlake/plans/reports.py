@@ -5,38 +5,54 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from coldlake.analytics import advice, models, shipments
 from coldlake.declared import HISTORY_BRONZE, HISTORY_SILVER
-from coldlake.functions.text import read_amount, read_count, read_flag, read_id
+from coldlake.functions.json import text_struct
+from coldlake.functions.text import read_amount, read_flag, read_whole
 from coldlake.functions.times import read_clock, read_date
 from coldlake.lake import Lake
 from coldlake.lake.publishing import publish
 from coldlake.operators.recommendations import parsed_requests
+from coldlake.operators.schemas import no_rows
 from coldlake.operators.text import Readers, with_types
+from coldlake.operators.unions import labelled_union
 from coldlake.quality import history
+from coldlake.quality.totals import control_totals
 
-# How the columns that the reports compute with are read back from all-text bronze.
+_read_int = partial(read_whole, data_type="int")
+
+
+def _as_written(text: Column) -> Column:
+    return text
+
+
+# The columns that the reports take from all-text bronze, and how each is read back.
+CUSTOMER_READERS: Readers = {"id": read_whole, "name": _as_written}
 SHIPMENT_READERS: Readers = {
-    "id": read_id,
-    "order_id": read_id,
-    "warehouse_id": read_id,
-    "carrier_code_id": read_id,
-    "carrier_service_code_id": read_id,
-    "line_haul_id": read_id,
+    "id": read_whole,
+    "order_id": read_whole,
+    "warehouse_id": read_whole,
+    "carrier_code_id": read_whole,
+    "carrier_service_code_id": read_whole,
+    "line_haul_id": read_whole,
     "estimated_ship_date": read_date,
     "estimated_delivery_date": read_date,
-    "estimated_tnt": read_count,
-    "observed_tnt": read_count,
+    "estimated_tnt": _read_int,
+    "observed_tnt": _read_int,
     "weight": read_amount,
     "weather_impact": read_amount,
     "is_deleted": read_flag,
     "created_dttm": read_clock,
+    "shipped_dttm": _as_written,
+    "delivered_dttm": _as_written,
+    "tracking_scan_history": _as_written,
 }
 TRANSIT_TIME_READERS: Readers = {
-    "id": read_id,
-    "time_in_transit": read_count,
+    "id": read_whole,
+    **dict.fromkeys(advice.LANE, _as_written),
+    "time_in_transit": _read_int,
     "is_deleted": read_flag,
     "modified_datetime": read_clock,
 }
@@ -64,7 +80,7 @@ class Inputs:
 
     @property
     def customers(self) -> DataFrame:
-        return self.lake.table("customers").read()
+        return self._typed("customers", CUSTOMER_READERS)
 
     @property
     def shipments(self) -> DataFrame:
@@ -75,27 +91,39 @@ class Inputs:
         return self._typed("carrier_ziptable", TRANSIT_TIME_READERS)
 
     def _typed(self, name: str, readers: Readers) -> DataFrame:
-        return with_types(self.lake.table(name).read(), readers)
+        """A table whose source was empty was never stored, and counts as empty."""
+        table = self.lake.table(name)
+        rows = table.read() if table.exists() else no_rows(table.spark, text_struct(readers))
+        return with_types(rows.select(*readers), readers)
+
 
+Reports = Mapping[str, Callable[[Inputs], DataFrame]]
 
-REPORTS: Mapping[str, Callable[[Inputs], DataFrame]] = {
+# The reports for analysts, whose rows are exact.
+BUSINESS_REPORTS: Reports = {
     "recommendations_typed": lambda of: advice.typed(of.options),
-    "product_demand": lambda of: advice.product_demand(of.options),
+    "recommendation_product_demand": lambda of: advice.product_demand(of.options),
     "customer_daily_usage": lambda of: advice.daily_usage(of.requests, of.customers),
     "carrier_service_mix": lambda of: advice.service_mix(of.options),
-    "service_changes": lambda of: advice.service_changes(of.options),
-    "lane_check": lambda of: advice.lane_check(of.options, of.transit_times),
+    "recommendation_changes": lambda of: advice.service_changes(of.options),
+    "unanswered_orders": lambda of: history.unanswered_orders(of.bronze),
+    "recommendation_lane_check": lambda of: advice.lane_check(of.options, of.transit_times),
     "refrigerant_by_temperature": lambda of: advice.refrigerant_by_temperature(of.options),
+    "shipment_recommendation_outcome": (
+        lambda of: shipments.recommendation_outcome(of.shipments, of.options)
+    ),
+    "shipment_delivery_performance": lambda of: shipments.delivery_performance(of.shipments),
+    "shipment_scan_events": lambda of: shipments.scan_events(of.shipments),
+}
+
+REPORTS: Reports = {
+    **BUSINESS_REPORTS,
     "hot_destinations": lambda of: advice.hot_destinations(of.options),
-    "shipment_outcomes": lambda of: shipments.recommendation_outcome(of.shipments, of.options),
-    "delivery_performance": lambda of: shipments.delivery_performance(of.shipments),
-    "shipment_scans": lambda of: shipments.scan_events(of.shipments),
     "predicted_transit_days": lambda of: models.predict_transit_days(of.shipments, of.cutoff),
     "late_delivery_risk": lambda of: models.predict_late_delivery(of.shipments, of.cutoff),
     "ingest_run_ledger": lambda of: history.run_ledger(of.requests),
     "ingest_lag": lambda of: history.ingest_lag(of.requests),
     "repeated_requests": lambda of: history.repeated_requests(of.bronze),
-    "unanswered_orders": lambda of: history.unanswered_orders(of.bronze),
     "field_profile": lambda of: history.field_profile(of.options),
 }
 
@@ -116,3 +144,9 @@ def publish_reports(
         raise ValueError(f"no such report: {', '.join(unknown)}")
     inputs = Inputs(lake, cutoff, any_root)
     return publish(lake, {name: partial(REPORTS[name], inputs) for name in names})
+
+
+def published_totals(lake: Lake, names: Sequence[str]) -> DataFrame:
+    """The ``control_totals`` of stored gold tables, each under its name as ``report``."""
+    totals = {name: control_totals(lake.catalog.read(name)) for name in names}
+    return labelled_union(totals, "report")

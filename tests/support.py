@@ -195,8 +195,12 @@ def run_sql(data_dir, sql):
 
 def assert_matches_sql(spark, query, data_dir):
     """A query gives the columns, types and rows of its plain SQL."""
-    result = query(spark, data_dir)
-    columns, stated = run_sql(data_dir, sql_for(query))
+    assert_rows_match_sql(query(spark, data_dir), sql_for(query), data_dir)
+
+
+def assert_rows_match_sql(result, sql, data_dir):
+    """A DataFrame has the columns, types and rows of a statement over an export."""
+    columns, stated = run_sql(data_dir, sql)
     types = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
     assert types == columns
 

@@ -77,7 +77,9 @@ def test_members_keep_their_spelling(spark):
 
 def test_members_keep_their_spelling_at_any_depth(spark):
     nests = ["[ " * depth + '"],"' + "]" * depth for depth in (32, 33, 200, 5000)]
-    texts = [f' {{"a\\"" : {nest} , "b": [1.50], "c": "x:\\n", "d": null, "e":1.10}} ' for nest in nests]
+    texts = [
+        f' {{"a\\"" : {nest} , "b": [1.50], "c": "x:\\n", "d": null, "e":1.10}} ' for nest in nests
+    ]
     assert evaluate(spark, lambda text: members(text)["value"], texts) == [
         [nest, "[1.50]", "x:\n", None, "1.10"] for nest in nests
     ]

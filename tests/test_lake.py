@@ -235,7 +235,9 @@ def test_the_default_target_does_not_depend_on_the_table(spark, lake):
 def test_appends_and_compactions_of_any_size_can_take_turns(spark, lake):
     table, expected = lake.table("things"), digests(spark, 20_000, files=1)
     table.overwrite(expected)
-    for rows, target, files_after in [(6, 20_000, 2), (900, 20_000, 5), (9, 200_000, 2), (3, 8000, 3)]:
+    for rows, target, files_after in [
+        (6, 20_000, 2), (900, 20_000, 5), (9, 200_000, 2), (3, 8000, 3)
+    ]:
         table.append(digests(spark, rows, files=3), f"batch-{rows}")
         assert compact(table, target).files_after == files_after
         table.append(digests(spark, rows, files=3), f"batch-{rows}")

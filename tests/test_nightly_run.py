@@ -7,17 +7,20 @@ from coldlake.analytics import queries as analytics
 from coldlake.declared import HISTORY_BRONZE, HISTORY_SILVER, UPSERTED_TABLES
 from coldlake.files import Files
 from coldlake.operators.recommendations import to_silver
+from coldlake.operators.text import as_text
 from coldlake.plain_sql import sql_for
 from coldlake.plans.nightly import RunSettings, run_nightly
-from coldlake.plans.queries import lakehouse_full_run
-from coldlake.plans.reports import REPORTS, publish_reports
+from coldlake.plans.queries import lakehouse_full_run, nightly_reports
+from coldlake.plans.reports import BUSINESS_REPORTS, REPORTS, publish_reports
 from coldlake.quality import queries as quality
+from coldlake.query_index import QUERIES
 from coldlake.sources.export import EXPORT_TIME, Export
 from coldlake.streaming.queries import upsert_orders_stream
 from tests.support import (
     FolderZone,
     Stopped,
     assert_rows,
+    assert_rows_match_sql,
     assert_same_rows,
     frame,
     request_path,
@@ -50,7 +53,9 @@ def test_a_second_run_changes_nothing(finished, export):
     assert_rows(run(finished, export), *expected)
 
 
-@pytest.mark.parametrize("published", [2, 7, 8, 9], ids=["loads", "move", "bronze", "silver"])
+@pytest.mark.parametrize(
+    "published", [2, 8, 9, 10, 11], ids="loads origin paths bronze silver".split()
+)
 def test_a_stopped_run_is_just_started_again(finished, export, monkeypatch, published):
     lake = export.lake(*UPSERTED_TABLES, HISTORY_BRONZE)
     stop_after(monkeypatch, "publish", Files, published)
@@ -67,23 +72,30 @@ def test_reports_from_the_lake_equal_those_from_the_source(spark, export):
     run_nightly(lake, export, export.landing(), RunSettings(EXPORT_TIME))
     lake.table(HISTORY_BRONZE).overwrite(export.table("bronze_requests"))
     lake.table(HISTORY_SILVER).overwrite(to_silver(export.table("bronze_requests")))
+    # The upsert leaves out the lane with id 0.
+    lake.table("carrier_ziptable").overwrite(as_text(export.table("src_carrier_ziptable")))
 
     published = dict(rows_of(publish_reports(lake, analytics.MODEL_CUTOFF)))
     assert list(published) == list(REPORTS)
-    same_as = {
-        "customer_daily_usage": analytics.customer_daily_usage,
-        "product_demand": analytics.recommendation_product_demand,
-        "shipment_outcomes": analytics.shipment_recommendation_outcome,
-        "shipment_scans": analytics.shipment_scan_events,
-    }
-    for name, query in same_as.items():
-        assert_same_rows(lake.catalog.read(name), query(spark, export.folder))
+    for name in BUSINESS_REPORTS:
+        assert_rows_match_sql(lake.catalog.read(name), sql_for(QUERIES[name]), export.folder)
     scored = analytics.late_delivery_model(spark, export.folder)
     assert published["late_delivery_risk"] == scored.count()
     with pytest.raises(ValueError, match="no such report: weather"):
         publish_reports(lake, analytics.MODEL_CUTOFF, ["weather"])
 
 
+def test_the_control_totals_cover_the_requests_of_that_night(spark, finished, export):
+    totals = {row[:2]: row[2:] for row in rows_of(nightly_reports(spark, export.folder))}
+    assert {report for report, _ in totals} == set(BUSINESS_REPORTS)
+    bronze, silver = (
+        finished.catalog.read(name).count() for name in (HISTORY_BRONZE, HISTORY_SILVER)
+    )
+    assert totals["customer_daily_usage", "requests"][1:] == (0, bronze)
+    assert totals["recommendation_lane_check", "recommendations"][1:] == (0, silver)
+    assert totals["recommendations_typed", "request_id"][:2] == (silver, 0)
+
+
 def test_audits_of_the_lake_find_what_the_checks_of_the_export_do(spark, finished, export):
     lake = export.lake(HISTORY_BRONZE)
     for name in UPSERTED_TABLES:
@@ -158,6 +170,12 @@ def test_the_command_line_writes_a_querys_result(spark, export, tmp_path):
     assert spark.read.parquet(str(tmp_path / "marks")).count() == 4
 
 
+def test_the_command_line_prints_a_result_whole(export, capsys):
+    cli.main(["query", "recommendations_typed", export.folder])
+    _, rows = run_sql(export.folder, sql_for(analytics.recommendations_typed))
+    assert len(capsys.readouterr().out.splitlines()) == 1 + len(rows) > 400
+
+
 def test_the_command_line_asks_for_a_source(capsys):
     with suppress(SystemExit):
         cli.main(["load", "--lake", "anywhere"])

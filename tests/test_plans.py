@@ -17,7 +17,9 @@ def small_window(spark):
     """A source and its bronze copy, both too large to broadcast, and a window of ten rows."""
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": 50_000})
     modified = "if(id <= 10, DATE '2022-09-30', DATE '2020-01-01') AS modified_datetime"
-    source = materialize(session.range(100_000).selectExpr("id", "md5(string(id)) AS notes", modified))
+    source = materialize(
+        session.range(100_000).selectExpr("id", "md5(string(id)) AS notes", modified)
+    )
     bronze = source.selectExpr("string(id)", "upper(notes) AS notes", "string(modified_datetime)")
     return source, materialize(bronze), ChangeWindow(date(2022, 9, 30))
 
@@ -28,7 +30,9 @@ def final_plan(result):
 
 
 def test_no_payload_is_a_sort_or_shuffle_key_of_the_distinct_requests(large_cluster, small_export):
-    plan = final_plan(history.first_loads(Export(large_cluster, small_export).table("bronze_requests")))
+    plan = final_plan(
+        history.first_loads(Export(large_cluster, small_export).table("bronze_requests"))
+    )
     keys = re.findall(r"(?:hashpartitioning\(|Sort \[).*", plan)
     assert keys and not [key for key in keys if "orders" in key]
 
@@ -40,6 +44,8 @@ def test_the_change_feed_leaves_bronze_where_it_is(small_window):
 
 
 def test_the_merge_outcome_digests_bronze_only_after_the_join(small_window):
-    above, join, below = final_plan(upserts.merge_outcome(*small_window)).partition("BroadcastHashJoin")
+    above, join, below = final_plan(
+        upserts.merge_outcome(*small_window)
+    ).partition("BroadcastHashJoin")
     assert join and "sha2" in above
     assert "sha2" not in below and "hashpartitioning" not in below
