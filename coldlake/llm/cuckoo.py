@@ -3,7 +3,7 @@
 It never misses a key that it holds, and claims about one in ten thousand that it does not.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 
@@ -25,7 +25,7 @@ class CuckooFilter:
         if buckets < 1 or buckets & (buckets - 1):
             raise ValueError("the number of buckets must be a power of two")
         stored = stored or bytes(2 * _SLOTS * buckets)
-        self._table = np.frombuffer(stored, "<u2", _SLOTS * buckets).reshape(-1, _SLOTS).copy()
+        self._table = np.frombuffer(stored, "<u2", _SLOTS * buckets).reshape(-1, _SLOTS)
         self._stash = np.frombuffer(stored[self._table.nbytes :], "<i8").tolist()
         self._mask = buckets - 1
 
@@ -48,7 +48,7 @@ class CuckooFilter:
 
     def insert(self, keys: Sequence[bytes]) -> None:
         """Add keys that the filter does not hold."""
-        random = np.random.default_rng(0)
+        self._table, random = self._table.copy(), np.random.default_rng(0)
         for bucket, mark in zip(*(part.tolist() for part in self._places(keys))):
             if self._swap(bucket, 0, mark):
                 continue
@@ -63,6 +63,7 @@ class CuckooFilter:
 
     def delete(self, keys: Sequence[bytes]) -> None:
         """Forget keys that were inserted. Any other key might take a stranger's fingerprint."""
+        self._table = self._table.copy()
         for bucket, mark in zip(*(part.tolist() for part in self._places(keys))):
             homes = bucket, self._other(bucket, mark)
             if not any(self._swap(home, mark, 0) for home in homes):
@@ -84,6 +85,16 @@ class CuckooFilter:
         return old in marks
 
 
-def shard_numbers(keys: Sequence[bytes], shards: int) -> np.ndarray:
-    """The shard of each key: its first four bytes as a big-endian number, modulo the shards."""
-    return np.frombuffer(b"".join(keys), _KEY)["shard"].astype(np.int64) % shards
+def in_sharded_filters(
+    keys: Sequence[bytes], buckets: int, shards: int, stored: Mapping[int, bytes]
+) -> np.ndarray:
+    """For each key, whether the stored filter of its shard may hold it.
+
+    A key's shard is its first four bytes as a big-endian number, modulo the number of shards.
+    """
+    homes = np.frombuffer(b"".join(keys), _KEY)["shard"].astype(np.int64) % shards
+    found = np.zeros(len(keys), bool)
+    for shard, content in stored.items():
+        own = np.flatnonzero(homes == shard).tolist()
+        found[own] = CuckooFilter(buckets, content).contains([keys[place] for place in own])
+    return found

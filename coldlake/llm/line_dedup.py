@@ -11,20 +11,20 @@ Blank lines have no key and always stay.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from hashlib import blake2b
-from itertools import batched, compress, groupby
+from itertools import batched, chain, compress, groupby
 from operator import itemgetter
 
-import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldlake.llm.batches import map_stream, map_values
-from coldlake.llm.cuckoo import KEY_BYTES, CuckooFilter, shard_numbers
+from coldlake.llm.batches import map_blocks, map_stream, map_values
+from coldlake.llm.cuckoo import KEY_BYTES, CuckooFilter, in_sharded_filters
 from coldlake.llm.rows import packed, unpacked
 from coldlake.llm.text import utf8
 from coldlake.operators.joins import lookup_join
@@ -37,6 +37,7 @@ _TABLES = {
 }
 _SETTINGS = ("min_docs", "buckets", "shards")
 _TAGGED_KEYS = "tag long, key binary"
+_RESULT = "n_lines long, n_dropped long, kept_text string"
 _KEYS_AT_ONCE = 65_536
 
 
@@ -97,27 +98,41 @@ class LineIndex:
     def dedup(self, docs: DataFrame, broadcast_bytes: int = 32 * 1024 * 1024) -> DataFrame:
         """Add ``n_lines``, ``n_dropped`` and ``kept_text``: the ``text`` without its common lines.
 
-        Filters of up to ``broadcast_bytes`` in all go to the tasks that read the texts, so that the
-        keys of rare lines are never shuffled. Beyond that the keys go to the filters.
+        If the filters and the few keys that they mistake for common take no more than
+        ``broadcast_bytes``, they go to the tasks that read the texts, and no text is shuffled.
+        Otherwise the keys go to the filters, and the verdicts are joined back to the texts.
 
         A null or empty text is one empty line, and texts of any length are read whole. Every row
         is cleaned and returned, also a repeated one or one without a ``doc_id``, whether or not it
         was inserted. The added columns replace any of the same name.
         """
+        room = broadcast_bytes - (self.filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0)
+        if room > 0:
+            context = docs.sparkSession.sparkContext
+            stored = {shard: bytes(content) for shard, content in self.filters.collect()}
+            filters = context.broadcast((self.buckets, self.shards, stored))
+            text, common = utf8("text"), self._common(self.counts)
+            suspects = map_stream(docs.select(text), partial(_sift_texts, filters), "key binary")
+            mistaken = materialize(suspects.distinct().join(common, "key", "left_anti"))
+            if mistaken.count() * KEY_BYTES <= room:
+                spared = context.broadcast({bytes(key) for (key,) in mistaken.collect()})
+                return map_blocks(docs, [text], partial(_cut_block, filters, spared), _RESULT)
+        return self._dedup_by_joins(docs)
+
+    def _dedup_by_joins(self, docs: DataFrame) -> DataFrame:
         # Rows that share a tag by chance only get each other's common keys, which changes nothing.
         tag = F.xxhash64("doc_id", "text").alias("tag")
 
         def confirmed() -> DataFrame:
-            suspects = materialize(self._suspects(docs.select(tag, utf8("text")), broadcast_bytes))
+            suspects = materialize(self._probed_in_shards(docs.select(tag, utf8("text"))))
             common = materialize(self._common(self.counts))
             found = lookup_join(suspects, common, ["key"], "inner")
             return found.groupBy("tag").agg(F.collect_set("key").alias("keys"))
 
         common_keys = materialize_result(docs.sparkSession, confirmed)
         marked = packed(docs, tag).join(common_keys, "tag", "left")
-        columns = "n_lines long, n_dropped long, kept binary"
-        cut = map_values(marked, [utf8("row.text"), F.col("keys")], _without_keys, columns)
-        return unpacked(cut, "n_lines", "n_dropped", kept_text=F.col("kept").cast("string"))
+        cut = map_values(marked, [utf8("row.text"), F.col("keys")], _cut_text, _RESULT)
+        return unpacked(cut, "n_lines", "n_dropped", "kept_text")
 
     def _changed(self, leaving: DataFrame, added: DataFrame) -> "LineIndex":
         ids = leaving.select(F.col("doc_id").cast("long")).distinct()
@@ -157,14 +172,8 @@ class LineIndex:
         updated = map_stream(steps, partial(_update_shards, self.buckets), _TABLES["filters"])
         return replace(self, filters=materialize(updated))
 
-    def _suspects(self, texts: DataFrame, broadcast_bytes: int) -> DataFrame:
+    def _probed_in_shards(self, texts: DataFrame) -> DataFrame:
         """The tags and keys of the lines that the filters take to be common."""
-        size = self.filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0
-        if size <= broadcast_bytes:
-            stored = {shard: bytes(content) for shard, content in self.filters.collect()}
-            shared = texts.sparkSession.sparkContext.broadcast((self.shards, stored))
-            return map_stream(texts, partial(_sift_texts, self.buckets, shared), _TAGGED_KEYS)
-
         # A shard with a very common key gets a copy of its filter per task's share of the lines.
         load = materialize(self.counts.groupBy(self._shard()).agg(F.sum("n_docs").alias("lines")))
         share = (load.agg(F.sum("lines")).first()[0] or 1) / shuffle_partitions(texts.sparkSession)
@@ -208,10 +217,26 @@ def _keys_of(texts: Iterator[tuple[int, bytes]]) -> Iterator[tuple[int, bytes]]:
         yield from ((owner, key) for key in dict.fromkeys(map(_key, text.split(b"\n"))) if key)
 
 
-def _without_keys(text: bytes, keys: list[bytes] | None) -> tuple[int, int, bytes]:
+def _outcome(lines: list[bytes], kept: list[bytes]) -> tuple[int, int, str]:
+    return len(lines), len(lines) - len(kept), b"\n".join(kept).decode(errors="replace")
+
+
+def _cut_text(text: bytes, keys: list[bytes] | None) -> tuple[int, int, str]:
     lines, common = text.split(b"\n"), set(keys or ())
-    kept = [line for line in lines if _key(line) not in common] if common else lines
-    return len(lines), len(lines) - len(kept), b"\n".join(kept)
+    return _outcome(lines, [line for line in lines if not common or _key(line) not in common])
+
+
+def _cut_block(filters: Broadcast, spared: Broadcast, texts: pa.Array) -> list[pa.Array]:
+    split = [text.split(b"\n") for text in texts.to_pylist()]
+    keys = {line: _key(line) for line in set(chain.from_iterable(split))}
+    common = set(_suspects(filters, keys.values())) - spared.value
+    cut = (_outcome(lines, [line for line in lines if keys[line] not in common]) for lines in split)
+    return [pa.array(values) for values in zip(*cut)]
+
+
+def _suspects(filters: Broadcast, keys: Iterable[bytes | None]) -> Iterator[bytes]:
+    distinct = list(set(keys) - {None})
+    return compress(distinct, in_sharded_filters(distinct, *filters.value))
 
 
 def _update_shards(buckets: int, steps: Iterator[tuple]) -> Iterator[tuple[int, bytes]]:
@@ -226,14 +251,10 @@ def _update_shards(buckets: int, steps: Iterator[tuple]) -> Iterator[tuple[int,
         yield shard, cuckoo.to_bytes()
 
 
-def _sift_texts(buckets: int, shared: Broadcast, texts: Iterator[tuple]) -> Iterator[tuple]:
-    shards, stored = shared.value
-    filters = {shard: CuckooFilter(buckets, content) for shard, content in stored.items()}
-    for lines in batched(_keys_of(texts), _KEYS_AT_ONCE):
-        homes = shard_numbers([key for _, key in lines], shards)
-        for shard, cuckoo in filters.items():
-            own = [lines[place] for place in np.flatnonzero(homes == shard)]
-            yield from compress(own, cuckoo.contains([key for _, key in own]))
+def _sift_texts(filters: Broadcast, texts: Iterator[tuple]) -> Iterator[tuple]:
+    lines = chain.from_iterable(text.split(b"\n") for (text,) in texts)
+    for keys in batched(map(_key, lines), _KEYS_AT_ONCE):
+        yield from zip(_suspects(filters, keys))
 
 
 def _sift_shards(buckets: int, steps: Iterator[tuple]) -> Iterator[tuple]:
