@@ -20,7 +20,8 @@ from coldlake.llm.text import ascii_lower, or_empty
 from coldlake.operators.joins import join_on
 from coldlake.runtime import materialize, materialize_result
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java tests listed characters against one table, but ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = rf"[^{_SEPARATORS}]+"
 
 BROADCAST_BYTES = 64 * 1024 * 1024
