@@ -24,7 +24,7 @@ from coldlake.llm.odd_sketch import Sketcher, bitmaps, distances
 from coldlake.llm.rows import packed, unpacked
 from coldlake.llm.text import utf8
 from coldlake.operators.joins import lookup_join
-from coldlake.runtime import materialize, materialize_result
+from coldlake.runtime import fits_broadcast, materialize, materialize_result
 
 _SIGNED = "id long, n_shingles long, digest binary, bands array<long>, sketch binary"
 
@@ -89,9 +89,12 @@ def _components(
     )
     relatives = families.selectExpr("component AS group", "explode(array(node, component)) AS id")
     weights = signed.selectExpr("id", f"greatest(n_shingles, {_SHINGLES_PER_SEAT}) AS weight")
+    members = materialize(relatives.distinct().join(weights, "id").distinct())
+    # While their ids can be broadcast, only the members' texts are shuffled, and not all.
+    ids = materialize(members.select("id").sortWithinPartitions("id"))
     confirmed = link_within_groups(
-        materialize(relatives.distinct().join(weights, "id").distinct()),
-        texts,
+        members,
+        materialize(texts.join(ids, "id", "left_semi")) if fits_broadcast(ids) else texts,
         partial(_by_shingles, sketcher.min_percent, sketcher.shingle_words),
         chunk_docs * _SHINGLES_PER_SEAT,
     )
