@@ -9,17 +9,19 @@ text is under the loss mask in exactly one window. All of it runs in the JVM.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coldlake.functions.evaluation import once
 from coldlake.llm.chat_template import CLOSE, MARKER_TOKENS, escaped, heading
 from coldlake.llm.text import or_empty
 from coldlake.operators.joins import lookup_join
+from coldlake.operators.skew import crowded_keys
 from coldlake.operators.timeline import Timeline, sum_before
 from coldlake.runtime import materialize
 
 _AFTER_ALL_TURNS = 2**63 - 1
+_CARRIED = ("conv_id", "role", "text", "tokens")
 
 
 def estimated_tokens(text: Column) -> Column:
@@ -55,29 +57,7 @@ def chat_windows(
     """
     if budget < 1 or history < 0:
         raise ValueError("the budget must be positive and the history must not be negative")
-    placed = materialize(_placed(turns, count_tokens))
-    opens = (F.col("position") == 0) & (F.col("role") == "system")
-    systems = placed.where(opens)
-    reserved = materialize(systems.select("conv_id", F.col("tokens").alias("reserved")))
-
-    # From here on, ``start`` counts from the end of the system turn, which itself lies before 0.
-    room = F.greatest(budget - F.zeroifnull("reserved"), F.lit(1))
-    reach = F.least(F.lit(history), F.floor(room / 2))
-    measured = lookup_join(placed, reserved, ["conv_id"], "left", nulls_match=True).withColumns(
-        {"start": F.col("position") - F.zeroifnull("reserved"), "room": room, "reach": reach}
-    )
-    spans = _spans(_cells(measured))
-    opening = systems.select("conv_id", _entry(-F.col("tokens")).alias("system"))
-    whole = lookup_join(spans, opening, ["conv_id"], "left", nulls_match=True)
-    repeats_system = F.isnotnull("system") & (F.col("position") > 0)
-    past = F.col("past")
-    context = F.when(repeats_system, F.array_prepend(past, F.col("system"))).otherwise(past)
-    return _rendered(whole.withColumn("context", once(context)), budget)
-
-
-def _placed(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Each turn with its ``tokens``, and with ``position``: those of all turns before it."""
-    text, tokens = or_empty("text"), F.col("tokens")
+    text = or_empty("text")
     counted = turns.select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS)).alias("turn"),
@@ -86,21 +66,62 @@ def _placed(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataF
         # The role is one token more.
         (F.greatest(count_tokens(text).cast("long"), F.lit(0)) + MARKER_TOKENS + 1).alias("tokens"),
     )
-    numbers = materialize(counted.groupBy("conv_id", "turn").agg(F.sum(tokens).alias("tokens")))
+    crowded = crowded_keys(counted, ["conv_id"])
+    if crowded is None:
+        placed = _placed(counted)
+    else:
+        placed = _placed(counted.where(~crowded)).union(_placed_in_slices(counted.where(crowded)))
+
+    # From here on, ``start`` counts from the end of the system turn, which itself lies before 0.
+    shift = F.zeroifnull("system.start")
+    room = F.greatest(budget + shift, F.lit(1))
+    reach = F.least(F.lit(history), F.floor(room / 2))
+    measures = {"start": F.col("position") + shift, "room": room, "reach": reach}
+    spans, past = _spans(_cells(placed.withColumns(measures))), F.col("past")
+    repeats_system = F.isnotnull("system") & (F.col("position") > 0)
+    context = F.when(repeats_system, F.array_prepend(past, F.col("system"))).otherwise(past)
+    return _rendered(spans.withColumn("context", once(context)), budget)
+
+
+def _placed(counted: DataFrame) -> DataFrame:
+    """Add ``position``, the tokens of all earlier turns, and the conversation's ``system`` turn.
+
+    This is the only shuffle of these texts, since all later steps group within a conversation.
+    """
+    so_far = _up_to_each_row(["conv_id"], ["turn", "role", "text"])
+    return counted.select(
+        *_CARRIED,
+        (F.sum("tokens").over(so_far) - F.col("tokens")).alias("position"),
+        F.first(_if_system()).over(so_far).alias("system"),
+    )
+
+
+def _placed_in_slices(counted: DataFrame) -> DataFrame:
+    """Like ``_placed``, for the few conversations with more than a task's share of the rows."""
+    key, tokens = ["conv_id", "turn"], F.col("tokens")
+    numbers = materialize(counted.groupBy(*key).agg(F.sum(tokens).alias("tokens")))
     timeline = Timeline.of(numbers, ["conv_id"], "turn")
     before = materialize(timeline.with_columns(numbers, before=sum_before(tokens)).drop("tokens"))
-    tied = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
-    among_tied = F.sum(tokens).over(tied.rowsBetween(Window.unboundedPreceding, 0)) - tokens
-    return lookup_join(counted, before, ["conv_id", "turn"], "inner", nulls_match=True).select(
-        "conv_id", "role", "text", "tokens", (F.col("before") + among_tied).alias("position")
-    )
+    among_tied = F.sum(tokens).over(_up_to_each_row(key, ["role", "text"])) - tokens
+    joined = lookup_join(counted, before, key, "inner", nulls_match=True)
+    placed = materialize(joined.select(*_CARRIED, (F.col("before") + among_tied).alias("position")))
+    openings = placed.where("position = 0").select("conv_id", _if_system().alias("system"))
+    return lookup_join(placed, materialize(openings), ["conv_id"], "inner", nulls_match=True)
+
+
+def _up_to_each_row(keys: list[str], order: list[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _entry(start: Column) -> Column:
+def _if_system() -> Column:
+    return F.when(F.col("role") == "system", _entry(-F.col("tokens"), F.expr("0L")))
+
+
+def _entry(start: Column, position: Column) -> Column:
     return F.struct(
         start.alias("start"),
         (start + F.col("tokens")).alias("end"),
-        "position",
+        position.alias("position"),
         heading(F.col("role")).alias("heading"),
         escaped(F.col("text")).alias("body"),
         (F.col("role") == "assistant").alias("is_target"),
@@ -114,11 +135,12 @@ def _cells(measured: DataFrame) -> DataFrame:
     """
     own = F.expr("greatest(start, 0) div (room - reach)")
     last = F.expr("if(start < 0, 0, (start + reach) div (room - reach))")
+    in_order = F.sort_array(F.collect_list("entry"))
     return (
-        measured.select("*", _entry(F.col("start")).alias("entry"))
+        measured.select("*", _entry(F.col("start"), F.col("position")).alias("entry"))
         .withColumn("cell", F.explode(F.sequence(own, last)))
         .groupBy("conv_id", "cell", "room", "reach")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .agg(in_order.alias("entries"), F.first("system").alias("system"))
         .withColumn("origin", F.expr("cell * (room - reach)"))
     )
 
@@ -140,7 +162,7 @@ def _spans(cells: DataFrame) -> DataFrame:
     earliest = F.greatest(first["start"] - F.col("reach"), last["end"] - room, F.lit(0))
     past = F.filter("entries", lambda turn: turn["start"].between(earliest, first["start"] - 1))
     return cells.withColumn("new", F.explode(F.filter(parts, lambda new: F.size(new) > 0))).select(
-        "conv_id", first["position"].alias("position"), "new", past.alias("past")
+        "conv_id", "system", first["position"].alias("position"), "new", past.alias("past")
     )
 
 
