@@ -71,15 +71,17 @@ def preference_pairs(labels: DataFrame, draws: int = 3) -> DataFrame:
     """
     sizes = [size for _, size in labels.groupBy("quality").count().collect()]
     tables = max(1, min(sizes, default=0) // 2)
+    table = F.pmod(F.xxhash64("doc_id", "draw"), F.lit(tables)) * draws + F.col("draw")
+    # A table has an even seat for the bad documents and an odd one for the good.
     seated = labels.select(
         "doc_id", "quality", F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw")
-    ).withColumn("table", F.pmod(F.xxhash64("doc_id", "draw"), F.lit(tables)))
+    ).withColumn("seat", 2 * table + F.col("quality").cast("int"))
     opponents = materialize(
-        seated.groupBy("draw", "table", (1 - F.col("quality")).alias("quality")).agg(
+        seated.groupBy(F.col("seat").bitwiseXOR(1).alias("seat")).agg(
             F.min_by("doc_id", F.xxhash64("draw", "doc_id")).alias("opponent")
         )
     )
-    return lookup_join(seated, opponents, ["draw", "table", "quality"], "inner").selectExpr(
+    return lookup_join(seated, opponents, ["seat"], "inner").selectExpr(
         "if(quality = 1, doc_id, opponent) AS winner", "if(quality = 1, opponent, doc_id) AS loser"
     )
 
