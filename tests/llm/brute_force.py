@@ -44,7 +44,8 @@ def measures(text):
     words, lines = split(text), (text or "").split("\n")
     counts = Counter(runs(words, 5))
     repeated = {
-        start + step for start, run in enumerate(runs(words, 5)) if counts[run] > 1 for step in range(5)
+        start + step
+        for start, run in enumerate(runs(words, 5)) if counts[run] > 1 for step in range(5)
     }
     return (
         len(words),

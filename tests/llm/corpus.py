@@ -5,7 +5,9 @@ from itertools import product
 
 from tests.support import frame
 
-_WORDS = ["".join(parts) for parts in product(["ka", "lo", "mé", "ru", "sti", "wen", "ö"], repeat=4)]
+_WORDS = [
+    "".join(parts) for parts in product(["ka", "lo", "mé", "ru", "sti", "wen", "ö"], repeat=4)
+]
 
 # Made-up texts that sit on the edges of what counts as a word, a line or a letter.
 ODD_TEXTS = [

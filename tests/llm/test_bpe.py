@@ -15,13 +15,17 @@ from tests.support import frame
 VOCABULARY = load_vocabulary()
 LIBRARY = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
-PIECES = [" ", "  ", "\n", "\u00a0", "a", "aa", "the", "'s", "'LL", "0", "=", "é", "<|endoftext|>", "<|"]
+PIECES = [
+    " ", "  ", "\n", "\u00a0", "a", "aa", "the", "'s", "'LL", "0", "=", "é", "<|endoftext|>", "<|"
+]
 
 
 def assert_encodes_like_the_library(texts):
     ids = VOCABULARY.encode(pa.array([text.encode() for text in texts]))
     expected = [found.ids for found in LIBRARY.encode_batch(texts, add_special_tokens=False)]
-    assert [text for text, *both in zip(texts, ids.to_pylist(), expected) if both[0] != both[1]] == []
+    assert [
+        text for text, *both in zip(texts, ids.to_pylist(), expected) if both[0] != both[1]
+    ] == []
     assert VOCABULARY.decode(ids).to_pylist() == texts
 
 

@@ -82,15 +82,23 @@ def test_windows_keep_the_budget_and_have_each_turn_once(spark, system, history)
 
 
 def test_nulls_ties_and_imitated_markers_read_back(spark):
-    said = [(text, text) for text in IMITATIONS] + [("assistant", t) for t in IMITATIONS + ODD_TEXTS]
-    tied = [(None, "user", "last"), (0, "user", "b"), (0, "user", "a"), (0, "user", "a"), (0, None, "c")]
+    said = [(text, text) for text in IMITATIONS] + [
+        ("assistant", t) for t in IMITATIONS + ODD_TEXTS
+    ]
+    tied = [
+        (None, "user", "last"), (0, "user", "b"), (0, "user", "a"), (0, "user", "a"), (0, None, "c")
+    ]
     rows = [(1, place, *turn) for place, turn in enumerate(said)] + [(None, *row) for row in tied]
-    turns = frame(spark, COLUMNS, *rows, (2, 5, "system", "alone"), (3, 0, "assistant", "ab " * 500_000))
+    turns = frame(
+        spark, COLUMNS, *rows, (2, 5, "system", "alone"), (3, 0, "assistant", "ab " * 500_000)
+    )
     assert digests(turns.withColumns({"tokens": F.lit(1), "position": F.lit(1)}), budget=30) == {
         1: brute_force.conversation(said),
         2: brute_force.conversation([("system", "alone")]),
         3: brute_force.conversation([("assistant", "ab " * 500_000)]),
-        None: brute_force.conversation([(None, "c"), *(("user", t) for t in ("a", "a", "b", "last"))]),
+        None: brute_force.conversation(
+            [(None, "c"), *(("user", t) for t in ("a", "a", "b", "last"))]
+        ),
     }
 
 

@@ -8,7 +8,10 @@ from tests.support import assert_rows, frame
 def test_chains_circles_and_random_links(spark):
     chance = random.Random(1)
     chain = chance.sample(range(1000, 1100), 100)
-    links = [*zip(chain, chain[1:]), *((chance.randrange(300), chance.randrange(300)) for _ in range(170))]
+    links = [
+        *zip(chain, chain[1:]),
+        *((chance.randrange(300), chance.randrange(300)) for _ in range(170)),
+    ]
     expected = brute_force.components({node for link in links for node in link}, links)
     found = connected_components(frame(spark, "a long, b long", *links, *links, (None, 5), (7, 7)))
     assert_rows(found, *((node, least) for node, least in expected.items() if node != least))

@@ -13,7 +13,9 @@ def benchmark(spark, *items):
 @pytest.mark.parametrize("broadcast_bytes", [10**8, 4000], ids=["one part", "several parts"])
 def test_hits_agree_with_trying_every_window(spark, broadcast_bytes):
     question = words(25, 1)
-    items = [(2, " ".join(question)), (10, " ".join(question[5:20])), (3, "ÉCOLE"), (4, "Short one")]
+    items = [
+        (2, " ".join(question)), (10, " ".join(question[5:20])), (3, "ÉCOLE"), (4, "Short one")
+    ]
     items += [(5, None), (6, "?!"), (4, "Short one"), (7, "ha ha")]
     texts = [
         f"{prose(30, 2)} {'_,'.join(question).replace('k', 'K')} {prose(5, 3)}",
@@ -23,7 +25,9 @@ def test_hits_agree_with_trying_every_window(spark, broadcast_bytes):
         "a SHORT\n\none, short ones, ha ha ha",
         *ODD_TEXTS,
     ]
-    found = find_contamination(documents(spark, texts), benchmark(spark, *items), 10, broadcast_bytes)
+    found = find_contamination(
+        documents(spark, texts), benchmark(spark, *items), 10, broadcast_bytes
+    )
     expected = brute_force.contamination(dict(enumerate(texts)), items)
     assert by_id(found, "n_words", "n_hit", "item_ids") == expected
     assert expected[0] == (60, 25, ["10", "2"]) and expected[2] == (9, 0, [])
@@ -43,7 +47,9 @@ def test_spans_are_cut_out_and_all_else_stays_as_written(spark):
 
 def test_rows_with_the_same_id_or_none_are_judged_by_their_own_text(spark):
     rows = [(1, "red fox"), (1, "clean"), (1, "clean"), (None, "red fox"), (None, "clean")]
-    docs, items = frame(spark, "doc_id long, text string", *rows), benchmark(spark, (None, "red fox"))
+    docs, items = frame(
+        spark, "doc_id long, text string", *rows
+    ), benchmark(spark, (None, "red fox"))
     assert_rows(drop_contaminated(docs, items), (1, "clean"), (1, "clean"), (None, "clean"))
 
 
@@ -54,4 +60,6 @@ def test_an_empty_benchmark_finds_nothing(spark):
 
 def test_a_long_text_that_is_hit_throughout(spark):
     docs, items = documents(spark, ["ha " * 100_000 + "end"]), benchmark(spark, (1, "ha " * 12))
-    assert by_id(find_contamination(docs, items), "n_hit", "hit_spans") == {0: (100_000, [(0, 99_999)])}
+    assert by_id(
+        find_contamination(docs, items), "n_hit", "hit_spans"
+    ) == {0: (100_000, [(0, 99_999)])}

@@ -27,7 +27,9 @@ def test_every_template_is_found_in_a_wrapped_comment(spark, context):
 
 def test_the_wording_decides_between_templates_that_compress_alike(spark):
     cases = {
-        "This work is licensed under the GNU General Public License, version 2.": ("GPL-2.0", "exact"),
+        "This work is licensed under the GNU General Public License, version 2.": (
+            "GPL-2.0", "exact"
+        ),
         "Licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", "exact"),
         "Licensed under CC BY-NC-SA 4.0.": ("CC-BY-SA-4.0", "altered"),
         "Distributed under the MIT License.": ("MIT", "reworded"),

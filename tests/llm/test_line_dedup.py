@@ -86,7 +86,9 @@ def test_inserting_an_id_again_replaces_its_lines(spark):
     docs = documents(spark, ["a\nb", "a\nc"])
     index = LineIndex.empty(spark, min_docs=2).insert(docs).insert(docs)
     assert by_id(index.dedup(docs), "kept_text") == {0: "b", 1: "c"}
-    assert by_id(index.insert(documents(spark, ["c"])).dedup(docs), "kept_text") == {0: "a\nb", 1: "a"}
+    assert by_id(
+        index.insert(documents(spark, ["c"])).dedup(docs), "kept_text"
+    ) == {0: "a\nb", 1: "a"}
 
 
 def test_the_exact_counts_spare_a_line_that_the_filter_mistakes(spark):

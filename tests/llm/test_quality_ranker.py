@@ -16,7 +16,9 @@ def labels(spark, *rows):
 def featured(spark):
     """A hundred documents, of which every fourth is made-up junk."""
     texts = [
-        prose(30 + doc, doc) if doc % 4 else (" | ", "!! ", "$$$ ")[doc % 3].join(words(30 + doc, doc))
+        prose(30 + doc, doc) if doc % 4 else (
+            " | ", "!! ", "$$$ "
+        )[doc % 3].join(words(30 + doc, doc))
         for doc in range(100)
     ]
     return materialize(with_features(documents(spark, texts)))

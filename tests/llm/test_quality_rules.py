@@ -49,7 +49,9 @@ def test_the_base_rules_at_their_edges(spark):
 
 
 def test_the_measures_agree_with_counting(spark):
-    texts = [*ODD_TEXTS, "a " * 5, "a " * 6, "a b c d e X a b c d e", "x\nx\n x\n\n\n \n \nx", "#<&>é|"]
+    texts = [
+        *ODD_TEXTS, "a " * 5, "a " * 6, "a b c d e X a b c d e", "x\nx\n x\n\n\n \n \nx", "#<&>é|"
+    ]
     expected = {doc: brute_force.measures(text) for doc, text in enumerate(texts)}
     assert by_id(apply_quality_rules(documents(spark, texts)), *MEASURES) == expected
 

@@ -83,7 +83,9 @@ def test_held_out_labels_have_no_effect_on_scores(spark, small_export, tmp_path)
     labels = spark.read.parquet(f"{small_export}/labels.parquet").withColumn("quality", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{small_export}/documents.parquet")
-    scores = [by_id(queries.quality_scores(spark, str(at)), "score") for at in (small_export, tmp_path)]
+    scores = [
+        by_id(queries.quality_scores(spark, str(at)), "score") for at in (small_export, tmp_path)
+    ]
     assert scores[0] == scores[1]
 
 
@@ -103,7 +105,10 @@ def test_benchmark_overlap(spark, data_dir, texts):
     expected = brute_force.contamination(texts, items).items()
     assert_rows(
         queries.benchmark_overlap(spark, data_dir),
-        *((doc, n, hit, len(ids), digest(",".join(ids)), hit > 0) for doc, (n, hit, ids) in expected),
+        *(
+            (doc, n, hit, len(ids), digest(",".join(ids)), hit > 0)
+            for doc, (n, hit, ids) in expected
+        ),
     )
 
 
@@ -123,7 +128,9 @@ def test_license_notices(spark, data_dir, texts):
 
 def test_near_duplicate_groups(spark, data_dir, texts):
     expected = brute_force.near_duplicates(texts, 3, 85).items()
-    assert_rows(queries.near_duplicate_groups(spark, data_dir), *((doc, *rest) for doc, rest in expected))
+    assert_rows(
+        queries.near_duplicate_groups(spark, data_dir), *((doc, *rest) for doc, rest in expected)
+    )
 
 
 @pytest.mark.parametrize("query", QUERIES)

@@ -21,10 +21,24 @@ def judged(spark, urls, rules, links=()):
 def test_the_longest_fitting_rule_wins(spark):
     rules = [*URL_RULES, ("tie.net", "/ab", "block"), ("a.tie.net", "/", "allow")]
     urls = [
-        *("https://example.org/es/1", "http://WWW.Example.ORG/en/12?x#y", "https://example.org/en/2"),
+        *(
+            "https://example.org/es/1",
+            "http://WWW.Example.ORG/en/12?x#y",
+            "https://example.org/en/2",
+        ),
         *("https://badexample.org/es/", "https://example.org", "https://a.org?/es/", "x://org/"),
-        *("https://example.org/ES/", "https://a.com/de/", "https://b.com/de", "https://a.com:8/de/"),
-        *("https://a.com/fr/?u=http://b.org/", "https://a.tie.net/ab", "://.com/de/\n", "http:///de/"),
+        *(
+            "https://example.org/ES/",
+            "https://a.com/de/",
+            "https://b.com/de",
+            "https://a.com:8/de/",
+        ),
+        *(
+            "https://a.com/fr/?u=http://b.org/",
+            "https://a.tie.net/ab",
+            "://.com/de/\n",
+            "http:///de/",
+        ),
         *(None, "", "example.org/es/", f"http://{'a.' * 50_000}com/de/{'b' * 100_000}"),
     ]
     found = judged(spark, urls, [*rules, *rules, (None, "/", "block"), ("net", "/", "maybe")])
@@ -55,7 +69,9 @@ def test_a_block_reaches_all_aliases_but_stops_at_an_explicit_allow(spark):
 def test_many_pages_that_redirect_to_one_blocked_page(large_cluster):
     pages = large_cluster.range(15_000).selectExpr("concat('http://hot.example/', id) AS url")
     links = pages.selectExpr("url AS source", "'http://hot.example/x' AS target")
-    rules = frame(large_cluster, "host string, path string, verdict string", ("example", "/x", "block"))
+    rules = frame(
+        large_cluster, "host string, path string, verdict string", ("example", "/x", "block")
+    )
     assert_rows(judge_urls(pages, rules, links).groupBy("verdict").count(), ("block", 15_000))
 
 
@@ -71,10 +87,13 @@ def test_links_are_read_from_the_html(spark):
         "<link rel=canonical href=//other.example/b>",
         """<meta content="0; URL='../c'" http-equiv='refresh'/>""",
         '<link rel="stylesheet" href="canonical.css"><meta http-equiv="refresh" content="5">',
-        '<!-- <link rel="canonical" href="/no"> --><script>"<link rel=canonical href=/no>"</script>',
+        '<!-- <link rel="canonical" href="/no"> -->',
+        '<script>"<link rel=canonical href=/no>"</script>',
         None,
     ]
-    pages = frame(spark, "url string, html string", *(("https://s.example/d/e/f", h) for h in heads))
+    pages = frame(
+        spark, "url string, html string", *(("https://s.example/d/e/f", h) for h in heads)
+    )
     assert_rows(
         page_links(pages).select("target"),
         ("https://s.example/a?x=1&y=2",),

@@ -17,7 +17,9 @@ CAPTURED = utc("2022-09-30 18:00")
 
 
 def archived(spark, folder, rows, **settings):
-    return Archive.write(frame(spark, COLUMNS, *rows), str(folder / "an archive"), CAPTURED, **settings)
+    return Archive.write(
+        frame(spark, COLUMNS, *rows), str(folder / "an archive"), CAPTURED, **settings
+    )
 
 
 def urls(spark, *wanted):
@@ -105,6 +107,8 @@ def test_a_task_that_runs_again_leaves_one_finished_file(tmp_path):
 @pytest.mark.parametrize("damage", [b"jello", b"hello!"])
 def test_a_damaged_record_is_refused(damage):
     # The record is corrupted on purpose.
-    record = gzip.decompress(packed_record(Page(1, "http://a.org/"), b"hello", "2022-09-30T18:00:00Z"))
+    record = gzip.decompress(
+        packed_record(Page(1, "http://a.org/"), b"hello", "2022-09-30T18:00:00Z")
+    )
     with pytest.raises(ValueError):
         unpacked_record(gzip.compress(record.replace(b"hello", damage)))
