@@ -71,24 +71,22 @@ def drop_near_duplicates(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> Da
 def _components(
     signed: DataFrame, texts: DataFrame, sketcher: Sketcher, chunk_docs: int
 ) -> DataFrame:
-    firsts = materialize(
-        signed.groupBy("digest")
-        .agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        .where("first < last")
-        .drop("last")
+    shared = [F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")]
+    originals = materialize(
+        signed.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("rows"), *shared)
     )
+    firsts = materialize(originals.where("rows > 1").selectExpr("digest", "id AS first"))
     digests = signed.select("id", "digest")
     copies = materialize(lookup_join(digests, firsts, ["digest"], "inner").where("id != first"))
-    originals = signed.join(copies, ["id", "digest"], "left_anti")
 
     families = link_within_groups(
         originals.select(F.explode("bands").alias("group"), "id", F.lit(1).alias("weight")),
-        signed.select("id", "n_shingles", "sketch"),
+        originals.select("id", "n_shingles", "sketch"),
         partial(_by_sketches, sketcher.min_percent, sketcher.max_distance),
         chunk_docs,
     )
     relatives = families.selectExpr("component AS group", "explode(array(node, component)) AS id")
-    weights = signed.selectExpr("id", f"greatest(n_shingles, {_SHINGLES_PER_SEAT}) AS weight")
+    weights = originals.selectExpr("id", f"greatest(n_shingles, {_SHINGLES_PER_SEAT}) AS weight")
     members = materialize(relatives.distinct().join(weights, "id").distinct())
     # While their ids can be broadcast, only the members' texts are shuffled, and not all.
     ids = materialize(members.select("id").sortWithinPartitions("id"))
