@@ -114,7 +114,8 @@ def _by_sketches(
 
     def alike(one: int, others: np.ndarray) -> np.ndarray:
         close = others[distances(bits[one], bits[others]) <= max_distance]
-        return _of_fitting_size(min_percent, sizes, one, close) if len(close) else close
+        mine, theirs = sizes[one], sizes[close]
+        return close[_reaches(min_percent, np.minimum(mine, theirs), mine, theirs)]
 
     return alike
 
@@ -127,20 +128,23 @@ def _by_shingles(min_percent: int, shingle_words: int, texts: Sequence[bytes]) -
         shifted = (islice(words, shift, None) for shift in range(min(shingle_words, len(words))))
         sets.append(np.fromiter(set(map(numbers.__getitem__, zip(*shifted))), np.int32))
     sizes, held = np.array([len(shingles) for shingles in sets]), np.zeros(len(numbers), bool)
+    # Shingles that no other member has rule out most near misses without any comparison.
+    recurs = np.bincount(np.concatenate(sets)) > 1
+    sharable = np.array([np.count_nonzero(recurs[shingles]) for shingles in sets])
 
     def alike(one: int, others: np.ndarray) -> np.ndarray:
-        others = _of_fitting_size(min_percent, sizes, one, others[sizes[others] > 0])
+        most = np.minimum(sharable[one], sharable[others])
+        others = others[(most > 0) & _reaches(min_percent, most, sizes[one], sizes[others])]
         if not len(others):
             return others
         held[sets[one]] = True
         hits = held.take(np.concatenate([sets[other] for other in others.tolist()]))
         held[sets[one]] = False
         shared = np.add.reduceat(hits, sizes[others].cumsum() - sizes[others], dtype=np.int64)
-        return others[100 * shared >= min_percent * (sizes[one] + sizes[others] - shared)]
+        return others[_reaches(min_percent, shared, sizes[one], sizes[others])]
 
     return alike
 
 
-def _of_fitting_size(percent: int, sizes: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
-    mine, theirs = sizes[one], sizes[others]
-    return others[100 * np.minimum(mine, theirs) >= percent * np.maximum(mine, theirs)]
+def _reaches(percent: int, shared: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
+    return 100 * shared >= percent * (size + other_sizes - shared)
