@@ -22,7 +22,7 @@ from coldlake.llm.components import connected_components
 from coldlake.llm.linking import link_within_groups
 from coldlake.llm.odd_sketch import Sketcher, bitmaps, distances
 from coldlake.llm.rows import packed, unpacked
-from coldlake.llm.text import utf8
+from coldlake.llm.text import sha256, utf8
 from coldlake.operators.joins import lookup_join
 from coldlake.runtime import fits_broadcast, materialize, materialize_result
 
@@ -63,9 +63,21 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all of their columns."""
-    dropped = materialize(near_duplicates(docs, sketcher).where("NOT kept").select("doc_id"))
-    return unpacked(packed(docs, "doc_id").join(dropped, "doc_id", "left_anti"))
+    """The rows that ``near_duplicates`` keeps, with all of their columns.
+
+    Of kept rows with the same id and the same text one stays, the same in every run.
+    """
+    found = near_duplicates(docs, sketcher).where("doc_id IS NOT NULL")
+    per_id = found.groupBy("doc_id", "kept").count()
+    unusual = materialize(per_id.where("NOT kept OR count > 1").sortWithinPartitions("doc_id"))
+    rows, repeated_ids = packed(docs, "doc_id"), unusual.where("kept")
+    single = rows.join(unusual, "doc_id", "left_anti").select("row")
+    if repeated_ids.isEmpty():
+        return unpacked(single)
+    repeats = rows.join(repeated_ids, "doc_id", "left_semi")
+    any_one = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    chosen = repeats.groupBy("doc_id", sha256(F.col("row.text"))).agg(any_one)
+    return unpacked(single.union(chosen.select("row")))
 
 
 def _components(

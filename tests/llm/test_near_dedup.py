@@ -78,6 +78,12 @@ def test_repeated_and_missing_ids(spark):
     assert_rows(drop_near_duplicates(docs), (1, one), (None, one))
 
 
+def test_one_of_several_equal_rows_stays(spark):
+    one, other = prose(50, 1), prose(50, 2)
+    docs = frame(spark, "doc_id long, text string", (1, one), (1, one), (1, other), (2, one))
+    assert_rows(drop_near_duplicates(docs), (1, one), (1, other))
+
+
 def test_settings_that_no_bands_can_serve_are_refused():
     with pytest.raises(ValueError):
         Sketcher(min_percent=1)
