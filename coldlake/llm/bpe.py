@@ -8,7 +8,7 @@ once, and only the lists of the pairs that a merge creates are touched. Nothing
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, count
 
@@ -53,8 +53,8 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of a block of UTF-8 texts."""
         numbers = defaultdict(count(len(self.added)).__next__, zip(self.added, count()))
-        pattern = regex.compile(self.word)
-        cut = (chain.from_iterable(self._words(pattern, text)) for text in texts.to_pylist())
+        find = regex.compile(self.word).findall
+        cut = (chain.from_iterable(self._words(find, text)) for text in texts.to_pylist())
         worded = [np.fromiter(map(numbers.__getitem__, words), np.int32) for words in cut]
         merged = _PairIndex(self, [word.encode() for word in numbers][len(self.added) :]).merge()
         whole = pa.array([[token] for token in self.added.values()], merged.type)
@@ -71,7 +71,7 @@ class Vocabulary:
         joined = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), pieces), b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _words(self, pattern: "regex.Pattern", text: bytes) -> Iterator[list[str]]:
+    def _words(self, find: Callable, text: bytes) -> Iterator[list[str]]:
         """The words and added tokens of a text, in lists that are short even if the text is not."""
         parts = [text.decode(errors="replace")]
         if present := sorted(filter(parts[0].__contains__, self.added), key=len, reverse=True):
@@ -82,9 +82,9 @@ class Vocabulary:
                 continue
             start = 0
             while cut := _SAFE_CUT.search(part, start + _CHARS_AT_ONCE):
-                yield pattern.findall(part, start, cut.start())
+                yield find(part, start, cut.start())
                 start = cut.start()
-            yield pattern.findall(part, start)
+            yield find(part, start)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

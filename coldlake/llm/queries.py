@@ -20,7 +20,7 @@ from coldlake.llm.text import sha256
 from coldlake.llm.tokenizer_files import load_vocabulary
 from coldlake.llm.url_filter import ALLOW, BLOCK, judge_urls, page_links
 from coldlake.llm.warc import Archive
-from coldlake.runtime import materialize, report_frame, scratch_folder, spread
+from coldlake.runtime import materialize, scratch_folder, spread
 from coldlake.sources.export import EXPORT_TIME, Export
 
 # The hosts and paths that ``url_verdicts`` allows and blocks.
@@ -68,7 +68,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by ``URL_RULES`` or by the verdicts on its aliases."""
     pages = Export(spark, data_dir).table("pages")
-    rules = report_frame(spark, URL_RULES, "host string, path string, verdict string")
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
     return judge_urls(pages.select("page_id", "url"), rules, page_links(pages)).drop("url")
 
 

@@ -7,13 +7,9 @@ from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 from uuid import uuid4
 
-from pyarrow.fs import FileSystem
-
-# Hadoop's names for the file systems that Arrow knows by another.
-_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+from coldlake.sources.listing import file_system
 
 
 def write_file(folder: str, ending: str, pieces: Iterable[bytes]) -> str:
@@ -22,7 +18,7 @@ def write_file(folder: str, ending: str, pieces: Iterable[bytes]) -> str:
     The file takes that name only when it is complete. A task that is run again, or twice at once,
     thus never changes the bytes that the offsets of another attempt refer to.
     """
-    system, path = _opened(folder)
+    system, path = file_system(folder)
     system.create_dir(path)
     unfinished, digest = f"{path}/.{uuid4().hex}.part", blake2b(digest_size=16)
     with system.open_output_stream(unfinished, compression=None) as file:
@@ -35,19 +31,14 @@ def write_file(folder: str, ending: str, pieces: Iterable[bytes]) -> str:
 
 
 def read_file(folder: str, name: str) -> bytes:
-    system, path = _opened(folder)
+    system, path = file_system(folder)
     with system.open_input_file(f"{path}/{name}") as file:
         return file.read()
 
 
 def read_ranges(folder: str, ranges: Iterable[tuple[str, int, int]]) -> Iterator[bytes]:
     """The bytes at each (name, offset, length). A file stays open while the name stays the same."""
-    system, path = _opened(folder)
+    system, path = file_system(folder)
     for name, of_file in groupby(ranges, itemgetter(0)):
         with system.open_input_file(f"{path}/{name}") as file:
             yield from (file.read_at(length, offset) for _, offset, length in of_file)
-
-
-def _opened(folder: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = folder.partition(":")
-    return FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")

@@ -2,6 +2,7 @@
 
 import inspect
 import os
+import re
 from base64 import b32encode
 from hashlib import sha1
 from zlib import crc32
@@ -10,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from coldlake import runtime
 from coldlake.llm import queries
 from tests.llm import brute_force
 from tests.llm.brute_force import digest
 from tests.llm.corpus import by_id
-from tests.support import assert_rows, exported
+from tests.support import assert_rows, exported, plan_of
 
 QUERIES = [
     function
@@ -136,3 +138,31 @@ def test_near_duplicate_groups(spark, data_dir, texts):
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_export, query):
     assert query(spark, empty_export).collect() == []
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all intermediate results that are written during a test."""
+    plans, write = [], runtime.written
+
+    def noting(rows, folder):
+        rows.collect()
+        plans.append(plan_of(rows))
+        return write(rows, folder)
+
+    monkeypatch.setattr(runtime, "written", noting)
+    return plans
+
+
+@pytest.mark.parametrize("query", [queries.url_verdicts, queries.benchmark_overlap])
+def test_no_step_leaves_the_jvm(spark, small_export, written_plans, query):
+    plans = plan_of(query(spark, small_export)) + "".join(written_plans)
+    assert written_plans and not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian", plans)
+
+
+def test_the_windows_of_a_text_are_looked_up_in_one_loop(spark, small_export, written_plans):
+    queries.benchmark_overlap(spark, small_export)
+    (scan,) = [plan for plan in written_plans if "BroadcastHashJoin" in plan]
+    assert re.search(
+        r"(?s)\*\((\d+)\) BroadcastHashJoin.*\*\(\1\) Generate explode\(sequence", scan
+    )
