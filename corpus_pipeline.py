@@ -4,8 +4,10 @@
 
 ``EXPORT`` holds ``documents.parquet`` and ``benchmark.parquet``. Each stage takes the session, the
 documents that the stage before it kept, and that folder. All but the last return the columns they
-were given. An empty table passes through every stage; the operators state what becomes of nulls
-and repeated rows. A column named like a working column of an operator is carried along unchanged.
+were given.
+
+Every stage takes an empty table, reads texts of any length whole, and carries other columns along
+unchanged, whatever their names and nulls. Each says what it does with null texts and repeated rows.
 """
 
 import sys
@@ -28,32 +30,45 @@ from coldlake.sources.export import Export
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality rules keep, without their failed lines. Empty ones go."""
+    """The documents that the quality rules keep, without their failed lines.
+
+    Null and empty texts go. Repeated rows stay or go together.
+    """
     judged = apply_quality_rules(around_text(spread(docs)))
     return with_text(judged.where("kept"), F.col("clean_text"))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without the lines that ten or more have. One that loses all its words goes."""
+    """The documents without the lines that ten or more have. One that loses all its words goes.
+
+    A null text becomes empty and stays, as does one that was empty. Repeated rows count once.
+    """
     cut = dedup_lines(around_text(spread(docs)), min_docs=10)
     remains = (F.col("n_dropped") == 0) | F.col("kept_text").rlike(r"\S")
     return with_text(cut.where(remains), F.col("kept_text"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by 80% of shared five-word shingles, the document with the least id."""
+    """Of each group linked by 80% of shared five-word shingles, the document with the least id.
+
+    Texts without words and rows without an id are linked with nothing. A repeated row stays once.
+    """
     return drop_near_duplicates(spread(docs), Sketcher(shingle_words=5, min_percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that share no ten consecutive words with a benchmark item."""
+    """The documents that share no ten consecutive words with a benchmark item.
+
+    Null and empty texts stay. Each row is judged by its own text, also if its id repeats.
+    """
     return drop_contaminated(spread(docs), Export(spark, sf_dir).table("benchmark"), window=10)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``token_ids`` and ``n_tokens`` in place of the text, and whether they decode to it.
 
-    These and ``round_trips`` replace columns of the same name. A null text has no tokens.
+    These and ``round_trips`` replace columns of the same name. A null or empty text has no tokens,
+    and repeated rows give repeated results.
     """
     encoded = round_trip(around_text(spread(docs)), load_vocabulary())
     return unpacked(
