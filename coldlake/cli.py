@@ -181,7 +181,8 @@ def _lake(spark: SparkSession, given: Namespace) -> Lake:
 def _source(spark: SparkSession, given: Namespace) -> Source:
     if given.export:
         return Export(spark, given.export, given.schema)
-    return DatabaseSource(spark, given.jdbc_catalog, given.schema, given.connections)
+    split_on = dict(pair.split("=", 1) for pair in given.split_on)
+    return DatabaseSource(spark, given.jdbc_catalog, given.schema, given.connections, split_on)
 
 
 def _landing(spark: SparkSession, given: Namespace) -> Landing:
@@ -278,6 +279,7 @@ def _source_options(parser: ArgumentParser) -> None:
     option = parser.add_argument
     option("--schema", default=SOURCE_SCHEMA, help="default: %(default)s")
     option("--connections", type=int, default=8, help="per table; default: %(default)s")
+    option("--split-on", nargs="+", default=[], metavar="TABLE=COLUMN", help="if it has no id")
 
 
 def _look_back_option(parser: ArgumentParser) -> None:
