@@ -26,7 +26,8 @@ class Compaction(NamedTuple):
 def compact(table: Table, target_bytes: int | None = None) -> Compaction:
     """Merge the files that are far below the target size, whenever there are two or more.
 
-    The other files are neither read nor moved, so the cost is that of the small appends.
+    The other files are neither read nor moved, so the cost is that of the small appends. Only a
+    live table with patched days or keys is rewritten whole, which folds those in.
 
     Args:
         table: Any registered table. Readers see its old files or its new ones, never a mix. A
@@ -39,26 +40,24 @@ def compact(table: Table, target_bytes: int | None = None) -> Compaction:
     if_small = F.when(F.col("size") < limit, F.col("size"))
     counted = table.file_sizes().agg(F.count("*"), F.count(if_small), F.sum(if_small))
     before, small, small_bytes = counted.first()
-    after = before
-    if small > 1:
-        _merge_files(table, limit, math.ceil(small_bytes / target_bytes), small == before)
-        after = table.file_sizes().count()
-    log.info("compaction of %s found %d files and left %d", table.name, before, after)
-    return Compaction(table.name, before, after)
-
+    if small < 2:
+        return Compaction(table.name, before, before)
 
-def _merge_files(table: Table, limit: int, files: int, all_small: bool) -> None:
-    """Read the small files in splits of even size and join those, which needs no shuffle."""
-    packing = {
+    # The files are read in small splits, which are joined into one task per file without a shuffle.
+    splits = {
         "spark.sql.files.maxPartitionBytes": limit,
         "spark.sql.files.openCostInBytes": 1,
         "spark.sql.files.minPartitionNum": 1,
     }
-    if not all_small or table.lake.catalog.is_managed(table.name):
+    if small < before or table.lake.catalog.is_managed(table.name):
         table.adopt()
-    if all_small or table.newest().row_rule:
-        files = files if all_small else math.ceil(FULL_ENOUGH * table.stored_bytes() / limit)
-        table.overwrite(table.read_with(packing).coalesce(files))
+    if small < before and not table.newest().row_rule:
+        rows = table.read_files(splits).where(F.col("_metadata.file_size") < limit)
+        merged = rows.drop("_metadata").coalesce(math.ceil(small_bytes / target_bytes))
+        table.patch(merged, Rule(FILES, str(limit)))
     else:
-        rows = table.read_files(packing).where(F.col("_metadata.file_size") < limit)
-        table.patch(rows.drop("_metadata").coalesce(files), Rule(FILES, str(limit)))
+        stored = small_bytes if small == before else table.stored_bytes()
+        table.overwrite(table.read_with(splits).coalesce(math.ceil(stored / target_bytes)))
+    after = table.file_sizes().count()
+    log.info("compaction of %s found %d files and left %d", table.name, before, after)
+    return Compaction(table.name, before, after)
