@@ -1,4 +1,8 @@
-"""Run Python over Arrow batches in pieces of bounded size, and leave other columns alone."""
+"""Run Python over Arrow batches in pieces of bounded size, and leave other columns alone.
+
+By default Spark sends batches of 64 MB, and each task holds several copies of one outside the heap.
+Unless the session has a batch size of its own, these functions therefore give it a smaller one.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -14,6 +18,7 @@ from coldlake.functions.text import column
 
 _BLOCK_BYTES = 4 * 1024 * 1024
 _BLOCK_ROWS = 4096
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * _BLOCK_BYTES
 
 
 def map_blocks(
@@ -29,7 +34,7 @@ def map_blocks(
     """
     added = StructType.fromDDL(columns)
     kept = [name for name in rows.columns if name.lower() not in added.names]
-    sent = _numbered(rows.select(*map(column, kept), *inputs))
+    sent = _for_arrow(rows.select(*map(column, kept), *inputs))
     schema = StructType([*sent.schema.fields[: len(kept)], *added.fields])
     width, names = len(kept), schema.names
 
@@ -72,11 +77,13 @@ def map_stream(
         if pending:
             yield _batch(pending, schema)
 
-    return _numbered(rows).mapInArrow(work, columns)
+    return _for_arrow(rows).mapInArrow(work, columns)
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
+def _for_arrow(rows: DataFrame) -> DataFrame:
     """Columns named by their places, as Arrow functions cannot take dots in a name."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
 
 
@@ -85,7 +92,7 @@ def _blocks(batch: pa.RecordBatch, measured: pa.Array) -> Iterator[pa.RecordBatc
         sizes = pc.list_value_length(measured).fill_null(0).to_numpy().astype(np.int64) * 4
     else:
         sizes = pc.binary_length(measured).fill_null(0).to_numpy().astype(np.int64)
-    starts = np.flatnonzero(np.diff(sizes.cumsum() // _BLOCK_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // _BLOCK_BYTES, prepend=-1))
     for start, end in pairwise([*starts.tolist(), len(batch)]):
         yield batch.slice(start, end - start)
 
