@@ -28,18 +28,22 @@ _GNU_HEADER = """
     GNU {} Public License as published by the Free Software Foundation, either version {} of the
     License, or (at your option) any later version.
 """
+# The conditions are found both numbered and with bullets.
 _BSD_CONDITIONS = """
     Redistribution and use in source and binary forms, with or without modification, are permitted
-    provided that the following conditions are met: Redistributions of source code must retain the
-    above copyright notice, this list of conditions and the following disclaimer. Redistributions in
-    binary form must reproduce the above copyright notice, this list of conditions and the following
-    disclaimer in the documentation and/or other materials provided with the distribution.
+    provided that the following conditions are met:
+    {} Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer.
+    {} Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution.
 """
 _BSD_ENDORSEMENT = """
-    Neither the name of the copyright holder nor the names of its contributors may be used to
+    {} Neither the name of the copyright holder nor the names of its contributors may be used to
     endorse or promote products derived from this software without specific prior written
     permission.
 """
+_BSD = {"BSD-2-Clause": _BSD_CONDITIONS, "BSD-3-Clause": _BSD_CONDITIONS + _BSD_ENDORSEMENT}
 
 _HEADERS = {
     "Apache-2.0": """
@@ -53,8 +57,6 @@ _HEADERS = {
         publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
         to whom the Software is furnished to do so, subject to the following conditions:
     """,
-    "BSD-2-Clause": _BSD_CONDITIONS,
-    "BSD-3-Clause": _BSD_CONDITIONS + _BSD_ENDORSEMENT,
     "ISC": """
         Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
@@ -74,6 +76,8 @@ _HEADERS = {
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *_HEADERS.items(),
+    *((spdx, text.format("1.", "2.", "3.")) for spdx, text in _BSD.items()),
+    *((spdx, text.format("*", "*", "*")) for spdx, text in _BSD.items()),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *(
         (spdx, f"{verb} under {name}")
@@ -89,9 +93,10 @@ CUES = ("licen", "released", "reserved", "permission", "redistribut")
 # Words that undo a notice which they directly precede.
 NEGATIONS = frozenset(["not", "never"])
 
-# Words that turn a licence into another one, or into none, if they are added or left out.
+# Words that turn a licence into another one, into none, or into a mere mention, if they are added
+# or left out.
 DECISIVE_WORDS = NEGATIONS.union(
     "no non nor neither only except without lesser affero nc nd sa noncommercial "
     "commercial noderivatives sharealike apache mit bsd isc mozilla mpl gnu gpl lgpl agpl cc cc0 "
-    "creative sell modify".split()
+    "creative sell modify under".split()
 )

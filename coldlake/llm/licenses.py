@@ -29,8 +29,8 @@ _FINDINGS = """findings array<struct<
     license: string, wording: string, start: long, end: long, saved_bytes: int,
     missing: array<string>, added: array<string>
 >>"""
-# A version number is one word. A number that only opens an item of a list is none.
-_WORD = re.compile(r"\d+(?:\.\d+)+|(?!\d[.)]\s+(?:Redistrib|Neither))[^\W_]+")
+# A version number is one word.
+_WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 
 
 class Finding(NamedTuple):

@@ -34,6 +34,7 @@ def test_the_wording_decides_between_templates_that_compress_alike(spark):
         "Licensed under CC BY-NC-SA 4.0.": ("CC-BY-SA-4.0", "altered"),
         "Distributed under the MIT License.": ("MIT", "reworded"),
         "Licensed under the Apache License, Version 1.1.": ("Apache-2.0", "altered"),
+        "See also the Mozilla Public License, version 2.0.": ("MPL-2.0", "altered"),
         "This file is not licensed under the MIT License.": ("MIT", "altered"),
     }
     found = [(one.license, one.wording) for (one,) in findings(spark, list(cases))]
