@@ -130,7 +130,7 @@ class Table:
         """The rows before any patch of days or keys, with the ``_metadata`` of their files."""
         session = session_with(self.spark, settings) if settings else self.spark
         version = self.newest()
-        if not version or version.is_plain:
+        if not version or (version.is_plain and self._catalog.location(self.name)):
             return session.table(self._catalog.qualified(self.name)).select("*", "_metadata")
         columns, table_on = self._query_terms(version, self.read().schema)
         return session.sql(version.base_query(f"{columns}, {_FILE} AS _metadata", table_on))

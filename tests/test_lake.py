@@ -245,6 +245,14 @@ def test_appends_and_compactions_of_any_size_can_take_turns(spark, lake):
         assert_same_rows(table.read(), expected)
 
 
+def test_a_table_that_has_become_a_view_is_compacted_after_an_overwrite_too(spark, lake):
+    table, rows = lake.table("things"), digests(spark, 20_000, 1).union(digests(spark, 3, files=3))
+    for _ in range(2):
+        table.overwrite(rows)
+        assert compact(table, 100_000) == ("things", 4, 2)
+        assert_same_rows(table.read(), rows)
+
+
 def test_readers_never_see_merged_files_beside_their_sources(spark, lake, monkeypatch):
     table = lake.table("things")
     table.overwrite(digests(spark, 20_000, files=1))
