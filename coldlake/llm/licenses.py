@@ -190,9 +190,9 @@ def _spelled(words: list[str]) -> bytes:
 
 
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
-    """A thorough search with small tables, which suits blocks of a few hundred bytes."""
+    """These settings turn off entropy coding of letters, whose noise can hide a short notice."""
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY2, hash_log=12, chain_log=12, search_log=4, min_match=4
+        strategy=zstandard.STRATEGY_FAST, target_length=1, hash_log=14, min_match=4
     )
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)

@@ -14,7 +14,7 @@ def findings(spark, texts, **settings):
     return [found[doc] for doc in range(len(texts))]
 
 
-@pytest.mark.parametrize("context", [0, 7, 300])
+@pytest.mark.parametrize("context", [0, 3, 7, 20, 50, 300])
 def test_every_template_is_found_in_a_wrapped_comment(spark, context):
     texts = [
         f"{prose(context, doc)}\n{textwrap.fill(text.upper(), 40, subsequent_indent=' * ')}\n"
