@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from coldlake.functions.text import column
 
-_BLOCK_BYTES = 4 * 1024 * 1024
+_BLOCK_BYTES = 2 * 1024 * 1024
 _BLOCK_ROWS = 4096
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * _BLOCK_BYTES
 
@@ -43,6 +43,8 @@ def map_blocks(
             for block in _blocks(batch, batch.column(width)):
                 results = function(*block.columns[width:])
                 yield pa.RecordBatch.from_arrays([*block.columns[:width], *results], names)
+            # The worker outlives the task, and Arrow would keep the memory of its largest block.
+            pa.default_memory_pool().release_unused()
 
     return sent.mapInArrow(work, schema).toDF(*kept, *added.names)
 
