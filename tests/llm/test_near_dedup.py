@@ -4,6 +4,7 @@ import pytest
 from coldlake.llm.linking import link_within_groups
 from coldlake.llm.near_dedup import drop_near_duplicates, near_duplicates
 from coldlake.llm.odd_sketch import Sketcher, bitmaps, distances, estimated_similarity
+from coldlake.runtime import session_with
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, words
 from tests.support import assert_rows, frame
@@ -69,6 +70,13 @@ def test_a_large_group_of_near_copies_never_meets_in_one_tile(large_cluster):
     assert_rows(found.groupBy("component").count(), (0, 11_999))
 
 
+def test_the_groups_are_the_same_when_nothing_can_be_broadcast(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    texts = [edited(words(150, seed % 2), seed % 5, seed) for seed in range(30)]
+    expected = brute_force.near_duplicates(dict(enumerate(texts)), 5, 80)
+    assert by_id(near_duplicates(documents(session, texts)), *RESULT) == expected
+
+
 def test_repeated_and_missing_ids(spark):
     one, other = prose(50, 1), prose(50, 2)
     rows = [(1, one), (2, other), (3, one), (3, one), (3, other), (3, None), (None, one)]
