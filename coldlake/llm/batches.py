@@ -18,6 +18,7 @@ from coldlake.functions.text import column
 
 _BLOCK_BYTES = 2 * 1024 * 1024
 _BLOCK_ROWS = 4096
+_OF_ANY_LENGTH = (bytes, str, np.ndarray)
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * _BLOCK_BYTES
 
 
@@ -72,7 +73,7 @@ def map_stream(
         pending, size = [], 0
         for result in function(_tuples(batches)):
             pending.append(result)
-            size += sum(len(value) for value in result if isinstance(value, bytes | str))
+            size += sum(len(value) for value in result if isinstance(value, _OF_ANY_LENGTH))
             if size >= _BLOCK_BYTES or len(pending) >= _BLOCK_ROWS:
                 yield _batch(pending, schema)
                 pending, size = [], 0

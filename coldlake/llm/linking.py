@@ -6,9 +6,10 @@ tile. A heavier group is settled in two passes:
 
 1. It is cut into chunks, and a few of its members visit every chunk. If the group consists of near
    copies, this connects nearly all of it, at a cost in proportion to its size.
-2. The members left outside the group's largest component meet all others, block by block.
+2. The members left outside the group's largest component meet all others, block by block. That
+   costs the square of their number, so the caller may first regroup a group that has many.
 
-So the components are exactly those that comparing all pairs would give.
+So no link is lost that comparing all pairs would give.
 """
 
 from collections.abc import Callable, Iterator
@@ -31,10 +32,16 @@ type Alike = Callable[[int, np.ndarray], np.ndarray]
 
 # The visitors of the first pass weigh about this fraction of a chunk.
 _CHUNK_TO_VISITORS = 4
+# Up to this many blocks of outsiders, meeting all others is cheaper than regrouping.
+_FEW_BLOCKS = 4
 
 
 def link_within_groups(
-    members: DataFrame, details: DataFrame, comparer: Callable[..., Alike], chunk_weight: int
+    members: DataFrame,
+    details: DataFrame,
+    comparer: Callable[..., Alike],
+    chunk_weight: int,
+    regroup: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> DataFrame:
     """The ``connected_components`` of the ids that share a group and are alike.
 
@@ -43,6 +50,8 @@ def link_within_groups(
         details: ``id``, and then the columns that members are compared by.
         comparer: Takes one sequence per such column for the members of a tile.
         chunk_weight: The weight of a chunk. A tile holds about two at most.
+        regroup: Takes members and the chunk weight, and puts the members into smaller groups
+            without parting any two that must be linked.
     """
     sizes = materialize(
         members.groupBy("group")
@@ -64,8 +73,19 @@ def link_within_groups(
     components = connected_components(links_in(_chunks_with_visitors(placed)))
     if sizes.where("chunks > 1").isEmpty():
         return components
-    rest = _outsiders_against_all(placed.where("chunks > 1"), components, chunk_weight)
-    further = materialize(links_in(rest))
+
+    labelled = materialize(
+        placed.where("chunks > 1")
+        .join(components.withColumnRenamed("node", "id"), "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
+    )
+    layouts = materialize(_layouts(labelled, chunk_weight))
+    unsettled = lookup_join(labelled, layouts, ["group"], "inner")
+    scattered = F.lit(regroup is not None) & (F.col("outer_blocks") > _FEW_BLOCKS)
+    further = materialize(links_in(_outsiders_against_all(unsettled.where(~scattered))))
+    if not layouts.where(scattered).isEmpty():
+        smaller = regroup(unsettled.where(scattered).select("group", "id", "weight"), chunk_weight)
+        further = further.union(link_within_groups(smaller, details, comparer, chunk_weight))
     return components if further.isEmpty() else connected_components(components.union(further))
 
 
@@ -76,13 +96,9 @@ def _chunks_with_visitors(placed: DataFrame) -> DataFrame:
     return placed.select("*", F.col("id").alias("component"), F.explode(tiles).alias("tile"))
 
 
-def _outsiders_against_all(placed: DataFrame, components: DataFrame, weight: int) -> DataFrame:
-    """A tile for each pair of blocks of which at least one lies outside the main component."""
-    labelled = materialize(
-        placed.join(components.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-    )
-    layouts = materialize(
+def _layouts(labelled: DataFrame, weight: int) -> DataFrame:
+    """Per group with outsiders, its ``main`` component and the blocks inside and outside that."""
+    return (
         labelled.groupBy("group", "component")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("group")
@@ -93,15 +109,16 @@ def _outsiders_against_all(placed: DataFrame, components: DataFrame, weight: int
         )
         .where("outer_blocks > 0")
     )
+
+
+def _outsiders_against_all(unsettled: DataFrame) -> DataFrame:
+    """A tile for each pair of blocks of which at least one lies outside the main component."""
     inner, outer = F.col("inner_blocks"), F.col("outer_blocks")
     outside = F.col("component") != F.col("main")
     own = F.when(outside, _lot(outer, "own")).otherwise(outer + _lot(inner, "own"))
     met = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
-    return (
-        lookup_join(labelled, layouts, ["group"], "inner")
-        .withColumn("met", F.explode(met))
-        .withColumn("tile", F.greatest(own, "met") * outer + F.least(own, "met"))
-    )
+    tile = F.greatest(own, "met") * outer + F.least(own, "met")
+    return unsettled.withColumn("met", F.explode(met)).withColumn("tile", tile)
 
 
 def _lot(choices: Column, purpose: str) -> Column:

@@ -5,7 +5,8 @@
    documents into *families*. Up to here no text has been shuffled.
 3. Within each family the links are confirmed on the shingles themselves.
 
-Buckets and families of any size are split as ``linking`` describes, and no candidate is dropped.
+Buckets and families of any size are split as ``linking`` describes. Those that only a shared passage
+holds together are broken up by ``rare_shingles``. Neither loses a link.
 """
 
 from collections import defaultdict
@@ -21,6 +22,7 @@ from coldlake.llm.batches import map_stream
 from coldlake.llm.components import connected_components
 from coldlake.llm.linking import link_within_groups
 from coldlake.llm.odd_sketch import Sketcher, bitmaps, distances
+from coldlake.llm.rare_shingles import regroup_by_rare_shingles
 from coldlake.llm.rows import packed, unpacked
 from coldlake.llm.text import sha256, utf8
 from coldlake.operators.joins import lookup_join
@@ -91,11 +93,13 @@ def _components(
     digests = signed.select("id", "digest")
     copies = materialize(lookup_join(digests, firsts, ["digest"], "inner").where("id != first"))
 
+    regroup = partial(regroup_by_rare_shingles, texts=texts, sketcher=sketcher)
     families = link_within_groups(
         originals.select(F.explode("bands").alias("group"), "id", F.lit(1).alias("weight")),
         originals.select("id", "n_shingles", "sketch"),
         partial(_by_sketches, sketcher.min_percent, sketcher.max_distance),
         chunk_docs,
+        regroup,
     )
     relatives = families.selectExpr("component AS group", "explode(array(node, component)) AS id")
     weights = originals.selectExpr("id", f"greatest(n_shingles, {_SHINGLES_PER_SEAT}) AS weight")
@@ -107,6 +111,7 @@ def _components(
         materialize(texts.join(ids, "id", "left_semi")) if fits_broadcast(ids) else texts,
         partial(_by_shingles, sketcher.min_percent, sketcher.shingle_words),
         chunk_docs * _SHINGLES_PER_SEAT,
+        regroup,
     )
     # Pointing copies straight at their original's component leaves stars, unless ids repeat.
     attached = lookup_join(copies, confirmed.withColumnRenamed("node", "first"), ["first"], "left")

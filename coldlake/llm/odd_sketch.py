@@ -65,10 +65,9 @@ class Sketcher:
 
     def sign(self, text: bytes) -> tuple[int, bytes | None, np.ndarray | None, bytes | None]:
         """The size and digest of a text's set of shingles, its band keys, and its odd sketch."""
-        words = text.lower().split()
-        if not words:
+        shingles = self.shingles(text)
+        if not len(shingles):
             return 0, None, None, None
-        shingles = self._shingle_hashes(words)
         samples = np.full(SAMPLES, 2**32 - 1, np.uint32)
         values = shingles.astype(np.uint32) | 1
         for start in range(0, len(values), _SHINGLES_AT_ONCE):
@@ -81,8 +80,9 @@ class Sketcher:
         digest = blake2b(shingles, digest_size=16).digest()
         return len(shingles), digest, keys, np.packbits(parities.astype(bool)).tobytes()
 
-    def _shingle_hashes(self, words: list[bytes]) -> np.ndarray:
-        """The sorted distinct 64-bit hashes of the shingles."""
+    def shingles(self, text: bytes) -> np.ndarray:
+        """The sorted distinct 64-bit hashes of a text's shingles."""
+        words = text.lower().split()
         hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
         width = min(self.shingle_words, len(words))
         shingles = hashes[: len(words) - width + 1]

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from coldlake.llm.linking import link_within_groups
 from coldlake.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -70,6 +71,20 @@ def test_a_large_group_of_near_copies_never_meets_in_one_tile(large_cluster):
     assert_rows(found.groupBy("component").count(), (0, 11_999))
 
 
+def test_only_a_group_with_many_outsiders_is_regrouped(spark):
+    def comparer(kinds):
+        return lambda one, others: others[np.array(kinds)[others] == kinds[one]]
+
+    def in_twos(scattered, _):
+        assert_rows(scattered.groupBy("group").count(), (1, 100))
+        return scattered.withColumn("group", F.expr("id div 2"))
+
+    members = spark.range(200).selectExpr("id div 100 AS group", "id", "1 AS weight")
+    kinds = members.selectExpr("id", "if(id < 96, 0, id div 2) AS kind")
+    found = link_within_groups(members, kinds, comparer, 20, in_twos)
+    assert_rows(found, *((n, 0) for n in range(1, 96)), *((n + 1, n) for n in range(96, 200, 2)))
+
+
 def test_the_groups_are_the_same_when_nothing_can_be_broadcast(spark):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
     texts = [edited(words(150, seed % 2), seed % 5, seed) for seed in range(30)]
