@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from coldlake.functions.evaluation import once
 from coldlake.llm.chat_template import CLOSE, MARKER_TOKENS, escaped, heading
 from coldlake.llm.text import or_empty
-from coldlake.operators.joins import lookup_join
+from coldlake.operators.joins import join_on
 from coldlake.operators.skew import crowded_keys
-from coldlake.operators.timeline import Timeline, sum_before
-from coldlake.runtime import materialize
+from coldlake.runtime import materialize, shuffle_partitions
 
 _AFTER_ALL_TURNS = 2**63 - 1
+_SORTED_CHARS = 100
 _CARRIED = ("conv_id", "role", "text", "tokens")
 
 
@@ -51,9 +51,10 @@ def chat_windows(
         over_budget: One turn, with the system turn, is too long. It stays whole and alone.
 
     The system turn is a conversation's first, if it has that role. A null text or role is empty.
-    Turns without a number come last. Those with the same number are ordered by role and text, and
-    repeated rows are repeated turns. Rows without a ``conv_id`` are one conversation. No rows give
-    no windows, and other columns are ignored.
+    Turns without a number come last. Those with the same number are ordered by role and text, or
+    by the text's hash if its first 100 code points tie. Repeated rows are repeated turns. Rows
+    without a ``conv_id`` are one conversation. No rows give no windows, and other columns are
+    ignored.
     """
     if budget < 1 or history < 0:
         raise ValueError("the budget must be positive and the history must not be negative")
@@ -86,10 +87,11 @@ def chat_windows(
 def _placed(counted: DataFrame) -> DataFrame:
     """Add ``position``, the tokens of all earlier turns, and the conversation's ``system`` turn.
 
-    This is the only shuffle of these texts, since all later steps group within a conversation.
+    This is the only shuffle of these texts, since all later steps group within a conversation. It
+    is asked for outright, so that the sort keys are worked out after it and do not travel.
     """
-    so_far = _up_to_each_row(["conv_id"], ["turn", "role", "text"])
-    return counted.select(
+    so_far = _up_to_each_row(["conv_id"], _turn_order())
+    return counted.repartition("conv_id").select(
         *_CARRIED,
         (F.sum("tokens").over(so_far) - F.col("tokens")).alias("position"),
         F.first(_if_system()).over(so_far).alias("system"),
@@ -97,19 +99,35 @@ def _placed(counted: DataFrame) -> DataFrame:
 
 
 def _placed_in_slices(counted: DataFrame) -> DataFrame:
-    """Like ``_placed``, for the few conversations with more than a task's share of the rows."""
-    key, tokens = ["conv_id", "turn"], F.col("tokens")
-    numbers = materialize(counted.groupBy(*key).agg(F.sum(tokens).alias("tokens")))
-    timeline = Timeline.of(numbers, ["conv_id"], "turn")
-    before = materialize(timeline.with_columns(numbers, before=sum_before(tokens)).drop("tokens"))
-    among_tied = F.sum(tokens).over(_up_to_each_row(key, ["role", "text"])) - tokens
-    joined = lookup_join(counted, before, key, "inner", nulls_match=True)
-    placed = materialize(joined.select(*_CARRIED, (F.col("before") + among_tied).alias("position")))
-    openings = placed.where("position = 0").select("conv_id", _if_system().alias("system"))
-    return lookup_join(placed, materialize(openings), ["conv_id"], "inner", nulls_match=True)
-
-
-def _up_to_each_row(keys: list[str], order: list[str]) -> WindowSpec:
+    """Like ``_placed``, for the few conversations with more than a task's share of the rows.
+
+    They are cut into slices along their order, and only one sum per slice meets the others. Equal
+    rows are told apart by the partition that they come from, which stays if a task is run again.
+    """
+    key, tokens, partition = ["conv_id", "slice"], F.col("tokens"), F.spark_partition_id()
+    ranged = counted.withColumn("slice", partition).repartitionByRange(
+        shuffle_partitions(counted.sparkSession), "conv_id", *_turn_order(), "slice"
+    )
+    sliced = materialize(ranged.withColumn("slice", partition))
+    opening = F.min_by(_if_system(), F.struct(*_turn_order()))
+    totals = sliced.groupBy(*key).agg(F.sum(tokens).alias("tokens"), opening.alias("system"))
+    so_far = _up_to_each_row(["conv_id"], [F.col("slice")])
+    earlier = totals.select(
+        *key,
+        (F.sum(tokens).over(so_far) - tokens).alias("before"),
+        F.first("system").over(so_far).alias("system"),
+    )
+    in_slice = F.sum(tokens).over(_up_to_each_row(key, _turn_order())) - tokens
+    joined = join_on(sliced, materialize(earlier), key, "inner", nulls_match=True)
+    return joined.select(*_CARRIED, (F.col("before") + in_slice).alias("position"), "system")
+
+
+def _turn_order() -> list[Column]:
+    """A text's start and hash stand in for it, since Spark gathers a sample of range keys."""
+    return [F.col("turn"), F.col("role"), F.left("text", F.lit(_SORTED_CHARS)), F.xxhash64("text")]
+
+
+def _up_to_each_row(keys: list[str], order: list[Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 

@@ -5,12 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from coldlake import runtime
 from coldlake.llm.chat_audit import conversation_digests
 from coldlake.llm.chat_template import escaped, masked_texts, parsed_turns, unescaped
 from coldlake.llm.chat_windows import chat_windows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id
-from tests.support import evaluate, frame, plan_of, rows_per_task
+from tests.support import evaluate, frame, plan_of, rows_of, rows_per_task
 
 COLUMNS = "conv_id long, turn long, role string, text string"
 DIGESTS = ("n_turns", "turns_sha256", "loss_chars", "loss_sha256")
@@ -115,3 +116,20 @@ def test_one_huge_conversation_is_shared_among_tasks_and_stays_in_the_jvm(large_
     found = by_id(conversation_digests(windows), *DIGESTS, key="conv_id")
     assert found == {1: brute_force.conversation(said)}
     assert "Python" not in plan_of(windows) and "Arrow" not in plan_of(windows)
+
+
+@pytest.mark.parametrize("text", ["repeat('same ', 30)", "string(id)"], ids=["equal", "different"])
+def test_many_turns_without_any_number_are_shared_among_tasks(large_cluster, monkeypatch, text):
+    per_task, write = [], runtime.written
+
+    def noting(rows, folder):
+        per_task.extend(rows_per_task(rows.select("slice")).values())
+        return write(rows, folder)
+
+    monkeypatch.setattr(runtime, "written", noting)
+    turns = large_cluster.range(12_000, numPartitions=12).selectExpr(
+        "bigint(NULL) AS conv_id", "bigint(NULL) AS turn", "'assistant' AS role", f"{text} AS text"
+    )
+    said = sorted(rows_of(turns.select("role", "text")))
+    assert digests(turns) == {None: brute_force.conversation(said)}
+    assert 100 < max(per_task) <= 1000
