@@ -39,6 +39,8 @@ _SETTINGS = ("min_docs", "buckets", "shards")
 _TAGGED_KEYS = "tag long, key binary"
 _RESULT = "n_lines long, n_dropped long, kept_text string"
 _KEYS_AT_ONCE = 65_536
+# What a key takes in a task's memory, with its object header and its share of the hash table.
+_BYTES_IN_A_SET = 128
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,7 @@ class LineIndex:
             text, common = utf8("text"), self._common(self.counts)
             suspects = map_stream(docs.select(text), partial(_sift_texts, filters), "key binary")
             mistaken = materialize(suspects.distinct().join(common, "key", "left_anti"))
-            if mistaken.count() * KEY_BYTES <= room:
+            if mistaken.count() * _BYTES_IN_A_SET <= room:
                 spared = context.broadcast({bytes(key) for (key,) in mistaken.collect()})
                 return map_blocks(docs, [text], partial(_cut_block, filters, spared), _RESULT)
         return self._dedup_by_joins(docs)
