@@ -43,12 +43,14 @@ class Archive:
         captured_at: datetime,
         min_revisit_bytes: int = 0,
         file_bytes: int = 1024**3,
+        file_records: int = 100_000,
         block_lines: int = 1000,
     ) -> "Archive":
         """Write one record per row (``page_id``, ``url``, ``html``) to a folder that is new.
 
         Of the pages with the same payload of at least ``min_revisit_bytes``, that with the least id
-        is a response and the others are revisits of it. A file ends once it has ``file_bytes``.
+        is a response and the others are revisits of it. A file ends once it has ``file_bytes`` or
+        ``file_records``; a task holds the places of one file's records in memory.
 
         A null html is an empty payload, and one of any size is written whole. A null or odd URL
         comes back as it was. Rows that tie in the least id are all responses, so repeated rows give
@@ -63,7 +65,8 @@ class Archive:
             planned = _with_originals(pages, min_revisit_bytes).select(
                 sort_key_of(F.col("url")), "page_id", "url", "payload", "first_id", "first_url"
             )
-            write = partial(_write_files, archive._part("records"), captured_at, file_bytes)
+            records = archive._part("records")
+            write = partial(_write_files, records, captured_at, file_bytes, file_records)
             captures = materialize(map_stream(planned, write, CAPTURE_COLUMNS))
             write_index(captures, archive._part("index"), block_lines)
         return archive
@@ -135,7 +138,7 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _write_files(
-    folder: str, captured_at: datetime, file_bytes: int, planned: Iterator[tuple]
+    folder: str, captured_at: datetime, file_bytes: int, file_records: int, planned: Iterator[tuple]
 ) -> Iterator[tuple]:
     moment = captured_at.astimezone(UTC)
     date, timestamp = f"{moment:%Y-%m-%dT%H:%M:%SZ}", f"{moment:%Y%m%d%H%M%S}"
@@ -147,7 +150,7 @@ def _write_files(
             member = packed_record(Page(page_id, url), payload, date, original)
             places.append((key, offset, len(member)))
             yield member
-            if (offset := offset + len(member)) >= file_bytes:
+            if (offset := offset + len(member)) >= file_bytes or len(places) >= file_records:
                 return
 
     for opening in planned:

@@ -87,6 +87,14 @@ def test_one_url_and_payload_in_most_rows(large_cluster, tmp_path):
     assert_rows(archive.read_urls(pages).groupBy("refers_to").count(), (None, 1), (0, 11_999))
 
 
+def test_a_file_of_tiny_records_ends_by_their_number(spark, tmp_path):
+    pages = spark.range(25, numPartitions=1).selectExpr("id page_id", "'http://a/' url", "'' html")
+    archive = Archive.write(pages, str(tmp_path / "tiny"), CAPTURED, file_records=10)
+    files = [gzip.decompress(file.read_bytes()) for file in tmp_path.rglob("*.warc.gz")]
+    assert sorted(content.count(b"WARC/1.1\r\n") for content in files) == [5, 10, 10]
+    assert_rows(archive.read_all().select("page_id"), *zip(range(25)))
+
+
 def test_an_empty_archive_is_not_written_over(spark, tmp_path):
     assert archived(spark, tmp_path, []).read_all().isEmpty()
     with pytest.raises(FileExistsError):
