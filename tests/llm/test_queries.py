@@ -1,4 +1,4 @@
-"""The queries over whole exports, against brute force."""
+"""The queries over whole exports, against brute force and plain SQL."""
 
 import inspect
 import os
@@ -13,10 +13,11 @@ from tokenizers import Tokenizer
 
 from coldlake import runtime
 from coldlake.llm import queries
+from coldlake.plain_sql import sql_for
 from tests.llm import brute_force
 from tests.llm.brute_force import digest
 from tests.llm.corpus import by_id
-from tests.support import assert_rows, exported, plan_of
+from tests.support import assert_matches_sql, assert_rows, exported, plan_of
 
 QUERIES = [
     function
@@ -135,6 +136,11 @@ def test_near_duplicate_groups(spark, data_dir, texts):
     )
 
 
+@pytest.mark.parametrize("query", list(filter(sql_for, QUERIES)))
+def test_query_matches_its_sql(spark, data_dir, query):
+    assert_matches_sql(spark, query, data_dir)
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_export, query):
     assert query(spark, empty_export).collect() == []
