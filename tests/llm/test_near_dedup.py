@@ -1,7 +1,10 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from coldlake.llm import near_dedup
 from coldlake.llm.linking import link_within_groups
 from coldlake.llm.near_dedup import drop_near_duplicates, near_duplicates
 from coldlake.llm.odd_sketch import Sketcher, bitmaps, distances, estimated_similarity
@@ -85,6 +88,16 @@ def test_only_a_group_with_many_outsiders_is_regrouped(spark):
     assert_rows(found, *((n, 0) for n in range(1, 96)), *((n + 1, n) for n in range(96, 200, 2)))
 
 
+def test_documents_with_one_passage_are_regrouped_and_agree_with_all_pairs(spark, monkeypatch):
+    regroup = Mock(wraps=near_dedup.regroup_by_rare_shingles)
+    monkeypatch.setattr(near_dedup, "regroup_by_rare_shingles", regroup)
+    texts = [" ".join(words(100, -1) + words(5 + seed % 50, seed % 390)) for seed in range(400)]
+    texts += [f"{text} end" for text in texts[::9]]
+    found = near_duplicates(documents(spark, texts), Sketcher(3, 85), chunk_docs=4)
+    assert by_id(found, *RESULT) == brute_force.near_duplicates(dict(enumerate(texts)), 3, 85)
+    assert regroup.call_count == 2
+
+
 def test_the_groups_are_the_same_when_nothing_can_be_broadcast(spark):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
     texts = [edited(words(150, seed % 2), seed % 5, seed) for seed in range(30)]
